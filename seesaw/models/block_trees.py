@@ -1,0 +1,124 @@
+"""The task of a settings search: cross-validated tree predictions for one block of games.
+
+Trees follow MLlib's rules (binned features, variance gain, the same stopping tests and boosting steps), so that a
+setting scores here as it does when MLlib refits it. No tree is kept. Held-out games are carried down with the training
+games, at no weight, and the value that they end on is all that the search needs.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+# Trees are grown together in batches of about this many tree-game pairs.
+BATCH_PAIRS = 60_000
+NO_GAIN = 1e-12
+
+
+@dataclass(frozen=True)
+class TreeGrower:
+    """Grows regression trees level by level on ``bins``, which has a row per feature and a column per game."""
+
+    bins: np.ndarray
+    parameters: dict
+    random: np.random.Generator
+
+    @property
+    def features_per_split(self) -> int:
+        """How many features a node may choose from."""
+        features, strategy = len(self.bins), self.parameters["featureSubsetStrategy"]
+        named = {"all": features, "sqrt": math.sqrt(features), "log2": max(math.log2(features), 1)}
+        return math.ceil(named[strategy] if strategy in named else float(strategy) * features)
+
+    def predict(self, targets: np.ndarray, draws: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Grow a tree for each row of ``draws``, the times it has drawn each game, and predict the ``wanted`` games."""
+        values = np.zeros(draws.size)
+        pair = np.flatnonzero((draws > 0) | wanted)
+        node, game = np.divmod(pair, draws.shape[1])
+        terms = [term.ravel()[pair].astype(float) for term in (draws, draws * weights, draws * weights * targets)]
+        nodes = len(draws)
+        for levels_left in range(self.parameters["maxDepth"], -1, -1):
+            weight, total = (np.bincount(node, term, nodes) for term in terms[1:])
+            values[pair] = np.divide(total, weight, out=np.zeros(nodes), where=weight > 0)[node]
+            if levels_left == 0:
+                break
+            splits, feature, cut = self._best_splits(node, game, terms, nodes)
+            if not splits.any():
+                break
+            if not splits.all():
+                active = splits[node]
+                pair, node, game, *terms = (array[active] for array in (pair, node, game, *terms))
+            node = (2 * splits.cumsum() - 2)[node] + (self._bin(feature, node, game) > cut[node])
+            nodes = 2 * int(splits.sum())
+        return values.reshape(draws.shape)
+
+    def _bin(self, feature: np.ndarray, node: np.ndarray, game: np.ndarray) -> np.ndarray:
+        return self.bins.take((feature * self.bins.shape[1]).take(node) + game)
+
+    def _best_splits(self, node: np.ndarray, game: np.ndarray, terms: list[np.ndarray], nodes: int):
+        """For each node: whether it splits, on which feature, and the last bin that goes left."""
+        width, tried = self.parameters["maxBins"], self.features_per_split
+        offered = np.sort(self.random.random((len(self.bins), nodes)).argsort(axis=0)[:tried], axis=0)
+        left = np.empty((len(terms), tried, width, nodes))
+        for slot, feature in enumerate(offered):
+            cell = self._bin(feature, node, game) * nodes + node
+            for index, term in enumerate(terms):
+                left[index, slot] = np.bincount(cell, term, width * nodes).reshape(width, nodes)
+        for edge in range(1, width):
+            left[:, :, edge] += left[:, :, edge - 1]
+        (rows, weight, total), (all_rows, all_weight, all_total) = left, left[:, 0, -1]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = (total - weight * (all_total / all_weight)) ** 2 / (weight * (all_weight - weight))
+        allowed = np.minimum(rows, all_rows - rows) >= self.parameters["minInstancesPerNode"]
+        gain = np.where(allowed, gain, 0.0).reshape(-1, nodes)
+        best, each = gain.argmax(axis=0), np.arange(nodes)
+        splits = gain[best, each] >= max(self.parameters["minInfoGain"], NO_GAIN)
+        return splits, offered[best // width, each], best % width
+
+
+def held_out_probabilities(
+    features: np.ndarray, labels: np.ndarray, folds: np.ndarray, parameters: dict, seed: list[int]
+) -> np.ndarray:
+    """Each game's probability of true from trees that did not see its fold.
+
+    ``features`` has a row per game, and ``parameters`` are those of an MLlib forest or boosting estimator.
+    """
+    bins = np.stack([_binned(values, parameters["maxBins"]) for values in features.T])
+    grower = TreeGrower(bins, parameters, np.random.default_rng(seed))
+    trains = np.unique(folds)[:, None] != folds
+    negatives, positives = (np.maximum((trains & side).sum(axis=1, keepdims=True), 1) for side in (~labels, labels))
+    weights = np.where(labels, negatives / positives, 1.0)
+    ensemble = _forest if "numTrees" in parameters else _boosting
+    return (ensemble(grower, labels, trains, weights) * ~trains).sum(axis=0)
+
+
+def _binned(values: np.ndarray, width: int) -> np.ndarray:
+    edges = np.unique(values)
+    if len(edges) > width:
+        edges = np.unique(np.quantile(values, np.arange(1, width) / width))
+    return np.searchsorted(edges, values)
+
+
+def _forest(grower: TreeGrower, labels: np.ndarray, trains: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    fold_of_tree = np.repeat(np.arange(len(trains)), grower.parameters["numTrees"])
+    votes = np.zeros(trains.shape)
+    batch = max(BATCH_PAIRS // len(labels), 1)
+    for start in range(0, len(fold_of_tree), batch):
+        folds = fold_of_tree[start : start + batch]
+        draws = grower.random.poisson(size=(len(folds), len(labels))) * trains[folds]
+        for fold, vote in zip(folds, grower.predict(labels, draws, weights[folds], ~trains[folds]), strict=True):
+            votes[fold] += vote
+    return votes / grower.parameters["numTrees"]
+
+
+def _boosting(grower: TreeGrower, labels: np.ndarray, trains: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The first tree fits the signed labels in full; each later one takes a step along the log loss gradient."""
+    signs, margins = np.where(labels, 1.0, -1.0), np.zeros(trains.shape)
+    targets, step = signs, 1.0
+    for _ in range(grower.parameters["maxIter"]):
+        draws = trains & (grower.random.random(trains.shape) < grower.parameters["subsamplingRate"])
+        margins += step * grower.predict(targets, draws, weights, np.True_)
+        targets, step = 2 * (signs - np.tanh(margins)), grower.parameters["stepSize"]
+    return (1 + np.tanh(margins)) / 2
