@@ -85,7 +85,8 @@ def _merge_chunks(chunks: DataFrame, games: Sequences) -> DataFrame:
     game = games.earlier_chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     plays, mean = F.col("plays"), F.col("mean")
     before = F.last("home_leads_last", ignorenulls=True).over(games.earlier_chunks)
-    linked = chunks.withColumns(
+    # Partitioning by the first key alone also serves the choice among a game's fetches that may follow.
+    linked = chunks.repartition(games.keys[0]).withColumns(
         {
             "changes": F.col("changes") + indicator(F.col("home_leads_first") != before),
             "share": plays / F.sum(plays).over(game),

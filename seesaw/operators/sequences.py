@@ -31,6 +31,7 @@ DEFAULT_CHUNK_ROWS = 50_000
 # which is all that this module collects or broadcasts.
 MAX_CHUNKS = 65_536
 SAMPLES_PER_CHUNK = 8
+MAX_FILTER_VALUES = 100
 
 _UNCUT = -1
 
@@ -102,6 +103,32 @@ class _Cuts:
     ranges: DataFrame
     most_chunks: int
     heavy_ties: bool
+    scan_filter: Column
+
+    @classmethod
+    def collect(cls, groups: DataFrame, keys: Sequence[str]) -> _Cuts | None:
+        """Fix the sampled ``starts`` of each group, so that a task that is run again cuts at the same places."""
+        repeats = F.filter("starts", lambda start, index: start == F.get("starts", index + 1))
+        found = groups.withColumn("heavy_ties", F.size(repeats) > 0).toArrow()
+        if found.num_rows == 0:
+            return None
+        lists = found["starts"].combine_chunks()
+        lengths = lists.value_lengths().to_numpy()
+        ends = lengths.cumsum()
+        starts = pa.table({"starts": pa.ListArray.from_arrays([0, ends[-1]], lists.flatten())})
+        ranges = pa.table({key: found[key] for key in keys} | {"_first": ends - lengths, "_end": ends})
+        range_schema = groups.select(*keys, F.lit(0).alias("_first"), F.lit(0).alias("_end")).schema
+
+        # Naming the few cut groups lets the scan for their summaries skip the row groups and pages of all others.
+        ids = found[keys[0]].unique().to_pylist() if keys else []
+        nameable = 0 < len(ids) <= MAX_FILTER_VALUES and all(isinstance(each, (str, int)) for each in ids)
+        return cls(
+            groups.sparkSession.createDataFrame(starts, groups.select("starts").schema),
+            groups.sparkSession.createDataFrame(ranges, range_schema),
+            int(lengths.max()),
+            any(found["heavy_ties"].to_pylist()),
+            F.col(keys[0]).isin(ids) if nameable else F.lit(True),
+        )
 
 
 @dataclass(frozen=True)
@@ -131,26 +158,14 @@ class Sequences:
     def _find_cuts(self, rows: DataFrame) -> _Cuts | None:
         stride = min(SAMPLES_PER_CHUNK, self.rows_per_chunk)
         sampled = F.sort_array(F.collect_list(self._place))
-        repeats = F.filter("starts", lambda start, index: start == F.get("starts", index + 1))
-        groups = (
+        return _Cuts.collect(
             rows.select(*self.keys, *self.order)
             .sample(stride / self.rows_per_chunk, SEED)
             .groupBy(*self.keys)
             .agg(F.filter(sampled, lambda _, index: index % stride == 0).alias("starts"))
-            .where(F.size("starts") > 1)
-            .withColumn("heavy_ties", F.size(repeats) > 0)
-            .toArrow()
+            .where(F.size("starts") > 1),
+            self.keys,
         )
-        if groups.num_rows == 0:
-            return None
-        lists = groups["starts"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        ends = lengths.cumsum()
-        ranges = {key: groups[key] for key in self.keys} | {"_first": ends - lengths, "_end": ends}
-        starts = {"starts": pa.ListArray.from_arrays([0, ends[-1]], lists.flatten())}
-        as_frame = rows.sparkSession.createDataFrame
-        heavy_ties = any(groups["heavy_ties"].to_pylist())
-        return _Cuts(as_frame(pa.table(starts)), as_frame(pa.table(ranges)), int(lengths.max()), heavy_ties)
 
     @property
     def _place(self) -> Column:
@@ -178,7 +193,7 @@ class Sequences:
         starts = self.cuts.starts.scalar()
         for power in reversed(range((self.cuts.most_chunks - 1).bit_length())):
             probe = F.col(CHUNK) + 2**power
-            reached = (probe < F.col("_end")) & (F.get(starts, probe.cast("int")) <= self._place)
+            reached = (probe < F.col("_end")) & (F.get(starts, probe) <= self._place)
             located = located.withColumn(CHUNK, F.when(reached, probe).otherwise(F.col(CHUNK)))
         return located.select(*rows.columns, CHUNK)
 
@@ -221,7 +236,7 @@ class Sequences:
     def _carried(self, rows: DataFrame, columns: dict[str, Accumulation]) -> DataFrame:
         """What each chunk of a cut group takes over from the group's other chunks."""
         summaries = (
-            self._locate(rows.drop(CHUNK), "inner")
+            self._locate(rows.drop(CHUNK).where(self.cuts.scan_filter), "inner")
             .groupBy(*self.keys, CHUNK)
             .agg(*(spec.summarize(self._place).alias(name) for name, spec in columns.items()))
         )

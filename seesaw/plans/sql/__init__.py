@@ -1,7 +1,7 @@
 """The deterministic queries stated in plain DuckDB SQL, as a readable definition and a second opinion for the tests.
 
 Each ``.sql`` file is one SELECT over views named after the feeds. A line ``-- uses: a, b`` lets it read the results of
-other files under their names.
+other files under their names. The folder ``steps`` holds the statements that only serve others.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def names() -> list[str]:
-    """The names of all statements, including those that only serve others."""
+    """The names of the queries that have a statement."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
@@ -25,7 +25,7 @@ def statement(name: str) -> str:
 
 
 def _with_dependencies(name: str) -> dict[str, str]:
-    text = (_FOLDER / f"{name}.sql").read_text()
+    text = ((_FOLDER if name in names() else _FOLDER / "steps") / f"{name}.sql").read_text()
     steps: dict[str, str] = {}
     for line in _USES.findall(text):
         for used in line.split(", "):

@@ -40,6 +40,9 @@ IS_NEW = "_is_new"
 _PART = "part"
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 
+# The folders that hold each partition, relative to the table.
+type Folders = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Commits:
@@ -85,26 +88,26 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._commits.latest()[1])
+        return sorted(self._current()[1])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. No other partition is listed or opened."""
-        return self._read(self._commits.latest()[1], partitions)
+        return self._read(self._current()[1], partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commits.add(self._write(rows))
+        self._commit(self._write(rows))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty any other ``partitions``."""
-        self._replace(*self._commits.latest(), rows, partitions)
+        self._replace(*self._current(), rows, partitions)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as they were stored."""
-        version, stored = self._commits.latest()
+        version, stored = self._current()
         written = self._write(rows)
         if written:
-            self._commits.add(stored | {part: stored.get(part, []) + new for part, new in written.items()}, version)
+            self._commit(stored | {part: stored.get(part, []) + new for part, new in written.items()}, version)
         return self._read(written)
 
     def upsert(
@@ -131,7 +134,7 @@ class Table:
         Only the partitions that lose or gain rows are rewritten. Finding them scans the key columns and reads ``rows``
         a second time, unless the caller names them all in ``partitions``.
         """
-        version, stored = self._commits.latest()
+        version, stored = self._current()
         if partitions is None:
             outdated = self._read(stored).join(keys, keys.columns, "left_semi")
             partitions = self.partitions_of(outdated.unionByName(rows.to(self._struct)))
@@ -145,14 +148,18 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read: replaced data, and writes that stopped or are under way."""
-        used = {folder for folders in self._commits.latest()[1].values() for folder in folders}
+        used = {folder for folders in self._current()[1].values() for folder in folders}
         writes = (name for name in files.list_names(self.spark, self.path) if name.startswith("data-"))
         folders = (folder for write in writes for (folder,) in self._list(write).values())
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
-    @property
-    def _commits(self) -> Commits:
-        return Commits(self.spark, self.path)
+    def _current(self) -> tuple[int, Folders]:
+        version, record = Commits(self.spark, self.path).latest()
+        return version, record.get("partitions", {})
+
+    def _commit(self, folders: Folders, after: int | None = None) -> None:
+        record = {"format": self.format, "schema": self._struct.toDDL(), "partitions": folders}
+        Commits(self.spark, self.path).add(record, after)
 
     @property
     def _struct(self) -> StructType:
@@ -166,18 +173,18 @@ class Table:
     def _partition(self) -> Column:
         return F.lit("all") if self.partition_by is None else F.coalesce(self.partition_by.cast("string"), F.lit(""))
 
-    def _read(self, stored: dict[str, list[str]], partitions: Collection[str] | None = None) -> DataFrame:
+    def _read(self, stored: Folders, partitions: Collection[str] | None = None) -> DataFrame:
         wanted = [part for part in stored if partitions is None or part in partitions]
         if not wanted:
             return small_table(self.spark, [], self._struct)
         paths = [f"{self.path}/{folder}" for part in wanted for folder in stored[part]]
         return self.spark.read.load(paths, self.format, self._struct, **self._options)
 
-    def _replace(self, version: int, stored: dict, rows: DataFrame, partitions: Collection[str]) -> None:
+    def _replace(self, version: int, stored: Folders, rows: DataFrame, partitions: Collection[str]) -> None:
         kept = {part: folders for part, folders in stored.items() if part not in partitions}
-        self._commits.add(kept | self._write(rows), version)
+        self._commit(kept | self._write(rows), version)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame) -> Folders:
         folder = new_data_folder()
         filed = rows.to(self._struct).withColumn(_PART, F.url_encode(self._partition))
         if self.regroup and self.partition_by is not None:
@@ -185,7 +192,7 @@ class Table:
         filed.write.save(f"{self.path}/{folder}", self.format, partitionBy=_PART, **self._options)
         return self._list(folder)
 
-    def _list(self, write: str) -> dict[str, list[str]]:
+    def _list(self, write: str) -> Folders:
         """The partitions of one write. Their names are encoded twice, by ``_write`` and then by Spark."""
         found = {}
         for name in files.list_names(self.spark, f"{self.path}/{write}"):
@@ -200,3 +207,11 @@ def publish(rows: DataFrame, path: str, format: str = "parquet", partition_by: C
     table = Table(rows.sparkSession, path, rows.schema, partition_by, format)
     table.overwrite(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, path: str, partitions: Collection[str] | None = None) -> DataFrame:
+    """The current rows of any table that a job has written, from its path alone."""
+    _, record = Commits(spark, path).latest()
+    if "partitions" not in record:
+        raise FileNotFoundError(f"no table has been written at {path}")
+    return Table(spark, path, record["schema"], format=record["format"]).read(partitions)

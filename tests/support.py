@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
-from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -33,7 +32,8 @@ def land(data_dir: Path, feed: str, rows: Iterable[dict] | pa.Table) -> None:
     """Add one file to a feed of a data folder."""
     folder = data_dir / f"{feed}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows if isinstance(rows, pa.Table) else _arrow_feed(feed, rows), folder / f"{uuid4().hex}.parquet")
+    name = f"{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(rows if isinstance(rows, pa.Table) else _arrow_feed(feed, rows), folder / name)
 
 
 def column(rows: DataFrame, name: str, *order: str) -> list:
