@@ -16,9 +16,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from seesaw.defaults import SEED
 from seesaw.workspace import materialize
@@ -31,6 +33,7 @@ DEFAULT_CHUNK_ROWS = 50_000
 # which is all that this module collects or broadcasts.
 MAX_CHUNKS = 65_536
 SAMPLES_PER_CHUNK = 8
+FAN_OUT = 32
 MAX_FILTER_VALUES = 100
 
 _UNCUT = -1
@@ -96,39 +99,52 @@ class Trailing:
 
 
 @dataclass(frozen=True)
-class _Cuts:
-    """Where chunks start: one array for all groups, and each cut group's range of indices in it."""
+class Cuts:
+    """The chunks of the oversized groups, as ever finer ranges of the order.
 
-    starts: DataFrame
-    ranges: DataFrame
-    most_chunks: int
+    The first level divides each group, and every further level each range of the one before, into at most ``FAN_OUT``
+    ranges. A row therefore finds its chunk in a few joins with few candidates each, however many chunks there are.
+    """
+
+    levels: list[DataFrame]
+    chunks: int
     heavy_ties: bool
     scan_filter: Column
 
     @classmethod
-    def collect(cls, groups: DataFrame, keys: Sequence[str]) -> _Cuts | None:
+    def collect(cls, groups: DataFrame, keys: Sequence[str]) -> Cuts | None:
         """Fix the sampled ``starts`` of each group, so that a task that is run again cuts at the same places."""
         repeats = F.filter("starts", lambda start, index: start == F.get("starts", index + 1))
         found = groups.withColumn("heavy_ties", F.size(repeats) > 0).toArrow()
         if found.num_rows == 0:
             return None
         lists = found["starts"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        ends = lengths.cumsum()
-        starts = pa.table({"starts": pa.ListArray.from_arrays([0, ends[-1]], lists.flatten())})
-        ranges = pa.table({key: found[key] for key in keys} | {"_first": ends - lengths, "_end": ends})
-        range_schema = groups.select(*keys, F.lit(0).alias("_first"), F.lit(0).alias("_end")).schema
+        starts, group = lists.flatten(), lists.value_parent_indices().to_numpy()
+        first, end = np.searchsorted(group, group, "left"), np.searchsorted(group, group, "right")
+        index = np.arange(len(starts)) - first
+
+        place = groups.schema["starts"].dataType.elementType
+        types = {f"_cut_{key}": groups.schema[key].dataType for key in keys}
+        types |= {"_parent": IntegerType(), "_range": IntegerType(), "_from": place, "_until": place}
+        schema = StructType([StructField(name, kind) for name, kind in types.items()])
+        levels, span = [], 1
+        while span <= index.max():
+            at = np.flatnonzero(index % span == 0)
+            columns = [
+                *(found[key].take(group[at]) for key in keys),
+                at - index[at] % (span * FAN_OUT),
+                at,
+                starts.take(pa.array(at, mask=index[at] == 0)),
+                starts.take(pa.array(at + span, mask=at + span >= end[at])),
+            ]
+            levels.insert(0, groups.sparkSession.createDataFrame(pa.table(columns, schema.names), schema))
+            span *= FAN_OUT
 
         # Naming the few cut groups lets the scan for their summaries skip the row groups and pages of all others.
         ids = found[keys[0]].unique().to_pylist() if keys else []
         nameable = 0 < len(ids) <= MAX_FILTER_VALUES and all(isinstance(each, (str, int)) for each in ids)
-        return cls(
-            groups.sparkSession.createDataFrame(starts, groups.select("starts").schema),
-            groups.sparkSession.createDataFrame(ranges, range_schema),
-            int(lengths.max()),
-            any(found["heavy_ties"].to_pylist()),
-            F.col(keys[0]).isin(ids) if nameable else F.lit(True),
-        )
+        scan_filter = F.col(keys[0]).isin(ids) if nameable else F.lit(True)
+        return cls(levels, len(starts), any(found["heavy_ties"].to_pylist()), scan_filter)
 
 
 @dataclass(frozen=True)
@@ -138,7 +154,7 @@ class Sequences:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     rows_per_chunk: int = DEFAULT_CHUNK_ROWS
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> Sequences:
@@ -155,10 +171,10 @@ class Sequences:
         uncut = cls(tuple(keys), tuple(order), max(wanted, math.ceil(size / MAX_CHUNKS), 1))
         return uncut if size <= uncut.rows_per_chunk else replace(uncut, cuts=uncut._find_cuts(rows))
 
-    def _find_cuts(self, rows: DataFrame) -> _Cuts | None:
+    def _find_cuts(self, rows: DataFrame) -> Cuts | None:
         stride = min(SAMPLES_PER_CHUNK, self.rows_per_chunk)
         sampled = F.sort_array(F.collect_list(self._place))
-        return _Cuts.collect(
+        return Cuts.collect(
             rows.select(*self.keys, *self.order)
             .sample(stride / self.rows_per_chunk, SEED)
             .groupBy(*self.keys)
@@ -188,20 +204,18 @@ class Sequences:
         return self._locate(rows, "left") if self.cuts else rows.withColumn(CHUNK, F.lit(_UNCUT))
 
     def _locate(self, rows: DataFrame, how: str) -> DataFrame:
-        """Find each row's chunk by binary search; an inner join keeps only the rows of groups that are cut."""
-        located = self._join_cut_groups(rows, how).withColumn(CHUNK, F.coalesce("_first", F.lit(_UNCUT)))
-        starts = self.cuts.starts.scalar()
-        for power in reversed(range((self.cuts.most_chunks - 1).bit_length())):
-            probe = F.col(CHUNK) + 2**power
-            reached = (probe < F.col("_end")) & (F.get(starts, probe) <= self._place)
-            located = located.withColumn(CHUNK, F.when(reached, probe).otherwise(F.col(CHUNK)))
-        return located.select(*rows.columns, CHUNK)
-
-    def _join_cut_groups(self, rows: DataFrame, how: str) -> DataFrame:
-        if not self.keys:
-            return rows.withColumns({"_first": F.lit(0), "_end": F.lit(self.cuts.most_chunks)})
-        ranges = self.cuts.ranges.withColumnsRenamed({key: f"_cut_{key}" for key in self.keys})
-        return rows.join(F.broadcast(ranges), [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in self.keys], how)
+        """Find each row's chunk; an inner join keeps only the rows of groups that are cut."""
+        start, until, place = F.col("_from"), F.col("_until"), self._place
+        inside = (start.isNull() | (start <= place)) & (until.isNull() | (place < until))
+        # A hash join needs an equality. Without keys, all rows and all ranges belong to the one group there is.
+        one_group = F.col(self.order[0]).isNotNull() == (F.col("_range") >= 0)
+        belongs = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in self.keys] or [one_group]
+        located = rows
+        for ranges in self.cuts.levels:
+            joined = located.join(F.broadcast(ranges), [*belongs, inside], how)
+            located = joined.select(*rows.columns, F.coalesce("_range", F.lit(_UNCUT)).alias(CHUNK))
+            belongs = [F.col(CHUNK) == F.col("_parent")]
+        return located
 
     def thinned(self, rows: DataFrame) -> DataFrame:
         """Collapse rows at the same place if there are enough of them to fill a chunk, as no cut can part them.
