@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seesaw.defaults import SEASONS
 from seesaw.operators import schedule
-from seesaw.operators.fetches import current_rows
+from seesaw.operators.fetches import current_rows, latest_fetches
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.schemas import FEED_SCHEMAS, GAME_DETAILS
 from seesaw.sources.tables import Table
@@ -114,8 +114,10 @@ def _store_games(archive: Archive, data_dir: str, seasons: Sequence[str]) -> Dat
 
 
 def _store_details(archive: Archive, data_dir: str, seasons: Sequence[str], feed: str, games: DataFrame) -> DataFrame:
-    rows = schedule.rows_of_games(read_feed(archive.spark, data_dir, feed), games, "season")
-    archive.table(feed).replace_partitions(current_rows(rows, GAME_DETAILS[feed]), seasons)
+    """The wanted fetches are written down first, so that Spark knows their size before it plans the large join."""
+    rows = read_feed(archive.spark, data_dir, feed)
+    fetches = materialize(schedule.rows_of_games(latest_fetches(rows), games, "season"))
+    archive.table(feed).replace_partitions(current_rows(rows, GAME_DETAILS[feed], fetches), seasons)
     return archive.table(feed).read(seasons)
 
 

@@ -54,8 +54,7 @@ def run_daily_update(
     due = materialize(schedule.games_to_update(listed, as_of, include_today))
 
     def fetch(feed: str) -> DataFrame:
-        rows = schedule.rows_of_games(read_feed(spark, data_dir, feed), due, "game_date")
-        return materialize(current_rows(rows, GAME_DETAILS[feed]))
+        return materialize(schedule.rows_of_games(read_feed(spark, data_dir, feed), due, "game_date"))
 
     details = dict(zip(GAME_DETAILS, concurrently(spark, fetch, GAME_DETAILS), strict=True))
     complete = schedule.present_in(due, *details.values())
@@ -78,7 +77,8 @@ def _merge(spark: SparkSession, store_dir: str, labels: DataFrame, details: dict
     dates = label_table.partitions_of(schedule.rows_of_games(label_table.read(), games).unionByName(labels))
 
     def merge(feed: str) -> None:
-        daily_table(spark, store_dir, feed).replace_keys(games, schedule.rows_of_games(details[feed], games), dates)
+        rows = current_rows(schedule.rows_of_games(details[feed], games), GAME_DETAILS[feed])
+        daily_table(spark, store_dir, feed).replace_keys(games, rows, dates)
 
     concurrently(spark, merge, details)
     label_table.replace_keys(games, labels, dates)

@@ -18,7 +18,7 @@ ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
 def ingest_files(files: DataFrame, output_dir: str) -> Table:
-    """Store the files' lines in one pass and without a shuffle.
+    """Store the files' lines in one pass.
 
     The partition ``ACCEPTED`` is the table of plays. ``QUARANTINE`` has the rejected lines with their raw text.
     """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seesaw.defaults import LEAD_THRESHOLD, LIVE_MEAN_WINDOWS
 from seesaw.functions.seasons import month_text
-from seesaw.operators.fetches import TEAM_GAME, best_per_key, latest_per_key
+from seesaw.operators.fetches import TEAM_GAME, first_per_key, latest_per_key
 from seesaw.operators.form import TEAM_SEASON, current_logs, own_form
 from seesaw.operators.labels import latest_labels
 from seesaw.operators.schedule import current_schedule
@@ -36,8 +36,8 @@ def label_store(spark: SparkSession, path: str) -> Table:
 
 def merge_labels(store: Table, plays: DataFrame, threshold: int = LEAD_THRESHOLD) -> None:
     """Label the games in ``plays``, which must hold whole fetches, and merge them in."""
-    newest = F.struct("fetched_at", IS_NEW)
-    store.upsert(latest_labels(plays, threshold), ["game_id"], lambda rows: best_per_key(rows, ["game_id"], newest))
+    newest = F.desc("fetched_at"), F.desc(IS_NEW)
+    store.upsert(latest_labels(plays, threshold), ["game_id"], lambda rows: first_per_key(rows, ["game_id"], *newest))
 
 
 def schedule_store(spark: SparkSession, path: str) -> Table:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seesaw.functions.numeric import double, finite, snap_to_zero, spread
+from seesaw.functions.numeric import double, finite, named, snap_to_zero, spread
 from seesaw.operators.column_stats import exact_quantiles, per_column
 from seesaw.operators.sequences import Sequences, last_known
 
@@ -28,9 +28,8 @@ def fences_around[Number: (float, Column)](q1: Number, q3: Number) -> tuple[Numb
     return q1 - FENCE_REACH * (q3 - q1), q3 + FENCE_REACH * (q3 - q1)
 
 
-def _mean(name: str) -> Column:
+def _mean(value: Column) -> Column:
     """The mean, kept within the values' range so that rounding cannot move that of a constant column."""
-    value = finite(name)
     return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
 
 
@@ -43,8 +42,8 @@ class Imputer:
     @classmethod
     def of_means(cls, train: DataFrame, features: Sequence[str], default: float | None = None) -> Imputer:
         """Fill with the training mean, or with ``default`` where training has no value."""
-        means = per_column(train, features, lambda name: {"mean": F.coalesce(_mean(name), double(default))})
-        return cls(dict(means.collect()))
+        means = dict(per_column(train, features, mean=F.coalesce(_mean(F.col("value")), double(default))).collect())
+        return cls({name: means[name] for name in features})
 
     @classmethod
     def of_medians(cls, train: DataFrame, features: Sequence[str], default: float | None = None) -> Imputer:
@@ -73,15 +72,15 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fences:
-    """Each feature's lower and upper quartile fence; None for a feature without training values."""
+    """Each feature's lower and upper quartile fence; both are None for a feature without training values."""
 
-    bounds: dict[str, Sequence[float] | None]
+    bounds: dict[str, Sequence[float | None]]
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], size: int | None = None) -> Fences:
         """Take all fences from the same rows."""
         quartiles = exact_quantiles(train, features, [0.25, 0.75], size)
-        return cls({name: fences_around(*quartiles[name]) if name in quartiles else None for name in features})
+        return cls({name: fences_around(*quartiles[name]) if name in quartiles else (None, None) for name in features})
 
     @classmethod
     def fit_in_turn(cls, train: DataFrame, features: Sequence[str], size: int | None = None) -> Fences:
@@ -91,24 +90,19 @@ class Fences:
             fences = cls(fences.bounds | cls.fit(fences.keep_inside(train), [name], size).bounds)
         return fences
 
-    def outside(self, name: str) -> Column:
-        """Whether a value lies strictly outside its fences; null if either is missing."""
-        lower, upper = self.bounds.get(name) or (None, None)
-        return ~finite(name).between(double(lower), double(upper))
-
     def clip(self, rows: DataFrame) -> DataFrame:
         """Move outliers to the nearer fence. Gaps stay gaps."""
         clipped = {}
         for name, bounds in self.bounds.items():
-            value, (lower, upper) = finite(name), map(double, bounds or (None, None))
+            value, (lower, upper) = finite(name), map(double, bounds)
             clipped[name] = F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
         return rows.withColumns(clipped)
 
     def keep_inside(self, rows: DataFrame) -> DataFrame:
         """The rows in which every fenced feature has a value, and one within its fences."""
         inside = F.lit(True)
-        for name in self.bounds:
-            inside &= ~self.outside(name)
+        for name, bounds in self.bounds.items():
+            inside &= named(name).between(*map(double, bounds))
         return rows.where(inside).withColumns({name: finite(name) for name in self.bounds})
 
 
@@ -171,10 +165,10 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Scaler:
         """Learn from ``train``; a constant feature gets a deviation of exactly 0."""
-        found = per_column(
-            train, features, lambda name: {"mean": _mean(name), "deviation": spread(F.stddev_pop, finite(name))}
-        ).collect()
-        return cls({name: mean for name, mean, _ in found}, {name: deviation for name, _, deviation in found})
+        value = F.col("value")
+        moments = per_column(train, features, mean=_mean(value), deviation=spread(F.stddev_pop, value))
+        found = {row["column_name"]: row for row in moments.collect()}
+        return cls(*({name: found[name][moment] for name in features} for moment in ("mean", "deviation")))
 
     @property
     def varying(self) -> list[str]:

@@ -1,28 +1,47 @@
-"""Statistics of many columns at once, including exact quantiles of tables of any size."""
+"""Statistics of many numeric columns at once, including exact quantiles of tables of any size."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seesaw.functions.numeric import double, finite
+from seesaw.functions.numeric import finite, named
 from seesaw.operators.sequences import CHUNK, Sequences, chunk_rows
 
+# Spark's own exact percentile holds its values in memory. It is used for up to this many chunks of values in all.
+IN_MEMORY_CHUNKS = 10
+
+
+def cells(rows: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
+    """One row per cell: its ``column``, numbered from 0, and its ``value`` as a double, null unless it is finite."""
+    values = F.array(*(named(name).cast("double") for name in columns)).cast("array<double>")
+    return rows.select(*carried, F.posexplode(values).alias("column", "value")).withColumn("value", finite("value"))
+
+
+def of_column(constants: Sequence, kind: str = "double") -> Column:
+    """For ``cells``, the entry of ``constants`` that belongs to the cell's column."""
+    return F.get(F.lit(list(constants)).cast(f"array<{kind}>"), "column")
+
 
 def per_column(
-    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], dict[str, Column]], key: str = "column_name"
+    rows: DataFrame, columns: Sequence[str], carried: Sequence[str] = (), key: str = "column_name", **aggregates: Column
 ) -> DataFrame:
-    """One row per column, named in ``key``, with that column's ``aggregates``. All come from a single scan."""
-    if not columns:
-        return per_column(rows.select(double(None).alias("none")), ["none"], aggregates, key).limit(0)
-    entries = (
-        F.struct(F.lit(column).alias(key), *(value.alias(name) for name, value in aggregates(column).items()))
-        for column in columns
+    """One row per column, named in ``key``, with ``aggregates`` of its ``cells``. All come from a single scan.
+
+    Aggregating cells by column keeps the generated code small however many columns there are. Each column gets one
+    extra null cell so that it has a result in an empty table too; ``count("in_table")`` is the number of real ones.
+    """
+    extra = rows.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int").alias("column"))
+    real = cells(rows, columns, *carried).withColumn("in_table", F.lit(True))
+    return (
+        real.unionByName(extra, allowMissingColumns=True)
+        .groupBy("column")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(of_column(columns, "string").alias(key), *aggregates)
     )
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def exact_quantiles(
@@ -30,22 +49,19 @@ def exact_quantiles(
 ) -> dict[str, list[float]]:
     """Quantiles of the finite values of each column that has any, interpolated at position ``share * (n - 1)``.
 
-    Spark's ``percentile`` gathers all of a column's values in one task, so it is used only for tables that fit in a
-    chunk. ``size`` spares the count where the caller knows an upper bound on the rows.
+    ``size`` spares the count where the caller knows an upper bound on the rows.
     """
-    size = rows.count() if size is None else size
-    if columns and size > chunk_rows(rows.sparkSession):
-        return _quantiles_by_selection(rows, columns, shares, size)
-    found = per_column(rows, columns, lambda name: {"quantiles": F.percentile(finite(name), list(shares))})
-    return {name: quantiles for name, quantiles in found.collect() if quantiles is not None}
+    cell_count = (rows.count() if size is None else size) * len(columns)
+    if cell_count > IN_MEMORY_CHUNKS * chunk_rows(rows.sparkSession):
+        found = _quantiles_by_selection(cells(rows, columns).dropna(), shares, cell_count)
+        return {columns[column]: quantiles for column, quantiles in sorted(found.items())}
+    found = dict(per_column(rows, columns, quantiles=F.percentile("value", list(shares))).collect())
+    return {name: found[name] for name in columns if found[name] is not None}
 
 
-def _quantiles_by_selection(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], size: int
-) -> dict[str, list[float]]:
+def _quantiles_by_selection(values: DataFrame, shares: Sequence[float], size: int) -> dict[int, list[float]]:
     """Count each column's values per chunk of its range, then sort only the chunks that hold a wanted rank."""
-    values = rows.select(F.posexplode(F.array(*map(finite, columns))).alias("column", "value")).dropna()
-    ascending = Sequences.of(values, ["column"], ["value"], size * len(columns))
+    ascending = Sequences.of(values, ["column"], ["value"], size)
     values = ascending.chunked(values)
 
     places = [(F.col("total") - 1) * share for share in shares]
@@ -75,8 +91,4 @@ def _quantiles_by_selection(
         below, above = value_at[column, math.floor(place)], value_at[column, math.ceil(place)]
         return below + (above - below) * (place % 1)
 
-    totals = {row["column"]: row["total"] for row in ranked}
-    return {
-        columns[column]: [interpolate(column, (total - 1) * share) for share in shares]
-        for column, total in sorted(totals.items())
-    }
+    return {row["column"]: [interpolate(row["column"], (row["total"] - 1) * share) for share in shares] for row in ranked}

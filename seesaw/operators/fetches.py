@@ -1,44 +1,65 @@
 """From feeds as they landed to their current rows.
 
-A new fetch adds rows and leaves the outdated ones in place, and any row may be repeated. All reductions here are
-aggregates, so copies shrink in the tasks that read them and a heavily repeated key never reaches one task in full.
+A new fetch adds rows and leaves the outdated ones in place, and any row may be repeated. Every reduction here starts in
+the tasks that read the rows, so a heavily repeated key never reaches one task in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TEAM_GAME = ("game_id", "team_id")
 FETCH = ("game_id", "fetched_at")
 
 
-def best_per_key(rows: DataFrame, key: Sequence[str], merit: Column) -> DataFrame:
-    """For each key, the whole row with the greatest ``merit``, its nulls included."""
-    values = (F.max_by(name, merit).alias(name) for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*values).select(*rows.columns)
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """For each key, the whole row that comes first in ``order``, its nulls included.
+
+    Spark runs this as a group limit: each task keeps one row per key before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str] = TEAM_GAME) -> DataFrame:
     """The most recently fetched row of each key. A table without ``fetched_at`` is taken to be current already."""
-    return best_per_key(rows, key, F.col("fetched_at")) if "fetched_at" in rows.columns else rows
+    return first_per_key(rows, key, F.desc("fetched_at")) if "fetched_at" in rows.columns else rows
+
+
+def latest_fetches(rows: DataFrame, having: Column | None = None) -> DataFrame:
+    """``game_id`` and ``fetched_at`` of each game's latest fetch; with ``having``, only if a row of it meets that."""
+    fetched_at = F.col("fetched_at")
+    last_met_at = F.max(fetched_at if having is None else F.when(having, fetched_at))
+    fetches = rows.groupBy("game_id").agg(F.max(fetched_at).alias("fetched_at"), last_met_at.alias("last_met_at"))
+    return fetches.where(fetched_at == F.col("last_met_at")).select(*FETCH)
+
 
+def in_fetches(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The rows of the distinct ``fetches``, copies included, with any further columns that these have."""
+    return rows.join(fetches, list(FETCH)).select(*dict.fromkeys(rows.columns + fetches.columns))
 
-def latest_fetch(rows: DataFrame, having: Column | None = None) -> DataFrame:
-    """For a feed in which a fetch replaces the whole game: the rows of each game's latest fetch, copies included.
 
-    With ``having``, only the games in whose latest fetch some row meets that condition.
+def current_rows(rows: DataFrame, row_id: str, fetches: DataFrame | None = None) -> DataFrame:
+    """For a feed in which a fetch replaces the whole game: each game's latest fetch, with every ``row_id`` once.
+
+    ``fetches`` narrows that to some of the ``latest_fetches``.
     """
-    fetches = rows.groupBy("game_id").agg(
-        F.max("fetched_at").alias("fetched_at"),
-        F.max(F.when(F.lit(True) if having is None else having, F.col("fetched_at"))).alias("last_met_at"),
-    )
-    wanted = fetches.where(F.col("fetched_at") == F.col("last_met_at"))
-    return rows.join(wanted, list(FETCH), "left_semi").select(*rows.columns)
+    current = in_fetches(rows, latest_fetches(rows) if fetches is None else fetches)
+    return first_per_key(current, ["game_id", row_id], "fetched_at")
+
 
+def partial_counts(rows: DataFrame, group: Sequence[str], row_id: str) -> DataFrame:
+    """Rows of ``n_rows`` and ``n_distinct`` that add up to those of each ``group``, in which ``row_id`` marks copies.
 
-def current_rows(rows: DataFrame, row_id: str, having: Column | None = None) -> DataFrame:
-    """``latest_fetch`` without copies; ``row_id`` tells the rows of one fetch apart."""
-    return latest_fetch(rows, having).dropDuplicates(["game_id", row_id])
+    The integer ids are gathered as the bits of 64-bit words, so a run of close ids is shuffled as a single row.
+    """
+    number = F.col(row_id).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    return (
+        rows.groupBy(*group, F.shiftright(number, 6))
+        .agg(F.count("*").alias("n_rows"), F.bit_count(F.bit_or(bit)).alias("n_distinct"))
+        .select(*group, "n_rows", "n_distinct")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.functions.feed_text import score_value, stated_lead, stated_margin
-from seesaw.operators.fetches import current_rows, latest_fetch
+from seesaw.operators.fetches import current_rows, in_fetches, latest_fetches
 from seesaw.operators.sequences import CHUNK, Sequences, Trailing, last_known, overall_max, position, running_sum
 
 # Score layouts, from least to most trusted.
@@ -73,7 +73,7 @@ def _readings(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def score_margins(plays: DataFrame) -> DataFrame:
     """Both running scores and the margin at each current play of the games that report scores."""
-    scored = latest_fetch(plays, having=F.coalesce("home_score", "away_score").isNotNull())
+    scored = in_fetches(plays, latest_fetches(plays, having=F.coalesce("home_score", "away_score").isNotNull()))
     margins = play_margins(scored, play_sequences(plays))
     margin = F.col("home_points") - F.col("away_points")
     return margins.select("game_id", "seq", "home_points", "away_points", margin.alias("margin"))
@@ -89,13 +89,12 @@ def text_margins(plays: DataFrame) -> DataFrame:
         "game_id",
         "fetched_at",
         "seq",
-        text.isNotNull().alias("has_text"),
         stated_margin(text, F.col("home_abbr")).alias("stated"),
         stated_lead(text).alias("lead"),
     )
     games = play_sequences(plays)
     filled = games.accumulate(
-        games.pinned(current_rows(readings, "seq", having=F.col("has_text"))),
+        games.pinned(current_rows(readings, "seq", latest_fetches(plays, having=text.isNotNull()))),
         stated=last_known(F.col("stated")),
         cumulative_lead=running_sum(F.col("lead")),
     )
@@ -106,7 +105,7 @@ def lead_changes(plays: DataFrame) -> DataFrame:
     """The current plays at which the lead changed hands, numbered per game. Ties in between are ignored."""
     games = play_sequences(plays)
     leads = (
-        play_margins(latest_fetch(plays), games)
+        play_margins(in_fetches(plays, latest_fetches(plays)), games)
         .where(F.col("margin") != 0)
         .withColumn("home_leads", F.col("margin") > 0)
     )

@@ -9,6 +9,8 @@ from seesaw.defaults import LEAD_THRESHOLD
 from seesaw.functions import csv_text
 from seesaw.operators.labels import label_sequences
 from seesaw.operators.margins import LAYOUTS, NO_LAYOUT, SCORES_LAYOUT, TEXT_LAYOUT, play_sequences
+from seesaw.operators.sequences import Sequences, chunk_rows
+from seesaw.workspace import materialize, on_all_cores
 
 # The header under which the files give each column.
 HEADERS = {
@@ -39,7 +41,7 @@ def parse_play_files(files: DataFrame) -> DataFrame:
     """
     places = {f"{column}_at": F.array_position("header", header).cast("int") - 1 for column, header in HEADERS.items()}
     numbered = (
-        _csv_files(files)
+        _csv_files(on_all_cores(files))
         .withColumns({**places, "width": F.size("header")})
         .select("path", "game_id", "home_abbr", "layout", "width", *places, F.posexplode("lines").alias("seq", "line"))
         .where(F.col("seq") > 0)
@@ -63,7 +65,11 @@ def parse_play_files(files: DataFrame) -> DataFrame:
 
 def label_files(files: DataFrame, threshold: int = LEAD_THRESHOLD) -> DataFrame:
     """One label row per CSV file, from its accepted lines. Files without plays or score columns get null labels."""
-    parsed = parse_play_files(files)
-    labels = label_sequences(parsed.where(~F.col("rejected")), play_sequences(parsed, ["path"]), threshold)
-    listed = _csv_files(files).select("path", "game_id", F.get(F.lit(list(LAYOUTS)), "layout").alias("layout"))
-    return listed.join(labels, "path", "left").withColumn("threshold", F.lit(threshold).cast("bigint"))
+    layout = F.get(F.lit(list(LAYOUTS)), "layout").alias("layout")
+    listed = materialize(_csv_files(files).select("path", "game_id", layout, F.size("lines").alias("length")))
+    plays = parse_play_files(files).where(~F.col("rejected"))
+    # Finding where to cut means parsing the files again, so it is done only if one of them is too long for a task.
+    all_short = listed.where(F.col("length") > chunk_rows(files.sparkSession)).isEmpty()
+    games = Sequences(("path",), ("seq",)) if all_short else play_sequences(plays, ["path"])
+    labels = label_sequences(plays, games, threshold)
+    return listed.drop("length").join(labels, "path", "left").withColumn("threshold", F.lit(threshold).cast("bigint"))

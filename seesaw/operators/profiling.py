@@ -8,11 +8,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
-from seesaw.functions.numeric import double, finite, named, spread
+from seesaw.functions.numeric import indicator, named, spread
 from seesaw.operators.cleaning import Fences, fences_around
-from seesaw.operators.column_stats import per_column
+from seesaw.operators.column_stats import of_column, per_column
+from seesaw.operators.fetches import partial_counts
 
 IDENTIFIERS = ("team_id", "player_id")
 
@@ -28,109 +29,108 @@ def numeric_columns(rows: DataFrame, skip: Collection[str] = IDENTIFIERS) -> lis
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in skip]
 
 
-def _percent_of_rows(count: Column) -> Column:
-    return F.try_divide(count * 100.0, F.count("*"))
+def _percent(part: Column, whole: Column) -> Column:
+    return F.try_divide(part * 100.0, whole)
 
 
-def _missing_counts(rows: DataFrame) -> dict[str, Column]:
-    counts = {}
+def _gaps(rows: DataFrame) -> DataFrame:
+    """One row: ``n_rows``, the ``missing`` values of each column as an array, and their sum."""
+    counts = []
     for field in rows.schema:
         value = named(field.name)
         can_be_nan = isinstance(field.dataType, (DoubleType, FloatType))
-        counts[field.name] = F.count_if(value.isNull() | F.isnan(value) if can_be_nan else value.isNull())
-    return counts
+        counts.append(F.count("*") - F.count(F.nanvl(value, F.lit(None)) if can_be_nan else value))
+    counted = rows.agg(F.count("*").alias("n_rows"), F.array(*counts).alias("missing"))
+    return counted.withColumn("total_missing", F.aggregate("missing", F.lit(0).cast("bigint"), lambda a, b: a + b))
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """For each column with nulls or NaNs: their number, their percentage of the rows, and the table's total."""
-    counts = _missing_counts(rows)
-    total = sum(counts.values())
-    return per_column(
-        rows,
-        rows.columns,
-        lambda name: {"missing": counts[name], "missing_pct": _percent_of_rows(counts[name]), "total_missing": total},
-    ).where(F.col("missing") > 0)
+    columns = _gaps(rows).select("n_rows", "total_missing", F.posexplode("missing").alias("column", "missing"))
+    return columns.where(F.col("missing") > 0).select(
+        of_column(rows.columns, "string").alias("column_name"),
+        "missing",
+        _percent(F.col("missing"), F.col("n_rows")).alias("missing_pct"),
+        "total_missing",
+    )
 
 
-def duplicate_rows(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+def duplicate_rows(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One row: how many rows there are, and how many of them repeat an earlier one exactly.
 
     Where rows equal in ``key`` are known to be equal throughout, only those columns are read and shuffled.
     """
-    groups = rows.groupBy(*map(named, key or rows.columns)).agg(F.count("*").alias("_copies"))
-    total = F.coalesce(F.sum("_copies"), F.lit(0))
-    repeats = total - F.count("*")
-    return groups.agg(
-        total.alias("n_rows"), repeats.alias("n_duplicates"), F.try_divide(repeats * 100.0, total).alias("duplicate_pct")
-    )
+    row_id = next((name for name in key if isinstance(rows.schema[name].dataType, IntegralType)), None)
+    if row_id:
+        counts = partial_counts(rows, [name for name in key if name != row_id], row_id)
+    else:
+        copies = rows.select(*map(named, key or rows.columns))
+        copies = copies.toDF(*(f"_{index}" for index in range(len(copies.columns))))
+        counts = copies.groupBy(*copies.columns).agg(F.count("*").alias("n_rows"), F.lit(1).alias("n_distinct"))
+    total, distinct = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_rows", "n_distinct"))
+    repeats = total - distinct
+    return counts.agg(total.alias("n_rows"), repeats.alias("n_duplicates"), _percent(repeats, total).alias("duplicate_pct"))
 
 
 def value_ranges(rows: DataFrame) -> DataFrame:
     """The number, extremes, mean and sample deviation of the finite values of each numeric column."""
+    value = F.col("value")
+    return per_column(
+        rows,
+        numeric_columns(rows),
+        n_values=F.count(value),
+        min_value=F.min(value),
+        max_value=F.max(value),
+        mean_value=F.avg(value),
+        std_value=spread(F.stddev_samp, value),
+    )
 
-    def aggregates(name: str) -> dict[str, Column]:
-        value = finite(name)
-        return {
-            "n_values": F.count(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "mean_value": F.avg(value),
-            "std_value": spread(F.stddev_samp, value),
-        }
 
-    return per_column(rows, numeric_columns(rows), aggregates)
+def _count_outside(lower: Column, upper: Column) -> Column:
+    return F.sum(indicator(~F.col("value").between(lower, upper)))
 
 
 def outliers(rows: DataFrame) -> DataFrame:
     """For each numeric column with values outside its exact quartile fences: their number, share and the fences."""
     columns = numeric_columns(rows)
-    fences = Fences.fit(rows, columns)
-
-    def aggregates(name: str) -> dict[str, Column]:
-        count = F.count_if(fences.outside(name))
-        lower, upper = fences.bounds.get(name) or (None, None)
-        return {
-            "n_outliers": count,
-            "outlier_pct": _percent_of_rows(count),
-            "lower_bound": double(lower),
-            "upper_bound": double(upper),
-        }
-
-    return per_column(rows, columns, aggregates).where(F.col("n_outliers") > 0)
+    bounds = Fences.fit(rows, columns).bounds.values()
+    lower, upper = (of_column([fences[side] for fences in bounds]) for side in range(2))
+    count = _count_outside(lower, upper)
+    share = _percent(count, F.count("in_table"))
+    found = per_column(rows, columns, n_outliers=count, outlier_pct=share, lower_bound=lower, upper_bound=upper)
+    return found.where(F.col("n_outliers") > 0)
 
 
 def approximate_fences(rows: DataFrame, features: Sequence[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Sketched quartiles and fences of each feature, and the exact number of values outside them.
 
-    This takes two scans and shuffles nothing but the sketches.
+    This takes two scans and shuffles nothing but sketches and counts.
     """
-    sketched = per_column(
-        rows, features, lambda name: {"quartiles": F.percentile_approx(finite(name), [0.25, 0.5, 0.75], accuracy)}
+    shares = [0.25, 0.5, 0.75]
+    sketched = dict(per_column(rows, features, quartiles=F.percentile_approx("value", shares, accuracy)).collect())
+    quartiles = [sketched[name] or [None] * len(shares) for name in features]
+    q1, median, q3 = (of_column([each[index] for each in quartiles]) for index in range(len(shares)))
+    lower, upper = fences_around(q1, q3)
+    return per_column(
+        rows,
+        features,
+        key="feature",
+        n_values=F.count("value"),
+        q1=q1,
+        median=median,
+        q3=q3,
+        lower_bound=lower,
+        upper_bound=upper,
+        n_outliers=_count_outside(lower, upper),
     )
-    quartiles = dict(sketched.collect())
-
-    def aggregates(name: str) -> dict[str, Column]:
-        q1, median, q3 = map(double, quartiles.get(name) or (None, None, None))
-        lower, upper = fences_around(q1, q3)
-        return {
-            "n_values": F.count(finite(name)),
-            "q1": q1,
-            "median": median,
-            "q3": q3,
-            "lower_bound": lower,
-            "upper_bound": upper,
-            "n_outliers": F.count_if(~finite(name).between(lower, upper)),
-        }
-
-    return per_column(rows, features, aggregates, key="feature")
 
 
 def quality_report(rows: DataFrame, dataset: str) -> DataFrame:
     """All profiles as rows of ``dataset``, ``column_name``, ``metric`` and ``value``. ``*`` stands for the table."""
     types = dict.fromkeys(COMMON_TYPES, 0) | Counter(kind for _, kind in rows.dtypes)
-    shape = rows.agg(
+    shape = _gaps(rows).select(
+        "total_missing",
         F.lit(len(rows.columns)).alias("n_cols"),
-        sum(_missing_counts(rows).values()).alias("total_missing"),
         *(F.lit(count).alias(f"n_{kind}") for kind, count in types.items()),
     )
     sections = [

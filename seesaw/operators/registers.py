@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.functions.feed_text import last_word
-from seesaw.operators.fetches import FETCH, latest_fetch, latest_per_key
+from seesaw.operators.fetches import FETCH, in_fetches, latest_fetches, latest_per_key, partial_counts
 
 
 def resolve_opponents(games: DataFrame, teams: DataFrame) -> DataFrame:
@@ -29,13 +29,9 @@ def resolve_opponents(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 def resolve_player_names(plays: DataFrame, players: DataFrame) -> DataFrame:
     """Each spelling of a name in the current plays, with its plays, matching players and the id it resolves to."""
-    current = latest_fetch(plays).where(F.col("player_name").isNotNull())
-    spellings = (
-        current.select(*FETCH, "seq", "player_name")
-        .distinct()
-        .groupBy("player_name")
-        .agg(F.count("*").alias("play_rows"))
-    )
+    named_plays = plays.where(F.col("player_name").isNotNull())
+    current = in_fetches(partial_counts(named_plays, [*FETCH, "player_name"], "seq"), latest_fetches(plays))
+    spellings = current.groupBy("player_name").agg(F.sum("n_distinct").alias("play_rows"))
     register = players.groupBy(F.lower("full_name").alias("name")).agg(
         F.min("player_id").alias("player_id"), F.count("*").alias("candidates")
     )

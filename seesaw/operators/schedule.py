@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from seesaw.defaults import REGULAR_SEASON, SEASONS
 from seesaw.functions.feed_text import is_home
 from seesaw.functions.seasons import FILE_DATE_FORMAT, REQUEST_DATE_FORMAT, in_season, season_of, season_start_year
-from seesaw.operators.fetches import best_per_key
+from seesaw.operators.fetches import first_per_key
 
 
 def current_schedule(games: DataFrame) -> DataFrame:
     """One row per game of the game list: from its latest fetch, the home side's if there is one, then the lowest team."""
-    merit = F.struct("fetched_at", is_home(F.col("matchup")), F.bitwise_not("team_id"))
-    return best_per_key(games, ["game_id"], merit)
+    return first_per_key(games, ["game_id"], F.desc("fetched_at"), is_home(F.col("matchup")).desc(), "team_id")
 
 
 def season_games(schedule: DataFrame, seasons: Sequence[str] = SEASONS, season_type: str = REGULAR_SEASON) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seesaw.functions.numeric import finite, spread
-from seesaw.operators.column_stats import per_column
+from seesaw.functions.numeric import spread
+from seesaw.operators.column_stats import cells, of_column, per_column
 
 # A feature is kept if the size of its score is strictly above this.
 SELECTION_THRESHOLD = 0.05
@@ -17,23 +17,18 @@ SELECTION_THRESHOLD = 0.05
 
 def by_correlation(train: DataFrame, features: Sequence[str], threshold: float = SELECTION_THRESHOLD) -> DataFrame:
     """Each feature's Pearson correlation with ``y_true`` over the rows that have it; null if either is constant."""
-
-    def aggregates(name: str) -> dict[str, Column]:
-        value = finite(name)
-        label = F.when(value.isNotNull(), F.col("y_true").cast("double"))
-        scale = spread(F.stddev_pop, value) * spread(F.stddev_pop, label)
-        return {"n_values": F.count(value), "correlation": F.try_divide(F.covar_pop(value, label), scale)}
-
-    return _judged(per_column(train, features, aggregates, key="feature"), "correlation", threshold)
+    value = F.col("value")
+    label = F.when(value.isNotNull(), F.col("y_true").cast("double"))
+    pearson = F.try_divide(F.covar_pop(value, label), spread(F.stddev_pop, value) * spread(F.stddev_pop, label))
+    scores = per_column(train, features, ["y_true"], key="feature", n_values=F.count(value), correlation=pearson)
+    return _judged(scores, "correlation", threshold)
 
 
 def by_variance(train: DataFrame, features: Sequence[str], threshold: float = SELECTION_THRESHOLD) -> DataFrame:
     """Each feature's sample variance over the rows that have it."""
-
-    def aggregates(name: str) -> dict[str, Column]:
-        return {"n_values": F.count(finite(name)), "variance": spread(F.var_samp, finite(name))}
-
-    return _judged(per_column(train, features, aggregates, key="feature"), "variance", threshold)
+    value = F.col("value")
+    scores = per_column(train, features, key="feature", n_values=F.count(value), variance=spread(F.var_samp, value))
+    return _judged(scores, "variance", threshold)
 
 
 def by_importance(importances: DataFrame, threshold: float = SELECTION_THRESHOLD) -> DataFrame:
@@ -77,5 +72,4 @@ class Selector:
 
 def feature_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row of ``game_id``, ``feature`` and finite ``value`` per game and feature."""
-    pairs = F.array(*(F.struct(F.lit(name).alias("feature"), finite(name).alias("value")) for name in features))
-    return rows.select("game_id", F.inline(pairs.cast("array<struct<feature: string, value: double>>")))
+    return cells(rows, features, "game_id").select("game_id", of_column(features, "string").alias("feature"), "value")

@@ -33,7 +33,7 @@ DEFAULT_CHUNK_ROWS = 50_000
 # which is all that this module collects or broadcasts.
 MAX_CHUNKS = 65_536
 SAMPLES_PER_CHUNK = 8
-FAN_OUT = 32
+FAN_OUT = 8
 MAX_FILTER_VALUES = 100
 
 _UNCUT = -1
@@ -107,7 +107,6 @@ class Cuts:
     """
 
     levels: list[DataFrame]
-    chunks: int
     heavy_ties: bool
     scan_filter: Column
 
@@ -118,33 +117,39 @@ class Cuts:
         found = groups.withColumn("heavy_ties", F.size(repeats) > 0).toArrow()
         if found.num_rows == 0:
             return None
-        lists = found["starts"].combine_chunks()
-        starts, group = lists.flatten(), lists.value_parent_indices().to_numpy()
-        first, end = np.searchsorted(group, group, "left"), np.searchsorted(group, group, "right")
-        index = np.arange(len(starts)) - first
-
         place = groups.schema["starts"].dataType.elementType
-        types = {f"_cut_{key}": groups.schema[key].dataType for key in keys}
-        types |= {"_parent": IntegerType(), "_range": IntegerType(), "_from": place, "_until": place}
-        schema = StructType([StructField(name, kind) for name, kind in types.items()])
-        levels, span = [], 1
-        while span <= index.max():
-            at = np.flatnonzero(index % span == 0)
-            columns = [
-                *(found[key].take(group[at]) for key in keys),
-                at - index[at] % (span * FAN_OUT),
-                at,
-                starts.take(pa.array(at, mask=index[at] == 0)),
-                starts.take(pa.array(at + span, mask=at + span >= end[at])),
-            ]
-            levels.insert(0, groups.sparkSession.createDataFrame(pa.table(columns, schema.names), schema))
-            span *= FAN_OUT
+        schema = StructType.fromDDL("_range int, _parent int, _is_first boolean, _is_last boolean")
+        schema.add("_from", place).add("_until", place)
+        for key in keys:
+            schema.add(f"_cut_{key}", groups.schema[key].dataType)
+        levels = [groups.sparkSession.createDataFrame(ranges, schema) for ranges in _levels(found, keys)]
 
         # Naming the few cut groups lets the scan for their summaries skip the row groups and pages of all others.
         ids = found[keys[0]].unique().to_pylist() if keys else []
         nameable = 0 < len(ids) <= MAX_FILTER_VALUES and all(isinstance(each, (str, int)) for each in ids)
         scan_filter = F.col(keys[0]).isin(ids) if nameable else F.lit(True)
-        return cls(levels, len(starts), any(found["heavy_ties"].to_pylist()), scan_filter)
+        return cls(levels[::-1], any(found["heavy_ties"].to_pylist()), scan_filter)
+
+
+def _levels(groups: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The ranges of each level, from single chunks upward. A range is numbered like its first chunk."""
+    lists = groups["starts"].combine_chunks()
+    starts, group = lists.flatten(), lists.value_parent_indices().to_numpy()
+    index = np.arange(len(starts)) - np.searchsorted(group, group)
+    span = 1
+    while span <= index.max():
+        at = np.flatnonzero(index % span == 0)
+        following = np.roll(at, -1)
+        ranges = {
+            "_range": at,
+            "_parent": at - index[at] % (span * FAN_OUT),
+            "_is_first": index[at] == 0,
+            "_is_last": index[following] == 0,
+            "_from": starts.take(at),
+            "_until": starts.take(following),
+        }
+        yield pa.table(ranges | {f"_cut_{key}": groups[key].take(group[at]) for key in keys})
+        span *= FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -205,8 +210,8 @@ class Sequences:
 
     def _locate(self, rows: DataFrame, how: str) -> DataFrame:
         """Find each row's chunk; an inner join keeps only the rows of groups that are cut."""
-        start, until, place = F.col("_from"), F.col("_until"), self._place
-        inside = (start.isNull() | (start <= place)) & (until.isNull() | (place < until))
+        place = self._place
+        inside = (F.col("_is_first") | (F.col("_from") <= place)) & (F.col("_is_last") | (place < F.col("_until")))
         # A hash join needs an equality. Without keys, all rows and all ranges belong to the one group there is.
         one_group = F.col(self.order[0]).isNotNull() == (F.col("_range") >= 0)
         belongs = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in self.keys] or [one_group]

@@ -60,14 +60,14 @@ def test_a_hot_group_is_cut_evenly_however_its_order_is_spaced(spark, set_chunk_
 def test_the_number_of_cuts_stays_bounded_as_the_table_grows(spark, set_chunk_rows, monkeypatch):
     set_chunk_rows(10)
     monkeypatch.setattr(sequences, "MAX_CHUNKS", 50)
-    assert Sequences.of(spark.range(200_000), [], ["id"]).cuts.chunks < 2 * 50
+    assert Sequences.of(spark.range(200_000), [], ["id"]).cuts.levels[-1].count() < 2 * 50
 
 
 def test_a_sequence_can_be_cut_into_as_many_chunks_as_the_largest_table(spark, set_chunk_rows):
     set_chunk_rows(1)
-    rows = spark.range(3 * sequences.MAX_CHUNKS).withColumn("key", F.lit("hot"))
-    cut = Sequences.of(rows, ["key"], ["id"])
-    assert cut.cuts.chunks == sequences.MAX_CHUNKS
+    rows = spark.range(3 * sequences.MAX_CHUNKS).withColumns({"key": F.lit("hot"), "day": F.lit(1)})
+    cut = Sequences.of(rows, ["key"], ["day", "id"])
+    assert cut.cuts.levels[-1].count() == sequences.MAX_CHUNKS
     assert cut.accumulate(rows, no=position()).where("no = id + 1").count() == rows.count()
 
 
