@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seesaw import defaults
-from seesaw.jobs import archive, daily, exports, features, play_files, prediction, training
+from seesaw.jobs import archive, daily, exports, features, landing, play_files, prediction, training
 from seesaw.models.search import TRIALS
 from seesaw.models.settings import BASELINES, ENSEMBLES
 from seesaw.operators.profiling import numeric_columns
@@ -34,13 +34,18 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder that holds the feeds"},
     "--output": {"required": True, "help": "folder to write to"},
     "--table": {"required": True, "help": "a table that a job has written, or a path ending in .parquet"},
-    "--files": {"required": True, "help": "a landing folder of CSV files, or with --from-feed a data folder"},
-    "--from-feed": {"action": "store_true", "help": "take the files from the play_files feed"},
+    "--files": {"required": True, "help": "a landing folder of CSV files"},
+    "--from-feed": {"action": "store_true", "help": "take --files as a data folder, and read its play_files feed"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "the day to take as today, like 2024-03-15"},
     "--threshold": {"type": int, "default": defaults.LEAD_THRESHOLD, "help": "the lead that both teams must reach"},
 }
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Add a landing folder's CSV files to the feeds in the output folder."""
+    landing.import_landing_folder(spark, args.files, args.output, args.season_type)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive seasons of games, plays and box scores."""
     archive.archive_seasons(spark, args.data, args.output, args.seasons, args.redo)
@@ -133,6 +138,9 @@ def build_parser() -> ArgumentParser:
             options.add_argument(flag, **OPTIONS[flag])
         return options
 
+    options = command("import", _import, "--files")
+    options.add_argument("--season-type", default=defaults.REGULAR_SEASON, help="the type of the listed games")
+
     options = command("archive", _archive, "--data")
     options.add_argument("--seasons", nargs="+", default=defaults.SEASONS)
     options.add_argument("--redo", action="store_true", help="archive finished seasons again")

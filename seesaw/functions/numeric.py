@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,15 +10,30 @@ from pyspark.sql import functions as F
 ROUNDING_NOISE = 1e-9
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
+
+
+def formula(template: str, name: str, **constants: float | None) -> Column:
+    """A SQL expression in ``{x}``, the column as a double, ``{is_finite}`` and the named double ``constants``.
+
+    Tables have many features, and one parsed expression per feature is much quicker to build than a chain of calls.
+    """
+    value = f"double({_quoted(name)})"
+    literals = {
+        key: "double(NULL)" if number is None else f"double('{float(number)}')" for key, number in constants.items()
+    }
+    return F.expr(template.format(x=value, is_finite=f"abs({value}) < double('inf')", **literals))
 
 
 def finite(name: str) -> Column:
     """The column as a double, null where it is NaN or infinite."""
-    value = named(name).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    return formula("if({is_finite}, {x}, NULL)", name)
 
 
 def double(value: float | None) -> Column:

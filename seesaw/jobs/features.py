@@ -17,17 +17,26 @@ from seesaw.workspace import materialize, together
 
 
 def write_team_form(
-    spark: SparkSession, data_dir: str, output_dir: str, windows: Sequence[int] = MEAN_WINDOWS, window: int = FORM_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    windows: Sequence[int] = MEAN_WINDOWS,
+    window: int = FORM_WINDOW,
 ) -> DataFrame:
     """Write every team's form after every game, by season, and return it as stored."""
     form = team_form(read_feed(spark, data_dir, "team_games"), windows, window)
     return publish(form, output_dir, partition_by=F.col("season"))
 
 
+def matchup_form(team_games: DataFrame) -> DataFrame:
+    """The part of the form table that matchup features read, computed once."""
+    form = team_form(team_games, windows=[FORM_WINDOW])
+    return materialize(form.select(*TEAM_SEASON, *PLAYING_ORDER, *PREGAME_COLUMNS))
+
+
 def form_before_games(games: DataFrame, team_games: DataFrame) -> DataFrame:
     """``pregame_form`` straight from the game list and the game logs."""
-    form = team_form(team_games, windows=[FORM_WINDOW]).select(*TEAM_SEASON, *PLAYING_ORDER, *PREGAME_COLUMNS)
-    return pregame_form(games, materialize(form))
+    return pregame_form(games, matchup_form(team_games))
 
 
 def write_training_table(

@@ -55,7 +55,8 @@ def predict_tomorrow(
 
 def tomorrows_matchups(games: DataFrame, team_games: DataFrame, as_of: date) -> DataFrame:
     """The matchup features of the next day's games. Form is computed only from the games that their teams played."""
-    tomorrow = schedule.games_around(schedule.current_schedule(games), as_of).where(F.col("relative_day") == "tomorrow")
+    nearby = schedule.games_around(schedule.current_schedule(games), as_of)
+    tomorrow = materialize(nearby.where(F.col("relative_day") == "tomorrow").select("game_id"))
     sides = materialize(latest_per_key(schedule.rows_of_games(games, tomorrow)))
-    played = team_games.join(sides.select(*TEAM_SEASON).distinct(), list(TEAM_SEASON), "left_semi")
-    return matchup_features(form_before_games(sides, materialize(schedule.present_in(team_games, played))))
+    played = materialize(team_games.join(sides, list(TEAM_SEASON), "left_semi").select("game_id").distinct())
+    return matchup_features(form_before_games(sides, materialize(schedule.rows_of_games(team_games, played))))

@@ -76,8 +76,9 @@ def refresh_form(store: Table, team_games: DataFrame, increment: DataFrame) -> D
     ``team_games`` is the whole feed, the increment included. A correction may move a game to another season, so every
     season that any fetch of an incremented game and team names is affected.
     """
-    fetches = team_games.join(increment.select(*TEAM_GAME).distinct(), list(TEAM_GAME), "left_semi")
-    affected = materialize(fetches.select(*TEAM_SEASON).distinct())
+    named_seasons = team_games.select(*TEAM_GAME, "season").distinct()
+    incremented = named_seasons.join(increment.select(*TEAM_GAME).distinct(), list(TEAM_GAME), "left_semi")
+    affected = materialize(incremented.select(*TEAM_SEASON).distinct())
     logs = latest_per_key(team_games.join(affected, "team_id", "left_semi"))
     changed = materialize(logs.join(affected, list(TEAM_SEASON), "left_semi").drop("fetched_at"))
     store.replace_keys(affected, own_form(changed, LIVE_MEAN_WINDOWS), store.partitions_of(affected))

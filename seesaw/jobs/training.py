@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from seesaw.defaults import LABEL, SPLIT_SHARES
+from seesaw.defaults import FOLDS, LABEL, SPLIT_SHARES
 from seesaw.models.model import Model
 from seesaw.models.search import TRIALS, random_search
 from seesaw.models.settings import BASELINES, ENSEMBLES, Boosting, Forest, Logistic, Settings
@@ -48,7 +48,7 @@ def train_and_select(
 ) -> DataFrame:
     """Fit the candidates on the earliest games, choose by ``metric`` on the next, and test the winner on the latest.
 
-    ``table`` has a ``game_id``, and its numeric columns are the features. With ``tune``, the settings of tree models are
+    ``table`` has a ``game_id``, and its numeric columns are the features. With ``tune``, tree settings are
     searched for. The earliest candidate wins a tie, and the winner is not refitted. Under ``output_dir`` go the table's
     ``profile``, the ``model``, and a JSON ``summary`` that includes a cross-validation of the baseline models.
     The comparison of the candidates is returned.
@@ -69,7 +69,8 @@ def train_and_select(
     def report() -> list[Row]:
         publish(quality_report(table, "training_table"), f"{output_dir}/profile")
         baselines = [settings for settings in candidates if not isinstance(settings, (Forest, Boosting))]
-        return cross_validate(training, baselines).collect() if baselines else []
+        enough = min(training.negatives, training.positives) >= FOLDS
+        return cross_validate(training, baselines).collect() if baselines and enough else []
 
     models, folds = together(spark, lambda: concurrently(spark, fit, candidates), report)
     validation = _evaluate(models, only(VALIDATION, games))

@@ -77,7 +77,8 @@ class TrainingSet:
         Each partition adds a set of histograms to every shuffle; growing their number with the square root of the games
         balances that cost against the rows per task.
         """
-        return self.rows.repartition(1 + math.ceil(math.sqrt(self.size) / 32), "game_id").sortWithinPartitions("game_id")
+        partitions = 1 + math.ceil(math.sqrt(self.size) / 32)
+        return self.rows.repartition(partitions, "game_id").sortWithinPartitions("game_id")
 
     def folded(self, folds: int = FOLDS) -> TrainingSet:
         """The same games with their stratified ``fold``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seesaw.functions.numeric import indicator, ratio_or_zero
@@ -65,3 +65,20 @@ def backtest(predictions: DataFrame, by: Sequence[str] = MODEL_SPLIT, wager: Wag
         ratio_or_zero(profit * 100, wagered).alias("roi"),
         ratio_or_zero(wins * 100.0, bets).alias("win_rate"),
     )
+
+
+def bankroll(predictions: DataFrame, by: Sequence[str] = MODEL_SPLIT, wager: Wager = STANDARD_WAGER) -> DataFrame:
+    """For each group and ``game_date`` with bets: the day's profit, the profit so far, and its ``drawdown``.
+
+    The drawdown is the fall from the highest earlier balance, which starts at 0. The windows run over days, not bets.
+    """
+    so_far = Window.partitionBy(*by).orderBy("game_date")
+    bets, wins, balance = F.col("bets"), F.col("wins"), F.col("cumulative_profit")
+    return (
+        predictions.where(wager.placed)
+        .groupBy(*by, "game_date")
+        .agg(F.count("*").alias("bets"), F.count_if(wager.won).alias("wins"))
+        .withColumn("profit", wager.profit(wins, bets - wins))
+        .withColumn("cumulative_profit", wager.profit(F.sum(wins).over(so_far), F.sum(bets - wins).over(so_far)))
+        .withColumn("drawdown", F.greatest(F.max(balance).over(so_far), F.lit(0.0)) - balance)
+    )

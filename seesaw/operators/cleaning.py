@@ -6,13 +6,15 @@ any later rows and saved with a model. Null, NaN and infinite values are missing
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seesaw.functions.numeric import double, finite, named, snap_to_zero, spread
+from seesaw.functions.numeric import ROUNDING_NOISE, double, finite, formula, spread
 from seesaw.operators.column_stats import exact_quantiles, per_column
 from seesaw.operators.sequences import Sequences, last_known
 
@@ -53,7 +55,8 @@ class Imputer:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps."""
-        return rows.withColumns({name: F.coalesce(finite(name), double(fill)) for name, fill in self.fills.items()})
+        filled = "if({is_finite}, {x}, {fill})"
+        return rows.withColumns({name: formula(filled, name, fill=fill) for name, fill in self.fills.items()})
 
 
 def forward_fill(
@@ -92,18 +95,15 @@ class Fences:
 
     def clip(self, rows: DataFrame) -> DataFrame:
         """Move outliers to the nearer fence. Gaps stay gaps."""
-        clipped = {}
-        for name, bounds in self.bounds.items():
-            value, (lower, upper) = finite(name), map(double, bounds)
-            clipped[name] = F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
-        return rows.withColumns(clipped)
+        return rows.withColumns(self._each("if({is_finite}, least(greatest({x}, {lower}), {upper}), NULL)"))
 
     def keep_inside(self, rows: DataFrame) -> DataFrame:
         """The rows in which every fenced feature has a value, and one within its fences."""
-        inside = F.lit(True)
-        for name, bounds in self.bounds.items():
-            inside &= named(name).between(*map(double, bounds))
-        return rows.where(inside).withColumns({name: finite(name) for name in self.bounds})
+        inside = reduce(operator.and_, self._each("{x} >= {lower} AND {x} <= {upper}").values(), F.lit(True))
+        return rows.where(inside).withColumns(self._each("{x}"))
+
+    def _each(self, template: str) -> dict[str, Column]:
+        return {name: formula(template, name, lower=lower, upper=upper) for name, (lower, upper) in self.bounds.items()}
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ class Preprocessor:
         exempt: Collection[str] = (),
         size: int | None = None,
     ) -> Preprocessor:
-        """Learn from ``train``, which has ``size`` rows if that is known. A feature without training values is filled with 0.
+        """Learn from ``train``, of ``size`` rows if known. A feature without training values is filled with 0.
 
         Fences flatten a 0/1 flag whose rarer value holds under a quarter of the rows; name such flags in ``exempt``.
         """
@@ -176,9 +176,10 @@ class Scaler:
         return [name for name, deviation in self.deviations.items() if deviation]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Turn features into z-scores. A constant feature is only centred."""
+        """Turn prepared features into z-scores. A constant feature is only centred."""
+        z_score = "if(abs({x} - {mean}) <= {noise} * {unit}, 0D, ({x} - {mean}) / {unit})"
         scores = {
-            name: snap_to_zero((finite(name) - double(mean)) / (self.deviations[name] or 1.0))
+            name: formula(z_score, name, mean=mean, unit=self.deviations[name] or 1.0, noise=ROUNDING_NOISE)
             for name, mean in self.means.items()
         }
         return rows.withColumns(scores)

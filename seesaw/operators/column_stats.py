@@ -91,4 +91,5 @@ def _quantiles_by_selection(values: DataFrame, shares: Sequence[float], size: in
         below, above = value_at[column, math.floor(place)], value_at[column, math.ceil(place)]
         return below + (above - below) * (place % 1)
 
-    return {row["column"]: [interpolate(row["column"], (row["total"] - 1) * share) for share in shares] for row in ranked}
+    totals = {row["column"]: row["total"] for row in ranked}
+    return {column: [interpolate(column, (total - 1) * share) for share in shares] for column, total in totals.items()}

@@ -16,6 +16,7 @@ from seesaw.operators.sequences import CHUNK, Sequences
 MEASURES = ("home_max_lead", "away_max_lead", "total_lead_changes", "game_volatility_score")
 LABEL_COLUMNS = (LABEL, *MEASURES, "threshold")
 HISTOGRAM_BINS = 20
+HIGHEST_THRESHOLD = 20
 
 
 def game_labels(plays: DataFrame, threshold: int = LEAD_THRESHOLD, clamp_leads: bool = False) -> DataFrame:
@@ -163,3 +164,20 @@ def label_histograms(labels: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
             F.coalesce("count", F.lit(0)).alias("games"),
         )
     )
+
+
+def rates_by_threshold(labels: DataFrame, highest: int = HIGHEST_THRESHOLD) -> DataFrame:
+    """How often both teams led by each threshold from 1 to ``highest``, among the labelled games.
+
+    Games are counted by the smaller of their two leads, so no game is labelled or read more than once.
+    """
+    reached = F.least("home_max_lead", "away_max_lead", F.lit(highest))
+    games, both_led = F.sum("count"), F.sum(F.col("count") * indicator(F.col("reached") >= F.col("threshold")))
+    return (
+        labels.where(F.col("home_max_lead").isNotNull())
+        .groupBy(reached.alias("reached"))
+        .count()
+        .withColumn("threshold", F.explode(F.sequence(F.lit(1), F.lit(highest))))
+        .groupBy("threshold")
+        .agg(games.alias("labelled_games"), both_led.alias("both_led_games"), (both_led / games).alias("both_led_rate"))
+    )

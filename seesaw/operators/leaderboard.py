@@ -45,3 +45,17 @@ def best_per_metric(evaluations: DataFrame) -> DataFrame:
         F.struct("model", "validation_score", "test_score"), F.struct(-F.col("validation_score"), "seniority", "model")
     )
     return scores.groupBy("metric").agg(winner.alias("winner")).select("metric", "winner.*")
+
+
+def tuned_cutoffs(sweep: DataFrame) -> DataFrame:
+    """From a ``threshold_sweep``: each model's best cut-off on validation, and whether it beats one half on test."""
+    chosen = only(VALIDATION, sweep).where("is_best")
+    chosen = chosen.select("model", F.col("cutoff_pct").alias("chosen"), F.col("accuracy").alias("validation_accuracy"))
+    cutoff, accuracy = F.col("cutoff_pct"), F.col("accuracy")
+    tuned, default = F.max(F.when(cutoff == F.col("chosen"), accuracy)), F.max(F.when(cutoff == 50, accuracy))
+    return (
+        chosen.join(only(TEST, sweep), "model", "left")
+        .groupBy(*chosen.columns)
+        .agg(tuned.alias("test_accuracy"), default.alias("test_accuracy_at_half"))
+        .withColumnRenamed("chosen", "cutoff_pct")
+    )

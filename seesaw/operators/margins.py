@@ -120,3 +120,11 @@ def lead_changes(plays: DataFrame) -> DataFrame:
     return games.accumulate(changes, change_no=position()).select(
         "game_id", "seq", "change_no", F.when(F.col("home_leads"), "home").otherwise("away").alias("leader")
     )
+
+
+def with_summed_leads(plays: DataFrame) -> DataFrame:
+    """Plays for feeds whose text gives what a play added rather than the lead: each margin is the sum so far.
+
+    Labelling the result treats ``cumulative_lead`` as the margin of every game that reports text.
+    """
+    return text_margins(plays).select("game_id", "seq", F.col("cumulative_lead").cast("string").alias("score_margin"))

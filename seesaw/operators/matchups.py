@@ -97,7 +97,8 @@ def pregame_form(games: DataFrame, form: DataFrame) -> DataFrame:
 def _on_timeline(rows: DataFrame, after_the_games: bool, *more: Column) -> DataFrame:
     """Place rows in the first or second half of their day. Undated rows come before everything, so they see no form."""
     half_days = F.unix_date("game_date").cast("bigint") * 2 + int(after_the_games)
-    return rows.select(*TEAM_SEASON, "game_id", "game_date", F.coalesce(half_days, F.lit(-(2**62))).alias("_moment"), *more)
+    moment = F.coalesce(half_days, F.lit(-(2**62))).alias("_moment")
+    return rows.select(*TEAM_SEASON, "game_id", "game_date", moment, *more)
 
 
 def pair_sides(sides: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -26,15 +26,16 @@ SKETCH_POINTS = 1_000
 SKETCH_ACCURACY = 2_000
 
 
-def known_truth(game_features: DataFrame) -> DataFrame:
-    """``game_id`` and ``y_true`` of each labelled game, once."""
-    return game_features.select("game_id", F.col(LABEL).alias("y_true")).dropna().distinct()
+def known_truth(game_features: DataFrame, *columns: str) -> DataFrame:
+    """``game_id``, ``y_true`` and the named ``columns`` of each labelled game, once."""
+    labelled = game_features.where(F.col(LABEL).isNotNull())
+    return labelled.select("game_id", F.col(LABEL).alias("y_true"), *columns).distinct()
 
 
-def judged_predictions(prediction_log: DataFrame, game_features: DataFrame) -> DataFrame:
-    """The distinct logged predictions whose game has a label, with that label as ``y_true``."""
+def judged_predictions(prediction_log: DataFrame, game_features: DataFrame, *columns: str) -> DataFrame:
+    """The distinct logged predictions whose game has a label, with that as ``y_true`` and the game's ``columns``."""
     distinct = prediction_log.select("game_id", *MODEL_SPLIT, "y_pred", "y_prob").distinct()
-    return distinct.join(known_truth(game_features), "game_id")
+    return distinct.join(known_truth(game_features, *columns), "game_id")
 
 
 def usable_probability() -> Column:
@@ -200,7 +201,12 @@ def threshold_sweep(
     cutoffs = sorted(set(cutoff_percents))
     cleared = sum(indicator(F.col("y_prob") > cutoff / 100) for cutoff in cutoffs)
     above = F.col("cleared") > F.col("cutoff_no")
-    cells = {"tn": (~above, "negatives"), "fp": (above, "negatives"), "fn": (~above, "positives"), "tp": (above, "positives")}
+    cells = {
+        "tn": (~above, "negatives"),
+        "fp": (above, "negatives"),
+        "fn": (~above, "positives"),
+        "tp": (above, "positives"),
+    }
     best_first = Window.partitionBy(*by).orderBy((F.col("tp") + F.col("tn")).desc(), "cutoff_pct")
     return (
         predictions.where(usable_probability().isNotNull())

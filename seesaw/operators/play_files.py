@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LEAD_THRESHOLD
-from seesaw.functions import csv_text
+from seesaw.operators.csv_files import parse_lines, with_lines
 from seesaw.operators.labels import label_sequences
 from seesaw.operators.margins import LAYOUTS, NO_LAYOUT, SCORES_LAYOUT, TEXT_LAYOUT, play_sequences
 from seesaw.operators.sequences import Sequences, chunk_rows
@@ -25,42 +25,15 @@ def _csv_files(files: DataFrame) -> DataFrame:
     """The CSV files with their game, lines, header, and the score layout that the header promises."""
     has = {column: F.array_contains("header", header) for column, header in HEADERS.items()}
     layout = F.when(has["home_score"] & has["away_score"], SCORES_LAYOUT).when(has["score_margin"], TEXT_LAYOUT)
-    return (
-        files.where(F.col("path").endswith(".csv"))
-        .withColumn("game_id", F.regexp_replace(F.substring_index("path", "/", -1), r"\.csv\z", ""))
-        .withColumn("lines", csv_text.lines(F.col("content")))
-        .withColumn("header", F.split(F.get("lines", 0), ","))
-        .withColumn("layout", layout.otherwise(NO_LAYOUT))
-    )
+    game_id = F.regexp_replace(F.substring_index("path", "/", -1), r"\.csv\z", "")
+    csv_files = with_lines(files.where(F.col("path").endswith(".csv")))
+    return csv_files.withColumns({"game_id": game_id, "layout": layout.otherwise(NO_LAYOUT)})
 
 
 def parse_play_files(files: DataFrame) -> DataFrame:
-    """One row per line after a file's header, read by that file's own header. ``seq`` is the line order.
-
-    A line with too many fields or a stray quote is ``rejected``: it keeps its ``seq`` and raw ``line``, but no values.
-    """
-    places = {f"{column}_at": F.array_position("header", header).cast("int") - 1 for column, header in HEADERS.items()}
-    numbered = (
-        _csv_files(on_all_cores(files))
-        .withColumns({**places, "width": F.size("header")})
-        .select("path", "game_id", "home_abbr", "layout", "width", *places, F.posexplode("lines").alias("seq", "line"))
-        .where(F.col("seq") > 0)
-    )
-    split = (
-        numbered.withColumn("fields", csv_text.raw_fields(F.col("line")))
-        .withColumn("rejected", F.col("fields").isNull() | (F.size("fields") > F.col("width")))
-        .withColumns({column: F.when(~F.col("rejected"), F.get("fields", F.col(f"{column}_at"))) for column in HEADERS})
-    )
-    return split.select(
-        "path",
-        F.col("seq").cast("bigint"),
-        "game_id",
-        *(csv_text.field_value(F.col(column)).alias(column) for column in HEADERS),
-        "rejected",
-        "home_abbr",
-        "layout",
-        "line",
-    )
+    """The lines of the CSV files as plays, accepted or not; see ``csv_files.parse_lines``."""
+    parsed = parse_lines(_csv_files(on_all_cores(files)), HEADERS)
+    return parsed.select("path", "seq", "game_id", *HEADERS, "rejected", "home_abbr", "layout", "line")
 
 
 def label_files(files: DataFrame, threshold: int = LEAD_THRESHOLD) -> DataFrame:

@@ -69,7 +69,8 @@ def duplicate_rows(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         counts = copies.groupBy(*copies.columns).agg(F.count("*").alias("n_rows"), F.lit(1).alias("n_distinct"))
     total, distinct = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_rows", "n_distinct"))
     repeats = total - distinct
-    return counts.agg(total.alias("n_rows"), repeats.alias("n_duplicates"), _percent(repeats, total).alias("duplicate_pct"))
+    share = _percent(repeats, total)
+    return counts.agg(total.alias("n_rows"), repeats.alias("n_duplicates"), share.alias("duplicate_pct"))
 
 
 def value_ranges(rows: DataFrame) -> DataFrame:

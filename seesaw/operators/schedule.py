@@ -18,7 +18,7 @@ from seesaw.operators.fetches import first_per_key
 
 
 def current_schedule(games: DataFrame) -> DataFrame:
-    """One row per game of the game list: from its latest fetch, the home side's if there is one, then the lowest team."""
+    """One game list row per game: of its latest fetch, the home side's if there is one, then the lowest team's."""
     return first_per_key(games, ["game_id"], F.desc("fetched_at"), is_home(F.col("matchup")).desc(), "team_id")
 
 

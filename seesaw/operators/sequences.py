@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from seesaw.defaults import SEED
 from seesaw.workspace import materialize
@@ -268,7 +268,7 @@ class Sequences:
     def trailing(self, rows: DataFrame, *measures: Trailing) -> DataFrame:
         """Add columns that depend on a fixed number of earlier rows.
 
-        Cut sequences are numbered and dealt into equal blocks, each of which also gets a copy of the few rows before it.
+        Cut sequences are numbered and dealt into equal blocks. Each block also gets a copy of the few rows before it.
         """
         if not self.cuts:
             return self.chunked(rows).withColumns(_framed(measures, self.within_chunk)).drop(CHUNK)

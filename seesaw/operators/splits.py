@@ -42,9 +42,10 @@ def split_by_time(
     check_shares(shares)
     labelled = table.where(F.col(label).isNotNull()).withColumn("y_true", F.col(label).cast("boolean"))
     games = materialize(distinct_games(labelled))
-    place = F.struct(_day(date).alias("day"), "game_id")
-    before = [F.lit(True) if cut is None else place < cut for cut in _cuts(games.select(place.alias("p")).select("p.*"), shares)]
-    return games.withColumn("split", F.when(before[0], TRAIN).when(before[1], VALIDATION).otherwise(TEST))
+    day = _day(date).alias("day")
+    cuts = _cuts(games.select(day, "game_id"), shares)
+    in_train, before_test = (F.lit(True) if cut is None else F.struct(day, "game_id") < cut for cut in cuts)
+    return games.withColumn("split", F.when(in_train, TRAIN).when(before_test, VALIDATION).otherwise(TEST))
 
 
 def _day(date: str) -> Column:
@@ -52,26 +53,25 @@ def _day(date: str) -> Column:
 
 
 def _cuts(games: DataFrame, shares: Sequence[float]) -> list[Column | None]:
-    """The day and id of the first validation game and of the first test game; None for a cut after the last game."""
-    calendar = sorted(games.groupBy("day").count().collect())
-    starts = [0, *accumulate(count for _, count in calendar)]
-    total = starts[-1]
-    train, validation = int(total * shares[0]), int(total * shares[1])
-
-    wanted, size = {}, 0
-    for rank in {train, train + validation}:
-        if rank < total:
-            index = bisect_right(starts, rank) - 1
-            wanted[rank] = (calendar[index]["day"], rank - starts[index] + 1)
-            size += calendar[index]["count"]
-
-    cut_days = games.where(F.col("day").isin([day for day, _ in wanted.values()]))
-    numbered = Sequences.of(cut_days, ["day"], ["game_id"], size).accumulate(cut_days, number=position())
-    found = {
-        (day, number): F.struct(F.lit(day).alias("day"), F.lit(game_id).cast(games.schema["game_id"].dataType).alias("game_id"))
-        for day, game_id, number in numbered.where(F.col("number").isin([n for _, n in wanted.values()])).collect()
-    }
-    return [found.get(wanted.get(rank)) for rank in (train, train + validation)]
+    """The day and id of the first validation game and of the first test game; None for a cut after the last game.
+
+    Games per day, a list that the calendar bounds, tell on which days the cuts fall. Only those days are numbered.
+    """
+    games_on = dict(sorted(games.groupBy("day").count().collect()))
+    days, starts = list(games_on), [0, *accumulate(games_on.values())]
+    train, validation = (int(starts[-1] * share) for share in shares[:2])
+
+    def day_and_number(rank: int) -> tuple[int | None, int]:
+        index = bisect_right(starts, rank) - 1
+        return days[index] if index < len(days) else None, rank - starts[index] + 1
+
+    places = [day_and_number(train), day_and_number(train + validation)]
+    cut_days, numbers = zip(*places, strict=True)
+    candidates = games.where(F.col("day").isin(*cut_days))
+    by_id = Sequences.of(candidates, ["day"], ["game_id"], size=sum(games_on.get(day, 0) for day in cut_days))
+    numbered = by_id.accumulate(candidates, number=position()).where(F.col("number").isin(*numbers))
+    found = {(day, number): F.struct(F.lit(day), F.lit(game_id)) for day, game_id, number in numbered.collect()}
+    return [found[place].cast(games.schema) if place in found else None for place in places]
 
 
 def only(split: str, games: DataFrame) -> DataFrame:
@@ -108,7 +108,10 @@ def class_weights(negatives: int, positives: int) -> dict[str, Column]:
     ``balanced_weight`` keeps the sum over all rows; ``boosting_weight`` leaves the false rows at 1.
     """
     own_class = F.when(F.col("y_true"), positives).otherwise(negatives)
-    return {"balanced_weight": (negatives + positives) / (own_class * 2.0), "boosting_weight": negatives / own_class}
+    return {
+        "balanced_weight": F.try_divide(F.lit(negatives + positives), own_class * 2.0),
+        "boosting_weight": F.try_divide(F.lit(negatives), own_class),
+    }
 
 
 def with_folds(games: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seesaw.operators import betting, leaderboard, metrics
 from seesaw.operators.splits import TEST, VALIDATION
 from seesaw.sources.feeds import read_feed
+from seesaw.workspace import materialize
 
 
 def _log_and_games(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -53,6 +55,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_sweep(_judged(spark, data_dir))
 
 
+def tuned_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's most accurate cut-off on validation, with its test accuracy there and at one half."""
+    held_out = _judged(spark, data_dir).where(F.col("split").isin(VALIDATION, TEST))
+    return leaderboard.tuned_cutoffs(materialize(metrics.threshold_sweep(held_out)))
+
+
+def bankroll_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's betting profit and drawdown day by day, per split."""
+    return betting.bankroll(metrics.judged_predictions(*_log_and_games(spark, data_dir), "game_date"))
+
+
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probability against the observed rate in ten bins per model and split."""
     return metrics.calibration(_judged(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seesaw.defaults import FORM_WINDOW, MEAN_WINDOWS
 from seesaw.functions.box_score import FACTORS, RATINGS
 from seesaw.jobs import features
-from seesaw.operators import efficiency, form, lead_history, matchups
+from seesaw.operators import efficiency, form, lead_history, matchups, players
 from seesaw.operators.fetches import TEAM_GAME, current_rows
 from seesaw.plans.labelling import game_labels
 from seesaw.sources.feeds import read_feed
@@ -112,6 +112,11 @@ def rest_differential(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.rest_differential(_logs(spark, data_dir))
 
 
+def absence_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each team's usual scoring sat out each game."""
+    return players.absence_impact(read_feed(spark, data_dir, "box_players"), _logs(spark, data_dir))
+
+
 def pregame_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each side of every listed game, played or not, the team's latest form from before that day."""
     return features.form_before_games(read_feed(spark, data_dir, "games"), _logs(spark, data_dir))

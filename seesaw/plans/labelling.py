@@ -48,6 +48,11 @@ def label_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_histograms(materialize(game_labels(spark, data_dir)))
 
 
+def lead_threshold_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often both teams led by each margin from 1 to 20, to show what another threshold would do to the target."""
+    return labels.rates_by_threshold(game_labels(spark, data_dir))
+
+
 def label_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export of a label for every landed play-by-play file."""
     return play_files.label_and_export(read_feed(spark, data_dir, "play_files"), scratch_folder(spark, "file-labels"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL
-from seesaw.jobs import prediction
+from seesaw.jobs import prediction, staleness
 from seesaw.jobs import training as training_jobs
 from seesaw.models import attribution, search, training
 from seesaw.models.model import Model
@@ -25,6 +25,7 @@ from seesaw.operators.matchups import MATCHUP_FEATURES
 from seesaw.operators.splits import TRAIN, only
 from seesaw.plans import AS_OF
 from seesaw.plans.features import build_training_table
+from seesaw.plans.labelling import game_labels
 from seesaw.plans.preparation import all_games, split_games
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.schemas import GAME_FEATURES
@@ -208,3 +209,10 @@ def predict_next_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return prediction.predict_tomorrow(
         spark, data_dir, f"{folder}/model", f"{folder}/predictions", as_of, store_dir=f"{folder}/store"
     )
+
+
+@_returns("delay_days int, games bigint, accuracy double, roc_auc double, log_loss double, mean_prob_shift double")
+def stale_form_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the test games' predictions suffer when the form behind them is some days out of date."""
+    games, team_games = (read_feed(spark, data_dir, feed) for feed in ("games", "team_games"))
+    return staleness.measure_staleness(games, team_games, game_labels(spark, data_dir))

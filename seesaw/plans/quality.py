@@ -1,4 +1,4 @@
-"""Queries that profile the tables as they landed, with their copies and outdated fetches."""
+"""Queries on data quality. Profiles take the tables as they landed, with their copies and outdated fetches."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.operators import profiling
+from seesaw.operators import players, profiling
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.schemas import GAME_FEATURES, ROW_KEYS
 from seesaw.workspace import concurrently
@@ -54,3 +54,8 @@ def profile_report(spark: SparkSession, data_dir: str, feed: str = "game_feature
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched medians, quartiles and outlier fences of the features."""
     return profiling.approximate_fences(read_feed(spark, data_dir, "game_features"), GAME_FEATURES)
+
+
+def box_score_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts in which a team's current box score disagrees with the sum over its players."""
+    return players.box_score_mismatches(*(read_feed(spark, data_dir, feed) for feed in ("box_teams", "box_players")))

@@ -9,5 +9,6 @@ FROM (
 )
 LEFT JOIN game_labels USING (game_id)
 WINDOW earlier AS (
-    PARTITION BY low_team_id, high_team_id ORDER BY game_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+    PARTITION BY low_team_id, high_team_id ORDER BY game_date
+    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
 )

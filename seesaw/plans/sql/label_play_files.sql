@@ -12,14 +12,18 @@ WITH laid_out AS (
     FROM worded
 ), readings AS (
     SELECT *,
-        CASE WHEN regexp_full_match(home_score, ' *[+-]?[0-9]{1,9}(\.[0-9]+)? *') THEN try_cast(home_score AS DOUBLE) END AS home,
-        CASE WHEN regexp_full_match(away_score, ' *[+-]?[0-9]{1,9}(\.[0-9]+)? *') THEN try_cast(away_score AS DOUBLE) END AS away,
-        CASE WHEN words = ['TIE'] THEN 0 WHEN len(words) > 1 AND words[1] <> home_abbr THEN -number ELSE number END AS stated
+        CASE WHEN regexp_full_match(home_score, ' *[+-]?[0-9]{1,9}(\.[0-9]+)? *')
+            THEN try_cast(home_score AS DOUBLE) END AS home,
+        CASE WHEN regexp_full_match(away_score, ' *[+-]?[0-9]{1,9}(\.[0-9]+)? *')
+            THEN try_cast(away_score AS DOUBLE) END AS away,
+        CASE WHEN words = ['TIE'] THEN 0
+            WHEN len(words) > 1 AND words[1] <> home_abbr THEN -number ELSE number END AS stated
     FROM numbered
 ), margins AS (
     SELECT path, seq, CASE layout
         WHEN 'scores' THEN
-            coalesce(last_value(home IGNORE NULLS) OVER so_far, 0) - coalesce(last_value(away IGNORE NULLS) OVER so_far, 0)
+            coalesce(last_value(home IGNORE NULLS) OVER so_far, 0)
+                - coalesce(last_value(away IGNORE NULLS) OVER so_far, 0)
         WHEN 'text' THEN coalesce(last_value(stated IGNORE NULLS) OVER so_far, 0) END AS margin
     FROM readings
     WINDOW so_far AS (PARTITION BY path ORDER BY seq)
@@ -34,5 +38,6 @@ WITH laid_out AS (
     WHERE margin IS NOT NULL GROUP BY path
 )
 SELECT path, game_id, layout,
-    both_teams_led_5plus, home_max_lead, away_max_lead, total_lead_changes, game_volatility_score, 5::BIGINT AS threshold
+    both_teams_led_5plus, home_max_lead, away_max_lead, total_lead_changes, game_volatility_score,
+    5::BIGINT AS threshold
 FROM laid_out LEFT JOIN measured USING (path)

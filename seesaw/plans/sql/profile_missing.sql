@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT 'game_features' AS dataset, * FROM (
-        SELECT COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan') FROM game_features
+        SELECT COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan')
+        FROM game_features
     ) UNPIVOT (is_missing FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'team_games' AS dataset, * FROM (

@@ -15,7 +15,8 @@ FROM (
     FROM profile_ranges
     UNION ALL
     SELECT dataset, column_name,
-        MAP {'n_outliers': n_outliers, 'outlier_pct': outlier_pct, 'lower_bound': lower_bound, 'upper_bound': upper_bound}
+        MAP {'n_outliers': n_outliers, 'outlier_pct': outlier_pct,
+            'lower_bound': lower_bound, 'upper_bound': upper_bound}
     FROM profile_outliers
 )
 WHERE dataset = 'game_features'

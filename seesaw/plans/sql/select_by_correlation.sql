@@ -1,8 +1,7 @@
--- uses: feature_cells
-SELECT feature, n_values, CASE WHEN varies AND isfinite(pearson) THEN pearson END AS correlation,
+-- uses: numeric_columns, feature_cells
+SELECT feature, count(value) AS n_values,
+    CASE WHEN min(value) < max(value) THEN nullif(corr(value, y_true::INTEGER), 'nan') END AS correlation,
     coalesce(abs(correlation) > 0.05, false) AS kept
-FROM (
-    SELECT feature, count(trained) AS n_values, corr(trained, y_true::INTEGER) AS pearson,
-        min(trained) < max(trained) AS varies
-    FROM (SELECT *, CASE WHEN split = 'train' THEN value END AS trained FROM feature_cells) GROUP BY feature
-)
+FROM (SELECT column_name AS feature FROM numeric_columns WHERE dataset = 'game_features')
+LEFT JOIN (SELECT * FROM feature_cells WHERE split = 'train') USING (feature)
+GROUP BY feature

@@ -7,9 +7,12 @@ WITH worded AS (
     FROM worded
 ), readings AS (
     SELECT *,
-        CASE WHEN regexp_full_match(home_score, ' *[+-]?[0-9]{1,9}(\.[0-9]+)? *') THEN try_cast(home_score AS DOUBLE) END AS home,
-        CASE WHEN regexp_full_match(away_score, ' *[+-]?[0-9]{1,9}(\.[0-9]+)? *') THEN try_cast(away_score AS DOUBLE) END AS away,
-        CASE WHEN words = ['TIE'] THEN 0 WHEN len(words) > 1 AND words[1] <> home_abbr THEN -number ELSE number END AS stated
+        CASE WHEN regexp_full_match(home_score, ' *[+-]?[0-9]{1,9}(\.[0-9]+)? *')
+            THEN try_cast(home_score AS DOUBLE) END AS home,
+        CASE WHEN regexp_full_match(away_score, ' *[+-]?[0-9]{1,9}(\.[0-9]+)? *')
+            THEN try_cast(away_score AS DOUBLE) END AS away,
+        CASE WHEN words = ['TIE'] THEN 0
+            WHEN len(words) > 1 AND words[1] <> home_abbr THEN -number ELSE number END AS stated
     FROM numbered
 )
 SELECT *, CASE WHEN has_scores THEN home_points - away_points WHEN has_text THEN text_margin END AS margin

@@ -6,7 +6,8 @@ FROM (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'team_games' AS dataset, *
-    FROM (SELECT COLUMNS(* EXCLUDE (game_id, team_id, season, game_date, matchup, wl, fetched_at))::DOUBLE FROM team_games)
+    FROM (SELECT COLUMNS(* EXCLUDE (game_id, team_id, season, game_date, matchup, wl, fetched_at))::DOUBLE
+        FROM team_games)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'box_players' AS dataset, *

@@ -8,5 +8,6 @@ WITH parsed AS (
     FROM parsed
 )
 SELECT game_id, season,
-    CASE WHEN is_valid THEN first_year END AS start_year, CASE WHEN is_valid THEN first_year + 1 END AS end_year, is_valid
+    CASE WHEN is_valid THEN first_year END AS start_year,
+    CASE WHEN is_valid THEN first_year + 1 END AS end_year, is_valid
 FROM checked

@@ -14,8 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A join partition swollen by one game or team is split even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Cached training tables get as many partitions as their size calls for.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM does not compile longer methods, so a stage over very many features runs faster as separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams never drop a late row, so their state grows with the feeds and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,18 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PLAY_FILE = r"((?:incremental/)?[^/]+/play_by_play/[^/]+)\z"
+# For each feed: the pattern of its file names, and that of their paths below the season's or the day's folder.
+_FILES = {
+    "games": ("games_*.csv", "[^/]+"),
+    "plays": ("*.csv", "play_by_play/[^/]+"),
+    "box_teams": ("*_team.csv", "boxscores/[^/]+"),
+    "box_players": ("*_players.csv", "boxscores/[^/]+"),
+}
+LANDED_FEEDS = tuple(_FILES)
 
 
-def read_play_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The play-by-play files as rows of ``path``, ``home_abbr`` and ``content``, like the ``play_files`` feed.
+def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """A feed's files as rows of ``path``, ``content`` and ``fetched_at``, the time at which the file was written.
 
-    The files do not say who was at home, so ``home_abbr`` is null. Spark does not list files of no bytes.
+    Files of other feeds are not opened, and Spark does not list files of no bytes.
     """
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    names, below = _FILES[feed]
+    path = rf"((?:incremental/)?[^/]+/{below})\z"
     location = F.col("_metadata.file_path")
-    return texts.where(location.rlike(_PLAY_FILE)).select(
-        F.regexp_extract(location, _PLAY_FILE, 1).alias("path"),
-        F.lit(None).cast("string").alias("home_abbr"),
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+    return texts.where(location.rlike(path)).select(
+        F.regexp_extract(location, path, 1).alias("path"),
         F.col("value").alias("content"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
     )
+
+
+def read_play_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The play-by-play files in the shape of the ``play_files`` feed. They do not say who was at home."""
+    return read_landed(spark, folder, "plays").select("path", F.lit(None).cast("string").alias("home_abbr"), "content")

@@ -119,8 +119,9 @@ class Table:
         column ``IS_NEW``, and returns the rows to keep.
         """
         rows = rows.to(self._struct).withColumn(IS_NEW, F.lit(True))
+        rows = choose(rows) if choose else rows
         if not self.partitions():
-            self.append(choose(rows) if choose else rows)
+            self.append(rows)
             return
         rows = materialize(rows)
         if choose:

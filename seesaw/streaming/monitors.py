@@ -1,23 +1,27 @@
 """Streams that watch the feeds: which games are complete, and how the models are doing.
 
-Both are stateful aggregates without a watermark, because no row is too late to count. Their state grows with the feeds
-and is spread by key; ``session.SETTINGS`` keeps it on disk.
+No row is too late to count, so neither has a watermark.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.functions.seasons import month_text
 from seesaw.operators.betting import STANDARD_WAGER, Wager
 from seesaw.operators.metrics import known_truth
 from seesaw.sources.feeds import read_feed, stream_feed
-from seesaw.sources.schemas import GAME_DETAILS, ROW_KEYS
+from seesaw.sources.schemas import GAME_DETAILS
 from seesaw.sources.tables import Table
-from seesaw.streaming.runner import catch_up
+from seesaw.streaming.runner import catch_up, remember
+
+SCORECARD_SCHEMA = (
+    "model string, month_start date, predictions bigint, judged bigint, correct bigint, accuracy double, bets bigint, "
+    "profit double"
+)
 
 
 def completion_times(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -34,22 +38,29 @@ def completion_times(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def watch_completion(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> Table:
-    """Keep the ``completion_times`` of the games whose plays and both box scores have arrived."""
+    """Keep the ``completion_times`` of the games whose plays and both box scores have arrived.
+
+    This is a stateful aggregate of three timestamps per game; ``session.SETTINGS`` keeps that state on disk.
+    """
     complete = completion_times({feed: stream_feed(spark, data_dir, feed, files_per_batch) for feed in GAME_DETAILS})
     table = Table(spark, f"{store_dir}/complete_games", complete.schema, month_text("complete_at"))
     catch_up(complete, lambda batch: table.upsert(batch, ["game_id"]), store_dir)
     return table
 
 
+def _month_start() -> Column:
+    return F.trunc(F.col("scored_at").cast("date"), "month").alias("month_start")
+
+
 def monthly_scorecard(prediction_log: DataFrame, truth: DataFrame, wager: Wager = STANDARD_WAGER) -> DataFrame:
-    """Each model's predictions, accuracy, bets and profit per month of ``scored_at``, from a stream or a table."""
+    """Each model's predictions, accuracy, bets and profit per month of ``scored_at``."""
     right = F.col("y_pred") == F.col("y_true")
     judged, correct = F.count(right), F.count_if(right)
     bets, wins = F.count_if(wager.placed & right.isNotNull()), F.count_if(wager.won)
     return (
-        prediction_log.dropDuplicates(list(ROW_KEYS["prediction_log"]))
+        prediction_log.distinct()
         .join(truth, "game_id", "left")
-        .groupBy("model", F.trunc(F.col("scored_at").cast("date"), "month").alias("month_start"))
+        .groupBy("model", _month_start())
         .agg(
             F.count("*").alias("predictions"),
             judged.alias("judged"),
@@ -62,9 +73,21 @@ def monthly_scorecard(prediction_log: DataFrame, truth: DataFrame, wager: Wager
 
 
 def watch_predictions(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> Table:
-    """Keep the ``monthly_scorecard``. A prediction is judged once, against the labels known when it arrives."""
+    """Keep the ``monthly_scorecard``.
+
+    Predictions are kept in a table rather than as streaming state, which would need an entry for each of them for ever.
+    The months that a batch adds to are counted again from there, against the labels known by then.
+    """
+    predictions = stream_feed(spark, data_dir, "prediction_log", files_per_batch)
     truth = known_truth(read_feed(spark, data_dir, "game_features"))
-    scorecard = monthly_scorecard(stream_feed(spark, data_dir, "prediction_log", files_per_batch), truth)
-    table = Table(spark, f"{store_dir}/scorecard", scorecard.schema)
-    catch_up(scorecard, lambda batch: table.upsert(batch, ["model", "month_start"]), store_dir)
+    table = Table(spark, f"{store_dir}/scorecard", SCORECARD_SCHEMA)
+
+    def merge(batch: DataFrame) -> None:
+        rows, earlier = remember(spark, batch, f"{store_dir}/predictions", "scored_at", "month")
+        if earlier is not None:
+            months = [month for (month,) in rows.select(_month_start()).distinct().collect()]
+            rows = rows.unionByName(earlier.where(_month_start().isin(months)))
+        table.upsert(monthly_scorecard(rows, truth), ["model", "month_start"])
+
+    catch_up(predictions, merge, store_dir)
     return table

@@ -1,10 +1,13 @@
-"""Running a stream into a stored table."""
+"""Running a stream into a stored table, and keeping the rows that later batches need."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seesaw.sources.tables import Table
 
 
 def catch_up(stream: DataFrame, merge: Callable[[DataFrame], None], store_dir: str) -> None:
@@ -24,3 +27,20 @@ def catch_up(stream: DataFrame, merge: Callable[[DataFrame], None], store_dir: s
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def remember(
+    spark: SparkSession, batch: DataFrame, path: str, time: str, unit: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Add a batch to the table at ``path``. Returns it as stored, and the earlier batches that overlap it, if any.
+
+    A batch is filed, without a shuffle, under the first and last ``day`` or ``month`` of its column ``time``. Batches
+    mostly arrive in time order, so few earlier ones overlap and the rest of the table is never opened.
+    """
+    ends = (F.date_trunc(unit, end(time)).cast("date").cast("string") for end in (F.min, F.max))
+    first, last = (text or "" for text in batch.agg(*ends).first())
+    table = Table(spark, path, batch.schema, F.lit(f"{first}_{last}"), regroup=False)
+    spans = {part: part.split("_") for part in table.partitions()}
+    overlapping = [part for part, (start, end) in spans.items() if start <= last and first <= end]
+    earlier = table.read(overlapping) if overlapping else None
+    return table.append(batch), earlier

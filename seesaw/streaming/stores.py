@@ -15,7 +15,7 @@ from seesaw.operators.fetches import FETCH, in_fetches
 from seesaw.operators.margins import SCORE_COLUMNS
 from seesaw.sources.feeds import stream_feed
 from seesaw.sources.tables import Table
-from seesaw.streaming.runner import catch_up
+from seesaw.streaming.runner import catch_up, remember
 from seesaw.workspace import materialize
 
 
@@ -37,21 +37,14 @@ def maintain_labels(
     """Keep one label per game.
 
     A fetch may arrive in pieces, so the scores seen so far are kept, and a fetch is labelled again from all its rows
-    whenever a batch adds to it. Each batch is filed, without a shuffle, under the span of its fetch days; only batches
-    with overlapping spans can share a fetch. Rows that a replay adds twice are copies, and count once.
+    whenever a batch adds to it. Rows that a replay adds twice are copies, and count once.
     """
     plays = stream_feed(spark, data_dir, "plays", files_per_batch).select(*FETCH, "seq", *SCORE_COLUMNS)
     labels = stores.label_store(spark, f"{store_dir}/labels")
 
     def merge(batch: DataFrame) -> None:
-        first, last = batch.agg(*(end("fetched_at").cast("date").cast("string") for end in (F.min, F.max))).first()
-        if first is None:
-            return
-        seen = Table(spark, f"{store_dir}/scores", plays.schema, F.lit(f"{first}_{last}"), regroup=False)
-        spans = {part: part.split("_") for part in seen.partitions()}
-        overlapping = [part for part, (start, end) in spans.items() if start <= last and first <= end]
-        earlier, rows = seen.read(overlapping), seen.append(batch)
-        if overlapping:
+        rows, earlier = remember(spark, batch, f"{store_dir}/scores", "fetched_at", "day")
+        if earlier is not None:
             rows = rows.unionByName(in_fetches(earlier, materialize(rows.select(*FETCH).distinct())))
         stores.merge_labels(labels, rows, threshold)
 

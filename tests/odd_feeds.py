@@ -20,8 +20,14 @@ SEASONS = ("2023-24",) * 9 + ("2022-23", "2022-23", "2023/24", "", "1999-00", "2
 DAYS = (*(date(2024, 3, 17) - timedelta(days) for days in range(8)), date(2023, 9, 30), date(1999, 10, 1))
 JUNK_SCORES = ("", " ", "nan", "N/A", "54 - 50", "12.", ".5", "1e2", "12\n", "\t3", "١٢", "1234567890", "0x1F", "7d")
 ODD_SCORES = (" 12 ", "+7", "-3", "11.5", "007", "-0", "999999999")
-MARGINS = ("TIE", " TIE ", "tie", "TIE 3", "-4", "+6", "0", "AAA 5", "AAA  9 ", "BBB 7", "BBB -2", "A B 3", "AAA", "AAA 1.5", "")
-REMARKS = ("", " padded ", "a, b", 'said "no"', '"', '""', "two\nlines", "two\r\nlines", "cr\r", "back\\slash\\", "Žofia", "null", "#x")
+MARGINS = ("TIE", " TIE ", "-4", "+6", "0", "AAA 5", "AAA  9 ", "BBB 7")
+MARGINS += ("tie", "TIE 3", "BBB -2", "A B 3", "AAA", "AAA 1.5", "")
+REMARKS = ("", " padded ", "a, b", 'said "no"', '"', '""', "Žofia", "null", "#x")
+REMARKS += ("two\nlines", "two\r\nlines", "cr\r", "back\\slash\\")
+ODD_MATCHUPS = (None, "", "  ", " x @ çéñ ")
+ODD_PATHS = ("a/1.csv.tmp", "a/1.CSV", "bare.csv", "/a, b/x.y.csv")
+FOLDERS = ("2023-24", "incremental/2024-03-15")
+PLAYERS = {9: "Åsa Ek", 8: "åsa ek", 7: "Bo"}
 FILE_LINES = (
     "2,0,plain,AAA 2",
     '9,1,"with, comma",AAA 8',
@@ -53,7 +59,7 @@ def write_odd_feeds(data_dir: Path, seed: int = 7, games: int = 70) -> None:
     ids = [f"{number:010d}" for number in chance.sample(range(1000), games)]
     registers = {
         "teams": [{"team_id": team, "abbr": abbr, "full_name": f"Club {team}"} for team, abbr in TEAMS.items()],
-        "players": [{"player_id": 9 - number, "full_name": name} for number, name in enumerate(("Åsa Ek", "åsa ek", "Bo"))],
+        "players": [{"player_id": player, "full_name": name} for player, name in PLAYERS.items()],
         "play_files": _play_files(chance),
     }
     for feed, rows in registers.items():
@@ -89,7 +95,8 @@ def _sides(chance: random.Random) -> list[dict]:
     others = chance.sample([team for team in TEAMS if team != 3], 2)
     teams = _mostly(chance, [3, others[0]], others[:1], others, [3, *others])
     return [
-        {"team_id": team, "fetched_at": at, "matchup": _mostly(chance, "X @ AAA" if away else "X vs. bbb", None, "", "  ", " x @ çéñ ")}
+        {"team_id": team, "fetched_at": at}
+        | {"matchup": _mostly(chance, "X @ AAA" if away else "X vs. bbb", *ODD_MATCHUPS)}
         for at in _fetches(chance)
         for away, team in enumerate(teams)
         if chance.random() < 0.95
@@ -97,7 +104,8 @@ def _sides(chance: random.Random) -> list[dict]:
 
 
 def _counts(chance: random.Random) -> dict:
-    return _mostly(chance, {name: _mostly(chance, chance.randrange(120), None, 0, -4) for name in COUNTS}, dict.fromkeys(COUNTS, 0), {})
+    usual = {name: _mostly(chance, chance.randrange(120), None, 0, -4) for name in COUNTS}
+    return _mostly(chance, usual, dict.fromkeys(COUNTS, 0), {})
 
 
 def _game_list(chance: random.Random) -> list[dict]:
@@ -134,7 +142,8 @@ def _team_boxes(chance: random.Random) -> list[dict]:
 
 def _player_boxes(chance: random.Random) -> list[dict]:
     return [
-        {"player_id": player, "team_id": chance.choice(list(TEAMS)), "fetched_at": at, "remark": chance.choice((None, *REMARKS))}
+        {"player_id": player, "team_id": chance.choice(list(TEAMS)), "fetched_at": at}
+        | {"remark": chance.choice((None, *REMARKS))}
         | _counts(chance)
         for at in _fetches(chance)
         for player in chance.sample(range(9), 3)
@@ -164,10 +173,10 @@ def _play_files(chance: random.Random) -> list[dict]:
     ]
     contents += ["", "\n\r\n", FILE_HEADERS[0], f'{FILE_HEADERS[0]}\n1,9,"{"long, " * 5000}",']
     files = [
-        {"path": f"{chance.choice(('2023-24', 'incremental/2024-03-15'))}/play_by_play/{number:010d}.csv", "content": content}
+        {"path": f"{chance.choice(FOLDERS)}/play_by_play/{number:010d}.csv", "content": content}
         for number, content in enumerate(contents)
     ]
-    files += [{"path": path, "content": contents[0]} for path in ("a/1.csv.tmp", "a/1.CSV", "bare.csv", "/a, b/x.y.csv")]
+    files += [{"path": path, "content": contents[0]} for path in ODD_PATHS]
     return [file | {"home_abbr": chance.choice(("AAA", None))} for file in files]
 
 
@@ -193,7 +202,8 @@ def _features(chance: random.Random) -> list[dict]:
 
 def _predictions(chance: random.Random) -> list[dict]:
     probability = _mostly(chance, chance.randrange(21) / 20, -0.0, -0.1, 1.5, *NOT_FINITE)
-    split, guess = _mostly(chance, chance.choice(("train", "validation", "test")), "Test"), chance.choice((True, False, None))
+    split = _mostly(chance, chance.choice(("train", "validation", "test")), "Test")
+    guess = chance.choice((True, False, None))
     models = {
         "twin_b": {"y_prob": probability, "y_pred": guess},
         "twin_a": {"y_prob": probability, "y_pred": guess, "scored_at": LATE},

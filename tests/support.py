@@ -41,25 +41,27 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows.orderBy(*order or ["game_id"]).collect()]
 
 
-def run_sql(name: str, data_dir: Path | str) -> pa.Table:
-    """What DuckDB returns for one of the library's SQL statements."""
+def run_sql(name: str, data_dir: Path | str, **changes: str) -> pa.Table:
+    """What DuckDB returns for one of the library's statements. ``changes`` derive feeds from their ``landed`` rows."""
     with duckdb.connect() as connection:
         for feed in FEED_SCHEMAS:
             path = Path(data_dir) / f"{feed}.parquet"
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
+                files, rows = path / "*.parquet" if path.is_dir() else path, changes.get(feed, "FROM landed")
+                connection.execute(f"CREATE VIEW {feed} AS WITH landed AS (FROM read_parquet('{files}')) {rows}")
         return pa.table(connection.sql(sql.statement(name)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns and, in any order, the same rows. Doubles may differ by ``tolerance``."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (rows.sort_by([(field.name, "ascending") for field in exact_first]) for rows in (actual, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         for index, (found, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
             both_doubles = isinstance(found, float) and isinstance(wanted, float)
-            same = math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance) if both_doubles else found == wanted
+            same = found == wanted or both_doubles and math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
             assert same, f"{name} is {found!r}, not {wanted!r}, in {actual.slice(index, 1).to_pylist()}"

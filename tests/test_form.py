@@ -18,7 +18,8 @@ OPENING_DAY = date(2023, 11, 1)
 def season(**values):
     rows = [dict(zip(values, row, strict=True)) for row in zip(*values.values(), strict=True)]
     return [
-        {"game_id": f"{number:02d}", "team_id": 1, "season": "2023-24", "game_date": OPENING_DAY + timedelta(number), **row}
+        {"game_id": f"{number:02d}", "team_id": 1, "season": "2023-24", "game_date": OPENING_DAY + timedelta(number)}
+        | row
         for number, row in enumerate(rows)
     ]
 

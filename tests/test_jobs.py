@@ -20,7 +20,15 @@ def listed(game, day, season="2023-24", **more):
 
 
 def swing(game, lead, **more):
-    return [{"game_id": game, "seq": seq, "score_margin": str(margin), **more} for seq, margin in enumerate((lead, -lead))]
+    margins = (str(lead), str(-lead))
+    return [{"game_id": game, "seq": seq, "score_margin": margin, **more} for seq, margin in enumerate(margins)]
+
+
+def write_files(folder, files):
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
 
 
 @pytest.fixture
@@ -125,16 +133,30 @@ def test_a_landing_folder_is_ingested_and_labelled(spark, tmp_path, output):
         "incremental/2024-03-15/play_by_play/002.csv": "SCOREMARGIN\r\nTIE\r\n-3\r\n",
         "2023-24/games_2023-24.csv": "GAME_ID\n001\n",
     }
-    for name, text in files.items():
-        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "landing" / name).write_bytes(text.encode())
+    landing = write_files(tmp_path / "landing", files)
 
-    main(["ingest-files", "--files", str(tmp_path / "landing"), "--output", f"{output}/lines"])
+    main(["ingest-files", "--files", landing, "--output", f"{output}/lines"])
     assert read_table(spark, f"{output}/lines", ["accepted"]).count() == 4
     (rejected,) = read_table(spark, f"{output}/lines", ["quarantine"]).select("path", "seq", "line").collect()
     assert tuple(rejected) == ("2023-24/play_by_play/001.csv", 2, '4,"8')
 
-    main(["label-files", "--files", str(tmp_path / "landing"), "--output", output, "--threshold", "4"])
+    main(["label-files", "--files", landing, "--output", output, "--threshold", "4"])
     assert column(read_table(spark, f"{output}/labels"), LABEL) == [True, False]
     assert column(read_table(spark, f"{output}/labels", ["incremental"]), "game_id") == ["002"]
     assert Commits(spark, f"{output}/statistics").latest()[1]["both_teams_led_pct"] == 0.5
+
+
+def test_an_imported_landing_folder_feeds_the_daily_update(spark, tmp_path, output):
+    files = {
+        "2023-24/games_2023-24.csv": "TEAM_ID,GAME_ID,GAME_DATE,MATCHUP\n1,001,2024-03-14,A vs. B\nx,002,,\n",
+        "2023-24/play_by_play/001.csv": "PERIOD,SCOREMARGIN\n1,6\n2,-7\n",
+        "2023-24/boxscores/001_team.csv": "GAME_ID,TEAM_ID,PTS\n1,1,99\n",
+        "2023-24/boxscores/001_players.csv": "TEAM_ID,PLAYER_ID,PTS\n1,7,12.0\n1,8,\n",
+    }
+    landing, feeds = write_files(tmp_path / "landing", files), str(tmp_path / "feeds")
+    for _ in range(2):
+        main(["import", "--files", landing, "--output", feeds])
+    assert {row["line"] for row in spark.read.parquet(f"{feeds}/rejected_lines.parquet").collect()} == {"x,002,,"}
+    assert daily.run_daily_update(spark, feeds, output, TODAY).games_stored == 1
+    assert column(read_table(spark, f"{output}/labels"), LABEL) == [True]
+    assert column(read_table(spark, f"{output}/box_players"), "pts", "player_id") == [12, None]

@@ -60,8 +60,10 @@ def test_threshold_and_clamping_on_plays_without_fetch_times(spark):
 
 
 def test_margin_text_is_signed_and_carried_forward(spark):
-    found = margins.text_margins(feed_of(spark, "plays", texts("1", "TIE", "HOM 5", None, "AWY 3", "-4")))
-    assert [tuple(row)[2:] for row in sorted(found.collect())] == [(0, 0), (5, 5), (5, 5), (-3, 8), (-4, 8)]
+    plays = feed_of(spark, "plays", texts("1", "TIE", "HOM 5", None, "AWY 3", "-4"))
+    found = sorted(margins.text_margins(plays).collect())
+    assert [tuple(row)[2:] for row in found] == [(0, 0), (5, 5), (5, 5), (-3, 8), (-4, 8)]
+    assert labelled(margins.with_summed_leads(plays)) == {"1": pytest.approx((False, 8, 0, 0, 2.925748))}
 
 
 def test_a_tie_alone_is_no_lead_change(spark):
@@ -84,7 +86,10 @@ def test_a_single_value_lands_in_the_middle_of_its_histogram(spark):
 def test_each_file_is_read_by_its_own_header(spark):
     # The broken lines are made up for the test.
     files = [
-        {"path": "s/play_by_play/001.csv", "content": 'SCORE,DESCRIPTION\r\n2,"Dunk, ""and one"""\r\n\r\n3\r\n4,a,b\r\n5,"cut'},
+        {
+            "path": "s/play_by_play/001.csv",
+            "content": 'SCORE,DESCRIPTION\r\n2,"Dunk, ""and one"""\r\n\r\n3\r\n4,a,b\r\n5,"cut',
+        },
         {"path": "s/play_by_play/002.csv", "content": "DESCRIPTION,SCORE\n Layup ,7\n"},
         {"path": "s/play_by_play/003.tmp", "content": "SCORE\n1"},
     ]

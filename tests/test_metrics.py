@@ -36,7 +36,7 @@ def test_the_area_equals_a_count_of_all_pairs(spark):
 
 
 def test_the_sketched_area_is_close_however_scores_are_packed(spark):
-    games = spark.range(0, 40_000, numPartitions=4).select("id", (F.rand(1) < 0.3).alias("y_true"), F.rand(9).alias("noise"))
+    games = spark.range(0, 40_000, numPartitions=4).withColumns({"y_true": F.rand(1) < 0.3, "noise": F.rand(9)})
     score = (F.col("noise") + F.col("y_true").cast("int") * 0.4) / 1.4
     models = {
         "spread": score,
@@ -46,7 +46,8 @@ def test_the_sketched_area_is_close_however_scores_are_packed(spark):
         "silent": F.lit(None).cast("double"),
     }
     scored = games.withColumns(models).unpivot("y_true", list(models), "model", "y_prob")
-    exact, sketched = (sorted(area(scored, ["model"]).collect()) for area in (metrics.roc_auc, metrics.approximate_roc_auc))
+    exact = sorted(metrics.roc_auc(scored, ["model"]).collect())
+    sketched = sorted(metrics.approximate_roc_auc(scored, ["model"]).collect())
     assert list(map(tuple, sketched)) == [pytest.approx(tuple(row), abs=0.002) for row in exact]
 
 

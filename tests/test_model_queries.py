@@ -1,6 +1,5 @@
 """The queries that rest on logistic regression, against the exact optimum worked out with NumPy."""
 
-from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -121,13 +120,28 @@ def test_the_backtest_bets_on_the_latest_games(spark, data_dir):
         assert row["profit"] == pytest.approx((row["y_prob"] > 0.6) * (10000 / 110 if row["y_true"] else -100))
 
 
+def test_stale_form_moves_predictions_away_from_the_fresh_ones(spark, data_dir):
+    train, _, test = in_three(run_sql("build_training_table", data_dir).to_pandas())
+    fresh = np.array(list(expected_scores(train, test, MATCHUP_FEATURES).values()))
+    week_late = "SELECT * REPLACE (game_date + 7 AS game_date) FROM landed"
+    stale_features = test[["game_id"]].merge(run_sql("matchup_features", data_dir, team_games=week_late).to_pandas())
+    stale = np.array(list(expected_scores(train, stale_features, MATCHUP_FEATURES).values()))
+
+    found = {row["delay_days"]: row for row in modelling.stale_form_impact(spark, data_dir).collect()}
+    for delay, scores in ((0, fresh), (7, stale)):
+        expected = [len(test), area(test[LABEL], scores), np.abs(scores - fresh).mean()]
+        measured = [found[delay][name] for name in ("games", "roc_auc", "mean_prob_shift")]
+        assert measured == pytest.approx(expected, **CLOSE)
+
+
 def test_tomorrows_games_are_scored_with_their_matchup_features(spark, data_dir):
     table, matchups, days = (
         run_sql(name, data_dir).to_pandas() for name in ("build_training_table", "matchup_features", "games_on_day")
     )
     tomorrow = matchups[matchups["game_id"].isin(days[days["relative_day"] == "tomorrow"]["game_id"])]
     expected = expected_scores(table[table["game_date"] <= AS_OF], tomorrow, MATCHUP_FEATURES)
-    assert expected and scores_of(modelling.predict_next_day(spark, data_dir).collect()) == pytest.approx(expected, **CLOSE)
+    assert expected
+    assert scores_of(modelling.predict_next_day(spark, data_dir).collect()) == pytest.approx(expected, **CLOSE)
 
 
 def test_the_commands_chain_from_feeds_to_predictions(spark, data_dir, tmp_path):

@@ -144,7 +144,8 @@ def test_attributions_are_the_shapley_values_of_all_coalitions(spark, tmp_path,
             return node["prediction"]
         children, feature = (node["leftChild"], node["rightChild"]), FEATURES[node["split"]["featureIndex"]]
         if feature in known:
-            return expected_margin(tree, children[known[feature] > node["split"]["leftCategoriesOrThreshold"][0]], known)
+            goes_right = known[feature] > node["split"]["leftCategoriesOrThreshold"][0]
+            return expected_margin(tree, children[goes_right], known)
         weights = [nodes[tree, child]["impurityStats"][0] for child in children]
         return np.average([expected_margin(tree, child, known) for child in children], weights=weights)
 
@@ -168,7 +169,8 @@ def test_the_training_job_chooses_on_validation_and_saves_the_winner(spark, tmp_
     renamed = table.withColumnsRenamed({LABEL: "swung", "game_date": "day"})
     comparison = train_and_select(renamed, str(tmp_path), "swung", "day", QUICK).collect()
     (best,) = [row for row in comparison if row["is_best"]]
-    assert [tuple(row)[:5] for row in comparison] == [(each.kind, order, 420, 90, 90) for order, each in enumerate(QUICK, 1)]
+    assert [tuple(row)[:2] for row in comparison] == [(each.kind, order) for order, each in enumerate(QUICK, 1)]
+    assert {tuple(row)[2:5] for row in comparison} == {(420, 90, 90)}
     assert best["val_roc_auc"] == max(row["val_roc_auc"] for row in comparison)
     assert [row for row in comparison if row["test_roc_auc"] is not None] == [best]
 

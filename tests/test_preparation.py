@@ -17,8 +17,10 @@ from tests.support import column, feed_of
 
 
 def table(spark, **columns):
-    records = [(f"{number:03d}", date(2024, 1, 1), *row) for number, row in enumerate(zip(*columns.values(), strict=True))]
-    return small_table(spark, records, "game_id string, game_date date, " + ", ".join(f"`{name}` double" for name in columns))
+    rows = zip(*columns.values(), strict=True)
+    records = [(f"{number:03d}", date(2024, 1, 1), *row) for number, row in enumerate(rows)]
+    fields = ", ".join(f"`{name}` double" for name in columns)
+    return small_table(spark, records, f"game_id string, game_date date, {fields}")
 
 
 def labelled_games(spark, count):
@@ -44,6 +46,13 @@ def test_shares_must_sum_to_one(spark, shares):
         splits.split_by_time(labelled_games(spark, 3), shares)
 
 
+def test_weights_of_a_single_class_and_of_no_games(spark):
+    games = splits.split_by_time(labelled_games(spark, 3)).where("not y_true")
+    for rows, expected in ((games, [(0.5, 1.0)] * 2), (games.limit(0), [])):
+        weights = splits.class_weights(*splits.class_counts(rows))
+        assert list(map(tuple, rows.select(*weights.values()).collect())) == expected
+
+
 def test_folds_are_even_shuffled_and_independent_of_the_layout(spark, set_chunk_rows):
     games = splits.split_by_time(labelled_games(spark, 103)).select("game_id", "y_true")
     dealt = sorted(splits.with_folds(games).collect())
@@ -110,7 +119,7 @@ def test_a_choice_of_features_is_remembered(spark):
 
 def test_the_report_works_from_any_schema(spark):
     rows = table(spark, **{"odd.name": [1, 2, 3, 4, 100, None]})
-    report = {(row["column_name"], row["metric"]): row["value"] for row in profiling.quality_report(rows, "t").collect()}
+    report = {(name, metric): value for _, name, metric, value in profiling.quality_report(rows, "t").collect()}
     expected = {"missing_pct": 100 / 6, "mean_value": 22, "std_value": 43.617657, "lower_bound": -1, "upper_bound": 7}
     assert {metric: report["odd.name", metric] for metric in expected} == pytest.approx(expected)
     assert [report["*", metric] for metric in ("n_rows", "n_cols", "n_double", "n_boolean")] == [6, 3, 1, 0]
@@ -121,7 +130,7 @@ def test_the_report_works_from_any_schema(spark):
 def test_sketched_quartiles_are_close_in_rank_and_outliers_are_counted_exactly(spark):
     rows = spark.range(0, 120_000, numPartitions=6).select(F.exp(F.randn(3)).alias("x"), F.lit(np.nan).alias("void"))
     values = np.sort(rows.toArrow()["x"].to_numpy())
-    found, void = profiling.approximate_fences(rows, ["x", "void"]).collect()
+    void, found = sorted(profiling.approximate_fences(rows, ["x", "void"]).collect())
     ranks = np.searchsorted(values, [found["q1"], found["median"], found["q3"]]) / len(values)
     assert ranks == pytest.approx([0.25, 0.5, 0.75], abs=0.0003)
     assert found["upper_bound"] == found["q3"] + 1.5 * (found["q3"] - found["q1"])

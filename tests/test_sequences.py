@@ -52,7 +52,8 @@ def test_chunks_give_what_plain_windows_give(rows, set_chunk_rows, keys, chunk_r
 def test_a_hot_group_is_cut_evenly_however_its_order_is_spaced(spark, set_chunk_rows):
     set_chunk_rows(2_000)
     number = F.col("id")
-    rows = spark.range(150_000).select(F.when(number % 3 == 0, -1).otherwise(number % 999).alias("key"), (number**3).alias("at"))
+    key = F.when(number % 3 == 0, -1).otherwise(number % 999)
+    rows = spark.range(150_000).select(key.alias("key"), (number**3).alias("at"))
     sizes = Sequences.of(rows, ["key"], ["at"]).chunked(rows).groupBy("key", CHUNK).count()
     assert sizes.agg(F.max("count")).first()[0] < 3 * 2_000
 
@@ -82,7 +83,8 @@ def test_local_times_that_a_time_zone_skips_stay_separate_groups(spark, set_chun
     times = (datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 30))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        rows = small_table(spark, [("g", at, seq) for at in times for seq in range(8)], "id string, at timestamp_ntz, seq int")
+        records = [("g", at, seq) for at in times for seq in range(8)]
+        rows = small_table(spark, records, "id string, at timestamp_ntz, seq int")
         numbered = Sequences.of(rows, ["at", "id"], ["seq"]).accumulate(rows, no=position()).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
