@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seesaw.functions.numeric import finite, named
-from seesaw.operators.sequences import CHUNK, Sequences, chunk_rows
+from seesaw.operators.cuts import CHUNK
+from seesaw.operators.sequences import Sequences, chunk_rows
 
 # Spark's own exact percentile holds its values in memory. It is used for up to this many chunks of values in all.
-IN_MEMORY_CHUNKS = 10
+IN_MEMORY_CHUNKS = 20
 
 
 def cells(rows: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:

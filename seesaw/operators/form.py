@@ -138,13 +138,16 @@ def _form(team_games: DataFrame, logs: DataFrame, windows: Sequence[int], window
         *([_scoring(window)] if "pts" in logs.columns else []),
         *more,
     ]
+
+    def measure(rows: DataFrame, seasons: Sequences) -> DataFrame:
+        if "pts" in logs.columns:
+            rows = _with_season_mean(rows, seasons)
+        if "wl" in logs.columns:
+            rows = _with_streak(rows, seasons)
+        return seasons.trailing(seasons.pinned(rows), *measures)
+
     seasons = team_seasons(team_games)
-    rows = seasons.pinned(logs)
-    if "pts" in logs.columns:
-        rows = _with_season_mean(seasons.chunked(rows), seasons)
-    if "wl" in logs.columns:
-        rows = seasons.pinned(_with_streak(rows, seasons))
-    form = seasons.trailing(rows, *measures)
+    form = seasons.separately(seasons.pinned(logs), measure)
     added = [name for name in form.columns if name not in logs.columns and not name.startswith("_")]
     return form.select(*TEAM_GAME, "season", "game_date", *added)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL, LEAD_THRESHOLD, SEASONS
 from seesaw.functions.numeric import indicator, ratio_or_zero
+from seesaw.operators.cuts import CHUNK
 from seesaw.operators.fetches import FETCH, latest_per_key
 from seesaw.operators.margins import play_margins, play_sequences
-from seesaw.operators.sequences import CHUNK, Sequences
+from seesaw.operators.sequences import Sequences
 
 MEASURES = ("home_max_lead", "away_max_lead", "total_lead_changes", "game_volatility_score")
 LABEL_COLUMNS = (LABEL, *MEASURES, "threshold")

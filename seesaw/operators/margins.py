@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.functions.feed_text import score_value, stated_lead, stated_margin
+from seesaw.operators.cuts import CHUNK
 from seesaw.operators.fetches import current_rows, in_fetches, latest_fetches
-from seesaw.operators.sequences import CHUNK, Sequences, Trailing, last_known, overall_max, position, running_sum
+from seesaw.operators.sequences import Sequences, Trailing, last_known, overall_max, position, running_sum
 
 # Score layouts, from least to most trusted.
 LAYOUTS = ("none", "text", "scores")

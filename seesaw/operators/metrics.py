@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL
 from seesaw.functions.numeric import indicator, ratio_or_zero
-from seesaw.operators.sequences import CHUNK, Sequences
+from seesaw.operators.cuts import CHUNK
+from seesaw.operators.sequences import Sequences
 
 MODEL_SPLIT = ("model", "split")
 HEADLINE_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")

@@ -16,27 +16,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from seesaw.defaults import SEED
+from seesaw.operators.cuts import CHUNK, UNCUT, Cuts
 from seesaw.workspace import materialize
 
-CHUNK = "_chunk"
 CHUNK_ROWS_SETTING = "spark.seesaw.chunkRows"
-DEFAULT_CHUNK_ROWS = 50_000
+DEFAULT_CHUNK_ROWS = 25_000
 
 # Chunks grow once a table would have more than this many. That bounds the sample, the cuts and the chunk summaries,
-# which is all that this module collects or broadcasts.
+# which is all that is ever collected or broadcast.
 MAX_CHUNKS = 65_536
-SAMPLES_PER_CHUNK = 8
-FAN_OUT = 8
-MAX_FILTER_VALUES = 100
-
-_UNCUT = -1
 
 
 def chunk_rows(spark: SparkSession) -> int:
@@ -46,7 +37,11 @@ def chunk_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Accumulation:
-    """An aggregate along a sequence that can be computed chunk by chunk."""
+    """An aggregate along a sequence that can be computed chunk by chunk.
+
+    ``fold`` aggregates values in order, be they a chunk's rows or the summaries of chunks. ``summarize`` reduces a
+    chunk without sorting it, given each row's place. ``merge`` joins a row's own result with what was carried in.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -98,60 +93,6 @@ class Trailing:
             raise ValueError(f"a window size must be a positive integer, not {self.size!r}")
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """The chunks of the oversized groups, as ever finer ranges of the order.
-
-    The first level divides each group, and every further level each range of the one before, into at most ``FAN_OUT``
-    ranges. A row therefore finds its chunk in a few joins with few candidates each, however many chunks there are.
-    """
-
-    levels: list[DataFrame]
-    heavy_ties: bool
-    scan_filter: Column
-
-    @classmethod
-    def collect(cls, groups: DataFrame, keys: Sequence[str]) -> Cuts | None:
-        """Fix the sampled ``starts`` of each group, so that a task that is run again cuts at the same places."""
-        repeats = F.filter("starts", lambda start, index: start == F.get("starts", index + 1))
-        found = groups.withColumn("heavy_ties", F.size(repeats) > 0).toArrow()
-        if found.num_rows == 0:
-            return None
-        place = groups.schema["starts"].dataType.elementType
-        schema = StructType.fromDDL("_range int, _parent int, _is_first boolean, _is_last boolean")
-        schema.add("_from", place).add("_until", place)
-        for key in keys:
-            schema.add(f"_cut_{key}", groups.schema[key].dataType)
-        levels = [groups.sparkSession.createDataFrame(ranges, schema) for ranges in _levels(found, keys)]
-
-        # Naming the few cut groups lets the scan for their summaries skip the row groups and pages of all others.
-        ids = found[keys[0]].unique().to_pylist() if keys else []
-        nameable = 0 < len(ids) <= MAX_FILTER_VALUES and all(isinstance(each, (str, int)) for each in ids)
-        scan_filter = F.col(keys[0]).isin(ids) if nameable else F.lit(True)
-        return cls(levels[::-1], any(found["heavy_ties"].to_pylist()), scan_filter)
-
-
-def _levels(groups: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:
-    """The ranges of each level, from single chunks upward. A range is numbered like its first chunk."""
-    lists = groups["starts"].combine_chunks()
-    starts, group = lists.flatten(), lists.value_parent_indices().to_numpy()
-    index = np.arange(len(starts)) - np.searchsorted(group, group)
-    span = 1
-    while span <= index.max():
-        at = np.flatnonzero(index % span == 0)
-        following = np.roll(at, -1)
-        ranges = {
-            "_range": at,
-            "_parent": at - index[at] % (span * FAN_OUT),
-            "_is_first": index[at] == 0,
-            "_is_last": index[following] == 0,
-            "_from": starts.take(at),
-            "_until": starts.take(following),
-        }
-        yield pa.table(ranges | {f"_cut_{key}": groups[key].take(group[at]) for key in keys})
-        span *= FAN_OUT
-
-
 @dataclass(frozen=True)
 class Sequences:
     """The groups of ``keys``, each in ascending ``order``. Order columns must not be null."""
@@ -160,6 +101,7 @@ class Sequences:
     order: tuple[str, ...]
     rows_per_chunk: int = DEFAULT_CHUNK_ROWS
     cuts: Cuts | None = None
+    only_cut_groups: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> Sequences:
@@ -174,19 +116,9 @@ class Sequences:
         if not keys:
             wanted = min(wanted, size // spark.sparkContext.defaultParallelism)
         uncut = cls(tuple(keys), tuple(order), max(wanted, math.ceil(size / MAX_CHUNKS), 1))
-        return uncut if size <= uncut.rows_per_chunk else replace(uncut, cuts=uncut._find_cuts(rows))
-
-    def _find_cuts(self, rows: DataFrame) -> Cuts | None:
-        stride = min(SAMPLES_PER_CHUNK, self.rows_per_chunk)
-        sampled = F.sort_array(F.collect_list(self._place))
-        return Cuts.collect(
-            rows.select(*self.keys, *self.order)
-            .sample(stride / self.rows_per_chunk, SEED)
-            .groupBy(*self.keys)
-            .agg(F.filter(sampled, lambda _, index: index % stride == 0).alias("starts"))
-            .where(F.size("starts") > 1),
-            self.keys,
-        )
+        if size <= uncut.rows_per_chunk:
+            return uncut
+        return replace(uncut, cuts=Cuts.find(rows.select(*keys, *order), keys, uncut._place, uncut.rows_per_chunk))
 
     @property
     def _place(self) -> Column:
@@ -206,21 +138,7 @@ class Sequences:
         """Add the ``CHUNK`` column, which never decreases along a sequence."""
         if CHUNK in rows.columns:
             return rows
-        return self._locate(rows, "left") if self.cuts else rows.withColumn(CHUNK, F.lit(_UNCUT))
-
-    def _locate(self, rows: DataFrame, how: str) -> DataFrame:
-        """Find each row's chunk; an inner join keeps only the rows of groups that are cut."""
-        place = self._place
-        inside = (F.col("_is_first") | (F.col("_from") <= place)) & (F.col("_is_last") | (place < F.col("_until")))
-        # A hash join needs an equality. Without keys, all rows and all ranges belong to the one group there is.
-        one_group = F.col(self.order[0]).isNotNull() == (F.col("_range") >= 0)
-        belongs = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in self.keys] or [one_group]
-        located = rows
-        for ranges in self.cuts.levels:
-            joined = located.join(F.broadcast(ranges), [*belongs, inside], how)
-            located = joined.select(*rows.columns, F.coalesce("_range", F.lit(_UNCUT)).alias(CHUNK))
-            belongs = [F.col(CHUNK) == F.col("_parent")]
-        return located
+        return self.cuts.with_chunk(rows) if self.cuts else rows.withColumn(CHUNK, F.lit(UNCUT))
 
     def thinned(self, rows: DataFrame) -> DataFrame:
         """Collapse rows at the same place if there are enough of them to fill a chunk, as no cut can part them.
@@ -236,9 +154,17 @@ class Sequences:
         return ~reduce(operator.and_, same_place)
 
     def pinned(self, rows: DataFrame) -> DataFrame:
-        """Write costly ``rows`` down if chunk summaries are going to read them a second time."""
+        """Write costly ``rows`` down if the cut groups among them are going to be read a second time."""
         return materialize(rows) if self.cuts else rows
 
+    def separately(self, rows: DataFrame, compute: Callable[[DataFrame, Sequences], DataFrame]) -> DataFrame:
+        """Run ``compute`` on the whole groups and on the cut ones, so that only these pay for its further shuffles."""
+        if not self.cuts or self.only_cut_groups:
+            return compute(rows, self)
+        whole = compute(self.cuts.other_rows(rows), replace(self, cuts=None))
+        cut = compute(self.cuts.cut_rows(rows), replace(self, only_cut_groups=True))
+        return whole.drop(CHUNK).unionByName(cut.drop(CHUNK))
+
     def accumulate(self, rows: DataFrame, **columns: Accumulation | Column) -> DataFrame:
         """Add or replace columns that depend on all earlier rows of the sequence.
 
@@ -255,7 +181,7 @@ class Sequences:
     def _carried(self, rows: DataFrame, columns: dict[str, Accumulation]) -> DataFrame:
         """What each chunk of a cut group takes over from the group's other chunks."""
         summaries = (
-            self._locate(rows.drop(CHUNK).where(self.cuts.scan_filter), "inner")
+            self.cuts.cut_rows(rows)
             .groupBy(*self.keys, CHUNK)
             .agg(*(spec.summarize(self._place).alias(name) for name, spec in columns.items()))
         )
@@ -266,10 +192,11 @@ class Sequences:
         return summaries.select(CHUNK, *carried)
 
     def trailing(self, rows: DataFrame, *measures: Trailing) -> DataFrame:
-        """Add columns that depend on a fixed number of earlier rows.
+        """Add columns that depend on a fixed number of earlier rows."""
+        return self.separately(rows, lambda part, sequences: sequences._trail(part, measures))
 
-        Cut sequences are numbered and dealt into equal blocks. Each block also gets a copy of the few rows before it.
-        """
+    def _trail(self, rows: DataFrame, measures: Sequence[Trailing]) -> DataFrame:
+        """Cut groups are numbered and dealt into equal blocks. Each also gets a copy of the few rows before it."""
         if not self.cuts:
             return self.chunked(rows).withColumns(_framed(measures, self.within_chunk)).drop(CHUNK)
         overlap = max(measure.size for measure in measures) - 1
@@ -281,7 +208,7 @@ class Sequences:
             .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
             .withColumns(_framed(measures, Window.partitionBy(*self.keys, "_block").orderBy("_number")))
             .where(F.col("_block") == own_block)
-            .drop("_number", "_block")
+            .drop("_number", "_block", CHUNK)
         )
 
 

@@ -113,7 +113,7 @@ class Table:
     def upsert(
         self, rows: DataFrame, key: Sequence[str], choose: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Replace the stored rows of the keys in ``rows``.
+        """Replace the stored rows of the keys in ``rows``, rewriting only the partitions that lose or gain rows.
 
         With ``choose``, those stored rows compete with the new ones instead. It is given both, told apart by the
         column ``IS_NEW``, and returns the rows to keep.
@@ -124,22 +124,14 @@ class Table:
             self.append(rows)
             return
         rows = materialize(rows)
-        if choose:
-            rivals = self.read().join(rows, list(key), "left_semi").withColumn(IS_NEW, F.lit(False))
-            rows = materialize(choose(rivals.unionByName(rows)))
-        self.replace_keys(rows.select(*key), rows)
+        rivals = self.read().join(rows, list(key), "left_semi").withColumn(IS_NEW, F.lit(False))
+        contest = materialize(rivals).unionByName(rows)
+        self.replace_keys(rows.select(*key), choose(contest) if choose else rows, self.partitions_of(contest))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Take out the stored rows that match a row of ``keys``, wherever they lie, and put in ``rows``.
-
-        Only the partitions that lose or gain rows are rewritten. Finding them scans the key columns and reads ``rows``
-        a second time, unless the caller names them all in ``partitions``.
-        """
-        version, stored = self._current()
-        if partitions is None:
-            outdated = self._read(stored).join(keys, keys.columns, "left_semi")
-            partitions = self.partitions_of(outdated.unionByName(rows.to(self._struct)))
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Rewrite ``partitions`` without the rows that match ``keys``, and with ``rows``, which must lie in them."""
         if partitions:
+            version, stored = self._current()
             kept = self._read(stored, partitions).join(keys, keys.columns, "left_anti")
             self._replace(version, stored, kept.unionByName(rows.to(self._struct)), partitions)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seesaw.operators import form, registers
 from seesaw.operators.fetches import in_fetches, latest_fetches, latest_per_key
-from seesaw.plans import evaluation, features, labelling
+from seesaw.plans import evaluation, features, labelling, preparation
 from seesaw.sources.feeds import read_feed
 from seesaw.workspace import materialize
 
@@ -72,6 +72,11 @@ def test_no_python_and_no_pairing_of_all_rows(spark, data_dir, plan_of, query):
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan_of(query(spark, data_dir)))
 
 
+def test_a_table_that_is_one_sequence_is_numbered_chunk_by_chunk(spark, data_dir, plan_of):
+    plan = plan_of(preparation.chronological_split(spark, data_dir))
+    assert "hashpartitioning(_chunk" in plan and "NestedLoop" not in plan
+
+
 def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, plan_of):
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).otherwise(number % 500).cast("string")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from seesaw.operators import sequences
 from seesaw.operators.column_stats import exact_quantiles
-from seesaw.operators.sequences import CHUNK, Sequences, Trailing, last_known, overall_max, position, running_sum
+from seesaw.operators.cuts import CHUNK
+from seesaw.operators.sequences import Sequences, Trailing, last_known, overall_max, position, running_sum
 from seesaw.workspace import small_table
 from tests.support import assert_same_rows
 
