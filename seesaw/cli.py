@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seesaw import defaults
-from seesaw.jobs import archive, daily, exports, features, landing, play_files, prediction, training
+from seesaw.jobs import archive, daily, exports, features, landing, model_choice, play_files, prediction, training
 from seesaw.models.search import TRIALS
 from seesaw.models.settings import BASELINES, ENSEMBLES
 from seesaw.operators.profiling import numeric_columns
@@ -97,7 +97,7 @@ def _table(spark: SparkSession, args: Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train classifiers, choose the best on validation, test it and save it."""
     candidates = [settings for family, members in FAMILIES.items() if family in args.families for settings in members]
-    training.train_and_select(
+    model_choice.train_and_select(
         _table(spark, args), args.output, args.label, args.date_column, candidates, args.tune, args.trials
     ).show()
 
@@ -118,7 +118,7 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score tomorrow's games with a saved model."""
-    prediction.predict_tomorrow(spark, args.data, args.model, args.output, args.as_of, args.store).show()
+    prediction.predict_tomorrow(spark, args.data, args.model, args.output, args.as_of, args.update, args.store).show()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -175,9 +175,8 @@ def build_parser() -> ArgumentParser:
 
     options = command("predict", _predict, "--data", "--as-of")
     options.add_argument("--model", required=True, help="the folder of a saved model")
-    update = options.add_mutually_exclusive_group(required=True)
-    update.add_argument("--store", help="run the daily update into this folder first")
-    update.add_argument("--no-update", action="store_true", help="skip the daily update")
+    options.add_argument("--no-update", dest="update", action="store_false", help="do not run the daily update first")
+    options.add_argument("--store", help="the folder of the daily update, by default one in the output folder")
 
     options = command("stream", _stream, "--data")
     options.add_argument("what", choices=STREAMS)

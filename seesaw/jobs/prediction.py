@@ -32,15 +32,22 @@ def prediction_files(spark: SparkSession, folder: str) -> Table:
 
 
 def predict_tomorrow(
-    spark: SparkSession, data_dir: str, model_path: str, output_dir: str, as_of: date, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    output_dir: str,
+    as_of: date,
+    update: bool = True,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Write and return the predictions for the day after ``as_of``. Nothing is written if no game is scheduled.
 
-    With ``store_dir``, the daily update runs first, today included. A model that cannot be loaded is an error.
+    Unless ``update`` is off, the daily update runs first, today included, into ``store_dir`` or else a folder ``store``
+    beside the predictions. A model that cannot be loaded is an error.
     """
     model = Model.load(spark, model_path)
-    if store_dir is not None:
-        run_daily_update(spark, data_dir, store_dir, as_of, include_today=True)
+    if update:
+        run_daily_update(spark, data_dir, store_dir or f"{output_dir}/store", as_of, include_today=True)
     matchups = materialize(
         tomorrows_matchups(read_feed(spark, data_dir, "games"), read_feed(spark, data_dir, "team_games"), as_of)
     )

@@ -1,4 +1,4 @@
-"""Training jobs: choosing a model, retraining month by month, and backtesting bets."""
+"""Jobs that train one kind of model: once, month by month, or for a backtest of bets."""
 
 from __future__ import annotations
 
@@ -8,103 +8,26 @@ from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seesaw.defaults import FOLDS, LABEL, SPLIT_SHARES
+from seesaw.defaults import LABEL
 from seesaw.models.model import Model
-from seesaw.models.search import TRIALS, random_search
-from seesaw.models.settings import BASELINES, ENSEMBLES, Boosting, Forest, Logistic, Settings
-from seesaw.models.training import TooFewGames, TrainingSet, cross_validate, predictions_of
+from seesaw.models.settings import Logistic, Settings
+from seesaw.models.training import TooFewGames, TrainingSet
 from seesaw.operators import betting
-from seesaw.operators.metrics import HEADLINE_METRICS, evaluate
-from seesaw.operators.profiling import numeric_columns, quality_report
-from seesaw.operators.splits import TEST, TRAIN, VALIDATION, distinct_games, only, split_by_time
+from seesaw.operators.metrics import evaluate
+from seesaw.operators.splits import TEST, TRAIN, distinct_games, only, split_by_time
 from seesaw.sources.tables import Commits, publish
-from seesaw.workspace import concurrently, materialize, small_table, together
+from seesaw.workspace import concurrently, materialize, small_table
 
 log = logging.getLogger(__name__)
 
 SERVING_MODEL = Logistic()
 
-COMPARISON_SCHEMA = (
-    "model string, model_order int, train_rows bigint, validation_rows bigint, test_rows bigint, "
-    + "".join(f"val_{metric} double, " for metric in HEADLINE_METRICS)
-    + "is_best boolean, test_accuracy double, test_roc_auc double"
-)
 MONTHLY_SCHEMA = "game_id string, model_month date, train_rows bigint, y_true boolean, y_prob double, y_pred boolean"
 
 
-def train_and_select(
-    table: DataFrame,
-    output_dir: str,
-    label: str = LABEL,
-    date_column: str = "game_date",
-    candidates: Sequence[Settings] = (*BASELINES, *ENSEMBLES),
-    tune: bool = False,
-    trials: int = TRIALS,
-    shares: Sequence[float] = SPLIT_SHARES,
-    metric: str = "roc_auc",
-) -> DataFrame:
-    """Fit the candidates on the earliest games, choose by ``metric`` on the next, and test the winner on the latest.
-
-    ``table`` has a ``game_id``, and its numeric columns are the features. With ``tune``, tree settings are
-    searched for. The earliest candidate wins a tie, and the winner is not refitted. Under ``output_dir`` go the table's
-    ``profile``, the ``model``, and a JSON ``summary`` that includes a cross-validation of the baseline models.
-    The comparison of the candidates is returned.
-    """
-    if not candidates or metric not in HEADLINE_METRICS:
-        raise ValueError(f"choosing needs at least one candidate and a metric out of {HEADLINE_METRICS}")
-    spark = table.sparkSession
-    games = split_by_time(table, shares, label, date_column)
-    sizes = dict.fromkeys((TRAIN, VALIDATION, TEST), 0) | dict(games.groupBy("split").count().collect())
-    if not sizes[VALIDATION]:
-        raise TooFewGames("there are no validation games to choose a model on")
-    training = TrainingSet.prepare(only(TRAIN, games), numeric_columns(table.drop("game_id", label, date_column)))
-
-    def fit(settings: Settings) -> Model:
-        searched = tune and isinstance(settings, (Forest, Boosting))
-        return random_search(training, type(settings), trials).best if searched else training.fit(settings)
-
-    def report() -> list[Row]:
-        publish(quality_report(table, "training_table"), f"{output_dir}/profile")
-        baselines = [settings for settings in candidates if not isinstance(settings, (Forest, Boosting))]
-        enough = min(training.negatives, training.positives) >= FOLDS
-        return cross_validate(training, baselines).collect() if baselines and enough else []
-
-    models, folds = together(spark, lambda: concurrently(spark, fit, candidates), report)
-    validation = _evaluate(models, only(VALIDATION, games))
-    scores = [-1 if result[metric] is None else result[metric] for result in validation]
-    best = scores.index(max(scores))
-    (test,) = _evaluate([models[best]], only(TEST, games)) or [{}]
-    winner = replace(models[best], metrics={**models[best].metrics, VALIDATION: validation[best], TEST: test})
-    winner.save(spark, f"{output_dir}/model")
-
-    Commits(spark, f"{output_dir}/summary").add(
-        {
-            "best_model": winner.kind,
-            "best_model_metrics": winner.metrics,
-            "models_trained": [model.kind for model in models],
-            "split_rows": sizes,
-            "validation_comparison": validation,
-            "cross_validation": [row.asDict() for row in sorted(folds)],
-        }
-    )
-    log.info("chose %s; on the test games it scores %s", winner.kind, test)
-    records = (
-        (model.kind, index + 1, *sizes.values(), *(validation[index][name] for name in HEADLINE_METRICS), index == best)
-        + tuple(test.get(name) if index == best else None for name in ("accuracy", "roc_auc"))
-        for index, model in enumerate(models)
-    )
-    return small_table(spark, records, COMPARISON_SCHEMA)
-
-
-def _evaluate(models: Sequence[Model], games: DataFrame) -> list[dict]:
-    """Each model's scores on ``games``, in the models' order; nothing if there are no games."""
-    results = evaluate(materialize(predictions_of(models, games)), by=["model_order", "model"])
-    return [row.asDict() for row in sorted(results.collect())]
-
-
 def train_and_save(games: DataFrame, features: Sequence[str], path: str, settings: Settings = SERVING_MODEL) -> Model:
     """Fit one model on the train split of ``games`` and save it with its scores on every split."""
     model = TrainingSet.prepare(only(TRAIN, games), features).fit(settings)

@@ -20,8 +20,8 @@ class Logistic:
     """Class-weighted logistic regression that minimises the summed loss plus half the squared coefficients."""
 
     kind: ClassVar[str] = "logistic"
-    scaled: ClassVar[bool] = True
 
+    scaled: bool = True
     max_iterations: int = 1000
 
     def estimator(self, rows: int) -> Estimator:
@@ -36,7 +36,8 @@ class GaussianBayes:
     """Unweighted naive Bayes with a normal distribution per class and feature."""
 
     kind: ClassVar[str] = "naive_bayes"
-    scaled: ClassVar[bool] = True
+
+    scaled: bool = True
 
     def estimator(self, rows: int) -> Estimator:
         """MLlib adds 1e-9 of the largest variance to every variance; on scaled features that is 1e-9."""
@@ -125,3 +126,8 @@ type Settings = Logistic | GaussianBayes | Forest | Boosting
 BASELINES = (Logistic(), GaussianBayes())
 ENSEMBLES = (Forest(), Boosting())
 KINDS = {settings.kind: type(settings) for settings in (*BASELINES, *ENSEMBLES)}
+
+
+def is_ensemble(settings: Settings) -> bool:
+    """Whether the settings are those of a tree model, which can be tuned and has feature importances."""
+    return isinstance(settings, (Forest, Boosting))

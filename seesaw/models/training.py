@@ -16,7 +16,10 @@ from seesaw.models.model import Model, feature_vector
 from seesaw.models.settings import BASELINES, GaussianBayes, Settings
 from seesaw.operators import metrics, splits
 from seesaw.operators.cleaning import Preprocessor, Scaler
-from seesaw.workspace import concurrently, materialize, shared_folder
+from seesaw.workspace import checkpointed, concurrently, materialize
+
+# Column metadata that spares MLlib a scan for the number of classes.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class TooFewGames(ValueError):
@@ -46,39 +49,40 @@ class TrainingSet:
         """The number of games."""
         return self.negatives + self.positives
 
-    @cached_property
-    def scaler(self) -> Scaler:
-        """The scaling of the prepared features."""
-        return Scaler.fit(self.rows, self.preprocessor.features)
-
     def fit(self, settings: Settings) -> Model:
         """Fit one model with MLlib."""
-        if settings.scaled:
-            scaler, inputs, rows = self.scaler, self.scaler.varying, self.scaler.apply(self.rows)
-        else:
-            scaler, inputs, rows = Scaler({}, {}), list(self.preprocessor.features), self._in_fixed_order()
+        scaler, inputs, examples = self._scaled if settings.scaled else self._unscaled
         estimator = settings.estimator(self.size)
         if not inputs and isinstance(settings, GaussianBayes):
             # Without a feature the posterior is the prior, which a bare intercept gives and a normal density cannot.
             estimator = LogisticRegression()
-        examples = rows.select("y_true", F.col("y_true").cast("double").alias("label"), feature_vector(inputs))
-        # MLlib cuts the lineage of a long boosting run only if the session has a checkpoint folder.
-        shared_folder(rows.sparkSession)
-        classifier = estimator.fit(examples.withColumns(splits.class_weights(self.negatives, self.positives)))
-        return Model(settings, self.preprocessor, scaler, inputs, classifier)
+        return Model(settings, self.preprocessor, scaler, inputs, estimator.fit(examples))
 
     def fit_all(self, candidates: Sequence[Settings]) -> list[Model]:
         """Fit several models side by side."""
         return concurrently(self.rows.sparkSession, self.fit, candidates)
 
-    def _in_fixed_order(self) -> DataFrame:
+    @cached_property
+    def _scaled(self) -> tuple[Scaler, list[str], DataFrame]:
+        scaler = Scaler.fit(self.rows, self.preprocessor.features)
+        return scaler, scaler.varying, self._examples(scaler.apply(self.rows), scaler.varying)
+
+    @cached_property
+    def _unscaled(self) -> tuple[Scaler, list[str], DataFrame]:
         """Trees draw rows by their place in a partition, so a seed repeats only if the layout does.
 
         Each partition adds a set of histograms to every shuffle; growing their number with the square root of the games
         balances that cost against the rows per task.
         """
-        partitions = 1 + math.ceil(math.sqrt(self.size) / 32)
-        return self.rows.repartition(partitions, "game_id").sortWithinPartitions("game_id")
+        inputs, partitions = list(self.preprocessor.features), 1 + math.ceil(math.sqrt(self.size) / 32)
+        rows = self.rows.repartition(partitions, "game_id").sortWithinPartitions("game_id")
+        return Scaler({}, {}), inputs, self._examples(rows, inputs)
+
+    def _examples(self, rows: DataFrame, inputs: list[str]) -> DataFrame:
+        """MLlib reads its input several times and ships its lineage with every job, so that is cut here."""
+        weights = splits.class_weights(self.negatives, self.positives)
+        label = F.col("y_true").cast("double").alias("label", metadata=_TWO_CLASSES)
+        return checkpointed(rows.withColumns(weights).select(label, feature_vector(inputs), *weights))
 
     def folded(self, folds: int = FOLDS) -> TrainingSet:
         """The same games with their stratified ``fold``."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL
-from seesaw.jobs import prediction, staleness
+from seesaw.jobs import model_choice, prediction, staleness
 from seesaw.jobs import training as training_jobs
 from seesaw.models import attribution, search, training
 from seesaw.models.model import Model
@@ -177,11 +177,11 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(scored.select("game_id", "y_prob", "y_pred"), f"{folder}/predictions", "csv")
 
 
-@_returns(training_jobs.COMPARISON_SCHEMA)
+@_returns(model_choice.COMPARISON_SCHEMA)
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four classifiers compared on the validation games, with the winner's test scores."""
     table = read_feed(spark, data_dir, "game_features")
-    return training_jobs.train_and_select(table, scratch_folder(spark, "training"))
+    return model_choice.train_and_select(table, scratch_folder(spark, "training"))
 
 
 def retrain_monthly(
@@ -206,9 +206,7 @@ def predict_next_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     model = TrainingSet.prepare(played.withColumnRenamed(LABEL, "y_true"), MATCHUP_FEATURES).fit(Logistic())
     folder = scratch_folder(spark, "prediction")
     model.save(spark, f"{folder}/model")
-    return prediction.predict_tomorrow(
-        spark, data_dir, f"{folder}/model", f"{folder}/predictions", as_of, store_dir=f"{folder}/store"
-    )
+    return prediction.predict_tomorrow(spark, data_dir, f"{folder}/model", f"{folder}/predictions", as_of)
 
 
 @_returns("delay_days int, games bigint, accuracy double, roc_auc double, log_loss double, mean_prob_shift double")

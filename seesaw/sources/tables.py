@@ -118,7 +118,7 @@ class Table:
         With ``choose``, those stored rows compete with the new ones instead. It is given both, told apart by the
         column ``IS_NEW``, and returns the rows to keep.
         """
-        rows = rows.to(self._struct).withColumn(IS_NEW, F.lit(True))
+        rows = self._conform(rows).withColumn(IS_NEW, F.lit(True))
         rows = choose(rows) if choose else rows
         if not self.partitions():
             self.append(rows)
@@ -133,7 +133,7 @@ class Table:
         if partitions:
             version, stored = self._current()
             kept = self._read(stored, partitions).join(keys, keys.columns, "left_anti")
-            self._replace(version, stored, kept.unionByName(rows.to(self._struct)), partitions)
+            self._replace(version, stored, kept.unionByName(self._conform(rows)), partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
@@ -166,6 +166,9 @@ class Table:
     def _partition(self) -> Column:
         return F.lit("all") if self.partition_by is None else F.coalesce(self.partition_by.cast("string"), F.lit(""))
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._struct.names).to(self._struct)
+
     def _read(self, stored: Folders, partitions: Collection[str] | None = None) -> DataFrame:
         wanted = [part for part in stored if partitions is None or part in partitions]
         if not wanted:
@@ -179,7 +182,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> Folders:
         folder = new_data_folder()
-        filed = rows.to(self._struct).withColumn(_PART, F.url_encode(self._partition))
+        filed = self._conform(rows).withColumn(_PART, F.url_encode(self._partition))
         if self.regroup and self.partition_by is not None:
             filed = filed.hint("rebalance", _PART)
         filed.write.save(f"{self.path}/{folder}", self.format, partitionBy=_PART, **self._options)

@@ -49,10 +49,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and the order of their rows."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal ``rows`` out before costly work on each, if they come from fewer files than there are cores."""
+    """Deal ``rows`` out before costly work on each, if they are read in fewer tasks than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:

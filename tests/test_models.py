@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL
-from seesaw.jobs.training import train_and_select
+from seesaw.jobs.model_choice import train_and_select
 from seesaw.models import attribution, search
 from seesaw.models.block_trees import held_out_probabilities
 from seesaw.models.model import Model
@@ -166,7 +166,7 @@ def test_attributions_are_the_shapley_values_of_all_coalitions(spark, tmp_path,
 
 
 def test_the_training_job_chooses_on_validation_and_saves_the_winner(spark, tmp_path, table):
-    renamed = table.withColumnsRenamed({LABEL: "swung", "game_date": "day"})
+    renamed = table.withColumnsRenamed({LABEL: "swung", "game_date": "day"}).drop("game_id")
     comparison = train_and_select(renamed, str(tmp_path), "swung", "day", QUICK).collect()
     (best,) = [row for row in comparison if row["is_best"]]
     assert [tuple(row)[:2] for row in comparison] == [(each.kind, order) for order, each in enumerate(QUICK, 1)]
@@ -180,3 +180,8 @@ def test_the_training_job_chooses_on_validation_and_saves_the_winner(spark, tmp_
     assert saved.metrics["test"]["accuracy"] == best["test_accuracy"]
     assert {line["model"] for line in summary["cross_validation"]} == {"logistic", "naive_bayes"}
     assert read_table(spark, f"{tmp_path}/profile").where("metric = 'n_rows'").first()["value"] == 600
+
+
+def test_the_training_job_copes_with_a_handful_of_games(tmp_path, table):
+    comparison = train_and_select(table.where(F.col("game_id") < "0008"), str(tmp_path), candidates=QUICK).collect()
+    assert [(row["val_roc_auc"], row["is_best"]) for row in comparison] == [(None, True), *[(None, False)] * 3]
