@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seesaw.functions.feed_text import score_value, stated_lead, stated_margin
 from seesaw.operators.cuts import CHUNK
-from seesaw.operators.fetches import current_rows, in_fetches, latest_fetches
+from seesaw.operators.fetches import FETCH, current_rows, in_fetches, latest_fetches
 from seesaw.operators.sequences import Sequences, Trailing, last_known, overall_max, position, running_sum
 
 # Score layouts, from least to most trusted.
@@ -104,23 +104,20 @@ def text_margins(plays: DataFrame) -> DataFrame:
 
 def lead_changes(plays: DataFrame) -> DataFrame:
     """The current plays at which the lead changed hands, numbered per game. Ties in between are ignored."""
-    games = play_sequences(plays)
-    leads = (
-        play_margins(in_fetches(plays, latest_fetches(plays)), games)
-        .where(F.col("margin") != 0)
-        .withColumn("home_leads", F.col("margin") > 0)
-    )
+    games = play_sequences(plays, FETCH)
+    leads = play_margins(plays, games).where(F.col("margin") != 0).withColumn("home_leads", F.col("margin") > 0)
     # All that can be a change is the first lead of a chunk and a lead that differs from the one before it.
     openings = (
         leads.withColumn("before", F.lag("home_leads").over(games.within_chunk))
         .where(~F.col("home_leads").eqNullSafe(F.col("before")))
-        .select("game_id", "seq", "home_leads")
+        .select(*FETCH, "seq", "home_leads")
     )
     previous = Trailing(2, lambda pair: {"before": F.first("home_leads").over(pair)})
     changes = games.trailing(games.pinned(openings), previous).where(F.col("home_leads") != F.col("before"))
-    return games.accumulate(changes, change_no=position()).select(
-        "game_id", "seq", "change_no", F.when(F.col("home_leads"), "home").otherwise("away").alias("leader")
-    )
+    # Outdated fetches are dropped last, when only the changes are left to join.
+    current = in_fetches(games.accumulate(changes, change_no=position()), latest_fetches(plays))
+    leader = F.when(F.col("home_leads"), "home").otherwise("away")
+    return current.select("game_id", "seq", "change_no", leader.alias("leader"))
 
 
 def with_summed_leads(plays: DataFrame) -> DataFrame:

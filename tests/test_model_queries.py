@@ -1,5 +1,6 @@
-"""The queries that rest on logistic regression, against the exact optimum worked out with NumPy."""
+"""The queries that SQL cannot state, on odd feeds: against exact solutions in NumPy, or by held-out accuracy."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,10 @@ import pytest
 from seesaw.cli import main
 from seesaw.defaults import LABEL
 from seesaw.operators.matchups import MATCHUP_FEATURES
-from seesaw.plans import AS_OF, modelling, preparation
+from seesaw.plans import AS_OF, evaluation, modelling, preparation, quality
 from seesaw.sources.schemas import GAME_FEATURES
 from seesaw.sources.tables import read_table
+from tests.odd_feeds import write_odd_feeds
 from tests.support import run_sql
 
 CLOSE = {"rel": 1e-3}
@@ -58,8 +60,10 @@ def scores_of(rows):
 
 
 @pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_feeds(folder, seed=3, games=500)
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +148,59 @@ def test_tomorrows_games_are_scored_with_their_matchup_features(spark, data_dir)
     assert scores_of(modelling.predict_next_day(spark, data_dir).collect()) == pytest.approx(expected, **CLOSE)
 
 
+def test_sketches_agree_with_the_exact_profiles(spark, data_dir):
+    exact = sorted(tuple(row.values()) for row in run_sql("roc_auc", data_dir).to_pylist())
+    sketched = sorted(map(tuple, evaluation.approx_roc_auc(spark, data_dir).collect()))
+    assert sketched == [pytest.approx(row, abs=0.002) for row in exact]
+
+    rows = pd.read_parquet(f"{data_dir}/game_features.parquet")
+    for found in quality.approx_outlier_fences(spark, data_dir).collect():
+        values = rows[found["feature"]].astype(float).loc[np.isfinite]
+        outside = ~values.between(found["lower_bound"], found["upper_bound"])
+        quartiles = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
+        assert (*found[1:5], found["n_outliers"]) == (len(values), *quartiles, outside.sum())
+
+
+@pytest.fixture(scope="module")
+def tree_results(spark, data_dir):
+    """The rows of the queries that grow trees. Their many small jobs overlap well, so they run side by side."""
+    plain = ("train_random_forest", "train_boosted_trees", "tree_importances", "select_by_importance")
+    options = dict.fromkeys((*plain, "explain_predictions", "train_and_select_model"), {})
+    options |= dict.fromkeys(("tune_random_forest", "tune_boosted_trees"), {"trials": 4})
+
+    def run(name):
+        return getattr(modelling, name)(spark, data_dir, **options[name]).toPandas()
+
+    with ThreadPoolExecutor(len(options)) as pool:
+        return dict(zip(options, pool.map(run, options), strict=True))
+
+
+@pytest.mark.parametrize("kind", ["random_forest", "boosted_trees"])
+def test_trees_rank_held_out_games_nearly_as_well_as_the_logistic_optimum(tree_results, games, kind):
+    scored = tree_results[f"train_{kind}"]
+    held_out, validation = scored[scored["split"] != "train"], scored[scored["split"] == "validation"]
+    logistic = held_out["game_id"].map(expected_scores(in_three(games)[0], games)).to_numpy()
+    assert area(held_out["y_true"], held_out["y_prob"].to_numpy()) > area(held_out["y_true"], logistic) - 0.15
+
+    compared = tree_results["train_and_select_model"].set_index("model")
+    assert compared["val_roc_auc"][kind] == pytest.approx(area(validation["y_true"], validation["y_prob"].to_numpy()))
+    trials = tree_results[f"tune_{kind}"]
+    assert trials[trials["is_best"]]["cv_roc_auc"].item() == trials["cv_roc_auc"].max() > 0.7
+
+
+def test_the_planted_feature_matters_most_and_constants_not_at_all(tree_results):
+    importances = tree_results["tree_importances"].pivot(index="feature", columns="model", values="importance")
+    chosen, explained = tree_results["select_by_importance"].set_index("feature"), tree_results["explain_predictions"]
+    importances["shapley"] = explained["contribution"].abs().groupby(explained["feature"]).mean()
+    assert set(importances.idxmax()) == {"swing_index"}
+    assert not importances.loc[["total_line", "period_minutes"]].any(axis=None)
+    assert chosen["importance"].to_dict() == pytest.approx(importances["random_forest"].to_dict())
+    assert chosen["kept"].equals(chosen["importance"] > 0.05)
+
+    both = explained.merge(tree_results["train_boosted_trees"], on="game_id")
+    assert both["y_prob_x"].to_numpy() == pytest.approx(both["y_prob_y"].to_numpy())
+
+
 def test_the_commands_chain_from_feeds_to_predictions(spark, data_dir, tmp_path):
     table, run, output = (str(tmp_path / name) for name in ("table", "run", "predictions"))
     predict = ["predict", "--data", data_dir, "--model", f"{run}/model", "--output", output, "--no-update", "--as-of"]
