@@ -16,6 +16,8 @@ from seesaw.defaults import SEED
 CHUNK = "_chunk"
 UNCUT = -1
 
+# A group is cut once it seems to hold this many chunks, so that sampling noise rarely cuts one that fits in a task.
+OVERSIZE = 1.5
 SAMPLES_PER_CHUNK = 8
 FAN_OUT = 8
 MAX_FILTER_VALUES = 100
@@ -48,8 +50,8 @@ class Cuts:
         groups = (
             rows.sample(stride / rows_per_chunk, SEED)
             .groupBy(*keys)
-            .agg(starts.alias("starts"))
-            .where(F.size("starts") > 1)
+            .agg(starts.alias("starts"), F.count("*").alias("samples"))
+            .where(F.col("samples") > OVERSIZE * stride)
             .withColumn("heavy_ties", F.size(repeats) > 0)
         )
         found = groups.toArrow()
