@@ -146,7 +146,7 @@ class Preprocessor:
         return cls(**{**saved, "imputer": Imputer(**saved["imputer"]), "fences": Fences(**saved["fences"])})
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Prepare any rows as the training rows were prepared."""
+        """Prepare any rows as the training rows were prepared. Forward filling needs ``game_date`` and ``game_id``."""
         rows = self.imputer.apply(rows)
         if self.missing == "ffill":
             rows = forward_fill(rows, self.features)

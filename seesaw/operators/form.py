@@ -148,7 +148,8 @@ def _form(team_games: DataFrame, logs: DataFrame, windows: Sequence[int], window
 
     seasons = team_seasons(team_games)
     form = seasons.separately(seasons.pinned(logs), measure)
-    added = [name for name in form.columns if name not in logs.columns and not name.startswith("_")]
+    inputs = set(logs.columns) - {"is_home"}
+    added = [name for name in form.columns if name not in inputs and not name.startswith("_")]
     return form.select(*TEAM_GAME, "season", "game_date", *added)
 
 

@@ -121,8 +121,8 @@ def lead_changes(plays: DataFrame) -> DataFrame:
 
 
 def with_summed_leads(plays: DataFrame) -> DataFrame:
-    """Plays for feeds whose text gives what a play added rather than the lead: each margin is the sum so far.
+    """The plays of the games that report margin text, with ``cumulative_lead`` as their margin.
 
-    Labelling the result treats ``cumulative_lead`` as the margin of every game that reports text.
+    Label these to reproduce older label sets that were built by adding the stated leads up.
     """
     return text_margins(plays).select("game_id", "seq", F.col("cumulative_lead").cast("string").alias("score_margin"))
