@@ -30,23 +30,37 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all, and refuse to replace an existing one.
+
+    The file is written under a draft name and then renamed. HDFS makes that exclusive. On object stores the check and
+    the rename are two steps, so two writers of the same path are not kept apart there.
+    """
     system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder under ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """``create_file`` for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``. It lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

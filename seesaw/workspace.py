@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +24,9 @@ from seesaw.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 6
 
+_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("scratch_scope")
+_contexts_with_library: WeakSet = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which Spark's own checkpoints use too.
@@ -34,8 +43,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared folder that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new folder in the shared folder. It lasts as long as the enclosing ``scratch_scope``, or the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark), purpose)
+    _scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders and materialized tables that were made within it."""
+    made: list[files.TemporaryFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package without installing it on the executors. Done once per application."""
+    package = Path(__file__).parent
+    # A package imported from an archive came through --py-files, which reaches the executors already.
+    if spark.sparkContext in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{files.TemporaryFolder(spark, shared_folder(spark), 'library').path}/{package.name}-modules.zip"
+    files.create_file(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _contexts_with_library.add(spark.sparkContext)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,11 +110,11 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str |
 
 
 def concurrently[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle between its stages."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
