@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from seesaw.workspace import scratch_folder, scratch_scope
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force only while a table is being stored.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join whose partitions all turn out smaller than this on one side is done by hashing, without sorting either.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -36,12 +41,14 @@ def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES, "false")
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            spark.conf.set(name, value)
         rows.write.parquet(f"{folder}/rows")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -4,29 +4,30 @@ The join follows the prefix filtering of Xiao et al. (2008):
 
 1. Equal lines are reduced to their first occurrence, so copies cost one pre-aggregated row however many there are.
 2. Tokens are counted over all remaining lines, and each line's tokens are put in one global order, rarest first.
-3. Each line is posted under the tokens of its prefix. A posting is a suspect if another one in its list passes the
-   length and positional filters.
+3. Each line is posted under the tokens of its prefix. A posting is a hit if another one in its list passes the length
+   and positional filters, and a line with two hits is a suspect.
 4. Suspects are verified on their words. One earlier match settles a line, so both joins are semi-joins that stop at
-   the first hit, and no pair is ever written out.
+   the first match, and no pair is ever written out.
 
 With a fixed vocabulary even rare tokens have lists that grow with the corpus. A token is therefore posted together
 with its successor in the order, which doubles the prefix and leaves few chance meetings. A token that only one line
-has breaks at most two of that line's neighbouring pairs and one of the other's. Lines of similarity t thus share one
-of the first ``2 (1 - t) n + 1`` pairs of each, where n is its number of tokens.
+has breaks at most two of that line's neighbouring pairs and one of the other's. Lines of similarity t thus share two
+of the first ``2 (1 - t) n + 2`` pairs of each, where n is its number of tokens.
 """
 
 from __future__ import annotations
 
-import math
+import operator
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seesaw.llm.frames import named, place, store, stored, uniform, unwrapped, wrapped
 
-# Tokens are counted in this many hash buckets, so the table of rarities has a fixed size.
-RARITY_BUCKETS = 1 << 16
+# Tokens are counted by this many leading bits of their hash, so the table of rarities has a fixed size.
+RARITY_BITS = 16
 # At most this many overlong posting lists are looked for in advance, which bounds their broadcast.
 CROWDED_LISTS = 100_000
 _BLANKS = " \t\x0b\x0c\r"
@@ -56,7 +57,7 @@ def dedup_lines(
     kept = _kept_lines(rows.select("doc", "text"), Fraction(threshold).limit_denominator(10**6), chunk_lines)
 
     lines = F.col("lines")
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: F.btrim(lines[at], F.lit(_BLANKS)) == "")
+    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: ~_has_words(lines[at]))
     joined = rows.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
     joined = joined.withColumns({"blank": blank, "kept": F.coalesce("kept", F.array())})
     text = F.array_join(F.transform(F.sort_array(F.concat("kept", "blank")), lambda at: lines[at]), "\n")
@@ -73,78 +74,117 @@ def dedup_lines(
 def _kept_lines(docs: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFrame:
     """For each ``doc`` that keeps any line with words, the numbers of those lines."""
     lines = store(_distinct_lines(docs))
-    suspects = store(_suspects(lines, _rarities(lines), threshold, chunk_lines))
+    suspects = store(_suspects(lines, threshold, chunk_lines))
     survivors = lines.join(_later_matches(suspects, lines, threshold, chunk_lines), "line", "left_anti")
     return survivors.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.number").alias("kept"))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    spaced = F.regexp_replace(F.lower("text"), f"[{_BLANKS[1:]}]", " ")
-    lines = docs.select("doc", F.posexplode(F.split(spaced, "\n")).alias("number", "content"))
-    lines = lines.withColumn("content", F.trim("content")).where(F.col("content") != "")
-    firsts = lines.groupBy("content").agg(F.min(F.struct("doc", "number")).alias("first"))
-    return firsts.withColumn("line", F.monotonically_increasing_id())
+    """Each ``content``, in lower case with single spaces, with the place of its ``first`` use and a ``line`` number."""
+    content = F.col("content")
+    lines = docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "content"))
+    # Looking for odd spacing is several times cheaper than running the pattern that mends it.
+    odd = reduce(operator.or_, map(content.contains, ["  ", *_BLANKS[1:]]))
+    spaced = F.trim(F.when(odd, F.regexp_replace(content, f"[{_BLANKS}]+", " ")).otherwise(content))
+    firsts = lines.where(_has_words(content)).groupBy(spaced.alias("content"))
+    return firsts.agg(F.min(F.struct("doc", "number")).alias("first")).withColumn("line", F.monotonically_increasing_id())
 
 
-def _words() -> Column:
-    return F.array_remove(F.split("content", " "), "")
+def _has_words(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _words(content: str = "content") -> Column:
+    return F.split(content, " ")
+
+
+def _hashes() -> Column:
+    return F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
 
 
 def _bucket(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_BUCKETS - 1)
+    return F.shiftrightunsigned(word_hash, 64 - RARITY_BITS)
+
+
+def _token_counts(lines: DataFrame) -> dict[int, int]:
+    counts = lines.select(F.explode(_words()).alias("word")).groupBy(_bucket(F.xxhash64("word"))).count()
+    return dict(zip(*counts.toArrow().to_pydict().values(), strict=True))
+
 
+def _rarest_first(counts: dict[int, int]) -> Column:
+    """A line's distinct tokens in the global order: their hashes, with the bucket replaced by the bucket's rank."""
+    flips = [0] * (1 << RARITY_BITS)
+    for rank, bucket in enumerate(sorted(range(len(flips)), key=lambda bucket: counts.get(bucket, 0))):
+        # Hashes are signed, so the lowest ranks need the top bit set.
+        flips[bucket] = bucket ^ rank ^ (1 << RARITY_BITS - 1)
+    table = F.split(F.lit(",".join(map(str, flips))), ",").cast("array<long>")
 
-def _rarities(lines: DataFrame) -> Column:
-    """A constant array with the logarithm of each bucket's count, from 0 to 127."""
-    words = lines.select(F.explode(F.split("content", " ")).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().toArrow().to_pydict()
-    levels = [0] * RARITY_BUCKETS
-    for bucket, count in zip(counts["bucket"], counts["count"], strict=True):
-        levels[bucket] = min(int(4 * math.log(count)), 127)
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+    def ranked(word_hash: Column) -> Column:
+        # An array that cannot hold nulls is sorted unboxed.
+        return word_hash.bitwiseXOR(F.shiftleft(F.coalesce(table[_bucket(word_hash)], F.lit(0)), 64 - RARITY_BITS))
 
+    return F.sort_array(F.transform(_hashes(), ranked))
 
-def _postings(lines: DataFrame, rarities: Column, threshold: Fraction) -> DataFrame:
-    """One row per line and ``position`` of its prefix, under the ``key`` of that token and the next."""
 
-    def rank(word_hash: Column) -> Column:
-        return F.shiftleft(rarities[_bucket(word_hash)], 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+def _breakable(size: Column, threshold: Fraction) -> Column:
+    """How many of a line's neighbouring pairs a similar line can lack."""
+    share = 2 * (1 - threshold)
+    return (size.cast("long") * share.numerator / share.denominator).cast("int")
 
-    ranks = F.transform(F.transform(_words(), lambda word: F.xxhash64(word)), rank)
-    ordered = named(lines, line="line", tokens=F.sort_array(F.array_distinct(ranks)))
+
+def _postings(lines: DataFrame, tokens: Column, threshold: Fraction) -> DataFrame:
+    """One row per line and position of its prefix, under the ``key`` of that token and the next.
+
+    These rows are the largest shuffle, so the line's size and the position share the number ``slot``.
+    """
+    ordered = named(lines, line="line", tokens=tokens)
     size = F.size("tokens")
-    broken = 2 * (1 - threshold)
-    prefix = F.slice("tokens", 1, (size.cast("long") * broken.numerator / broken.denominator).cast("int") + 1)
+    prefix = F.slice("tokens", 1, _breakable(size, threshold) + 2)
     posted = ordered.select("line", "tokens", F.posexplode(prefix).alias("position", "token"))
     key = F.xxhash64("token", F.get("tokens", F.col("position") + 1))
-    return named(posted, key=key, line="line", size=size, position="position")
+    return named(posted, key=key, line="line", slot=F.shiftleft(size.cast("long"), 32) + F.col("position"))
 
 
-def _suspects(lines: DataFrame, rarities: Column, threshold: Fraction, chunk_lines: int) -> DataFrame:
+def _size_and_position(slot: str) -> tuple[Column, Column]:
+    return F.shiftright(F.abs(slot), 32), F.abs(slot).bitwiseAND(2**32 - 1)
+
+
+def _suspects(lines: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFrame:
     """Rows (``cell``, ``line``) such that any two similar lines share a cell.
 
     A cell is named after one line and unites the lists which that line leads. Similar lines share most of their lists
     but few cells, so their words travel only a few times. Lists of over ``chunk_lines`` lines are recognised in a
-    sample. Their postings are all taken as suspects and scattered, so that no task receives such a list.
+    sample. Their postings are marked by a negative slot, taken as hits and scattered, so that no task receives such a list.
     """
-    sightings = min(4, chunk_lines)
-    sample = _postings(lines.where(uniform("line") < sightings / chunk_lines), rarities, threshold)
-    lengths = sample.groupBy("key").agg(F.count("*").alias("seen"), F.min("line").alias("crowd"))
-    crowded = lengths.where(F.col("seen") > sightings).orderBy(F.desc("seen"), "key").limit(CROWDED_LISTS)
-    postings = _postings(lines, rarities, threshold).join(F.broadcast(store(crowded.drop("seen"))), "key", "left")
-    scattered = F.when(F.col("crowd").isNull(), F.col("key")).otherwise(F.xxhash64("key", "line"))
-    postings = postings.withColumn("key", scattered)
-
-    mine, theirs = F.col("a.position"), F.col("b.position")
-    sizes = F.col("a.size"), F.col("b.size")
-    # Ahead of the first shared pair, every shared token is followed by one that is not shared.
-    shared_before = F.least(mine, theirs, F.floor((mine + theirs) / 3))
-    most_shared = shared_before + F.least(sizes[0] - mine, sizes[1] - theirs)
-    promising = F.expr("a.line != b.line") & _lengths_fit(*sizes, threshold) & _enough(most_shared, *sizes, threshold)
-    meets = F.expr("a.key = b.key") & (promising | F.expr("a.crowd = b.crowd"))
-    suspects = postings.alias("a").join(postings.alias("b").hint("merge"), meets, "left_semi")
-    cell = F.coalesce("crowd", F.min("line").over(Window.partitionBy("key")))
-    return named(suspects, cell=cell, line="line").distinct()
+    tokens, sightings = _rarest_first(_token_counts(lines)), min(4, chunk_lines)
+    sample = _postings(lines.where(uniform("line") < sightings / chunk_lines), tokens, threshold)
+    lengths = sample.groupBy("key").agg(F.count("*").alias("seen"), F.min("line").alias("leader"))
+    crowds = lengths.where(F.col("seen") > sightings).orderBy(F.desc("seen"), "key").limit(CROWDED_LISTS)
+    crowds = F.broadcast(store(crowds.drop("seen")))
+
+    marked = F.when(F.col("leader").isNull(), F.col("slot")).otherwise(-F.col("slot"))
+    postings = named(_postings(lines, tokens, threshold).join(crowds, "key", "left"), key="key", line="line", slot=marked)
+    scatter_or_gather = F.when(F.col("slot") < 0, F.col("key").bitwiseXOR(F.xxhash64("line"))).otherwise(F.col("key"))
+    hits = _hits(postings.withColumn("key", scatter_or_gather), threshold)
+    hits = hits.withColumn("least", F.min("line").over(Window.partitionBy("key")))
+    hits = hits.withColumn("key", scatter_or_gather).join(crowds, "key", "left")
+
+    size, _ = _size_and_position("slot")
+    needed = F.least(size - _breakable(size, threshold), F.lit(2))
+    per_cell = hits.groupBy("line", F.coalesce("leader", "least").alias("cell"), needed.alias("needed")).count()
+    per_cell = per_cell.withColumn("hits", F.sum("count").over(Window.partitionBy("line")))
+    return per_cell.where("hits >= needed").select("cell", "line")
+
+
+def _hits(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that are marked, or that pass the length and positional filters with another one of their list."""
+    (size, position), (other_size, other_position) = _size_and_position("a.slot"), _size_and_position("b.slot")
+    # Ahead of the second shared pair, all shared tokens but one are followed by a token that is not shared.
+    shared_before = F.least(position, other_position, F.floor((position + other_position + 1) / 3))
+    most_shared = shared_before + F.least(size - position, other_size - other_position)
+    promising = _lengths_fit(size, other_size, threshold) & _enough(most_shared, size, other_size, threshold)
+    meets = F.expr("a.key = b.key") & F.when(F.expr("a.line = b.line"), F.col("a.slot") < 0).otherwise(promising)
+    return postings.alias("a").join(postings.alias("b").hint("shuffle_hash"), meets, "left_semi")
 
 
 def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFrame:
@@ -155,20 +195,24 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, c
     """
     large = suspects.groupBy("cell").agg(F.ceil(F.count("*") / chunk_lines).alias("chunks")).where("chunks > 1")
     members = suspects.join(store(large), "cell", "left").fillna(1, "chunks").join(lines, "line")
-    members = members.withColumns({"chunk": F.pmod(F.xxhash64("line"), "chunks"), "words": F.array_distinct(_words())})
-    members = store(members.drop("content"))
+    members = store(members.withColumn("chunk", F.pmod(F.xxhash64("line"), "chunks")))
+
+    def in_chunks(rows: DataFrame) -> DataFrame:
+        """Lines travel as text. A generator keeps Spark from moving the hashing into the join, once for each pair."""
+        return rows.repartition("cell", "chunk").withColumn("hashes", F.explode(F.array(_hashes())))
 
-    def matched(probes: DataFrame) -> DataFrame:
-        sizes = F.size("a.words"), F.size("b.words")
-        shared = F.size(F.array_intersect("a.words", "b.words"))
-        possible = F.expr("b.first < a.first") & _lengths_fit(*sizes, threshold)
-        meets = F.expr("a.cell = b.cell AND a.chunk = b.chunk") & F.when(possible, _enough(shared, *sizes, threshold))
-        return probes.alias("a").join(members.alias("b"), meets, "left_semi").select("line")
+    def matched(probes: DataFrame, others: DataFrame) -> DataFrame:
+        """Hashes turn a pair down quickly, and the words themselves have the last say."""
+        sizes, words = (F.size("a.hashes"), F.size("b.hashes")), (_words("a.content"), _words("b.content"))
+        possible = F.expr("a.line != b.line AND b.first < a.first") & _lengths_fit(*sizes, threshold)
+        likely = _enough(F.size(F.array_intersect("a.hashes", "b.hashes")), *sizes, threshold)
+        similar = F.when(possible & likely, _enough(F.size(F.array_intersect(*words)), *sizes, threshold))
+        meets = F.expr("a.cell = b.cell AND a.chunk = b.chunk") & similar
+        return in_chunks(probes).alias("a").join(in_chunks(others).alias("b"), meets, "left_semi").select("line")
 
-    at_home = store(matched(members))
-    unsettled = members.where("chunks > 1").join(at_home, "line", "left_anti")
-    elsewhere = F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk"))
-    return at_home.union(matched(unsettled.withColumn("chunk", F.explode(elsewhere))))
+    at_home, in_large = store(matched(members, members)), members.where("chunks > 1")
+    elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk")))
+    return at_home.union(matched(in_large.join(at_home, "line", "left_anti").withColumn("chunk", elsewhere), in_large))
 
 
 def _lengths_fit(size: Column, other_size: Column, threshold: Fraction) -> Column:
@@ -177,5 +221,5 @@ def _lengths_fit(size: Column, other_size: Column, threshold: Fraction) -> Colum
 
 def _enough(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
     """Whether so many shared tokens make the similarity reach the threshold, in whole numbers."""
-    shared = shared.cast("long")
-    return shared * threshold.denominator >= (size - shared + other_size) * threshold.numerator
+    both = size.cast("long") + other_size
+    return shared.cast("long") * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
