@@ -31,7 +31,8 @@ class LanguageModel:
     """A fitted identifier.
 
     An average says nothing of how much text is behind it, so the logits of a text of n subwords are multiplied by
-    ``sharpness * n ** length_power``. A guess whose probability is below ``min_score`` is rejected.
+    ``sharpness * n ** length_power``. A guess is rejected if its probability is below ``min_score``, or if its logit leads
+    the next by less than ``min_lead``, as with a long text in none of the languages.
     """
 
     languages: tuple[str, ...]
@@ -40,6 +41,7 @@ class LanguageModel:
     sharpness: float = 1.0
     length_power: float = 0.0
     min_score: float = 0.0
+    min_lead: float = 0.0
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The uncalibrated logits of whole texts, and their numbers of subwords."""
@@ -59,21 +61,23 @@ class LanguageModel:
         return _softmax(logits * (self.sharpness * sizes**self.length_power)[:, None])
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        probabilities = self.probabilities(*self.logits(texts))
+        logits, sizes = self.logits(texts)
+        probabilities = self.probabilities(logits, sizes)
         guesses = np.array(self.languages, object)[probabilities.argmax(axis=1)]
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & (guesses != UNDETERMINED)
         scores = np.where(known, probabilities.max(axis=1), 0.0)
         return struct_of(
             lang_pred=pa.array(np.where(known, guesses, UNDETERMINED), pa.string()),
             score=scores,
-            accepted=known & (scores >= self.min_score),
+            accepted=known & (scores >= self.min_score) & (_leads(logits) >= self.min_lead),
         )
 
 
 def fit_language_model(
     labelled: DataFrame,
     max_passages: int = 12_000,
-    precision: float = 0.99,
+    min_score: float = 0.9,
+    false_rejections: float = 0.02,
     epochs: int = 4,
     seed: int = 42,
     id_column: str = "doc_id",
@@ -84,7 +88,8 @@ def fit_language_model(
 
     The sample has at most ``max_passages`` passages of 8 to 512 characters, taken from anywhere in the texts and
     shared equally among the languages. It depends on the rows and ``seed`` only, not on their order. Calibration fits
-    the scaling of the logits, and then the least score at which accepted guesses reach ``precision``.
+    the scaling of the logits, so that ``min_score`` is a true probability, and then the least lead, so that it turns away
+    the share ``false_rejections`` of the guesses that are right and that sure.
 
     Rows with a null label or without a letter teach nothing. With no other rows, the model answers ``und`` to all.
     """
@@ -96,7 +101,10 @@ def fit_language_model(
     held_back = held_back & np.isin(labels, labels[~held_back])
 
     model = _descend(tuple(languages) or (UNDETERMINED,), passages.filter(~held_back), labels[~held_back], epochs, seed)
-    return _calibrate(model, passages.filter(held_back), labels[held_back], precision) if held_back.any() else model
+    model = replace(model, min_score=min_score)
+    if not held_back.any():
+        return model
+    return _calibrate(model, passages.filter(held_back), labels[held_back], false_rejections)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -175,7 +183,7 @@ def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(used.astype(np.int32), (uses / uses.sum()).astype(np.float32)) for used, uses in bags]
 
 
-def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, precision: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, false_rejections: float) -> LanguageModel:
     logits, sizes = model.logits(texts)
 
     def log_loss(candidate: LanguageModel) -> float:
@@ -184,12 +192,12 @@ def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, precis
     grid = product(np.geomspace(0.01, 4, 27), (0.0, 0.25, 0.5, 0.75))
     model = min((replace(model, sharpness=scale, length_power=power) for scale, power in grid), key=log_loss)
 
-    probabilities = model.probabilities(logits, sizes)
-    order = np.argsort(-probabilities.max(axis=1), kind="stable")
-    scores, right = probabilities.max(axis=1)[order], (probabilities.argmax(axis=1) == labels)[order]
-    precise = np.cumsum(right) >= precision * np.arange(1, len(right) + 1)
-    last_of_score = np.diff(scores, append=-1.0) != 0
-    return replace(model, min_score=float(scores[precise & last_of_score].min(initial=np.inf)))
+    sure = model.probabilities(logits, sizes)[np.arange(len(labels)), labels] >= model.min_score
+    return replace(model, min_lead=float(np.quantile(_leads(logits[sure]), false_rejections))) if sure.any() else model
+
+
+def _leads(logits: np.ndarray) -> np.ndarray:
+    return np.ptp(np.sort(logits, axis=1)[:, -2:], axis=1)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
