@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
+from threading import Lock
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.defaults import FOLDS
 from seesaw.models.model import Model, feature_vector
-from seesaw.models.settings import BASELINES, GaussianBayes, Settings
+from seesaw.models.settings import BASELINES, Boosting, Forest, GaussianBayes, Settings
 from seesaw.operators import metrics, splits
 from seesaw.operators.cleaning import Preprocessor, Scaler
 from seesaw.workspace import checkpointed, concurrently, materialize
@@ -34,6 +36,7 @@ class TrainingSet:
     preprocessor: Preprocessor
     negatives: int
     positives: int
+    _preparing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def prepare(cls, train: DataFrame, features: Sequence[str], exempt: Collection[str] = ()) -> TrainingSet:
@@ -50,8 +53,9 @@ class TrainingSet:
         return self.negatives + self.positives
 
     def fit(self, settings: Settings) -> Model:
-        """Fit one model with MLlib."""
-        scaler, inputs, examples = self._scaled if settings.scaled else self._unscaled
+        """Fit one model with MLlib. Fits that run side by side share one copy of the examples."""
+        with self._preparing:
+            scaler, inputs, examples = self._scaled if settings.scaled else self._unscaled
         estimator = settings.estimator(self.size)
         if not inputs and isinstance(settings, GaussianBayes):
             # Without a feature the posterior is the prior, which a bare intercept gives and a normal density cannot.
@@ -84,11 +88,36 @@ class TrainingSet:
         label = F.col("y_true").cast("double").alias("label", metadata=_TWO_CLASSES)
         return checkpointed(rows.withColumns(weights).select(label, feature_vector(inputs), *weights))
 
-    def folded(self, folds: int = FOLDS) -> TrainingSet:
-        """The same games with their stratified ``fold``."""
-        if min(self.negatives, self.positives) < folds:
-            raise TooFewGames(f"{folds} folds need at least {folds} games of each class")
-        return replace(self, rows=materialize(splits.with_folds(self.rows, folds)))
+    def folds(self, count: int = FOLDS) -> list[Fold]:
+        """The stratified folds. Classes are dealt in turn, so the sizes of the folds follow without counting."""
+        if min(self.negatives, self.positives) < count:
+            raise TooFewGames(f"{count} folds need at least {count} games of each class")
+        rows = materialize(splits.with_folds(self.rows, count))
+
+        def fold(number: int) -> Fold:
+            sizes = (size - len(range(number, size, count)) for size in (self.negatives, self.positives))
+            others = TrainingSet(rows.where(F.col("fold") != number), self.preprocessor, *sizes)
+            return Fold(others, rows.where(F.col("fold") == number))
+
+        return [fold(number) for number in range(count)]
+
+
+@dataclass(frozen=True)
+class Fold:
+    """The games of one fold, and the training set that all other folds make."""
+
+    others: TrainingSet
+    held_out: DataFrame
+
+    def roc_auc(self, settings: Forest | Boosting) -> float:
+        """The exact ROC area, on this fold, of trees fitted on the others."""
+        exact = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        return exact.evaluate(self.others.fit(settings).classifier.transform(self._examples))
+
+    @cached_property
+    def _examples(self) -> DataFrame:
+        features = feature_vector(list(self.others.preprocessor.features))
+        return checkpointed(self.held_out.select(F.col("y_true").cast("double").alias("label"), features))
 
 
 def predictions_of(models: Sequence[Model], games: DataFrame) -> DataFrame:
@@ -102,15 +131,11 @@ def predictions_of(models: Sequence[Model], games: DataFrame) -> DataFrame:
 
 def held_out_predictions(training: TrainingSet, candidates: Sequence[Settings], folds: int = FOLDS) -> DataFrame:
     """``predictions_of`` the candidates for each training game, weighted, scaled and fitted without the game's fold."""
-    rows = training.folded(folds).rows
 
-    def predict(fold: int) -> DataFrame:
-        others = rows.where(F.col("fold") != fold)
-        part = TrainingSet(others, training.preprocessor, *splits.class_counts(others))
-        models = [part.fit(settings) for settings in candidates]
-        return materialize(predictions_of(models, rows.where(F.col("fold") == fold)))
+    def predict(fold: Fold) -> DataFrame:
+        return materialize(predictions_of([fold.others.fit(settings) for settings in candidates], fold.held_out))
 
-    return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, predict, range(folds)))
+    return reduce(DataFrame.unionByName, concurrently(training.rows.sparkSession, predict, training.folds(folds)))
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings] = BASELINES, folds: int = FOLDS) -> DataFrame:
