@@ -2,8 +2,9 @@
 
 A feature that is left out of a coalition is averaged over the training games, branch by branch (Lundberg, Erion and
 Lee, "Consistent Individualized Feature Attribution for Tree Ensembles", 2018). What a leaf credits to the features on
-its path depends only on which of their conditions a game meets, so it is tabulated once per leaf (Yang, "Fast
-TreeSHAP", 2021) and games are explained by lookups, without a shuffle.
+its path depends only on which of their conditions a game meets, so it is worked out once per pattern in a batch of
+games (Yang, "Fast TreeSHAP", 2021). Only the leaves are sent to the tasks, which take them one at a time, so neither the
+depth nor the number of trees is limited. There is no shuffle.
 """
 
 from __future__ import annotations
@@ -19,9 +20,7 @@ from pyspark.sql import functions as F
 
 from seesaw.models.model import Model
 from seesaw.models.settings import Boosting
-from seesaw.workspace import scratch_folder
-
-MAX_TABLE_BYTES = 512 * 2**20
+from seesaw.workspace import scratch_folder, ship_library
 
 # For each feature on the way to a node: the interval that it must lie in, and the share of training games that passed.
 type Conditions = dict[int, tuple[float, float, float]]
@@ -36,18 +35,22 @@ def explain(model: Model, games: DataFrame) -> DataFrame:
     if not isinstance(model.settings, Boosting):
         raise ValueError(f"only boosted trees can be explained, not {model.kind}")
     spark = games.sparkSession
-    base, tables = _tabulate(_leaves(model, spark))
-    shared = spark.sparkContext.broadcast(tables)
+    ship_library(spark)
+    leaves = _leaves(model, spark)
+    base = sum(value * math.prod(share for _, _, share in path.values()) for value, path in leaves)
+    shared = spark.sparkContext.broadcast([leaf for leaf in leaves if leaf[1]])
 
     @F.pandas_udf("array<double>")
     def contributions(*columns: pd.Series) -> pd.Series:
         values = np.stack([column.to_numpy() for column in columns])
         credit = np.zeros(values.shape)
-        for features, lows, highs, table in shared.value:
-            pattern = np.zeros(values.shape[1], np.intp)
-            for bit, (feature, low, high) in enumerate(zip(features, lows, highs, strict=True)):
-                pattern += ((values[feature] > low) & (values[feature] <= high)) << bit
-            credit[features] += table.take(pattern, axis=1)
+        for value, path in shared.value:
+            met = np.zeros(values.shape[1], np.int64)
+            for bit, (feature, (low, high, _)) in enumerate(path.items()):
+                met += ((values[feature] > low) & (values[feature] <= high)) << bit
+            pattern_of_game, patterns = pd.factorize(met)
+            shares = np.array([share for _, _, share in path.values()])
+            credit[list(path)] += (value * _credit_table(shares, patterns)).take(pattern_of_game, axis=1)
         return pd.Series(list(credit.T))
 
     others = [name for name in games.columns if name not in model.inputs]
@@ -90,27 +93,14 @@ def _descend(nodes: dict[int, Row], at: int, conditions: Conditions) -> Iterator
         yield from _descend(nodes, child, conditions | {feature: (*interval, share * passed)})
 
 
-def _tabulate(leaves: list[tuple[float, Conditions]]) -> tuple[float, list[tuple]]:
-    """The base log-odds, and for each leaf its features, their intervals and their credit under each pattern."""
-    if sum(8 * len(path) * 2 ** len(path) for _, path in leaves) > MAX_TABLE_BYTES:
-        raise ValueError("the trees are too deep to be explained by lookup tables")
-    base, tables = 0.0, []
-    for value, path in leaves:
-        base += value * math.prod(share for _, _, share in path.values())
-        if path:
-            lows, highs, shares = zip(*path.values(), strict=True)
-            tables.append((list(path), lows, highs, value * _credit_table(np.array(shares))))
-    return base, tables
-
-
-def _credit_table(shares: np.ndarray) -> np.ndarray:
+def _credit_table(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     """Shapley values of reaching a leaf, with a row per feature and a column per bit pattern of conditions met.
 
     A feature's value is its marginal effect when each other one is known with probability t, integrated over t. The
     integrand is a polynomial, so a few Gauss-Legendre points give the integral exactly.
     """
     depth = len(shares)
-    effect = ((np.arange(2**depth) >> np.arange(depth)[:, None]) & 1) - shares[:, None]
+    effect = ((patterns >> np.arange(depth)[:, None]) & 1) - shares[:, None]
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     reach = shares[:, None] + effect * (points[:, None, None] + 1) / 2
     return effect * np.tensordot(weights / 2, reach.prod(axis=1, keepdims=True) / reach, axes=1)
