@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,29 +50,44 @@ def exact_quantiles(
 ) -> dict[str, list[float]]:
     """Quantiles of the finite values of each column that has any, interpolated at position ``share * (n - 1)``.
 
-    ``size`` spares the count where the caller knows an upper bound on the rows.
+    ``size`` spares the count where the caller knows an upper bound on the rows. It chooses between two plans, which
+    agree to the last bit.
     """
     cell_count = (rows.count() if size is None else size) * len(columns)
-    if cell_count > IN_MEMORY_CHUNKS * chunk_rows(rows.sparkSession):
-        found = _quantiles_by_selection(cells(rows, columns).dropna(), shares, cell_count)
-        return {columns[column]: quantiles for column, quantiles in sorted(found.items())}
-    found = dict(per_column(rows, columns, quantiles=F.percentile("value", list(shares))).collect())
-    return {name: found[name] for name in columns if found[name] is not None}
+    if cell_count <= IN_MEMORY_CHUNKS * chunk_rows(rows.sparkSession):
+        found = dict(per_column(rows, columns, quantiles=F.percentile("value", list(shares))).collect())
+        return {name: found[name] for name in columns if found[name] is not None}
 
+    def neighbours(total: Column) -> list[Column]:
+        return [rounded((total - 1) * share) for share in shares for rounded in (F.floor, F.ceil)]
 
-def _quantiles_by_selection(values: DataFrame, shares: Sequence[float], size: int) -> dict[int, list[float]]:
-    """Count each column's values per chunk of its range, then sort only the chunks that hold a wanted rank."""
-    ascending = Sequences.of(values, ["column"], ["value"], size)
-    values = ascending.chunked(values)
+    found = order_statistics(rows, columns, neighbours, cell_count)
+    return {name: [_interpolate(at, (total - 1) * share) for share in shares] for name, (total, at) in found.items()}
+
+
+def _interpolate(value_at: dict[int, float], place: float) -> float:
+    """The same operations in the same order as in Spark's ``percentile``."""
+    low, high = math.floor(place), math.ceil(place)
+    below, above = value_at[low], value_at[high]
+    return below if below == above else (high - place) * below + (place - low) * above
+
+
+def order_statistics(
+    rows: DataFrame, columns: Sequence[str], ranks: Callable[[Column], list[Column]], cell_count: int | None = None
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """For each column with finite values: their number, and the values at the ``ranks``, from 0, for that number.
 
-    places = [(F.col("total") - 1) * share for share in shares]
-    neighbours = F.array_distinct(F.array(*map(F.floor, places), *map(F.ceil, places)))
+    Each column's values are counted per chunk of its range, and only the chunks that hold a wanted rank are sorted.
+    """
+    values = cells(rows, columns).dropna()
+    ascending = Sequences.of(values, ["column"], ["value"], cell_count)
+    values = ascending.chunked(values)
     wanted = (
         values.groupBy("column", CHUNK)
         .count()
         .withColumn("skipped", F.coalesce(F.sum("count").over(ascending.earlier_chunks), F.lit(0)))
         .withColumn("total", F.sum("count").over(Window.partitionBy("column")))
-        .withColumn("rank", F.explode(neighbours))
+        .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks(F.col("total"))))))
         .where((F.col("rank") - F.col("skipped")).between(0, F.col("count") - 1))
         .drop("count")
     )
@@ -86,11 +101,7 @@ def _quantiles_by_selection(values: DataFrame, shares: Sequence[float], size: in
         .where((F.col("reached") - F.col("rank")).between(1, F.col("count")))
         .collect()
     )
-    value_at = {(row["column"], row["rank"]): row["value"] for row in ranked}
-
-    def interpolate(column: int, place: float) -> float:
-        below, above = value_at[column, math.floor(place)], value_at[column, math.ceil(place)]
-        return below + (above - below) * (place % 1)
-
-    totals = {row["column"]: row["total"] for row in ranked}
-    return {column: [interpolate(column, (total - 1) * share) for share in shares] for column, total in totals.items()}
+    found: dict[str, tuple[int, dict[int, float]]] = {}
+    for row in sorted(ranked):
+        found.setdefault(columns[row["column"]], (row["total"], {}))[1][row["rank"]] = row["value"]
+    return found

@@ -109,3 +109,20 @@ def test_quantiles_are_exact(spark, set_chunk_rows, chunk_rows):
     assert list(found) == ["smooth", "mostly_zero", "gappy", "single"]
     for name, quantiles in found.items():
         assert quantiles == pytest.approx(np.quantile(columns[name][np.isfinite(columns[name])], shares), rel=1e-12)
+
+
+def test_quantiles_agree_to_the_last_bit_at_every_size(spark, set_chunk_rows):
+    values = np.random.default_rng(3).integers(1, 40, size=(46, 8)) / 10
+    names = [f"c{number}" for number in range(8)]
+    table = small_table(spark, values.tolist(), ", ".join(f"{name} double" for name in names))
+    shares = [0.1, 0.25, 1 / 3, 0.75, 0.9]
+    in_memory = exact_quantiles(table, names, shares)
+    set_chunk_rows(5)
+    assert exact_quantiles(table, names, shares) == in_memory
+
+
+@pytest.mark.parametrize("size", [6, 10**9])
+def test_a_value_on_the_fence_stays_inside_at_every_size(spark, size):
+    table = small_table(spark, [(value,) for value in (0.9, 1.6, 1.7, 1.7, 1.8, 2.0)], "x double")
+    lower, upper = exact_quantiles(table, ["x"], [0.25, 0.75], size)["x"]
+    assert upper + 1.5 * (upper - lower) == 2.0
