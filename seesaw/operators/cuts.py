@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from seesaw.defaults import SEED
 
@@ -29,7 +29,8 @@ class Cuts:
 
     The first level divides each group, and every further level each range of the one before, into at most ``FAN_OUT``
     ranges. A row therefore finds its chunk in a few joins with few candidates each, however many chunks there are.
-    No level has more than one row per chunk, so the caller's limit on chunks bounds these broadcasts.
+    No level has more than one row per chunk, so the caller's limit on chunks bounds these broadcasts. Without keys there
+    is nothing to join the first level on, so it is the plain expression ``first_range`` instead.
     """
 
     keys: Sequence[str]
@@ -37,6 +38,7 @@ class Cuts:
     levels: list[DataFrame]
     scan_filter: Column
     heavy_ties: bool
+    first_range: Column | None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], place: Column, rows_per_chunk: int) -> Cuts | None:
@@ -63,8 +65,10 @@ class Cuts:
             schema.add(bound, groups.schema["starts"].dataType.elementType)
         for key in keys:
             schema.add(f"_cut_{key}", groups.schema[key].dataType)
-        levels = [rows.sparkSession.createDataFrame(ranges, schema) for ranges in _levels(found, keys)]
-        return cls(keys, place, levels[::-1], _scan_filter(found, keys), any(found["heavy_ties"].to_pylist()))
+        levels = list(_levels(found, keys))
+        first_range = None if keys else _range_by_bounds(levels.pop(), place, schema["_from"].dataType)
+        joined = [rows.sparkSession.createDataFrame(ranges, schema) for ranges in reversed(levels)]
+        return cls(keys, place, joined, _scan_filter(found, keys), any(found["heavy_ties"].to_pylist()), first_range)
 
     def with_chunk(self, rows: DataFrame) -> DataFrame:
         """All rows with their ``CHUNK``, which is ``UNCUT`` in a group that is not cut."""
@@ -76,22 +80,21 @@ class Cuts:
 
     def other_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that are not cut."""
-        return rows.join(F.broadcast(self.levels[0]), self._same_group, "left_anti")
+        return rows.join(F.broadcast(self.levels[0]), self._same_group, "left_anti") if self.keys else rows.limit(0)
 
     @property
     def _same_group(self) -> list[Column]:
-        """Without keys there is one group, numbered 0. A hash join needs that 0 to be computed from the row."""
-        by_key = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in self.keys]
-        return by_key or [F.hash(self.place) % 1 == F.col("_parent")]
+        return [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in self.keys]
 
     def _locate(self, rows: DataFrame, how: str) -> DataFrame:
         started = F.col("_is_first") | (F.col("_from") <= self.place)
         not_ended = F.col("_is_last") | (self.place < F.col("_until"))
-        located, belongs = rows, self._same_group
+        in_parent = [F.col(CHUNK) == F.col("_parent")]
+        located, belongs = (rows, self._same_group) if self.keys else (rows.withColumn(CHUNK, self.first_range), in_parent)
         for ranges in self.levels:
             joined = located.join(F.broadcast(ranges), [*belongs, started, not_ended], how)
             located = joined.select(*rows.columns, F.coalesce("_range", F.lit(UNCUT)).alias(CHUNK))
-            belongs = [F.col(CHUNK) == F.col("_parent")]
+            belongs = in_parent
         return located
 
 
@@ -116,6 +119,17 @@ def _levels(groups: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:
         span *= FAN_OUT
 
 
+def _range_by_bounds(ranges: pa.Table, place: Column, kind: DataType) -> Column:
+    """The range of one level that ``place`` lies in. Bounds are written as text, which no time zone shifts."""
+
+    def literal(bound) -> Column:
+        return F.struct(*map(literal, bound.values())) if isinstance(bound, dict) else F.lit(str(bound))
+
+    *bounded, last = ranges.to_pylist()
+    cases = (F.when(place < literal(each["_until"]).cast(kind), each["_range"]) for each in bounded)
+    return F.coalesce(*cases, F.lit(last["_range"]))
+
+
 def _scan_filter(groups: pa.Table, keys: Sequence[str]) -> Column:
     """Naming the ids of a few cut groups lets a scan for their rows skip the row groups and pages of all others."""
     ids = groups[keys[0]].unique().to_pylist() if keys else []

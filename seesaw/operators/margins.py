@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seesaw.functions.feed_text import score_value, stated_lead, stated_margin
+from seesaw.functions.numeric import indicator
 from seesaw.operators.cuts import CHUNK
 from seesaw.operators.fetches import FETCH, current_rows, in_fetches, latest_fetches
-from seesaw.operators.sequences import Sequences, Trailing, last_known, overall_max, position, running_sum
+from seesaw.operators.sequences import Sequences, last_known, overall_max, running_sum
+from seesaw.workspace import materialize
 
 # Score layouts, from least to most trusted.
 LAYOUTS = ("none", "text", "scores")
@@ -103,21 +105,43 @@ def text_margins(plays: DataFrame) -> DataFrame:
 
 
 def lead_changes(plays: DataFrame) -> DataFrame:
-    """The current plays at which the lead changed hands, numbered per game. Ties in between are ignored."""
+    """The current plays at which the lead changed hands, numbered per game. Ties in between are ignored.
+
+    One sort reduces each chunk to the plays at which a spell of leading starts. The leader alternates from one to the
+    next, so the chunks' sizes and first leaders settle the numbering, and which fetch is the latest.
+    """
     games = play_sequences(plays, FETCH)
-    leads = play_margins(plays, games).where(F.col("margin") != 0).withColumn("home_leads", F.col("margin") > 0)
-    # All that can be a change is the first lead of a chunk and a lead that differs from the one before it.
-    openings = (
-        leads.withColumn("before", F.lag("home_leads").over(games.within_chunk))
-        .where(~F.col("home_leads").eqNullSafe(F.col("before")))
-        .select(*FETCH, "seq", "home_leads")
+    home_leads = F.when(F.col("margin") != 0, F.col("margin") > 0)
+    before = F.last(home_leads, ignorenulls=True).over(games.within_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.when(home_leads.isNotNull() & ~home_leads.eqNullSafe(before), F.col("seq"))
+    chunks = materialize(
+        play_margins(plays, games)
+        .withColumn("start", start)
+        .groupBy(*FETCH, CHUNK)
+        .agg(
+            F.sort_array(F.collect_list("start")).alias("starts"),
+            F.count("start").alias("spells"),
+            F.min_by(home_leads, "start").alias("home_first"),
+        )
+    )
+
+    home_first, opens_with_change = F.col("home_first"), F.col("opens_with_change")
+    leader_before = F.last(home_first == (F.col("spells") % 2 == 1), ignorenulls=True).over(games.earlier_chunks)
+    changes = F.greatest(F.col("spells") - 1, F.lit(0)) + opens_with_change
+    offsets = (
+        chunks.withColumn("latest", F.max("fetched_at").over(Window.partitionBy("game_id")))
+        .where(F.col("fetched_at") == F.col("latest"))
+        .withColumn("opens_with_change", indicator(home_first != leader_before))
+        .select(*FETCH, CHUNK, opens_with_change, F.sum(changes).over(games.earlier_chunks).alias("earlier_changes"))
+    )
+    spells = chunks.join(offsets, [*FETCH, CHUNK]).select("*", F.posexplode("starts").alias("spell", "seq"))
+    in_chunk = F.col("spell") + opens_with_change
+    return spells.where(in_chunk > 0).select(
+        "game_id",
+        "seq",
+        (F.coalesce("earlier_changes", F.lit(0)) + in_chunk).alias("change_no"),
+        F.when(home_first == (F.col("spell") % 2 == 0), "home").otherwise("away").alias("leader"),
     )
-    previous = Trailing(2, lambda pair: {"before": F.first("home_leads").over(pair)})
-    changes = games.trailing(games.pinned(openings), previous).where(F.col("home_leads") != F.col("before"))
-    # Outdated fetches are dropped last, when only the changes are left to join.
-    current = in_fetches(games.accumulate(changes, change_no=position()), latest_fetches(plays))
-    leader = F.when(F.col("home_leads"), "home").otherwise("away")
-    return current.select("game_id", "seq", "change_no", leader.alias("leader"))
 
 
 def with_summed_leads(plays: DataFrame) -> DataFrame:
