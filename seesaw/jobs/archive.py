@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.defaults import SEASONS
+from seesaw.defaults import REGULAR_SEASON, SEASONS
 from seesaw.operators import schedule
 from seesaw.operators.fetches import current_rows, latest_fetches
 from seesaw.sources.feeds import read_feed
@@ -39,10 +39,11 @@ _COUNTS_SCHEMA = "season string, " + ", ".join(f"{name} bigint" for name in SUMM
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables of an archive folder."""
+    """The tables of an archive folder, which holds the games of one season type."""
 
     spark: SparkSession
     folder: str
+    season_type: str = REGULAR_SEASON
 
     def table(self, feed: str) -> Table:
         """``games``, ``plays``, ``box_teams`` or ``box_players``, each with its game's season."""
@@ -57,15 +58,20 @@ class Archive:
 
 
 def archive_seasons(
-    spark: SparkSession, data_dir: str, output_dir: str, seasons: Sequence[str] = SEASONS, redo: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    seasons: Sequence[str] = SEASONS,
+    redo: bool = False,
+    season_type: str = REGULAR_SEASON,
 ) -> Archive:
-    """Archive the regular games of ``seasons``, skipping finished seasons unless ``redo`` is set.
+    """Archive the games of ``season_type`` in ``seasons``, skipping finished seasons unless ``redo`` is set.
 
     A game without plays has failed and its box scores are skipped; box scores are kept only if both kinds arrived.
     All seasons share one pass over the feeds. If that fails they are tried one by one, and the errors of those that
     still fail are raised together after the others are finished.
     """
-    archive = Archive(spark, output_dir)
+    archive = Archive(spark, output_dir, season_type)
     finished = [] if redo else archive.summary.partitions()
     pending = [season for season in seasons if season not in finished]
     if len(pending) > 1:
@@ -87,35 +93,40 @@ def archive_seasons(
 
 
 def archive_first_games(
-    spark: SparkSession, data_dir: str, output_dir: str, season: str, count: int = TRIAL_GAMES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    season: str,
+    count: int = TRIAL_GAMES,
+    season_type: str = REGULAR_SEASON,
 ) -> Archive:
     """A trial collection: a season's whole game list, and the plays of its first ``count`` games."""
-    archive = Archive(spark, output_dir)
-    games = _store_games(archive, data_dir, [season])
-    _store_details(archive, data_dir, [season], "plays", schedule.first_games(games, count))
+    archive = Archive(spark, output_dir, season_type)
+    first = materialize(schedule.first_games(_store_games(archive, data_dir, [season]), count))
+    _store_details(archive, [season], "plays", schedule.narrowed(read_feed(spark, data_dir, "plays"), first), first)
     return archive
 
 
 def _archive(archive: Archive, data_dir: str, seasons: Sequence[str]) -> None:
     spark, box_feeds = archive.spark, ("box_teams", "box_players")
+    landed = {feed: read_feed(spark, data_dir, feed) for feed in GAME_DETAILS}
     games = _store_games(archive, data_dir, seasons)
-    plays = _store_details(archive, data_dir, seasons, "plays", games)
+    plays = _store_details(archive, seasons, "plays", landed["plays"], games)
     played = materialize(plays.select("game_id", "season").distinct())
-    complete = materialize(schedule.present_in(played, *(read_feed(spark, data_dir, feed) for feed in box_feeds)))
-    boxes = concurrently(spark, lambda feed: _store_details(archive, data_dir, seasons, feed, complete), box_feeds)
+    complete = materialize(schedule.present_in(played, *(landed[feed] for feed in box_feeds)))
+    boxes = concurrently(spark, lambda feed: _store_details(archive, seasons, feed, landed[feed], complete), box_feeds)
     counted = dict(zip(SUMMARY_COUNTS, (games, played, complete, plays, *boxes), strict=True))
     archive.summary.replace_partitions(_summarize(counted, schedule.missing_from(games, played)), seasons)
 
 
 def _store_games(archive: Archive, data_dir: str, seasons: Sequence[str]) -> DataFrame:
     listed = schedule.current_schedule(read_feed(archive.spark, data_dir, "games"))
-    archive.table("games").replace_partitions(schedule.season_games(listed, seasons), seasons)
+    archive.table("games").replace_partitions(schedule.season_games(listed, seasons, archive.season_type), seasons)
     return archive.table("games").read(seasons)
 
 
-def _store_details(archive: Archive, data_dir: str, seasons: Sequence[str], feed: str, games: DataFrame) -> DataFrame:
+def _store_details(archive: Archive, seasons: Sequence[str], feed: str, rows: DataFrame, games: DataFrame) -> DataFrame:
     """The wanted fetches are written down first, so that Spark knows their size before it plans the large join."""
-    rows = read_feed(archive.spark, data_dir, feed)
     fetches = materialize(schedule.rows_of_games(latest_fetches(rows), games, "season"))
     archive.table(feed).replace_partitions(current_rows(rows, GAME_DETAILS[feed], fetches), seasons)
     return archive.table(feed).read(seasons)

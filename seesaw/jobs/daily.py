@@ -9,14 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.defaults import LEAD_THRESHOLD
+from seesaw.defaults import LEAD_THRESHOLD, REGULAR_SEASON
 from seesaw.operators import schedule
 from seesaw.operators.fetches import current_rows
 from seesaw.operators.labels import game_labels, labels_for_games
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.schemas import FEED_SCHEMAS, GAME_DETAILS, LABEL_FIELDS
 from seesaw.sources.tables import Table
-from seesaw.workspace import concurrently, materialize
+from seesaw.workspace import concurrently, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,7 @@ def daily_table(spark: SparkSession, store_dir: str, name: str) -> Table:
     return Table(spark, f"{store_dir}/{name}", f"{fields}, game_date date", F.col("game_date"))
 
 
+@scratch_scope()
 def run_daily_update(
     spark: SparkSession,
     data_dir: str,
@@ -44,17 +45,18 @@ def run_daily_update(
     as_of: date,
     include_today: bool = False,
     threshold: int = LEAD_THRESHOLD,
+    season_type: str = REGULAR_SEASON,
 ) -> UpdateSummary:
-    """Store the plays, box scores and labels of yesterday's games, and of today's if asked.
+    """Store the plays, box scores and labels of yesterday's games of ``season_type``, and of today's if asked.
 
     Games that lack plays or either box score are skipped. A stored game is replaced as a whole, also if its date has
     moved, and all other games stay; so the job can be run again for any day. Nothing is written if no game qualifies.
     """
     listed = schedule.current_schedule(read_feed(spark, data_dir, "games"))
-    due = materialize(schedule.games_to_update(listed, as_of, include_today))
+    due = materialize(schedule.games_to_update(listed, as_of, include_today, season_type))
 
     def fetch(feed: str) -> DataFrame:
-        return materialize(schedule.rows_of_games(read_feed(spark, data_dir, feed), due, "game_date"))
+        return materialize(schedule.narrowed(read_feed(spark, data_dir, feed), due))
 
     details = dict(zip(GAME_DETAILS, concurrently(spark, fetch, GAME_DETAILS), strict=True))
     complete = schedule.present_in(due, *details.values())
@@ -77,7 +79,7 @@ def _merge(spark: SparkSession, store_dir: str, labels: DataFrame, details: dict
     dates = label_table.partitions_of(schedule.rows_of_games(label_table.read(), games).unionByName(labels))
 
     def merge(feed: str) -> None:
-        rows = current_rows(schedule.rows_of_games(details[feed], games), GAME_DETAILS[feed])
+        rows = current_rows(schedule.rows_of_games(details[feed], labels, "game_date"), GAME_DETAILS[feed])
         daily_table(spark, store_dir, feed).replace_keys(games, rows, dates)
 
     concurrently(spark, merge, details)

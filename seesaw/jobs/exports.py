@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.defaults import LEAD_THRESHOLD, SEASONS
+from seesaw.defaults import LEAD_THRESHOLD, REGULAR_SEASON, SEASONS
 from seesaw.operators.fetches import current_rows
 from seesaw.operators.labels import game_labels, labels_for_games
 from seesaw.operators.schedule import current_schedule, season_games
@@ -23,11 +23,15 @@ def game_list_files(spark: SparkSession, folder: str) -> Table:
 
 
 def export_game_lists(
-    spark: SparkSession, data_dir: str, output_dir: str, seasons: Sequence[str] = SEASONS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    seasons: Sequence[str] = SEASONS,
+    season_type: str = REGULAR_SEASON,
 ) -> DataFrame:
-    """Write the regular games of ``seasons``, leaving other exported seasons alone, and return them as read back."""
-    table = game_list_files(spark, output_dir)
-    table.replace_partitions(season_games(current_schedule(read_feed(spark, data_dir, "games")), seasons), seasons)
+    """Write the games of one type in ``seasons``, leaving other seasons alone, and return them as read back."""
+    table, listed = game_list_files(spark, output_dir), current_schedule(read_feed(spark, data_dir, "games"))
+    table.replace_partitions(season_games(listed, seasons, season_type), seasons)
     return table.read(seasons)
 
 

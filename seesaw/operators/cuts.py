@@ -28,8 +28,8 @@ class Cuts:
     """The chunks of the oversized groups of ``keys``, as ever finer ranges of a row's ``place`` in its group.
 
     The first level divides each group, and every further level each range of the one before, into at most ``FAN_OUT``
-    ranges. A row therefore finds its chunk in a few joins with few candidates each, however many chunks there are.
-    No level has more than one row per chunk, so the caller's limit on chunks bounds these broadcasts. Without keys there
+    ranges. A row therefore finds its chunk in a few joins with few candidates each, however many chunks there are. No
+    level has more than one row per chunk, so the caller's limit on chunks bounds these broadcasts. Without keys there
     is nothing to join the first level on, so it is the plain expression ``first_range`` instead.
     """
 
@@ -90,7 +90,8 @@ class Cuts:
         started = F.col("_is_first") | (F.col("_from") <= self.place)
         not_ended = F.col("_is_last") | (self.place < F.col("_until"))
         in_parent = [F.col(CHUNK) == F.col("_parent")]
-        located, belongs = (rows, self._same_group) if self.keys else (rows.withColumn(CHUNK, self.first_range), in_parent)
+        located = rows if self.keys else rows.withColumn(CHUNK, self.first_range)
+        belongs = self._same_group or in_parent
         for ranges in self.levels:
             joined = located.join(F.broadcast(ranges), [*belongs, started, not_ended], how)
             located = joined.select(*rows.columns, F.coalesce("_range", F.lit(UNCUT)).alias(CHUNK))

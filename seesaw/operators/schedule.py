@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.defaults import REGULAR_SEASON, SEASONS
@@ -16,10 +16,18 @@ from seesaw.functions.feed_text import is_home
 from seesaw.functions.seasons import FILE_DATE_FORMAT, REQUEST_DATE_FORMAT, in_season, season_of, season_start_year
 from seesaw.operators.fetches import first_per_key
 
+# Up to this many ids are named in a scan's filter.
+MAX_PUSHED_IDS = 5_000
+
+
+def listing_precedence() -> list[Column]:
+    """A game's greatest list row stands for it: of the latest fetch, the home side's, then the lowest team's."""
+    return [F.col("fetched_at"), is_home(F.col("matchup")), F.bitwise_not("team_id")]
+
 
 def current_schedule(games: DataFrame) -> DataFrame:
-    """One game list row per game: of its latest fetch, the home side's if there is one, then the lowest team's."""
-    return first_per_key(games, ["game_id"], F.desc("fetched_at"), is_home(F.col("matchup")).desc(), "team_id")
+    """One game list row per game, chosen by ``listing_precedence``."""
+    return first_per_key(games, ["game_id"], *(criterion.desc() for criterion in listing_precedence()))
 
 
 def season_games(schedule: DataFrame, seasons: Sequence[str] = SEASONS, season_type: str = REGULAR_SEASON) -> DataFrame:
@@ -32,20 +40,22 @@ def first_games(schedule: DataFrame, count: int) -> DataFrame:
     return schedule.orderBy("game_id").limit(count)
 
 
-def games_around(schedule: DataFrame, as_of: date) -> DataFrame:
-    """The current regular season's games within a day of ``as_of``, with their ``relative_day``."""
+def games_around(schedule: DataFrame, as_of: date, season_type: str = REGULAR_SEASON) -> DataFrame:
+    """The current season's games of one type within a day of ``as_of``, with their ``relative_day``."""
     day, one_day = F.col("game_date"), timedelta(days=1)
     return schedule.where(
         (F.col("season") == season_of(F.lit(as_of)))
-        & (F.col("season_type") == REGULAR_SEASON)
+        & (F.col("season_type") == season_type)
         & day.between(as_of - one_day, as_of + one_day)
     ).withColumn("relative_day", F.when(day < as_of, "yesterday").when(day > as_of, "tomorrow").otherwise("today"))
 
 
-def games_to_update(schedule: DataFrame, as_of: date, include_today: bool = False) -> DataFrame:
+def games_to_update(
+    schedule: DataFrame, as_of: date, include_today: bool = False, season_type: str = REGULAR_SEASON
+) -> DataFrame:
     """The games that a daily update looks at: yesterday's, and in an evening run today's too."""
     days = ["yesterday", "today"] if include_today else ["yesterday"]
-    return games_around(schedule, as_of).where(F.col("relative_day").isin(days))
+    return games_around(schedule, as_of, season_type).where(F.col("relative_day").isin(days))
 
 
 def present_in(schedule: DataFrame, *feeds: DataFrame) -> DataFrame:
@@ -65,6 +75,22 @@ def rows_of_games(feed: DataFrame, schedule: DataFrame, *columns: str) -> DataFr
     return feed.join(schedule.select("game_id", *columns), "game_id")
 
 
+def narrowed(feed: DataFrame, games: DataFrame) -> DataFrame:
+    """All rows that a large ``feed`` has of a few ``games``, chosen by a filter that reaches the scan.
+
+    The filter names the ids. Where these are too many, a first look at two columns finds the days on which the games'
+    rows landed, and the filter names those; the calendar bounds them, and a feed is stored in the order of its landing.
+    """
+    ids = [game_id for (game_id,) in _game_ids(games).limit(MAX_PUSHED_IDS + 1).collect()]
+    if len(ids) <= MAX_PUSHED_IDS:
+        return feed.where(F.col("game_id").isin(ids))
+    day = F.col("fetched_at").cast("date")
+    landings = feed.select("game_id", day.alias("day")).distinct().join(games, "game_id", "left_semi")
+    days = [landed for (landed,) in landings.select("day").distinct().collect()]
+    since = F.col("fetched_at") >= F.lit(min(days, default=None)).cast("timestamp_ntz")
+    return feed.where(since & day.isin(days)).join(games, "game_id", "left_semi")
+
+
 def _game_ids(feed: DataFrame) -> DataFrame:
     return feed.select("game_id").distinct()
 

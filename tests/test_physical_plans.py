@@ -6,9 +6,10 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from seesaw.operators import form, registers
+from seesaw.jobs import archive, daily
+from seesaw.operators import form, registers, schedule
 from seesaw.operators.fetches import in_fetches, latest_fetches, latest_per_key
-from seesaw.plans import evaluation, features, labelling, preparation
+from seesaw.plans import AS_OF, evaluation, features, labelling, preparation
 from seesaw.sources.feeds import read_feed
 from seesaw.workspace import materialize
 
@@ -54,6 +55,47 @@ def test_labels_shuffle_the_plays_once_and_read_only_their_scores(spark, data_di
     assert "description" not in plan
 
 
+def test_labels_of_cut_games_still_shuffle_the_plays_once(spark, data_dir, plan_of, set_chunk_rows):
+    set_chunk_rows(500)
+    plan = plan_of(labelling.game_labels(spark, data_dir))
+    below_exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\).*\n\W+(\w+)", plan)
+    (keys,) = [keys for keys, child in below_exchanges if "Aggregate" not in child]
+    assert "_chunk" in keys and "description" not in plan
+    assert re.search(r"PushedFilters: \[.*(In|EqualTo)\(game_id", plan)
+
+
+@pytest.mark.parametrize("pushed_ids", [5000, 0], ids=["by_id", "by_landing_day"])
+def test_jobs_on_a_few_games_filter_the_plays_in_the_scan(spark, data_dir, tmp_path, plan_of, monkeypatch, pushed_ids):
+    narrowed, found = schedule.narrowed, []
+
+    def spy(feed, games):
+        rows = narrowed(feed, games)
+        if "description" in feed.columns:
+            scan = next(line for line in plan_of(rows).splitlines() if "FileScan" in line and "description" in line)
+            found.append((scan, rows.count(), feed.join(games, "game_id", "left_semi").count()))
+        return rows
+
+    monkeypatch.setattr(schedule, "MAX_PUSHED_IDS", pushed_ids)
+    monkeypatch.setattr(schedule, "narrowed", spy)
+    with as_if_large(spark):
+        daily.run_daily_update(spark, data_dir, str(tmp_path / "daily"), AS_OF, include_today=True)
+        archive.archive_first_games(spark, data_dir, str(tmp_path / "trial"), "2022-23")
+    assert len(found) == 2
+    for scan, rows, wanted in found:
+        assert rows == wanted > 0
+        pushed = r"(In|EqualTo)\(game_id" if pushed_ids else r"GreaterThanOrEqual\(fetched_at"
+        assert re.search(rf"PushedFilters: \[.*{pushed}", scan)
+
+
+def test_lead_changes_take_few_jobs(spark, data_dir, set_chunk_rows):
+    set_chunk_rows(500)
+    context = spark.sparkContext
+    context.setJobGroup("lead changes", "")
+    labelling.lead_changes(spark, data_dir).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("lead changes")) <= 18
+
+
 def test_all_form_measures_share_one_shuffle_and_one_sort(spark, data_dir, plan_of):
     plan = plan_of(form.team_form(read_feed(spark, data_dir, "team_games")))
     assert len(re.findall(r"Exchange hashpartitioning\(team_id\S+ season", plan)) == 1
@@ -68,13 +110,15 @@ def test_copies_are_dropped_before_the_shuffle(spark, data_dir, plan_of):
 @pytest.mark.parametrize(
     "query", [labelling.lead_changes, features.head_to_head, features.matchup_features, evaluation.best_model]
 )
-def test_no_python_and_no_pairing_of_all_rows(spark, data_dir, plan_of, query):
+@pytest.mark.parametrize("chunk_rows", [10**6, 20], ids=["whole", "cut"])
+def test_no_python_and_no_pairing_of_all_rows(spark, data_dir, plan_of, set_chunk_rows, chunk_rows, query):
+    set_chunk_rows(chunk_rows)
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan_of(query(spark, data_dir)))
 
 
 def test_a_table_that_is_one_sequence_is_numbered_chunk_by_chunk(spark, data_dir, plan_of):
     plan = plan_of(preparation.chronological_split(spark, data_dir))
-    assert "hashpartitioning(_chunk" in plan and "NestedLoop" not in plan
+    assert "hashpartitioning(_chunk" in plan and not re.search(r"NestedLoop|% 1\b", plan)
 
 
 def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, plan_of):
@@ -86,6 +130,7 @@ def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, plan_of):
     plays, games = rows.withColumnRenamed("key", "game_id"), rows.toDF("game_id", "matchup", "fetched_at", "team_id")
     teams = spark.range(500).selectExpr("id AS team_id", "string(id) AS abbr", "'' AS full_name")
     with as_if_large(spark):
-        for joined in (in_fetches(plays, latest_fetches(plays)), registers.resolve_opponents(games, teams)):
+        wanted = schedule.rows_of_games(plays, materialize(latest_fetches(plays)))
+        for joined in (in_fetches(plays, latest_fetches(plays)), wanted, registers.resolve_opponents(games, teams)):
             assert joined.toArrow().num_rows == 60_000
             assert "skew=true" in plan_of(joined)
