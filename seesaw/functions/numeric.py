@@ -64,3 +64,8 @@ def spread(aggregate: Callable[[Column], Column], value: Column) -> Column:
 def snap_to_zero(value: Column) -> Column:
     """The value, with the rounding noise left by subtracting equal numbers turned into 0."""
     return F.when(F.abs(value) <= ROUNDING_NOISE, 0.0).otherwise(value)
+
+
+def differ(value: Column, other: Column) -> Column:
+    """Whether only one of two numbers is null, or they are further apart than rounding explains."""
+    return F.coalesce(F.abs(value - other) > ROUNDING_NOISE, value.isNull() != other.isNull())

@@ -1,4 +1,4 @@
-"""The prediction job: score tomorrow's games with a saved model and the freshest form."""
+"""The prediction job: score tomorrow's games with a saved model and the stored matchup features."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.jobs.daily import run_daily_update
+from seesaw.defaults import REGULAR_SEASON
+from seesaw.jobs.feature_store import FeatureStore, run_daily_refresh
 from seesaw.jobs.features import form_before_games
 from seesaw.models.model import Model
 from seesaw.operators import schedule
@@ -17,7 +18,7 @@ from seesaw.operators.form import TEAM_SEASON
 from seesaw.operators.matchups import matchup_features
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.tables import Table
-from seesaw.workspace import materialize
+from seesaw.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ def prediction_files(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, PREDICTION_SCHEMA, F.col("game_date"), "csv")
 
 
+@scratch_scope()
 def predict_tomorrow(
     spark: SparkSession,
     data_dir: str,
@@ -39,18 +41,23 @@ def predict_tomorrow(
     as_of: date,
     update: bool = True,
     store_dir: str | None = None,
+    season_type: str = REGULAR_SEASON,
 ) -> DataFrame:
     """Write and return the predictions for the day after ``as_of``. Nothing is written if no game is scheduled.
 
-    Unless ``update`` is off, the daily update runs first, today included, into ``store_dir`` or else a folder ``store``
-    beside the predictions. A model that cannot be loaded is an error.
+    Unless ``update`` is off, the whole daily run comes first, today included, into ``store_dir`` or else a folder
+    ``store`` beside the predictions. The features are read from that store alone. Only where no run has ever filled it
+    are they computed from the feeds. A model that cannot be loaded is an error.
     """
     model = Model.load(spark, model_path)
+    store = FeatureStore(spark, store_dir or f"{output_dir}/store")
     if update:
-        run_daily_update(spark, data_dir, store_dir or f"{output_dir}/store", as_of, include_today=True)
-    matchups = materialize(
-        tomorrows_matchups(read_feed(spark, data_dir, "games"), read_feed(spark, data_dir, "team_games"), as_of)
-    )
+        run_daily_refresh(spark, data_dir, store.folder, as_of, include_today=True, season_type=season_type)
+    if store.is_filled:
+        matchups = materialize(store.tomorrows_matchups(as_of, season_type))
+    else:
+        games, team_games = (read_feed(spark, data_dir, feed) for feed in ("games", "team_games"))
+        matchups = materialize(tomorrows_matchups(games, team_games, as_of, season_type))
     output = prediction_files(spark, output_dir)
     dates = output.partitions_of(matchups)
     if dates:
@@ -60,10 +67,12 @@ def predict_tomorrow(
     return output.read(dates)
 
 
-def tomorrows_matchups(games: DataFrame, team_games: DataFrame, as_of: date) -> DataFrame:
+def tomorrows_matchups(
+    games: DataFrame, team_games: DataFrame, as_of: date, season_type: str = REGULAR_SEASON
+) -> DataFrame:
     """The matchup features of the next day's games. Form is computed only from the games that their teams played."""
-    nearby = schedule.games_around(schedule.current_schedule(games), as_of)
+    nearby = schedule.games_around(schedule.current_schedule(games), as_of, season_type)
     tomorrow = materialize(nearby.where(F.col("relative_day") == "tomorrow").select("game_id"))
-    sides = materialize(latest_per_key(schedule.rows_of_games(games, tomorrow)))
+    sides = materialize(latest_per_key(schedule.narrowed(games, tomorrow)))
     played = materialize(team_games.join(sides, list(TEAM_SEASON), "left_semi").select("game_id").distinct())
-    return matchup_features(form_before_games(sides, materialize(schedule.rows_of_games(team_games, played))))
+    return matchup_features(form_before_games(sides, materialize(schedule.narrowed(team_games, played))))

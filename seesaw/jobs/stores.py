@@ -1,7 +1,7 @@
-"""Stored labels, schedule, game logs and form, and how an increment of a feed is merged into each.
+"""Stored labels, schedule and game logs, and how an increment of a feed is merged into each.
 
 Merges give the same result when they are repeated, and an outdated fetch never displaces a newer one. The batch jobs
-and the streams therefore share them, and neither has to track what has been merged.
+and the streams therefore share them, and neither has to track what has been merged. No merge reads the store.
 """
 
 from __future__ import annotations
@@ -11,84 +11,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.defaults import LEAD_THRESHOLD, LIVE_MEAN_WINDOWS
+from seesaw.defaults import LEAD_THRESHOLD
 from seesaw.functions.seasons import month_text
-from seesaw.operators.fetches import TEAM_GAME, first_per_key, latest_per_key
-from seesaw.operators.form import TEAM_SEASON, current_logs, own_form
+from seesaw.operators.fetches import TEAM_GAME
+from seesaw.operators.form import current_logs
 from seesaw.operators.labels import latest_labels
-from seesaw.operators.schedule import current_schedule
-from seesaw.sources.schemas import COUNTS, FEED_SCHEMAS, LABEL_FIELDS
-from seesaw.sources.tables import IS_NEW, Table
-from seesaw.workspace import materialize
+from seesaw.operators.schedule import current_schedule, listing_precedence
+from seesaw.sources.schemas import FEED_SCHEMAS, LABEL_FIELDS
+from seesaw.sources.tables import KeyedTable
 
-_MEAN_FIELDS = ", ".join(f"{count}_l{window} double" for window in LIVE_MEAN_WINDOWS for count in COUNTS)
-_FORM_SCHEMA = (
-    f"game_id string, team_id bigint, season string, game_date date, rest_days int, {_MEAN_FIELDS}, "
-    "std_point_diff double, cv_point_diff double, close_game_pct double, blowout_pct double, win_pct double, "
-    "current_streak bigint, std_pts_scored double, pts_trend double"
-)
 
+def label_store(spark: SparkSession, path: str) -> KeyedTable:
+    """One label per game, filed by the month of its fetch."""
+    schema = f"game_id string, {LABEL_FIELDS}, fetched_at timestamp_ntz"
+    return KeyedTable(spark, path, schema, ["game_id"], month_text("fetched_at"), [F.col("fetched_at")])
 
-def label_store(spark: SparkSession, path: str) -> Table:
-    """One label per game, filed by the month of its fetch, so that new games touch only the newest partition."""
-    return Table(spark, path, f"game_id string, {LABEL_FIELDS}, fetched_at timestamp_ntz", month_text("fetched_at"))
 
+def merge_labels(store: KeyedTable, plays: DataFrame, threshold: int = LEAD_THRESHOLD) -> DataFrame:
+    """Label the games in ``plays``, which must hold whole fetches, merge them in, and return their labels."""
+    return store.upsert(latest_labels(plays, threshold))
 
-def merge_labels(store: Table, plays: DataFrame, threshold: int = LEAD_THRESHOLD) -> None:
-    """Label the games in ``plays``, which must hold whole fetches, and merge them in."""
-    newest = F.desc("fetched_at"), F.desc(IS_NEW)
-    store.upsert(latest_labels(plays, threshold), ["game_id"], lambda rows: first_per_key(rows, ["game_id"], *newest))
 
-
-def schedule_store(spark: SparkSession, path: str) -> Table:
+def schedule_store(spark: SparkSession, path: str) -> KeyedTable:
     """One schedule row per game, filed by the month of its date."""
-    return Table(spark, path, FEED_SCHEMAS["games"], month_text("game_date"))
+    return KeyedTable(spark, path, FEED_SCHEMAS["games"], ["game_id"], month_text("game_date"), listing_precedence())
 
 
-def merge_schedule(store: Table, games: DataFrame) -> None:
-    """Merge game list rows in. A game whose date has moved leaves its old partition."""
-    store.upsert(games, ["game_id"], current_schedule)
+def merge_schedule(store: KeyedTable, games: DataFrame) -> DataFrame:
+    """Merge game list rows in. A game whose date has moved is no longer found under its old month."""
+    return store.upsert(current_schedule(games))
 
 
-def game_log_store(spark: SparkSession, path: str) -> Table:
+def game_log_store(spark: SparkSession, path: str) -> KeyedTable:
     """One game log row per game and team, filed by season."""
-    return Table(spark, path, FEED_SCHEMAS["team_games"], F.col("season"))
+    return KeyedTable(spark, path, FEED_SCHEMAS["team_games"], TEAM_GAME, F.col("season"), [F.col("fetched_at")])
 
 
-def merge_game_logs(store: Table, team_games: DataFrame) -> None:
+def merge_game_logs(store: KeyedTable, team_games: DataFrame) -> DataFrame:
     """Merge game log rows in; the latest fetch of a game and team wins as a whole row."""
-    store.upsert(team_games, TEAM_GAME, current_logs)
-
-
-def form_store(spark: SparkSession, path: str) -> Table:
-    """Each team's own form after each game, filed by season."""
-    return Table(spark, path, _FORM_SCHEMA, F.col("season"))
-
-
-def rebuild_form(store: Table, team_games: DataFrame) -> None:
-    """Compute the whole store from the game logs."""
-    store.overwrite(own_form(team_games, LIVE_MEAN_WINDOWS))
+    return store.upsert(current_logs(team_games))
 
 
-def refresh_form(store: Table, team_games: DataFrame, increment: DataFrame) -> DataFrame:
-    """Recompute the form of the teams and seasons that ``increment`` affects, and return those teams and seasons.
+def with_action(
+    after: DataFrame, before: DataFrame, merged: DataFrame, key: Sequence[str], **previous: str
+) -> DataFrame:
+    """Tell for each row of a store whether the ``merged`` rows have ``inserted``, ``updated`` or ``kept`` it.
 
-    ``team_games`` is the whole feed, the increment included. A correction may move a game to another season, so every
-    season that any fetch of an incremented game and team names is affected.
+    ``previous`` adds columns of the store as it was before, under new names.
     """
-    named_seasons = team_games.select(*TEAM_GAME, "season").distinct()
-    incremented = named_seasons.join(increment.select(*TEAM_GAME).distinct(), list(TEAM_GAME), "left_semi")
-    affected = materialize(incremented.select(*TEAM_SEASON).distinct())
-    logs = latest_per_key(team_games.join(affected, "team_id", "left_semi"))
-    changed = materialize(logs.join(affected, list(TEAM_SEASON), "left_semi").drop("fetched_at"))
-    store.replace_keys(affected, own_form(changed, LIVE_MEAN_WINDOWS), store.partitions_of(affected))
-    return affected
-
-
-def with_action(after: DataFrame, before: DataFrame, increment: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Tell for each row of a store whether merging ``increment`` has ``inserted``, ``updated`` or ``kept`` it."""
-    stored = before.select(*key, F.lit(True).alias("_stored"))
-    merged = increment.select(*key, F.lit(True).alias("_merged")).distinct()
+    earlier = (F.col(column).alias(name) for name, column in previous.items())
+    marked = after.join(before.select(*key, F.lit(True).alias("_stored"), *earlier), list(key), "left")
+    marked = marked.join(merged.select(*key, F.lit(True).alias("_merged")), list(key), "left")
     action = F.when(F.col("_stored").isNull(), "inserted").when(F.col("_merged"), "updated").otherwise("kept")
-    marked = after.join(stored, list(key), "left").join(merged, list(key), "left")
-    return marked.select(*after.columns, action.alias("action"))
+    return marked.select(*after.columns, action.alias("action"), *previous)

@@ -19,6 +19,8 @@ def with_opponent(sides: DataFrame) -> DataFrame:
     Games are paired in an aggregate rather than a self-join, so a game with many teams costs no more than its rows.
     """
     wanted = {own: new for own, new in OPPONENT_COLUMNS.items() if own in sides.columns and new not in sides.columns}
+    if not wanted:
+        return sides
     views = (
         F.struct(team("team_id").alias("team_id"), *(other(own, "team_id").alias(new) for own, new in wanted.items()))
         for team, other in ((F.min, F.max_by), (F.max, F.min_by))

@@ -115,28 +115,22 @@ def venue_form(team_games: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     return team_seasons(flagged, (*TEAM_SEASON, "is_home")).trailing(current_logs(flagged), measure)
 
 
-def team_form(team_games: DataFrame, windows: Sequence[int] = MEAN_WINDOWS, window: int = FORM_WINDOW) -> DataFrame:
+def team_form(
+    team_games: DataFrame, windows: Sequence[int] = MEAN_WINDOWS, window: int = FORM_WINDOW, keep: Sequence[str] = ()
+) -> DataFrame:
     """The whole form table: keys, season and date, and all measures above but ``venue_form``, from one sort.
 
-    Measures of results or points are left out if the logs have no ``wl`` or ``pts``.
+    Measures of results or points are left out if the logs have no ``wl`` or ``pts``. The columns of the logs that are
+    named in ``keep`` come along.
     """
-    rates = _means((*box_score.FACTORS, *box_score.RATINGS), window)
-    return _form(team_games, _with_rates(current_logs(team_games)), windows, window, rates)
-
-
-def own_form(team_games: DataFrame, windows: Sequence[int] = MEAN_WINDOWS, window: int = FORM_WINDOW) -> DataFrame:
-    """``team_form`` without factors and ratings. It needs no opponent, so it can be recomputed for any set of teams."""
-    return _form(team_games, current_logs(team_games), windows, window)
-
-
-def _form(team_games: DataFrame, logs: DataFrame, windows: Sequence[int], window: int, *more: Trailing) -> DataFrame:
+    logs = _with_rates(current_logs(team_games))
     measures = [
         _context(logs),
         *_count_means(logs, windows),
         _volatility(logs, window),
         _outcome_rates(logs, window),
         *([_scoring(window)] if "pts" in logs.columns else []),
-        *more,
+        _means((*box_score.FACTORS, *box_score.RATINGS), window),
     ]
 
     def measure(rows: DataFrame, seasons: Sequences) -> DataFrame:
@@ -150,7 +144,7 @@ def _form(team_games: DataFrame, logs: DataFrame, windows: Sequence[int], window
     form = seasons.separately(seasons.pinned(logs), measure)
     inputs = set(logs.columns) - {"is_home"}
     added = [name for name in form.columns if name not in inputs and not name.startswith("_")]
-    return form.select(*TEAM_GAME, "season", "game_date", *added)
+    return form.select(*TEAM_GAME, "season", "game_date", *added, *keep)
 
 
 def _rolling_rates(team_games: DataFrame, means: Trailing) -> DataFrame:

@@ -79,13 +79,13 @@ MATCHUP_RULES: dict[str, tuple[Callable[[Column, Column], Column], str, str]] =
 MATCHUP_FEATURES = tuple(MATCHUP_RULES)
 
 
-def pregame_form(games: DataFrame, form: DataFrame) -> DataFrame:
-    """For each side of each listed game, the team's last form row of that season from an earlier day.
+def pregame_form(games: DataFrame, form: DataFrame, columns: Sequence[str] = PREGAME_COLUMNS) -> DataFrame:
+    """For each side of each listed game, ``columns`` of the team's last form row of that season from an earlier day.
 
     This is an as-of join done as a merge: games and form rows share one timeline per team and season, on which a day's
     games come before its form. The form travels as one struct, so values of different games never mix.
     """
-    carried = [name for name in PREGAME_COLUMNS if name in form.columns]
+    carried = [name for name in columns if name in form.columns]
     sides = _on_timeline(latest_per_key(games), False, is_home(F.col("matchup")).cast("int").alias("is_home"))
     results = _on_timeline(form, True, F.struct(F.col("game_id").alias("form_game_id"), *carried).alias("form"))
     places = _on_timeline(games, False).unionByName(results.drop("form"))

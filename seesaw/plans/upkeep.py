@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL, LIVE_MEAN_WINDOWS
+from seesaw.functions.numeric import differ
 from seesaw.jobs import stores
+from seesaw.jobs.feature_store import FeatureStore, run_daily_refresh
+from seesaw.jobs.form_store import FormStore
 from seesaw.operators.fetches import TEAM_GAME
 from seesaw.operators.form import TEAM_SEASON
+from seesaw.operators.matchups import MATCHUP_FEATURES
+from seesaw.operators.schedule import narrowed
 from seesaw.plans import AS_OF
 from seesaw.sources.feeds import read_feed
 from seesaw.streaming import monitors
@@ -39,31 +44,46 @@ def merge_label_increment(spark: SparkSession, data_dir: str, since: date = CATC
     """The label store after catching up on the plays fetched ``since``, with what the merge did to each game."""
     earlier, increment = _before_and_since(read_feed(spark, data_dir, "plays"), since)
     store = stores.label_store(spark, scratch_folder(spark, "label-store"))
-    stores.merge_labels(store, earlier)
-    before = store.read()
-    stores.merge_labels(store, increment)
-    after = stores.with_action(store.read().drop("fetched_at"), before, increment, ["game_id"])
-    return after.join(before.select("game_id", F.col(LABEL).alias("previous_label")), "game_id", "left")
+    before = stores.merge_labels(store, earlier)
+    merged = stores.merge_labels(store, increment)
+    return stores.with_action(store.read().drop("fetched_at"), before, merged, ["game_id"], previous_label=LABEL)
 
 
 def upsert_team_games(spark: SparkSession, data_dir: str, since: date = CATCH_UP_FROM) -> DataFrame:
     """The stored game logs after catching up on the rows fetched ``since``, with what the merge did to each."""
     earlier, increment = _before_and_since(read_feed(spark, data_dir, "team_games"), since)
     store = stores.game_log_store(spark, scratch_folder(spark, "log-store"))
-    stores.merge_game_logs(store, earlier)
-    before = store.read()
-    stores.merge_game_logs(store, increment)
-    return stores.with_action(store.read(), before, increment, TEAM_GAME)
+    before = stores.merge_game_logs(store, earlier)
+    merged = stores.merge_game_logs(store, increment)
+    return stores.with_action(store.read(), before, merged, TEAM_GAME)
 
 
 def refresh_form(spark: SparkSession, data_dir: str, since: date = AS_OF) -> DataFrame:
-    """The stored form of the teams and seasons that were recomputed for the game logs fetched ``since``."""
+    """The stored form, after a refresh, of the teams and seasons whose own game logs were fetched ``since``."""
     team_games = read_feed(spark, data_dir, "team_games")
     earlier, increment = _before_and_since(team_games, since)
-    store = stores.form_store(spark, scratch_folder(spark, "form-store"))
-    stores.rebuild_form(store, earlier)
-    affected = stores.refresh_form(store, team_games, increment)
-    return store.read().join(affected, list(TEAM_SEASON), "left_semi").select(*_FORM_COLUMNS)
+    store = FormStore(spark, scratch_folder(spark, "form-store"))
+    store.rebuild(earlier)
+    store.refresh(team_games, increment)
+    fetches = narrowed(team_games, increment).join(increment.select(*TEAM_GAME), list(TEAM_GAME), "left_semi")
+    return store.read(fetches.select(*TEAM_SEASON)).select(*_FORM_COLUMNS)
+
+
+def daily_feature_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The stored matchup features after an evening run on the store of the night before.
+
+    ``changed`` tells whether the run moved any of a game's features, and ``to_predict`` marks tomorrow's games.
+    """
+    store = FeatureStore(spark, scratch_folder(spark, "daily"))
+    earlier, _ = _before_and_since(read_feed(spark, data_dir, "team_games"), as_of)
+    store.catch_up(read_feed(spark, data_dir, "games"), earlier)
+    before = store.matchups().select("game_id", F.array(*MATCHUP_FEATURES).alias("before"))
+    run_daily_refresh(spark, data_dir, store.folder, as_of, include_today=True)
+
+    after, due = store.matchups(), store.tomorrows_matchups(as_of).select("game_id", F.lit(True).alias("due"))
+    changed = F.array_contains(F.zip_with(F.array(*MATCHUP_FEATURES), "before", differ), True)
+    marked = after.join(before, "game_id").join(due, "game_id", "left")
+    return marked.select(*after.columns, changed.alias("changed"), F.col("due").isNotNull().alias("to_predict"))
 
 
 def stream_game_labels(spark: SparkSession, data_dir: str) -> DataFrame:

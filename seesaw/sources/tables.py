@@ -13,8 +13,9 @@ version that it was read from; ``Table.unused_folders`` lists what a retention p
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seesaw.operators.fetches import first_per_key
 from seesaw.sources import files
-from seesaw.workspace import materialize, small_table
+from seesaw.workspace import small_table
 
 # CSV that keeps text exactly: quotes are doubled, outer spaces stay, and line breaks may occur inside a field.
 CSV_OPTIONS = {
@@ -35,11 +37,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-IS_NEW = "_is_new"
-
 _PART = "part"
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 
+# In a keyed table: the partition of increments that are not yet compacted, and two columns that readers do not see.
+_INCREMENTS = "increments since compaction"
+_RANK, _HOME = "_rank", "_home"
+
 # The folders that hold each partition, relative to the table.
 type Folders = dict[str, list[str]]
 
@@ -52,18 +56,27 @@ class Commits:
     path: str
 
     def latest(self) -> tuple[int, dict]:
-        """The last record and its number; 0 and an empty record if there is none."""
-        names = [name for name in files.list_names(self.spark, f"{self.path}/commits") if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        record = json.loads(files.read_text(self.spark, f"{self.path}/commits/{names[-1]}"))
-        return int(names[-1].removesuffix(".json")), record
+        """The last record and its number; 0 and an empty record if there is none.
+
+        The numbers have no gaps, so the last is found by doubling and halving, without listing the folder.
+        """
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+        return number, json.loads(files.read_text(self.spark, self._file(number))) if number else {}
 
     def add(self, record: dict, after: int | None = None) -> None:
         """Add a record. With ``after``, fail if another writer has added one since the record of that number."""
         number = 1 + (self.latest()[0] if after is None else after)
-        text = json.dumps(record, indent=1, default=str)
-        files.create_text(self.spark, f"{self.path}/commits/{number:08d}.json", text)
+        files.create_text(self.spark, self._file(number), json.dumps(record, indent=1, default=str))
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/commits/{number:08d}.json"
 
 
 def new_data_folder() -> str:
@@ -77,6 +90,8 @@ class Table:
 
     With ``regroup``, rows are shuffled by partition before they are written, which avoids many small files; Spark
     splits a partition that is too large for one task. Switch it off where there are only a few large partitions.
+    Files are sorted by ``sort_by``, so that a filter on those columns skips most of their pages. ``key`` marks the
+    storage of a ``KeyedTable``.
     """
 
     spark: SparkSession
@@ -85,6 +100,8 @@ class Table:
     partition_by: Column | None = None
     format: str = "parquet"
     regroup: bool = True
+    sort_by: Sequence[str] = ()
+    key: Sequence[str] = ()
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -110,24 +127,6 @@ class Table:
             self._commit(stored | {part: stored.get(part, []) + new for part, new in written.items()}, version)
         return self._read(written)
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], choose: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Replace the stored rows of the keys in ``rows``, rewriting only the partitions that lose or gain rows.
-
-        With ``choose``, those stored rows compete with the new ones instead. It is given both, told apart by the
-        column ``IS_NEW``, and returns the rows to keep.
-        """
-        rows = self._conform(rows).withColumn(IS_NEW, F.lit(True))
-        rows = choose(rows) if choose else rows
-        if not self.partitions():
-            self.append(rows)
-            return
-        rows = materialize(rows)
-        rivals = self.read().join(rows, list(key), "left_semi").withColumn(IS_NEW, F.lit(False))
-        contest = materialize(rivals).unionByName(rows)
-        self.replace_keys(rows.select(*key), choose(contest) if choose else rows, self.partitions_of(contest))
-
     def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
         """Rewrite ``partitions`` without the rows that match ``keys``, and with ``rows``, which must lie in them."""
         if partitions:
@@ -151,7 +150,7 @@ class Table:
         return version, record.get("partitions", {})
 
     def _commit(self, folders: Folders, after: int | None = None) -> None:
-        record = {"format": self.format, "schema": self._struct.toDDL(), "partitions": folders}
+        record = {"format": self.format, "schema": self._struct.toDDL(), "key": self.key, "partitions": folders}
         Commits(self.spark, self.path).add(record, after)
 
     @property
@@ -185,6 +184,8 @@ class Table:
         filed = self._conform(rows).withColumn(_PART, F.url_encode(self._partition))
         if self.regroup and self.partition_by is not None:
             filed = filed.hint("rebalance", _PART)
+        if self.sort_by:
+            filed = filed.sortWithinPartitions(_PART, *self.sort_by)
         filed.write.save(f"{self.path}/{folder}", self.format, partitionBy=_PART, **self._options)
         return self._list(folder)
 
@@ -198,6 +199,62 @@ class Table:
         return found
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per non-null ``key``, in which an upsert costs what its own rows cost.
+
+    The first load is filed by ``partition_by``. Later ones are only appended as increments, without opening a stored
+    file, and a reader takes for each key the row that is greatest in ``precedence`` and then the one written last.
+    ``compact`` folds the increments in, whenever reading through them has become too slow.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str | StructType
+    key: Sequence[str]
+    partition_by: Column | None = None
+    precedence: Sequence[Column] = ()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return _winners(self._storage(F.col(_HOME))).drop(_RANK, _HOME)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Merge in ``rows``, which have one row per key, and return them as they were stored."""
+        version, _ = Commits(self.spark, self.path).latest()
+        storage = self._storage(F.lit(_INCREMENTS) if version else F.col(_HOME))
+        return storage.append(self._stamped(rows, version)).drop(_RANK, _HOME)
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        criteria = (value.alias(f"by_{place}") for place, value in enumerate([*self.precedence, F.lit(version)]))
+        home = F.lit("all") if self.partition_by is None else self.partition_by.cast("string")
+        return rows.withColumns({_RANK: F.struct(*criteria), _HOME: home})
+
+    def _storage(self, partition_by: Column) -> Table:
+        schema = self._stamped(small_table(self.spark, [], self.schema), 0).schema
+        return Table(self.spark, self.path, schema, partition_by, key=self.key)
+
+
+def _winners(storage: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    """Only the keys of the increments are contested, so the rest of the table is passed through unsorted."""
+    key, (_, stored) = list(storage.key), storage._current()
+    settled = storage._read({part: stored[part] for part in stored if part != _INCREMENTS}, partitions)
+    if _INCREMENTS not in stored:
+        return settled
+    recent = storage._read(stored, [_INCREMENTS])
+    contest = settled.join(recent, key, "left_semi").unionByName(recent)
+    rows = settled.join(recent, key, "left_anti").unionByName(first_per_key(contest, key, F.desc(_RANK)))
+    return rows.select(settled.columns)
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Fold the increments of a keyed table in, rewriting the partitions that lose or gain rows. No row changes."""
+    storage = replace(_open(spark, path), partition_by=F.col(_HOME))
+    if storage.key and _INCREMENTS in storage.partitions():
+        touched = storage.partitions_of(storage.read().join(storage.read([_INCREMENTS]), storage.key, "left_semi"))
+        storage.replace_partitions(_winners(storage, touched), [*touched, _INCREMENTS])
+
+
 def publish(rows: DataFrame, path: str, format: str = "parquet", partition_by: Column | None = None) -> DataFrame:
     """Make ``rows`` the whole table at ``path``, and return them as read back with their schema."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by, format)
@@ -207,7 +264,20 @@ def publish(rows: DataFrame, path: str, format: str = "parquet", partition_by: C
 
 def read_table(spark: SparkSession, path: str, partitions: Collection[str] | None = None) -> DataFrame:
     """The current rows of any table that a job has written, from its path alone."""
+    table = _open(spark, path)
+    if not table.key:
+        return table.read(partitions)
+    wanted = F.lit(True) if partitions is None else F.coalesce(_HOME, F.lit("")).isin(*partitions)
+    return _winners(table).where(wanted).drop(_RANK, _HOME)
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """``Table.unused_folders`` of any table, from its path alone."""
+    return _open(spark, path).unused_folders()
+
+
+def _open(spark: SparkSession, path: str) -> Table:
     _, record = Commits(spark, path).latest()
     if "partitions" not in record:
         raise FileNotFoundError(f"no table has been written at {path}")
-    return Table(spark, path, record["schema"], format=record["format"]).read(partitions)
+    return Table(spark, path, record["schema"], format=record["format"], key=record.get("key", ()))

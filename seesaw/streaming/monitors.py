@@ -15,8 +15,8 @@ from seesaw.operators.betting import STANDARD_WAGER, Wager
 from seesaw.operators.metrics import known_truth
 from seesaw.sources.feeds import read_feed, stream_feed
 from seesaw.sources.schemas import GAME_DETAILS
-from seesaw.sources.tables import Table
-from seesaw.streaming.runner import catch_up, remember
+from seesaw.sources.tables import KeyedTable, Table
+from seesaw.streaming.runner import catch_up
 
 SCORECARD_SCHEMA = (
     "model string, month_start date, predictions bigint, judged bigint, correct bigint, accuracy double, bets bigint, "
@@ -37,14 +37,16 @@ def completion_times(feeds: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def watch_completion(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> Table:
+def watch_completion(
+    spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None
+) -> KeyedTable:
     """Keep the ``completion_times`` of the games whose plays and both box scores have arrived.
 
     This is a stateful aggregate of three timestamps per game; ``session.SETTINGS`` keeps that state on disk.
     """
     complete = completion_times({feed: stream_feed(spark, data_dir, feed, files_per_batch) for feed in GAME_DETAILS})
-    table = Table(spark, f"{store_dir}/complete_games", complete.schema, month_text("complete_at"))
-    catch_up(complete, lambda batch: table.upsert(batch, ["game_id"]), store_dir)
+    table = KeyedTable(spark, f"{store_dir}/complete_games", complete.schema, ["game_id"], month_text("complete_at"))
+    catch_up(complete, table.upsert, store_dir)
     return table
 
 
@@ -72,22 +74,22 @@ def monthly_scorecard(prediction_log: DataFrame, truth: DataFrame, wager: Wager
     )
 
 
-def watch_predictions(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> Table:
+def watch_predictions(
+    spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None
+) -> KeyedTable:
     """Keep the ``monthly_scorecard``.
 
     Predictions are kept in a table rather than as streaming state, which would need an entry for each of them for ever.
-    The months that a batch adds to are counted again from there, against the labels known by then.
+    It is filed by month, and only the months that a batch adds to are counted again, against the labels known by then.
     """
     predictions = stream_feed(spark, data_dir, "prediction_log", files_per_batch)
     truth = known_truth(read_feed(spark, data_dir, "game_features"))
-    table = Table(spark, f"{store_dir}/scorecard", SCORECARD_SCHEMA)
+    seen = Table(spark, f"{store_dir}/predictions", predictions.schema, month_text("scored_at"))
+    table = KeyedTable(spark, f"{store_dir}/scorecard", SCORECARD_SCHEMA, ["model", "month_start"])
 
     def merge(batch: DataFrame) -> None:
-        rows, earlier = remember(spark, batch, f"{store_dir}/predictions", "scored_at", "month")
-        if earlier is not None:
-            months = [month for (month,) in rows.select(_month_start()).distinct().collect()]
-            rows = rows.unionByName(earlier.where(_month_start().isin(months)))
-        table.upsert(monthly_scorecard(rows, truth), ["model", "month_start"])
+        months = seen.partitions_of(seen.append(batch))
+        table.upsert(monthly_scorecard(seen.read(months), truth))
 
     catch_up(predictions, merge, store_dir)
     return table

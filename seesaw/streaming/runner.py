@@ -7,17 +7,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seesaw.operators.sequences import chunk_rows
 from seesaw.sources.tables import Table
+from seesaw.workspace import scratch_scope
 
+# A batch may open this many day partitions however few rows it has for each.
+SMALL_DAYS = 100
+_DAY, _MONTH = len("yyyy-mm-dd"), len("yyyy-mm")
 
-def catch_up(stream: DataFrame, merge: Callable[[DataFrame], None], store_dir: str) -> None:
+
+def catch_up(stream: DataFrame, merge: Callable[[DataFrame], object], store_dir: str) -> None:
     """Pass everything that has landed since the last run to ``merge``, batch by batch, and then stop.
 
     Progress is kept under ``store_dir``. A batch that was under way when a run stopped is passed again, so ``merge``
-    must give the same result when it is repeated. Of an aggregate, a batch holds the groups that have changed.
+    must give the same result when it is repeated. Of an aggregate, a batch holds the groups that have changed. What a
+    batch puts in scratch space is removed when the batch ends.
     """
+
+    def run_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            merge(batch)
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{store_dir}/progress")
         .trigger(availableNow=True)
@@ -29,18 +41,16 @@ def catch_up(stream: DataFrame, merge: Callable[[DataFrame], None], store_dir: s
         query.stop()
 
 
-def remember(
-    spark: SparkSession, batch: DataFrame, path: str, time: str, unit: str
-) -> tuple[DataFrame, DataFrame | None]:
-    """Add a batch to the table at ``path``. Returns it as stored, and the earlier batches that overlap it, if any.
+def remember(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFrame, DataFrame | None]:
+    """Add a batch to the table at ``path``. Returns it as stored, and the earlier rows of its fetch days, if any.
 
-    A batch is filed, without a shuffle, under the first and last ``day`` or ``month`` of its column ``time``. Batches
-    mostly arrive in time order, so few earlier ones overlap and the rest of the table is never opened.
+    Rows are filed by the day of ``fetched_at``, and no other day is opened. A batch that is spread thinly over very
+    many days is filed by month instead, which avoids tiny files.
     """
-    ends = (F.date_trunc(unit, end(time)).cast("date").cast("string") for end in (F.min, F.max))
-    first, last = (text or "" for text in batch.agg(*ends).first())
-    table = Table(spark, path, batch.schema, F.lit(f"{first}_{last}"), regroup=False)
-    spans = {part: part.split("_") for part in table.partitions()}
-    overlapping = [part for part, (start, end) in spans.items() if start <= last and first <= end]
-    earlier = table.read(overlapping) if overlapping else None
+    day = F.col("fetched_at").cast("date").cast("string")
+    rows_on = dict(batch.groupBy(day).count().collect())
+    thin = len(rows_on) > max(SMALL_DAYS, sum(rows_on.values()) / chunk_rows(spark))
+    table = Table(spark, path, batch.schema, day.substr(1, _MONTH if thin else _DAY), sort_by=["game_id"])
+    wanted = {text[:length] for text in rows_on for length in (_DAY, _MONTH)}.intersection(table.partitions())
+    earlier = table.read(wanted) if wanted else None
     return table.append(batch), earlier

@@ -1,25 +1,28 @@
 """Streams that keep the schedule, labels and form current.
 
 Rows may arrive in any order and years late, so there are no watermarks. The state of these streams is the stored
-tables themselves: each batch is merged into them, and touches only the partitions that it has rows for.
+tables themselves. A batch opens only the days, or the buckets of games and teams, that it has rows for.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seesaw.defaults import LEAD_THRESHOLD
 from seesaw.jobs import stores
+from seesaw.jobs.form_store import FormStore
 from seesaw.operators.fetches import FETCH, in_fetches
 from seesaw.operators.margins import SCORE_COLUMNS
+from seesaw.operators.schedule import narrowed
 from seesaw.sources.feeds import stream_feed
-from seesaw.sources.tables import Table
+from seesaw.sources.tables import KeyedTable, Table
 from seesaw.streaming.runner import catch_up, remember
 from seesaw.workspace import materialize
 
 
-def maintain_schedule(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> Table:
+def maintain_schedule(
+    spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None
+) -> KeyedTable:
     """Keep one current schedule row per game."""
     schedule = stores.schedule_store(spark, f"{store_dir}/schedule")
     games = stream_feed(spark, data_dir, "games", files_per_batch)
@@ -33,7 +36,7 @@ def maintain_labels(
     store_dir: str,
     files_per_batch: int | None = None,
     threshold: int = LEAD_THRESHOLD,
-) -> Table:
+) -> KeyedTable:
     """Keep one label per game.
 
     A fetch may arrive in pieces, so the scores seen so far are kept, and a fetch is labelled again from all its rows
@@ -43,27 +46,31 @@ def maintain_labels(
     labels = stores.label_store(spark, f"{store_dir}/labels")
 
     def merge(batch: DataFrame) -> None:
-        rows, earlier = remember(spark, batch, f"{store_dir}/scores", "fetched_at", "day")
+        rows, earlier = remember(spark, batch, f"{store_dir}/scores")
         if earlier is not None:
-            rows = rows.unionByName(in_fetches(earlier, materialize(rows.select(*FETCH).distinct())))
+            fetches = materialize(rows.select(*FETCH).distinct())
+            rows = rows.unionByName(materialize(in_fetches(narrowed(earlier, fetches), fetches)))
         stores.merge_labels(labels, rows, threshold)
 
     catch_up(plays, merge, store_dir)
     return labels
 
 
-def maintain_form(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> Table:
-    """Keep each team's form after each game. A late or corrected game also changes the rows after it."""
+def maintain_form(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> FormStore:
+    """Keep each team's form after each game. A late or corrected game also changes the rows after it.
+
+    The logs seen so far are kept by bucket of games, where a batch finds the other fetches and sides of its own games.
+    """
     team_games = stream_feed(spark, data_dir, "team_games", files_per_batch)
-    seen = Table(spark, f"{store_dir}/logs", team_games.schema, F.col("season"))
-    form = stores.form_store(spark, f"{store_dir}/form")
+    form = FormStore(spark, f"{store_dir}/form")
+    seen = Table(spark, f"{store_dir}/logs", team_games.schema, form.bucket_of("game_id"), sort_by=["game_id"])
 
     def merge(batch: DataFrame) -> None:
         increment = seen.append(batch)
-        if form.partitions():
-            stores.refresh_form(form, seen.read(), increment)
+        if form.table.partitions():
+            form.refresh(seen.read(seen.partitions_of(increment)), increment)
         else:
-            stores.rebuild_form(form, seen.read())
+            form.rebuild(seen.read())
 
     catch_up(team_games, merge, store_dir)
     return form

@@ -1,7 +1,8 @@
 """Building small feeds, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -41,6 +42,20 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows.orderBy(*order or ["game_id"]).collect()]
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil one or more files for a while, so that anything that reads one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def run_sql(name: str, data_dir: Path | str, **changes: str) -> pa.Table:
     """What DuckDB returns for one of the library's statements. ``changes`` derive feeds from their ``landed`` rows."""
     with duckdb.connect() as connection:

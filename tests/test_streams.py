@@ -1,12 +1,17 @@
 """Streams end with what one batch over all rows gives, whatever the order, batching, stops and replays."""
 
+from datetime import datetime, timedelta
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seesaw.defaults import LABEL
 from seesaw.streaming import monitors, runner, stores
+from seesaw.workspace import shared_folder
 from tests.odd_feeds import write_odd_feeds
-from tests.support import assert_same_rows, land, run_sql
+from tests.support import assert_same_rows, land, run_sql, unreadable
 
 STREAMS = {
     "stream_schedule_upsert": (stores.maintain_schedule, ["games"]),
@@ -42,9 +47,49 @@ def test_shuffled_files_with_a_stop_and_a_replay(spark, tmp_path, monkeypatch, n
         patch.setattr(f"{follow.__module__}.catch_up", stop_before_recording_progress)
         follow(spark, str(arrived), store)
     deliver(slice(1, None))
+    scratch = set(Path(shared_folder(spark)).iterdir())
     table = follow(spark, str(arrived), store, files_per_batch=1)
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
 
     expected = run_sql(name, whole)
     assert_same_rows(table.read().select(*expected.column_names), expected)
     files = table.read().inputFiles()
     assert follow(spark, str(arrived), store).read().inputFiles() == files
+
+
+def history(name, games):
+    """The rows that one stream gets for numbered games, which are twenty days apart."""
+    rows = []
+    for number in games:
+        game, at = {"game_id": f"{number:02d}"}, datetime(2022, 1, 1) + timedelta(20 * number)
+        log = game | {"season": str(at.year), "game_date": at.date(), "fetched_at": at, "pts": number}
+        rows += {
+            "stream_game_labels": [game | {"seq": 1, "score_margin": "6", "fetched_at": at}],
+            "stream_team_form": [log | {"team_id": number % 6 * 2 + side} for side in (0, 1)],
+            "stream_prediction_scorecard": [game | {"model": "m", "split": "test", "y_pred": True, "scored_at": at}],
+        }[name]
+    return rows
+
+
+@pytest.mark.parametrize(
+    ("name", "change"),
+    [
+        ("stream_game_labels", {"seq": 2, "score_margin": "-6"}),
+        ("stream_team_form", {"pts": 99, "fetched_at": datetime(2024, 3, 1)}),
+        ("stream_prediction_scorecard", {"game_id": "late"}),
+    ],
+)
+def test_after_a_backfill_a_small_batch_opens_only_its_own_partitions(spark, tmp_path, name, change):
+    (follow, (feed,)), data, store = STREAMS[name], tmp_path / "data", tmp_path / "store"
+    land(data, "game_features", [{"game_id": "late", LABEL: True}])
+    land(data, feed, history(name, range(30)))
+    follow(spark, str(data), str(store))
+
+    stored = list(store.glob("*/data-*/*/*.parquet"))
+    unrelated = [file for file in stored if "07" not in pq.ParquetFile(file).read().to_pydict().get("game_id", [])]
+    assert len(unrelated) > 0.8 * len(stored)
+    land(data, feed, [history(name, [7])[0] | change])
+    with unreadable(unrelated):
+        table = follow(spark, str(data), str(store))
+    expected = run_sql(name, data)
+    assert_same_rows(table.read().select(*expected.column_names), expected)

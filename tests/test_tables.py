@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from seesaw.sources.tables import Commits, Table, publish, read_table
-from seesaw.workspace import materialize, shared_folder, small_table
+from seesaw.sources.tables import Commits, KeyedTable, Table, compact, publish, read_table, unused_folders
+from seesaw.workspace import concurrently, materialize, scratch_scope, shared_folder, small_table
+from tests.support import unreadable
 
 SCHEMA = "id string, season string, value bigint"
 
@@ -24,15 +25,49 @@ def content(rows):
     return sorted(map(tuple, rows.collect()))
 
 
-def test_an_upsert_moves_rows_and_rewrites_only_their_partitions(spark, table):
-    before, untouched = table.read(), table.read(["c"]).inputFiles()
-    for _ in range(2):
-        table.upsert(small_table(spark, [("01", "b", None), ("04", "d", 4)], SCHEMA), ["id"])
-    assert content(table.read()) == [("01", "b", None), ("02", "b", 2), ("03", "c", 3), ("04", "d", 4)]
-    assert table.partitions() == ["b", "c", "d"]
-    assert table.read(["c"]).inputFiles() == untouched
-    assert content(before) == [("01", "a", 1), ("02", "b", 2), ("03", "c", 3)]
-    assert sorted(Path(folder).name for folder in table.unused_folders()) == ["part=a", "part=b", "part=b", "part=d"]
+def test_an_upsert_neither_reads_nor_rewrites_stored_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], F.col("season"))
+    rows = {f"{number:03d}": (f"s{number % 20}", number) for number in range(200)}
+    table.upsert(small_table(spark, [(key, *row) for key, row in rows.items()], SCHEMA))
+    before, stored = table.read(), set(tmp_path.glob("*/*/*.parquet"))
+
+    increment = {f"{number:03d}": ("s0", None) for number in range(195, 205)}
+    with unreadable(stored):
+        for _ in range(2):
+            table.upsert(small_table(spark, [(key, *row) for key, row in increment.items()], SCHEMA))
+    assert len(stored) == 20 and len(set(tmp_path.glob("*/*/*.parquet")) - stored) == 2
+    assert content(before) == [(key, *row) for key, row in rows.items()]
+    assert content(table.read()) == [(key, *row) for key, row in (rows | increment).items()]
+
+
+def test_compaction_moves_rows_and_rewrites_only_their_partitions(spark, tmp_path):
+    path = str(tmp_path)
+    table = KeyedTable(spark, path, SCHEMA, ["id"], F.col("season"), precedence=[F.col("value")])
+    loads = [[("01", "a", 1), ("02", "b", 2), ("03", "c", 3)], [("01", "b", 1), ("04", "d", 4)], [("02", "e", 0)]]
+    for records in loads:
+        table.upsert(small_table(spark, records, SCHEMA))
+    for _ in range(3):
+        assert content(table.read()) == [("01", "b", 1), ("02", "b", 2), ("03", "c", 3), ("04", "d", 4)]
+        assert content(read_table(spark, path, ["a", "d", "e"])) == [("04", "d", 4)]
+        compact(spark, path)
+    assert sorted(Path(file).parent.name for file in table.read().inputFiles()) == ["part=b", "part=c", "part=d"]
+    assert "part=c" not in {Path(folder).name for folder in unused_folders(spark, path)}
+
+
+def test_the_last_commit_is_found_at_every_length(spark, tmp_path):
+    commits = Commits(spark, str(tmp_path))
+    for number in range(1, 19):
+        commits.add({"number": number})
+        assert commits.latest() == (number, {"number": number})
+
+
+def test_a_scope_removes_the_scratch_tables_made_in_it_and_no_others(spark):
+    outside, shared = materialize(spark.range(3)), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        concurrently(spark, materialize, [outside, outside])
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before and outside.count() == 3
 
 
 def test_a_write_that_stops_changes_nothing(table):
