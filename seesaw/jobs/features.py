@@ -1,19 +1,23 @@
-"""Feature jobs: from the raw feeds to the stored form table and the training table."""
+"""Feature jobs: from the raw feeds to the stored form, context and training tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.defaults import FORM_WINDOW, LABEL, LEAD_THRESHOLD, MEAN_WINDOWS
+from seesaw.operators.context import CONTEXT_FEATURES, pregame_context
 from seesaw.operators.form import PLAYING_ORDER, TEAM_SEASON, team_form
 from seesaw.operators.labels import game_labels
 from seesaw.operators.matchups import PREGAME_COLUMNS, matchup_features, pregame_form, training_table
+from seesaw.operators.players import absence_impact
+from seesaw.operators.travel import travel_distance
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.tables import publish
-from seesaw.workspace import materialize, together
+from seesaw.workspace import materialize, scratch_scope, together
 
 
 def write_team_form(
@@ -39,14 +43,42 @@ def form_before_games(games: DataFrame, team_games: DataFrame) -> DataFrame:
     return pregame_form(games, matchup_form(team_games))
 
 
+@scratch_scope()
+def write_context(spark: SparkSession, data_dir: str, output_dir: str, threshold: int = LEAD_THRESHOLD) -> DataFrame:
+    """Write the ``pregame_context`` of every game, and return it as stored."""
+    _, context = _labels_and_context(spark, data_dir, threshold)
+    return publish(context, output_dir)
+
+
+@scratch_scope()
 def write_training_table(
-    spark: SparkSession, data_dir: str, output_dir: str, threshold: int = LEAD_THRESHOLD
+    spark: SparkSession, data_dir: str, output_dir: str, threshold: int = LEAD_THRESHOLD, with_context: bool = False
 ) -> DataFrame:
-    """Write each labelled game with features that rest on earlier days only, and return the table as stored."""
+    """Write each labelled game with features that rest on earlier days only, and return the table as stored.
+
+    ``with_context`` adds the two team ids and the ``CONTEXT_FEATURES`` to the matchup features.
+    """
     games, team_games, plays = (read_feed(spark, data_dir, feed) for feed in ("games", "team_games", "plays"))
-    pregame, labels = together(
+
+    def from_plays() -> tuple[DataFrame, DataFrame | None]:
+        if with_context:
+            return _labels_and_context(spark, data_dir, threshold)
+        return materialize(game_labels(plays, threshold).select("game_id", LABEL)), None
+
+    pregame, (labels, context) = together(spark, lambda: form_before_games(games, team_games), from_plays)
+    table = training_table(matchup_features(pregame), labels)
+    if with_context:
+        table = table.join(context.select("game_id", "home_team_id", "away_team_id", *CONTEXT_FEATURES), "game_id")
+    return publish(table, output_dir)
+
+
+def _labels_and_context(spark: SparkSession, data_dir: str, threshold: int) -> tuple[DataFrame, DataFrame]:
+    feed = partial(read_feed, spark, data_dir)
+    games, team_games = feed("games"), feed("team_games")
+    labels, travel, absences = together(
         spark,
-        lambda: form_before_games(games, team_games),
-        lambda: materialize(game_labels(plays, threshold).select("game_id", LABEL)),
+        lambda: materialize(game_labels(feed("plays"), threshold)),
+        lambda: materialize(travel_distance(games, feed("arenas"))),
+        lambda: materialize(absence_impact(games, team_games, feed("box_players"), feed("injury_reports"))),
     )
-    return publish(training_table(matchup_features(pregame), labels), output_dir)
+    return labels, pregame_context(games, team_games, labels, travel, absences)

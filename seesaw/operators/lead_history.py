@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from seesaw.defaults import FORM_WINDOW, LABEL
 from seesaw.functions.feed_text import is_home
 from seesaw.functions.numeric import indicator
+from seesaw.operators.days import with_earlier_totals
 from seesaw.operators.form import current_logs, team_seasons
 from seesaw.operators.sequences import Trailing
 
@@ -16,67 +17,62 @@ PAIR = ("low_team_id", "high_team_id")
 
 def rolling_lead_profile(team_games: DataFrame, labels: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Add the mean lead changes and the team's own mean largest lead over the labelled games of the window."""
-
-    def columns(frame: WindowSpec) -> dict[str, Column]:
-        return {
-            "labelled_games": F.count(LABEL).over(frame),
-            "lead_change_frequency": F.avg("total_lead_changes").over(frame),
-            "avg_largest_lead": F.avg(_by_venue("home_max_lead", "away_max_lead")).over(frame),
-        }
-
-    return _over_labelled_logs(team_games, labels, Trailing(window, columns))
+    return _over_labelled_logs(team_games, labels, Trailing(window, _lead_profile))
 
 
 def comeback_rate(team_games: DataFrame, labels: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Add how often in the window the team trailed by the labels' threshold, and the share of those games it won."""
+    return _over_labelled_logs(team_games, labels, Trailing(window, _comebacks))
+
+
+def game_flow(team_games: DataFrame, labels: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+    """``rolling_lead_profile`` and ``comeback_rate`` from one sort."""
+    return _over_labelled_logs(team_games, labels, Trailing(window, _lead_profile), Trailing(window, _comebacks))
+
+
+def _lead_profile(frame: WindowSpec) -> dict[str, Column]:
+    return {
+        "labelled_games": F.count(LABEL).over(frame),
+        "lead_change_frequency": F.avg("total_lead_changes").over(frame),
+        "avg_largest_lead": F.avg(_by_venue("home_max_lead", "away_max_lead")).over(frame),
+    }
 
-    def columns(frame: WindowSpec) -> dict[str, Column]:
-        trailed = _by_venue("away_max_lead", "home_max_lead") >= F.col("threshold")
-        games = F.sum(indicator(trailed)).over(frame)
-        wins = F.sum(indicator(trailed & (F.col("wl") == "W"))).over(frame)
-        return {"trailed_games": games, "comeback_wins": wins, "comeback_rate": F.try_divide(wins, games)}
 
-    return _over_labelled_logs(team_games, labels, Trailing(window, columns))
+def _comebacks(frame: WindowSpec) -> dict[str, Column]:
+    trailed = _by_venue("away_max_lead", "home_max_lead") >= F.col("threshold")
+    games = F.sum(indicator(trailed)).over(frame)
+    wins = F.sum(indicator(trailed & (F.col("wl") == "W"))).over(frame)
+    return {"trailed_games": games, "comeback_wins": wins, "comeback_rate": F.try_divide(wins, games)}
 
 
 def _by_venue(at_home: str, away: str) -> Column:
     return F.when(is_home(F.col("matchup")), F.col(at_home)).otherwise(F.col(away))
 
 
-def _over_labelled_logs(team_games: DataFrame, labels: DataFrame, measure: Trailing) -> DataFrame:
+def _over_labelled_logs(team_games: DataFrame, labels: DataFrame, *measures: Trailing) -> DataFrame:
     seasons = team_seasons(team_games)
-    return seasons.trailing(seasons.pinned(current_logs(team_games).join(labels, "game_id", "left")), measure)
+    return seasons.trailing(seasons.pinned(current_logs(team_games).join(labels, "game_id", "left")), *measures)
 
 
 def head_to_head(team_games: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each game of two teams, their meetings on earlier days and how often both led in the labelled ones.
-
-    Meetings are first counted per pair and day, so the calendar bounds the window however often a pair has met.
-    """
-    meetings = (
-        current_logs(team_games)
-        .groupBy("game_id")
-        .agg(
-            F.min("team_id").alias("low_team_id"),
-            F.max("team_id").alias("high_team_id"),
-            F.min("game_date").alias("game_date"),
-            F.count("*").alias("teams"),
-        )
-        .where(F.col("teams") == 2)
-    )
-    earlier = Window.partitionBy(*PAIR).orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
-    tallies = {"meetings": F.count("*"), "labelled_meetings": F.count(LABEL), "both_led": F.count_if(LABEL)}
-    history = (
-        meetings.join(labels, "game_id", "left")
-        .groupBy(*PAIR, "game_date")
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in tallies})
-    )
-    return meetings.join(history, [*PAIR, "game_date"], "left").select(
-        "game_id",
-        *PAIR,
-        "game_date",
-        "meetings",
-        "labelled_meetings",
-        F.try_divide("both_led", "labelled_meetings").alias("both_led_rate"),
+    """For each logged game of two teams, their meetings on earlier days and how often both led in the labelled ones."""
+    history = with_earlier_meetings(_meetings(team_games), team_games, labels)
+    return history.select("game_id", *PAIR, "game_date", "meetings", "labelled_meetings", "both_led_rate")
+
+
+def with_earlier_meetings(games: DataFrame, team_games: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``meetings``, ``labelled_meetings`` and ``both_led_rate`` to any games with a ``PAIR`` and a date."""
+    played = _meetings(team_games).join(labels, "game_id", "left")
+    tallies = {"meetings": F.lit(1), "labelled_meetings": F.col(LABEL).isNotNull(), "both_led": F.col(LABEL)}
+    counted = with_earlier_totals(games, played, PAIR, **tallies)
+    return counted.withColumn("both_led_rate", F.try_divide("both_led", "labelled_meetings")).drop("both_led")
+
+
+def _meetings(team_games: DataFrame) -> DataFrame:
+    games = current_logs(team_games).groupBy("game_id").agg(
+        F.min("team_id").alias("low_team_id"),
+        F.max("team_id").alias("high_team_id"),
+        F.min("game_date").alias("game_date"),
+        F.count("*").alias("teams"),
     )
+    return games.where(F.col("teams") == 2).drop("teams")

@@ -1,4 +1,4 @@
-"""What the player box scores add to a team's game: who was missing, and whether the team's totals add up."""
+"""What players add to a team's game: who is expected to miss it, who did, and whether the team's totals add up."""
 
 from __future__ import annotations
 
@@ -6,32 +6,73 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from seesaw.defaults import FORM_WINDOW
-from seesaw.operators.fetches import TEAM_GAME, current_rows
-from seesaw.operators.form import PLAYING_ORDER, TEAM_SEASON, current_logs
+from seesaw.operators.days import with_earlier_totals
+from seesaw.operators.fetches import TEAM_GAME, current_rows, first_per_key
+from seesaw.operators.form import PLAYING_ORDER, TEAM_SEASON
 from seesaw.operators.sequences import Sequences, Trailing
 from seesaw.sources.schemas import COUNTS
 from seesaw.workspace import materialize
 
 
-def absence_impact(box_players: DataFrame, team_games: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
-    """For each team's game, how many listed players sat out and how much of its usual scoring they stand for.
+def absence_impact(
+    games: DataFrame, team_games: DataFrame, box_players: DataFrame, injury_reports: DataFrame
+) -> DataFrame:
+    """For each listed, logged or boxed team-game, how much of the team's scoring was known beforehand to be missing.
 
-    A player sat out if all counts are null. Usual scoring is the player's mean points in those of the previous
-    ``window`` listings for that team and season in which they played, so it is known before the game.
+    A player is out if their last notice for the game before its day says ``Out``, in any case, and counts for the team
+    of that notice. ``absent_pts`` are the points of those players for that team in the season's games on earlier days,
+    and ``absent_share`` is their share of its ``earlier_pts``. Nothing from the day of the game or later is used. The
+    share is null without earlier points, and so for a game without a date or season.
+    """
+    boxed = materialize(current_rows(box_players.select(*TEAM_GAME, "player_id", "pts", "fetched_at"), "player_id"))
+    boxed_sides = boxed.select(*TEAM_GAME).distinct()
+    sides = materialize(_dated_sides(games, team_games).join(boxed_sides, list(TEAM_GAME), "full"))
+    scored = boxed.join(sides, list(TEAM_GAME))
+
+    in_time = injury_reports.join(sides, list(TEAM_GAME)).where(F.col("reported_at").cast("date") < F.col("game_date"))
+    standing = first_per_key(in_time, ["game_id", "player_id"], F.desc("reported_at"))
+    out = materialize(standing.where(F.lower(F.trim("status")) == "out"))
+    missing = (
+        with_earlier_totals(out, scored, [*TEAM_SEASON, "player_id"], pts=F.col("pts"))
+        .groupBy(*TEAM_GAME)
+        .agg(F.count("*").alias("players_out"), F.sum("pts").alias("absent_pts"))
+    )
+    teams = with_earlier_totals(sides, scored, TEAM_SEASON, earlier_pts=F.col("pts"))
+    share = F.when(F.col("earlier_pts") > 0, F.col("absent_pts") / F.col("earlier_pts")).alias("absent_share")
+    joined = teams.join(missing, list(TEAM_GAME), "left").fillna(0, ["players_out", "absent_pts"])
+    return joined.select(*TEAM_GAME, "game_date", "players_out", "absent_pts", "earlier_pts", share)
+
+
+def _dated_sides(games: DataFrame, team_games: DataFrame) -> DataFrame:
+    """The season and date of each team-game: by its latest listing, or by its latest log if it was never listed."""
+    columns = [*TEAM_GAME, "season", "game_date", "fetched_at"]
+    known = games.select(*columns, F.lit(True).alias("listed")).union(team_games.select(*columns, F.lit(False)))
+    return first_per_key(known, TEAM_GAME, F.desc("listed"), F.desc("fetched_at")).drop("listed", "fetched_at")
+
+
+def missed_scoring(
+    games: DataFrame, team_games: DataFrame, box_players: DataFrame, window: int = FORM_WINDOW
+) -> DataFrame:
+    """For each boxed team-game, how many listed players sat out and how much of its usual scoring they stand for.
+
+    This is known only after the game, so it explains results and is no feature. A player sat out if all counts are
+    null. Usual scoring is the player's mean points in those of the previous ``window`` listings for that team and
+    season in which they played. In a game without a date or season, nobody has any.
     """
-    dates = current_logs(team_games).select(*TEAM_GAME, "season", "game_date")
     listed = box_players.withColumn("absent", F.coalesce(*COUNTS).isNull())
-    listed = listed.select(*TEAM_GAME, "player_id", "fetched_at", "pts", "absent")
-    listings = materialize(current_rows(listed, "player_id").join(dates, list(TEAM_GAME)))
+    listed = current_rows(listed.select(*TEAM_GAME, "player_id", "fetched_at", "pts", "absent"), "player_id")
+    listings = materialize(listed.join(_dated_sides(games, team_games), list(TEAM_GAME), "left"))
+    placed = F.col("season").isNotNull() & F.col("game_date").isNotNull()
 
     def before_the_game(frame: WindowSpec) -> dict[str, Column]:
         points = F.sum("pts").over(frame) - F.coalesce("pts", F.lit(0))
         return {"usual_pts": F.try_divide(points, F.count("pts").over(frame) - F.col("pts").isNotNull().cast("int"))}
 
-    careers = Sequences.of(listings, ["player_id", *TEAM_SEASON], PLAYING_ORDER)
+    careers = Sequences.of(listings.where(placed), ["player_id", *TEAM_SEASON], PLAYING_ORDER)
     missing = F.coalesce(F.sum(F.when(F.col("absent"), F.col("usual_pts"))), F.lit(0.0))
     return (
-        careers.trailing(listings, Trailing(window + 1, before_the_game))
+        careers.trailing(listings.where(placed), Trailing(window + 1, before_the_game))
+        .unionByName(listings.where(~placed), allowMissingColumns=True)
         .groupBy(*TEAM_GAME)
         .agg(
             F.count("*").alias("players_listed"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seesaw.defaults import FORM_WINDOW, MEAN_WINDOWS
 from seesaw.functions.box_score import FACTORS, RATINGS
 from seesaw.jobs import features
-from seesaw.operators import efficiency, form, lead_history, matchups, players
+from seesaw.operators import efficiency, form, lead_history, matchups, players, travel
 from seesaw.operators.fetches import TEAM_GAME, current_rows
 from seesaw.plans.labelling import game_labels
 from seesaw.sources.feeds import read_feed
@@ -112,9 +112,26 @@ def rest_differential(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.rest_differential(_logs(spark, data_dir))
 
 
+def travel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each team travels to every listed game from the site of its previous one."""
+    return travel.travel_distance(read_feed(spark, data_dir, "games"), read_feed(spark, data_dir, "arenas"))
+
+
 def absence_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each team's usual scoring sat out each game."""
-    return players.absence_impact(read_feed(spark, data_dir, "box_players"), _logs(spark, data_dir))
+    """The share of each team's points so far that belongs to players who were reported out before the game."""
+    feeds = ("games", "team_games", "box_players", "injury_reports")
+    return players.absence_impact(*(read_feed(spark, data_dir, feed) for feed in feeds))
+
+
+def missed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each team's usual scoring turned out to sit out each game."""
+    feeds = ("games", "team_games", "box_players")
+    return players.missed_scoring(*(read_feed(spark, data_dir, feed) for feed in feeds))
+
+
+def pregame_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored context of each game: rest, travel, absences, lead history, comebacks and earlier meetings."""
+    return features.write_context(spark, data_dir, scratch_folder(spark, "context"))
 
 
 def pregame_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,10 @@ FEED_SCHEMAS = {
     "prediction_log": (
         "game_id string, model string, split string, y_pred boolean, y_prob double, scored_at timestamp_ntz"
     ),
+    "landed_files": "path string, content string",
+    "injury_reports": "game_id string, team_id bigint, player_id bigint, status string, reported_at timestamp_ntz",
+    "arenas": "team_id bigint, valid_from date, arena_name string, latitude double, longitude double",
+    "odds_quotes": "game_id string, bookmaker string, odds_yes int, odds_no int, quoted_at timestamp_ntz",
 }
 
 # Rows of a feed that agree in these columns are copies of each other.

@@ -7,6 +7,7 @@ copies. A third of the plays belong to one game, and one team takes part in most
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 from seesaw.defaults import LABEL
@@ -72,15 +73,21 @@ def write_odd_feeds(data_dir: Path, seed: int = 7, games: int = 70) -> None:
         "box_players": _player_boxes,
         "game_features": _features,
         "prediction_log": _predictions,
+        "injury_reports": _notices,
+        "odds_quotes": _quotes,
     }
     for feed, build in builders.items():
         rows = [{"game_id": game, **row} for game in ids if chance.random() < 0.9 for row in build(chance)]
         if feed == "plays":
             rows += [{"game_id": "hot", **row} for row in _plays(chance, len(rows) // 2)]
+        if feed == "odds_quotes":
+            rows += [{"game_id": game, **row} for game in ids[:6] for row in _quotes(chance, ["polled"], 40)]
         rows += chance.sample(rows, len(rows) // 10) + rows[:1] * 30
         chance.shuffle(rows)
         for part in range(3):
             land(data_dir, feed, rows[part::3])
+    land(data_dir, "arenas", _arenas(chance))
+    land(data_dir, "landed_files", _landed_files(chance))
 
 
 def _fetches(chance: random.Random) -> list[datetime]:
@@ -211,3 +218,59 @@ def _predictions(chance: random.Random) -> list[dict]:
         "unsure": {"y_pred": False, "scored_at": chance.choice(FETCH_TIMES)},
     }
     return [{"model": model, "split": split, **said} for model, said in models.items()]
+
+
+def _notices(chance: random.Random) -> list[dict]:
+    moments = [datetime(2024, 3, day, hour) for day in range(7, 17) for hour in (0, 23)]
+    return [
+        {"player_id": player, "team_id": _mostly(chance, 3, *TEAMS), "reported_at": at}
+        | {"status": _mostly(chance, chance.choice(("Out", "OUT", " out ", "Available")), "Out?", "", None)}
+        for player in chance.sample(range(10), 4)
+        for at in chance.sample(moments, chance.randint(1, 3))
+    ]
+
+
+def _quotes(chance: random.Random, bookmakers=("Alpha", "alpha", "Éclair"), most: int = 4) -> list[dict]:
+    def price() -> int | None:
+        return _mostly(chance, chance.choice((-150, -110, -100, 100, 135)), None, 0, 99, -99, -(2**31))
+
+    moments = [at + timedelta(hours=hours) for at in (EARLY, LATE) for hours in range(-12, 9)]
+    return [
+        {"bookmaker": bookmaker, "quoted_at": at, "odds_yes": price(), "odds_no": price()}
+        for bookmaker in bookmakers
+        for at in chance.sample(moments, chance.randint(most // 2, most))
+    ]
+
+
+def _arenas(chance: random.Random) -> list[dict]:
+    moves = [
+        {"team_id": team, "valid_from": day}
+        | {"latitude": _mostly(chance, chance.uniform(-80, 80), 90.0, 999.0, *NOT_FINITE)}
+        | {"longitude": _mostly(chance, chance.uniform(-180, 180), -180.0, 180.5, *NOT_FINITE)}
+        for team in list(TEAMS)[1:]
+        for day in (DAYS[-2], *chance.sample(DAYS[:-2], 2))
+    ]
+    return moves + moves[:2]
+
+
+def _landed_files(chance: random.Random) -> list[dict]:
+    def content(**choices) -> str:
+        header = chance.sample(list(choices), len(choices))
+        lines = [",".join(chance.choice(choices[name]) for name in header) for _ in range(chance.randint(0, 9))]
+        return chance.choice(("\n", "\r\n")).join([",".join(header), *lines, *chance.sample(FILE_LINES[3:10], 1)])
+
+    games = [f"{number:010d}" for number in range(21)]
+    listing = {
+        "GAME_ID": [*games, ""],
+        "TEAM_ID": ["3", "x"],
+        "SEASON_TYPE": ["Regular Season", "Playoffs", ""],
+        "GAME_DATE": ["2024-03-14", '"2024-02-29"', "2023-02-29", "2024-3-4", " 2024-03-14", "2024-03-14T00", ""],
+        "MATCHUP": ["AAA vs. BBB", " aaa @  bbb ", "bbb @ aaa", "AAA@BBB", " ", ""],
+    }
+    pages = product(SEASONS[8:10], range(8, 13))
+    files = {f"{season}/games_{season}_{page}.csv": content(**listing) for season, page in pages}
+    points = ["12", "7.0", "007", "-3", "1.5", " 4", "1234567890", ""]
+    for folder, game, kind in product(FOLDERS, [*games[2:], "unlisted"], ("team.csv", "players.csv", "team.csv.tmp")):
+        if chance.random() < 0.7:
+            files[f"{folder}/boxscores/{game}_{kind}"] = content(GAME_ID=[game, "1", ""], TEAM_ID=["3"], PTS=points)
+    return [{"path": path, "content": text} for path, text in files.items()]
