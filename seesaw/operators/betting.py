@@ -55,8 +55,13 @@ def with_bets(predictions: DataFrame, wager: Wager = STANDARD_WAGER) -> DataFram
 def backtest(predictions: DataFrame, by: Sequence[str] = MODEL_SPLIT, wager: Wager = STANDARD_WAGER) -> DataFrame:
     """Each group's bets, money wagered, profit, and return and win rate in percent; all 0 without bets."""
     bets, wins = F.count_if(wager.placed), F.count_if(wager.won)
-    wagered, profit = bets * float(wager.stake), wager.profit(wins, bets - wins)
-    return predictions.groupBy(*by).agg(
+    return predictions.groupBy(*by).agg(*returns(bets, wins, wager.profit(wins, bets - wins), wager))
+
+
+def returns(bets: Column, wins: Column, profit: Column, wager: Wager) -> list[Column]:
+    """The columns of a betting report, from three aggregates."""
+    wagered = bets * float(wager.stake)
+    return [
         bets.alias("total_bets"),
         wins.alias("wins"),
         (bets - wins).alias("losses"),
@@ -64,7 +69,7 @@ def backtest(predictions: DataFrame, by: Sequence[str] = MODEL_SPLIT, wager: Wag
         profit.alias("total_profit"),
         ratio_or_zero(profit * 100, wagered).alias("roi"),
         ratio_or_zero(wins * 100.0, bets).alias("win_rate"),
-    )
+    ]
 
 
 def bankroll(predictions: DataFrame, by: Sequence[str] = MODEL_SPLIT, wager: Wager = STANDARD_WAGER) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seesaw.jobs.market import run_market_backtest
 from seesaw.operators import betting, leaderboard, metrics
 from seesaw.operators.splits import TEST, VALIDATION
 from seesaw.sources.feeds import read_feed
-from seesaw.workspace import materialize
+from seesaw.workspace import materialize, scratch_folder
 
 
 def _log_and_games(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -50,6 +51,11 @@ def betting_backtest(spark: SparkSession, data_dir: str, wager: betting.Wager =
     return betting.backtest(_judged(spark, data_dir), wager=wager)
 
 
+def market_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of each model's confident bets, placed at the best price on offer when it predicted."""
+    return run_market_backtest(spark, data_dir, scratch_folder(spark, "market"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model and split measured at a grid of probability cut-offs, with the most accurate one marked."""
     return metrics.threshold_sweep(_judged(spark, data_dir))

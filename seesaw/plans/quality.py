@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.operators import players, profiling
+from seesaw.operators import drift, players, profiling
+from seesaw.operators.splits import TRAIN, only
+from seesaw.plans.preparation import all_games, split_games
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.schemas import GAME_FEATURES, ROW_KEYS
 from seesaw.workspace import concurrently
@@ -59,3 +61,10 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_score_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts in which a team's current box score disagrees with the sum over its players."""
     return players.box_score_mismatches(*(read_feed(spark, data_dir, feed) for feed in ("box_teams", "box_players")))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month after the training split, how far each feature's distribution has moved from that split's."""
+    train = only(TRAIN, split_games(spark, data_dir))
+    later = all_games(spark, data_dir).where(F.col("game_date") > F.lit(train.agg(F.max("game_date")).first()[0]))
+    return drift.monthly_drift(train, later, GAME_FEATURES)
