@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from seesaw.defaults import FOLDS, LABEL, SPLIT_SHARES
 from seesaw.models.model import Model
 from seesaw.models.search import TRIALS, random_search
-from seesaw.models.settings import BASELINES, ENSEMBLES, Settings, is_ensemble
+from seesaw.models.settings import BASELINES, ENSEMBLES, Logistic, Settings, is_ensemble
 from seesaw.models.training import TooFewGames, TrainingSet, cross_validate, predictions_of
 from seesaw.operators.metrics import HEADLINE_METRICS, evaluate
-from seesaw.operators.profiling import numeric_columns, quality_report
+from seesaw.operators.profiling import quality_report
 from seesaw.operators.splits import TEST, TRAIN, VALIDATION, only, split_by_time
 from seesaw.sources.tables import Commits, publish
 from seesaw.workspace import concurrently, materialize, small_table, together
@@ -27,6 +28,56 @@ COMPARISON_SCHEMA = (
     "val_precision double, val_recall double, val_f1 double, val_roc_auc double, is_best boolean, "
     "test_accuracy double, test_roc_auc double"
 )
+REPORT_SCHEMA = "model string, section string, name string, games bigint, value double, is_best boolean"
+SUMMARY_FEATURES = 15
+
+
+@dataclass(frozen=True)
+class Choice:
+    """The trained models, each with its scores by split in ``metrics``, the winner among them, and the split sizes."""
+
+    spark: SparkSession
+    models: list[Model]
+    winner: Model
+    sizes: dict[str, int]
+
+    def comparison(self) -> DataFrame:
+        """One row per model with its validation scores, and the winner's test scores."""
+        records = []
+        for order, model in enumerate(self.models, 1):
+            validated = (model.metrics[VALIDATION][metric] for metric in HEADLINE_METRICS)
+            tested = (model.metrics.get(TEST, {}).get(metric) for metric in ("accuracy", "roc_auc"))
+            records.append((model.kind, order, *self.sizes.values(), *validated, model is self.winner, *tested))
+        return small_table(self.spark, records, COMPARISON_SCHEMA)
+
+    def report(self) -> DataFrame:
+        """One row per model, split and metric, and in the section ``importance`` one per model and feature."""
+        records = []
+        for model in self.models:
+            lines = [
+                (split, metric, games, model.metrics.get(split, {}).get(metric))
+                for split, games in self.sizes.items()
+                for metric in HEADLINE_METRICS
+            ]
+            if is_ensemble(model.settings) or isinstance(model.settings, Logistic):
+                lines += [("importance", name, self.sizes[TRAIN], weight) for name, weight in model.weights().items()]
+            records += [(model.kind, *line, model is self.winner) for line in lines]
+        return small_table(self.spark, records, REPORT_SCHEMA)
+
+
+def feature_columns(
+    table: DataFrame, label: str = LABEL, features: Sequence[str] | None = None, exclude: Collection[str] = ()
+) -> list[str]:
+    """The given ``features``, or else all numeric and boolean columns but the label and ids, less those to ``exclude``.
+
+    An id is a column whose name ends in ``_id``.
+    """
+    fields = table.drop(label).schema
+    usable = [field.name for field in fields if isinstance(field.dataType, (NumericType, BooleanType))]
+    if unknown := (set(features or ()) - set(usable)) | (set(exclude) - set(table.columns)):
+        raise ValueError(f"the table has no features named {sorted(unknown)}")
+    chosen = [name for name in usable if not name.endswith("_id")] if features is None else features
+    return [name for name in chosen if name not in exclude]
 
 
 def train_and_select(
@@ -39,13 +90,15 @@ def train_and_select(
     trials: int = TRIALS,
     shares: Sequence[float] = SPLIT_SHARES,
     metric: str = "roc_auc",
-) -> DataFrame:
+    features: Sequence[str] | None = None,
+    exclude: Collection[str] = (),
+) -> Choice:
     """Fit the candidates on the earliest games, choose by ``metric`` on the next, and test the winner on the latest.
 
-    The numeric columns of ``table`` are the features; without a ``game_id``, each distinct row is a game.
+    See ``feature_columns`` for ``features`` and ``exclude``. Without a ``game_id``, each distinct row is a game.
     With ``tune``, tree settings are searched for. The earliest candidate wins a tie, and the winner is not refitted.
 
-    Writes the table's ``profile``, the winning ``model`` and a JSON ``summary``, and returns the comparison.
+    Writes the table's ``profile``, the winning ``model`` and a JSON ``summary``.
     """
     if not candidates or metric not in HEADLINE_METRICS:
         raise ValueError(f"choosing needs at least one candidate and a metric out of {HEADLINE_METRICS}")
@@ -54,7 +107,7 @@ def train_and_select(
     sizes = dict.fromkeys((TRAIN, VALIDATION, TEST), 0) | dict(games.groupBy("split").count().collect())
     if not sizes[VALIDATION]:
         raise TooFewGames("there are no validation games to choose a model on")
-    training = TrainingSet.prepare(only(TRAIN, games), numeric_columns(table.drop("game_id", label, date_column)))
+    training = TrainingSet.prepare(only(TRAIN, games), feature_columns(table, label, features, [*exclude, date_column]))
 
     def fit(settings: Settings) -> Model:
         if tune and is_ensemble(settings):
@@ -67,24 +120,26 @@ def train_and_select(
         lambda: _cross_validate_baselines(training, candidates),
         lambda: publish(quality_report(table, "training_table"), f"{output_dir}/profile"),
     )
-    validation = _evaluate(models, only(VALIDATION, games))
-    best = max(validation, key=lambda scores: -1 if scores[metric] is None else scores[metric])
-    winner = models[validation.index(best)]
-    (test,) = _evaluate([winner], only(TEST, games)) or [{}]
-    winner = replace(winner, metrics={**winner.metrics, VALIDATION: best, TEST: test})
+    models = _measured(models, games.where(F.col("split") != TEST))
+    scores = [model.metrics[VALIDATION][metric] for model in models]
+    best = scores.index(max(scores, key=lambda score: -1 if score is None else score))
+    winner = models[best] = _measured([models[best]], only(TEST, games))[0]
     winner.save(spark, f"{output_dir}/model")
 
+    trees = [model for model in models if is_ensemble(model.settings)]
     summary = {
         "best_model": winner.kind,
         "best_model_metrics": winner.metrics,
         "models_trained": [model.kind for model in models],
         "split_rows": sizes,
-        "validation_comparison": validation,
+        "train_comparison": [model.metrics[TRAIN] for model in models],
+        "validation_comparison": [model.metrics[VALIDATION] for model in models],
         "cross_validation": fold_scores,
+        "top_features": {model.kind: model.weights(SUMMARY_FEATURES) for model in trees},
     }
     Commits(spark, f"{output_dir}/summary").add(summary)
-    log.info("chose %s; on the test games it scores %s", winner.kind, test)
-    return _comparison(spark, summary)
+    log.info("chose %s; on the test games it scores %s", winner.kind, winner.metrics.get(TEST))
+    return Choice(spark, models, winner, sizes)
 
 
 def _with_game_id(table: DataFrame) -> DataFrame:
@@ -99,18 +154,11 @@ def _cross_validate_baselines(training: TrainingSet, candidates: Sequence[Settin
     return [row.asDict() for row in sorted(cross_validate(training, baselines).collect())]
 
 
-def _evaluate(models: Sequence[Model], games: DataFrame) -> list[dict]:
-    """Each model's scores on ``games``, in the models' order; nothing if there are no games."""
-    results = evaluate(materialize(predictions_of(models, games)), by=["model_order", "model"])
-    return [row.asDict() for row in sorted(results.collect())]
+def _measured(models: Sequence[Model], games: DataFrame) -> list[Model]:
+    """The models with their scores on each split of ``games`` added to their ``metrics``."""
+    results = evaluate(materialize(predictions_of(models, games)), by=["model_order", "model", "split"]).collect()
 
+    def scores(order: int) -> dict[str, dict]:
+        return {row["split"]: row.asDict() for row in results if row["model_order"] == order}
 
-def _comparison(spark: SparkSession, summary: dict) -> DataFrame:
-    winner, records = summary["best_model_metrics"], []
-    for scores in summary["validation_comparison"]:
-        is_best = scores == winner[VALIDATION]
-        test = winner[TEST] if is_best else {}
-        described = (scores["model"], scores["model_order"], *summary["split_rows"].values())
-        validated = (scores[metric] for metric in HEADLINE_METRICS)
-        records.append((*described, *validated, is_best, test.get("accuracy"), test.get("roc_auc")))
-    return small_table(spark, records, COMPARISON_SCHEMA)
+    return [replace(model, metrics=model.metrics | scores(order)) for order, model in enumerate(models, 1)]

@@ -3,8 +3,8 @@
 A feature that is left out of a coalition is averaged over the training games, branch by branch (Lundberg, Erion and
 Lee, "Consistent Individualized Feature Attribution for Tree Ensembles", 2018). What a leaf credits to the features on
 its path depends only on which of their conditions a game meets, so it is worked out once per pattern in a batch of
-games (Yang, "Fast TreeSHAP", 2021). Only the leaves are sent to the tasks, which take them one at a time, so neither the
-depth nor the number of trees is limited. There is no shuffle.
+games (Yang, "Fast TreeSHAP", 2021). Only the leaves are sent to the tasks, which take them one at a time, so neither
+the depth nor the number of trees is limited. There is no shuffle.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.models.settings import KINDS, Settings
+from seesaw.models.settings import KINDS, Settings, is_ensemble
 from seesaw.operators.cleaning import Preprocessor, Scaler
 from seesaw.sources.tables import Commits, new_data_folder
 from seesaw.workspace import small_table
@@ -50,18 +50,23 @@ class Model:
         scored = self.classifier.transform(vectors).select("game.*", vector_to_array("probability")[1].alias("y_prob"))
         return scored.withColumn("y_pred", F.col("y_prob") > DECISION_CUTOFF)
 
+    def weights(self, top: int | None = None) -> dict[str, float]:
+        """The ``top`` features, largest first: by share of the gain from splits, or by signed logistic coefficient."""
+        values = self.classifier.featureImportances if is_ensemble(self.settings) else self.classifier.coefficients
+        weights = dict.fromkeys(self.preprocessor.features, 0.0)
+        weights.update(zip(self.inputs, values.toArray().tolist(), strict=False))
+        return {name: weights[name] for name in sorted(weights, key=lambda name: (-abs(weights[name]), name))[:top]}
+
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """A logistic model's coefficient of each scaled feature, numbered by size. Constant features have 0."""
-        return self._ranked(spark, "coefficient", self.classifier.coefficients.toArray())
+        return self._ranked(spark, "coefficient")
 
     def importances(self, spark: SparkSession, top: int | None = TOP_FEATURES) -> DataFrame:
         """A tree model's ``top`` features by their share of the gain from splits."""
-        return self._ranked(spark, "importance", self.classifier.featureImportances.toArray(), top)
+        return self._ranked(spark, "importance", top)
 
-    def _ranked(self, spark: SparkSession, measure: str, values, top: int | None = None) -> DataFrame:
-        weights = dict.fromkeys(self.preprocessor.features, 0.0) | dict(zip(self.inputs, values.tolist(), strict=False))
-        ranking = sorted(weights, key=lambda name: (-abs(weights[name]), name))[:top]
-        records = [(name, weights[name], place) for place, name in enumerate(ranking, 1)]
+    def _ranked(self, spark: SparkSession, measure: str, top: int | None = None) -> DataFrame:
+        records = [(name, weight, place) for place, (name, weight) in enumerate(self.weights(top).items(), 1)]
         return small_table(spark, records, f"feature string, {measure} double, position int")
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from seesaw.defaults import LABEL
 from seesaw.jobs import model_choice, prediction, staleness
 from seesaw.jobs import training as training_jobs
+from seesaw.jobs.features import write_training_table
 from seesaw.models import attribution, search, training
 from seesaw.models.model import Model
 from seesaw.models.settings import BASELINES, ENSEMBLES, Boosting, Forest, GaussianBayes, Logistic, Settings
@@ -181,7 +182,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four classifiers compared on the validation games, with the winner's test scores."""
     table = read_feed(spark, data_dir, "game_features")
-    return model_choice.train_and_select(table, scratch_folder(spark, "training"))
+    return model_choice.train_and_select(table, scratch_folder(spark, "training")).comparison()
+
+
+@_returns(model_choice.REPORT_SCHEMA)
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw feeds: four classifiers on form and context, with their scores by split and feature importances."""
+    folder = scratch_folder(spark, "training")
+    table = write_training_table(spark, data_dir, f"{folder}/table", with_context=True)
+    return model_choice.train_and_select(table, folder).report()
 
 
 def retrain_monthly(

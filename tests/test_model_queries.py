@@ -9,6 +9,8 @@ import pytest
 
 from seesaw.cli import main
 from seesaw.defaults import LABEL
+from seesaw.models.model import Model
+from seesaw.operators.context import CONTEXT_FEATURES
 from seesaw.operators.matchups import MATCHUP_FEATURES
 from seesaw.plans import AS_OF, evaluation, modelling, preparation, quality
 from seesaw.sources.schemas import GAME_FEATURES
@@ -166,7 +168,7 @@ def tree_results(spark, data_dir):
     """The rows of the queries that grow trees. Their many small jobs overlap well, so they run side by side."""
     plain = ("train_random_forest", "train_boosted_trees", "tree_importances", "select_by_importance")
     options = dict.fromkeys((*plain, "explain_predictions", "train_and_select_model"), {})
-    options |= dict.fromkeys(("tune_random_forest", "tune_boosted_trees"), {"trials": 4})
+    options |= {"tune_random_forest": {"trials": 4}, "training_report": {}}
 
     def run(name):
         return getattr(modelling, name)(spark, data_dir, **options[name]).toPandas()
@@ -184,10 +186,26 @@ def test_trees_rank_held_out_games_nearly_as_well_as_the_logistic_optimum(tree_r
 
     compared = tree_results["train_and_select_model"].set_index("model")
     assert compared["val_roc_auc"][kind] == pytest.approx(area(validation["y_true"], validation["y_prob"].to_numpy()))
-    trials = tree_results[f"tune_{kind}"]
+
+
+def test_a_search_of_full_size_forests_finds_the_signal(tree_results):
+    trials = tree_results["tune_random_forest"]
     assert trials[trials["is_best"]]["cv_roc_auc"].item() == trials["cv_roc_auc"].max() > 0.7
 
 
+def test_the_training_report_covers_form_and_context_but_no_ids(tree_results, data_dir):
+    report = tree_results["training_report"]
+    weights = report[report["section"] == "importance"].pivot(index="name", columns="model", values="value")
+    assert set(weights.index) == {*MATCHUP_FEATURES, *CONTEXT_FEATURES} and len(report) == 4 * 15 + 3 * 31
+    assert weights[["random_forest", "boosted_trees"]].sum().tolist() == pytest.approx([1, 1])
+
+    areas = report[report["name"] == "roc_auc"].pivot(index="model", columns="section", values="value")
+    (winner,) = set(report[report["is_best"]]["model"])
+    assert areas["validation"][winner] == areas["validation"].max() and list(areas["test"].dropna().index) == [winner]
+    sizes = report.groupby("section")["games"].first().drop("importance")
+    assert sizes.sum() == run_sql("build_training_table", data_dir).num_rows
+
+
 def test_the_planted_feature_matters_most_and_constants_not_at_all(tree_results):
     importances = tree_results["tree_importances"].pivot(index="feature", columns="model", values="importance")
     chosen, explained = tree_results["select_by_importance"].set_index("feature"), tree_results["explain_predictions"]
@@ -207,7 +225,8 @@ def test_the_commands_chain_from_feeds_to_predictions(spark, data_dir, tmp_path)
     with pytest.raises(FileNotFoundError):
         main([*predict, "2024-03-15"])
     main(["training-table", "--data", data_dir, "--output", table])
-    main(["train", "--table", table, "--output", run, "--families", "baseline"])
+    main(["train", "--table", table, "--output", run, "--families", "baseline", "--exclude", "pace_diff"])
+    assert set(MATCHUP_FEATURES) - set(Model.load(spark, f"{run}/model").preprocessor.features) == {"pace_diff"}
     main([*predict, "2024-08-01"])
     assert not Path(output).exists()
     main([*predict, "2024-03-15"])

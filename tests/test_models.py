@@ -10,17 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL
-from seesaw.jobs.model_choice import train_and_select
+from seesaw.jobs.model_choice import feature_columns, train_and_select
 from seesaw.models import attribution, search
-from seesaw.models.block_trees import held_out_probabilities
 from seesaw.models.model import Model
 from seesaw.models.settings import Boosting, Forest, GaussianBayes, Logistic
-from seesaw.models.training import TooFewGames, TrainingSet, held_out_predictions
+from seesaw.models.training import TooFewGames, TrainingSet
 from seesaw.operators.metrics import roc_auc
-from seesaw.operators.splits import TRAIN, only, split_by_time
+from seesaw.operators.splits import TRAIN, class_counts, only, split_by_time, with_folds
+from seesaw.plans import modelling
+from seesaw.plans.preparation import split_games
+from seesaw.sources.schemas import GAME_FEATURES
 from seesaw.sources.tables import Commits, read_table
-from seesaw.workspace import small_table
-from tests.support import assert_same_rows, column
+from seesaw.workspace import materialize, small_table
+from tests.support import assert_same_rows
 
 FEATURES = ["signal", "helper", "noise", "flat"]
 QUICK = (Logistic(), GaussianBayes(), Forest(trees=15, max_depth=4), Boosting(rounds=4, max_depth=3))
@@ -89,7 +91,7 @@ def test_training_needs_both_classes_and_folds_need_enough_of_each(games, traini
     with pytest.raises(TooFewGames, match="both classes"):
         TrainingSet.prepare(games.where("y_true"), FEATURES)
     with pytest.raises(TooFewGames, match="of each class"):
-        replace(training, positives=4).folded()
+        replace(training, positives=4).folds()
 
 
 def test_without_a_varying_feature_the_baselines_give_their_prior(games):
@@ -107,30 +109,45 @@ def test_drawn_settings_are_distinct_repeatable_and_cover_the_choices(family):
     }
 
 
-def test_boosting_in_a_block_predicts_what_mllib_predicts(training):
-    settings = Boosting(rounds=3, max_depth=2, min_leaf_weight=5, min_split_gain=0.2)
-    expected = column(held_out_predictions(training, [settings], folds=2), "y_prob")
-    rows = training.folded(2).rows.orderBy("game_id").toPandas()
-    parameters = {key.name: value for key, value in settings.estimator(training.size // 2).extractParamMap().items()}
-    found = held_out_probabilities(rows[FEATURES].values, rows["y_true"].values, rows["fold"].values, parameters, [0])
-    assert found == pytest.approx(expected, rel=1e-9)
+def test_trials_score_what_direct_fits_on_the_other_folds_score(training):
+    candidates = [Forest(trees=10, max_depth=3), Boosting(rounds=2, max_depth=2, row_share=0.8, min_split_gain=0.2)]
+    rows, expected = materialize(with_folds(training.rows, 3)), np.zeros(len(candidates))
+    for fold in range(3):
+        others = rows.where(F.col("fold") != fold)
+        models = TrainingSet(others, training.preprocessor, *class_counts(others)).fit_all(candidates)
+        held_out = rows.where(F.col("fold") == fold)
+        expected += [roc_auc(model.score(held_out), by=()).first()["roc_auc"] for model in models]
+    assert search.score_settings(training, candidates, folds=3) == pytest.approx(expected / 3, rel=1e-12)
 
 
-def test_blocks_rank_settings_as_full_fits_do(training):
-    candidates = [Forest(trees=30, max_depth=depth, max_features="all") for depth in (1, 4)]
-    full, one_block, two_blocks = (search.score_settings(training, candidates, 2, rows) for rows in (None, 1000, 210))
-    assert one_block == pytest.approx(full, abs=0.03)
-    assert all(stumps < deeper for stumps, deeper in (full, one_block, two_blocks))
-
-
-def test_a_search_refits_its_best_setting(training, monkeypatch):
-    monkeypatch.setitem(Forest.choices, "trees", (5,))
-    result = search.random_search(training, Forest, count=4)
-    trials = result.trials.collect()
+@pytest.mark.parametrize(("family", "size"), [(Forest, "trees"), (Boosting, "rounds")])
+def test_a_search_refits_and_saves_its_best_setting(spark, data_root, tmp_path, monkeypatch, family, size):
+    monkeypatch.setitem(family.choices, size, (2, 3))
+    data_dir, tune = str(data_root / "sf0.01"), getattr(modelling, f"tune_{family.kind}")
+    trials = tune(spark, data_dir, trials=3, model_path=str(tmp_path)).collect()
     (best,) = [row for row in trials if row["is_best"]]
-    assert [row["trial"] for row in trials] == [1, 2, 3, 4]
-    assert best["cv_roc_auc"] == max(row["cv_roc_auc"] for row in trials) > 0.8
-    assert result.best.settings == Forest(**{name: best[name] for name in Forest.choices})
+    assert [row["trial"] for row in trials] == [1, 2, 3]
+    assert best["cv_roc_auc"] == max(row["cv_roc_auc"] for row in trials) > 0.65
+
+    saved, games = Model.load(spark, str(tmp_path)), split_games(spark, data_dir)
+    assert saved.settings == family(**{name: best[name] for name in family.choices})
+    assert saved.metrics == {"cv_roc_auc": best["cv_roc_auc"]}
+    direct = TrainingSet.prepare(only(TRAIN, games), GAME_FEATURES).fit(saved.settings)
+    assert_same_rows(saved.score(games), direct.score(games))
+
+
+def test_trees_of_any_depth_are_explained(spark):
+    values = np.random.default_rng(6).normal(size=(1500, 30))
+    names = [f"f{number}" for number in range(30)]
+    records = [(f"{number:04d}", number % 5 == 0, *row) for number, row in enumerate(values.tolist())]
+    fields = ", ".join(f"{name} double" for name in names)
+    noise = small_table(spark, records, f"game_id string, y_true boolean, {fields}")
+    model = TrainingSet.prepare(noise, names).fit(Boosting(rounds=2, max_depth=30))
+    few = noise.where(F.col("game_id") < "0009")
+    sums = attribution.explain(model, few).groupBy("game_id", "base_log_odds").sum("contribution").collect()
+    found = {game: 1 / (1 + math.exp(-base - credit)) for game, base, credit in sums}
+    assert max(tree.depth for tree in model.classifier.trees) > 20
+    assert found == pytest.approx(dict(model.score(few).select("game_id", "y_prob").collect()))
 
 
 def test_attributions_are_the_shapley_values_of_all_coalitions(spark, tmp_path, games, models):
@@ -165,9 +182,10 @@ def test_attributions_are_the_shapley_values_of_all_coalitions(spark, tmp_path,
         assert found == pytest.approx((shapley, game[feature], log_odds(game, ()), scores[row["game_id"]]))
 
 
-def test_the_training_job_chooses_on_validation_and_saves_the_winner(spark, tmp_path, table):
+def test_the_training_job_chooses_on_validation_and_saves_the_winner(spark, tmp_path, table, games):
     renamed = table.withColumnsRenamed({LABEL: "swung", "game_date": "day"}).drop("game_id")
-    comparison = train_and_select(renamed, str(tmp_path), "swung", "day", QUICK).collect()
+    choice = train_and_select(renamed.withColumn("home_team_id", F.lit(7)), str(tmp_path), "swung", "day", QUICK)
+    comparison = choice.comparison().collect()
     (best,) = [row for row in comparison if row["is_best"]]
     assert [tuple(row)[:2] for row in comparison] == [(each.kind, order) for order, each in enumerate(QUICK, 1)]
     assert {tuple(row)[2:5] for row in comparison} == {(420, 90, 90)}
@@ -181,7 +199,25 @@ def test_the_training_job_chooses_on_validation_and_saves_the_winner(spark, tmp_
     assert {line["model"] for line in summary["cross_validation"]} == {"logistic", "naive_bayes"}
     assert read_table(spark, f"{tmp_path}/profile").where("metric = 'n_rows'").first()["value"] == 600
 
+    report = {tuple(row)[:3]: row["value"] for row in choice.report().collect()}
+    assert len(report) == 4 * 15 + 3 * len(FEATURES)
+    assert {model for (model, section, _), value in report.items() if section == "test" and value} == {saved.kind}
+    for model, line in zip(choice.models, summary["train_comparison"], strict=True):
+        area = roc_auc(model.score(only(TRAIN, games)), by=()).first()["roc_auc"]
+        assert report[model.kind, "train", "roc_auc"] == line["roc_auc"] == pytest.approx(area)
+    assert {kind: list(top) for kind, top in summary["top_features"].items()} == {it.kind: FEATURES for it in QUICK[2:]}
+
+
+def test_features_are_the_numbers_and_flags_that_are_neither_ids_nor_excluded(table):
+    wider = table.withColumns({"away_team_id": F.lit(1), "rested": F.lit(True), "note": F.lit("text")})
+    assert feature_columns(wider, exclude=["noise"]) == ["signal", "helper", "flat", "rested"]
+    assert feature_columns(wider, features=["rested", "away_team_id"]) == ["rested", "away_team_id"]
+    for options in ({"features": ["note"]}, {"features": [LABEL]}, {"exclude": ["typo"]}):
+        with pytest.raises(ValueError, match="no features named"):
+            feature_columns(wider, **options)
+
 
 def test_the_training_job_copes_with_a_handful_of_games(tmp_path, table):
-    comparison = train_and_select(table.where(F.col("game_id") < "0008"), str(tmp_path), candidates=QUICK).collect()
+    few = table.where(F.col("game_id") < "0008")
+    comparison = train_and_select(few, str(tmp_path), candidates=QUICK).comparison().collect()
     assert [(row["val_roc_auc"], row["is_best"]) for row in comparison] == [(None, True), *[(None, False)] * 3]
