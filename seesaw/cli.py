@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seesaw import defaults
 from seesaw.jobs import archive, daily, exports, features, landing, model_choice, play_files, prediction, training
+from seesaw.jobs.feature_store import run_daily_refresh
+from seesaw.jobs.market import run_market_backtest
 from seesaw.models.search import TRIALS
 from seesaw.models.settings import BASELINES, ENSEMBLES
-from seesaw.operators.profiling import numeric_columns
+from seesaw.operators.betting import STANDARD_WAGER
 from seesaw.session import build_session
 from seesaw.sources.feeds import read_feed
-from seesaw.sources.landing import read_play_files
-from seesaw.sources.tables import publish, read_table
+from seesaw.sources.tables import compact, publish, read_table
 from seesaw.streaming import monitors, stores
 
 FAMILIES = {"baseline": BASELINES, "ensemble": ENSEMBLES}
@@ -38,31 +39,45 @@ OPTIONS = {
     "--from-feed": {"action": "store_true", "help": "take --files as a data folder, and read its play_files feed"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "the day to take as today, like 2024-03-15"},
     "--threshold": {"type": int, "default": defaults.LEAD_THRESHOLD, "help": "the lead that both teams must reach"},
+    "--season-type": {"default": defaults.REGULAR_SEASON, "help": "the part of the season, such as Playoffs"},
+    "--include-today": {"action": "store_true", "help": "take today's games as well as yesterday's"},
+    "--features": {"nargs": "+", "help": "columns to train on; by default all numeric and boolean ones but ids"},
+    "--exclude": {"nargs": "+", "default": (), "help": "columns not to train on"},
 }
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Add a landing folder's CSV files to the feeds in the output folder."""
-    landing.import_landing_folder(spark, args.files, args.output, args.season_type)
+    landing.append_to_feeds(spark, args.files, args.output, args.season_type)
+
+
+def _import_tables(spark: SparkSession, args: Namespace) -> None:
+    """Turn landed CSV files into typed, labelled tables by season."""
+    if args.from_feed:
+        files = (read_feed(spark, args.files, feed) for feed in ("landed_files", "play_files"))
+    else:
+        files = landing.read_folder(spark, args.files)
+    landing.import_tables(*files, args.output, args.season_types, args.threshold)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive seasons of games, plays and box scores."""
-    archive.archive_seasons(spark, args.data, args.output, args.seasons, args.redo)
+    archive.archive_seasons(spark, args.data, args.output, args.seasons, args.redo, args.season_type)
 
 
 def _trial(spark: SparkSession, args: Namespace) -> None:
     """Store one season's game list and the plays of its first games."""
-    archive.archive_first_games(spark, args.data, args.output, args.season, args.games)
+    archive.archive_first_games(spark, args.data, args.output, args.season, args.games, args.season_type)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export game lists, box scores or labels as CSV."""
-    EXPORTS[args.what](spark, args.data, args.output)
+    options = {"season_type": args.season_type} if args.what == "games" else {}
+    EXPORTS[args.what](spark, args.data, args.output, **options)
 
 
 def _play_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_feed(spark, args.files, "play_files") if args.from_feed else read_play_files(spark, args.files)
+    return read_feed(spark, args.files, "play_files") if args.from_feed else landing.read_folder(spark, args.files)[1]
 
 
 def _ingest_files(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +92,23 @@ def _label_files(spark: SparkSession, args: Namespace) -> None:
 
 def _daily_update(spark: SparkSession, args: Namespace) -> None:
     """Label the latest complete games and merge them into the store."""
-    daily.run_daily_update(spark, args.data, args.output, args.as_of, args.include_today, args.threshold)
+    options = args.as_of, args.include_today, args.threshold, args.season_type
+    daily.run_daily_update(spark, args.data, args.output, *options)
+
+
+def _daily_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Run the daily update and bring the stored form and matchup features up to date."""
+    run_daily_refresh(spark, args.data, args.output, args.as_of, args.include_today, args.threshold, args.season_type)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the increments of the keyed table in the output folder into its partitions."""
+    compact(spark, args.output)
+
+
+def _context(spark: SparkSession, args: Namespace) -> None:
+    """Write each game's rest, travel, absences, lead history and earlier meetings."""
+    features.write_context(spark, args.data, args.output, args.threshold)
 
 
 def _team_form(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +118,7 @@ def _team_form(spark: SparkSession, args: Namespace) -> None:
 
 def _training_table(spark: SparkSession, args: Namespace) -> None:
     """Write the training table of pre-game matchup features and labels."""
-    features.write_training_table(spark, args.data, args.output, args.threshold)
+    features.write_training_table(spark, args.data, args.output, args.threshold, args.context)
 
 
 def _table(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -97,28 +128,39 @@ def _table(spark: SparkSession, args: Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train classifiers, choose the best on validation, test it and save it."""
     candidates = [settings for family, members in FAMILIES.items() if family in args.families for settings in members]
-    model_choice.train_and_select(
-        _table(spark, args), args.output, args.label, args.date_column, candidates, args.tune, args.trials
-    ).show()
+    options = {name: getattr(args, name) for name in ("label", "date_column", "tune", "trials", "features", "exclude")}
+    choice = model_choice.train_and_select(_table(spark, args), args.output, candidates=candidates, **options)
+    choice.comparison().show()
+
+
+def _features(table: DataFrame, args: Namespace) -> list[str]:
+    return model_choice.feature_columns(table, features=args.features, exclude=args.exclude)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Train a model for each month on all earlier games, and score the month with it."""
     table = _table(spark, args)
     models = f"{args.output}/models"
-    scores = training.retrain_each_month(table, numeric_columns(table), args.first_month, args.as_of, models)
+    scores = training.retrain_each_month(table, _features(table, args), args.first_month, args.as_of, models)
     publish(scores, f"{args.output}/scores")
 
 
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Bet on the latest games with a model trained on the earliest."""
     table = _table(spark, args)
-    training.backtest_latest_games(table, numeric_columns(table), args.output)
+    training.backtest_latest_games(table, _features(table, args), args.output)
+
+
+def _market_backtest(spark: SparkSession, args: Namespace) -> None:
+    """Settle the logged predictions as bets at the bookmakers' best prices."""
+    run_market_backtest(spark, args.data, args.output, args.confidence, args.stake)
+    read_table(spark, f"{args.output}/report").show()
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score tomorrow's games with a saved model."""
-    prediction.predict_tomorrow(spark, args.data, args.model, args.output, args.as_of, args.update, args.store).show()
+    options = args.as_of, args.update, args.store, args.season_type
+    prediction.predict_tomorrow(spark, args.data, args.model, args.output, *options).show()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -138,42 +180,52 @@ def build_parser() -> ArgumentParser:
             options.add_argument(flag, **OPTIONS[flag])
         return options
 
-    options = command("import", _import, "--files")
-    options.add_argument("--season-type", default=defaults.REGULAR_SEASON, help="the type of the listed games")
+    command("import", _import, "--files", "--season-type")
 
-    options = command("archive", _archive, "--data")
+    options = command("import-tables", _import_tables, "--files", "--from-feed", "--threshold")
+    options.add_argument("--season-types", nargs="+", help="the parts of the season to import; by default all")
+
+    options = command("archive", _archive, "--data", "--season-type")
     options.add_argument("--seasons", nargs="+", default=defaults.SEASONS)
     options.add_argument("--redo", action="store_true", help="archive finished seasons again")
 
-    options = command("trial", _trial, "--data")
+    options = command("trial", _trial, "--data", "--season-type")
     options.add_argument("--season", required=True)
     options.add_argument("--games", type=int, default=archive.TRIAL_GAMES)
 
-    command("export", _export, "--data").add_argument("what", choices=EXPORTS)
+    command("export", _export, "--data", "--season-type").add_argument("what", choices=EXPORTS)
     command("ingest-files", _ingest_files, "--files", "--from-feed")
     command("label-files", _label_files, "--files", "--from-feed", "--threshold")
 
-    options = command("daily-update", _daily_update, "--data", "--as-of", "--threshold")
-    options.add_argument("--include-today", action="store_true", help="take today's games as well as yesterday's")
+    for name, run in (("daily-update", _daily_update), ("daily-refresh", _daily_refresh)):
+        command(name, run, "--data", "--as-of", "--include-today", "--threshold", "--season-type")
+    command("compact", _compact)
 
     options = command("team-form", _team_form, "--data")
     options.add_argument("--windows", type=int, nargs="+", default=defaults.MEAN_WINDOWS)
 
-    command("training-table", _training_table, "--data", "--threshold")
+    command("context", _context, "--data", "--threshold")
+
+    options = command("training-table", _training_table, "--data", "--threshold")
+    options.add_argument("--context", action="store_true", help="add the context features to the matchup features")
 
-    options = command("train", _train, "--table")
+    options = command("train", _train, "--table", "--features", "--exclude")
     options.add_argument("--label", default=defaults.LABEL)
     options.add_argument("--date-column", default="game_date")
     options.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
     options.add_argument("--tune", action="store_true", help="search for the settings of the tree models")
     options.add_argument("--trials", type=int, default=TRIALS, help="settings to try per tree model")
 
-    options = command("retrain", _retrain, "--table", "--as-of")
+    options = command("retrain", _retrain, "--table", "--as-of", "--features", "--exclude")
     options.add_argument("--first-month", required=True, type=date.fromisoformat, help="any day of that month")
 
-    command("backtest", _backtest, "--table")
+    command("backtest", _backtest, "--table", "--features", "--exclude")
+
+    options = command("market-backtest", _market_backtest, "--data")
+    options.add_argument("--confidence", type=float, default=STANDARD_WAGER.confidence, help="the probability to beat")
+    options.add_argument("--stake", type=float, default=STANDARD_WAGER.stake)
 
-    options = command("predict", _predict, "--data", "--as-of")
+    options = command("predict", _predict, "--data", "--as-of", "--season-type")
     options.add_argument("--model", required=True, help="the folder of a saved model")
     options.add_argument("--no-update", dest="update", action="store_false", help="do not run the daily update first")
     options.add_argument("--store", help="the folder of the daily update, by default one in the output folder")

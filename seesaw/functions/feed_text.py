@@ -19,6 +19,12 @@ def last_word(text: Column) -> Column:
     return F.substring_index(F.trim(text), " ", -1)
 
 
+def home_abbreviation(matchup: Column) -> Column:
+    """The home team of ``OWN vs. OPP`` or ``OWN @ OPP`` in capitals; null if the text has no word."""
+    word = F.when(is_home(matchup), F.substring_index(F.trim(matchup), " ", 1)).otherwise(last_word(matchup))
+    return F.nullif(F.upper(word), F.lit(""))
+
+
 def score_value(text: Column) -> Column:
     """A running score such as ``12``, ``12.0`` or `` 12 `` as a double."""
     return F.when(text.rlike(_SCORE), text.try_cast("double"))

@@ -1,59 +1,120 @@
-"""Turning a landing folder of CSV files into feeds."""
+"""Importing landed CSV files: into labelled tables by season, or into the feeds that the other jobs read."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from seesaw.defaults import REGULAR_SEASON
-from seesaw.operators.csv_files import parse_lines, with_lines
+from seesaw.defaults import LEAD_THRESHOLD, REGULAR_SEASON
+from seesaw.functions.feed_text import home_abbreviation
 from seesaw.operators.fetches import first_per_key
-from seesaw.operators.play_files import HEADERS
-from seesaw.sources.landing import LANDED_FEEDS, read_landed
-from seesaw.sources.schemas import FEED_SCHEMAS, ROW_KEYS
-from seesaw.workspace import concurrently, materialize
+from seesaw.operators.labels import label_sequences
+from seesaw.operators.landed_files import FILE_NAMES, files_of, fullest_files, listed_games, typed_lines, with_home_abbr
+from seesaw.operators.margins import play_sequences
+from seesaw.operators.schedule import current_schedule
+from seesaw.sources.feeds import read_feed
+from seesaw.sources.landing import read_landed
+from seesaw.sources.schemas import FEED_SCHEMAS, GAME_DETAILS, ROW_KEYS
+from seesaw.sources.tables import publish
+from seesaw.workspace import concurrently, materialize, on_all_cores, scratch_scope, together
+
+
+def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A landing folder's game lists and box scores, and its play-by-play files with the home team of their game."""
+    landed = {feed: read_landed(spark, folder, feed).drop("fetched_at") for feed in FILE_NAMES}
+    play_files = with_home_abbr(landed.pop("plays"), listed_games(typed_lines(landed["games"], "games")))
+    return reduce(DataFrame.union, landed.values()), play_files
+
+
+@scratch_scope()
+def import_tables(
+    landed_files: DataFrame,
+    play_files: DataFrame,
+    output_dir: str,
+    season_types: list[str] | None = None,
+    threshold: int = LEAD_THRESHOLD,
+) -> dict[str, DataFrame]:
+    """Write the listed games of ``season_types``, by default all, as typed tables by season, and return the tables.
+
+    These are ``games``, ``plays``, ``box_teams``, ``box_players`` and ``labels``. Where a game has a file in several
+    folders, the one with most usable lines counts. Malformed lines, and list or box score lines without a game id, go
+    to ``quarantine``; ``unlisted_files`` names the files of games that no list has. Each run replaces the tables.
+    """
+    spark = landed_files.sparkSession
+    files = {feed: (play_files if feed == "plays" else landed_files).select("path", "content") for feed in FILE_NAMES}
+
+    def by_season(name: str, rows: DataFrame) -> DataFrame:
+        return publish(rows, f"{output_dir}/{name}", partition_by=F.col("season"))
+
+    def parse(feed: str) -> DataFrame:
+        discarded = F.col("rejected") if feed == "plays" else F.col("game_id").isNull()
+        lines = typed_lines(on_all_cores(files[feed]), feed)
+        return materialize(lines.withColumns({"rejected": discarded, "line": F.when(discarded, F.col("line"))}))
 
-# The headers that are not simply a column's name in capitals.
-_ODD_HEADERS = {**HEADERS, "period_no": "PERIOD"}
+    lines = dict(zip(files, concurrently(spark, parse, files), strict=True))
+    listed = materialize(listed_games(lines["games"]))
+    wanted = listed if season_types is None else listed.where(F.col("season_type").isin(season_types))
+    games = by_season("games", wanted.select(*_columns("games"), "home_abbr"))
 
+    def store(feed: str) -> dict[str, DataFrame]:
+        kept = lines[feed].where(~F.col("rejected")).drop("game_id", "season")
+        chosen = fullest_files(kept).toDF("game_id", "path").join(games, "game_id")
+        rows = kept.join(materialize(chosen.select("path", "game_id", "season", "home_abbr")), "path")
+        if feed != "plays":
+            return {feed: by_season(feed, rows.select(*_columns(feed), "season"))}
+        plays = by_season(feed, rows.select(*_columns(feed), "season", "layout"))
+        labels = label_sequences(plays, play_sequences(plays, ["game_id", "season"]), threshold)
+        return {feed: plays, "labels": by_season("labels", labels)}
 
-def import_landing_folder(spark: SparkSession, folder: str, data_dir: str, season_type: str = REGULAR_SEASON) -> None:
-    """Append the folder's game lists, plays and box scores to the feeds; the game lists are of ``season_type``.
+    def report() -> dict[str, DataFrame]:
+        rejected = (rows.where("rejected").select("path", "seq", "line") for rows in lines.values())
+        unlisted = (_unlisted(files[feed], feed, listed) for feed in GAME_DETAILS)
+        parts = {"quarantine": rejected, "unlisted_files": unlisted}
+        return {name: publish(reduce(DataFrame.union, rows), f"{output_dir}/{name}") for name, rows in parts.items()}
+
+    stored, reports = together(spark, lambda: concurrently(spark, store, GAME_DETAILS), report)
+    return {name: rows for tables in ({"games": games}, *stored, reports) for name, rows in tables.items()}
+
+
+@scratch_scope()
+def append_to_feeds(spark: SparkSession, folder: str, data_dir: str, season_type: str = REGULAR_SEASON) -> None:
+    """Append a folder's game lists, plays and box scores to the feeds. Games listed without a type get ``season_type``.
 
     Each file counts as one fetch at the time it was written. Importing a file twice therefore only adds copies, which
-    every job counts once. Lines that are malformed or lack a key go to ``rejected_lines.parquet``.
+    every job counts once. Lines that are malformed or lack a key go to ``rejected_lines.parquet``. Plays get their home
+    team from the game lists imported so far. Rows are written in the order of their games, so that a scan for a few
+    games skips the rest.
     """
 
-    def import_feed(feed: str) -> None:
-        lines = materialize(_typed_lines(read_landed(spark, folder, feed), feed, season_type))
+    def append(feed: str) -> None:
+        files = read_landed(spark, folder, feed)
+        if feed == "plays":
+            listed = current_schedule(read_feed(spark, data_dir, "games"))
+            files = with_home_abbr(files, listed.withColumn("home_abbr", home_abbreviation(F.col("matchup"))))
+        known = {"game_id": F.col("file_key")}
+        if feed == "games":
+            known = {"season_type": F.coalesce("season_type", F.lit(season_type))}
+        rejected = F.col("rejected") | F.array_contains(F.array(*map(F.isnull, ROW_KEYS[feed])), True)
+        lines = typed_lines(files, feed).withColumns(known)
+        lines = materialize(lines.withColumns({"rejected": rejected, "line": F.when(rejected, F.col("line"))}))
+
         accepted = first_per_key(lines.where(~F.col("rejected")), ROW_KEYS[feed], "path", "seq")
-        accepted.to(StructType.fromDDL(FEED_SCHEMAS[feed])).write.parquet(f"{data_dir}/{feed}.parquet", mode="append")
-        rejected = lines.where("rejected").select("path", "seq", "line")
-        rejected.write.parquet(f"{data_dir}/rejected_lines.parquet/feed={feed}", mode="append")
-
-    concurrently(spark, import_feed, LANDED_FEEDS)
-
-
-def _typed_lines(files: DataFrame, feed: str, season_type: str) -> DataFrame:
-    """A game list is named after its season, and every other file after its game."""
-    if feed == "games":
-        known = {"season": F.regexp_extract("path", r"/games_([^/]*)\.csv\z", 1), "season_type": F.lit(season_type)}
-    else:
-        known = {"game_id": F.regexp_extract("path", r"([^/]*?)(?:_team|_players)?\.csv\z", 1)}
-    fields = [each for each in StructType.fromDDL(FEED_SCHEMAS[feed]) if each.name not in {*known, "seq", "fetched_at"}]
-    headers = {field.name: _ODD_HEADERS.get(field.name, field.name.upper()) for field in fields}
-
-    typed = {}
-    for field in fields:
-        # A column of counts with gaps is commonly written with decimal points.
-        is_count = isinstance(field.dataType, IntegralType)
-        text = F.regexp_replace(field.name, r"\.0*\z", "") if is_count else F.col(field.name)
-        typed[field.name] = text.try_cast(field.dataType)
-    keyless = F.array_contains(F.array(*map(F.isnull, ROW_KEYS[feed])), True)
-    return (
-        parse_lines(with_lines(files.withColumns(known)), headers)
-        .withColumns(typed)
-        .withColumn("rejected", F.col("rejected") | keyless)
-        .withColumn("line", F.when(F.col("rejected"), F.col("line")))
-    )
+        clustered = accepted.repartitionByRange(*ROW_KEYS[feed]).sortWithinPartitions(*ROW_KEYS[feed])
+        clustered.to(StructType.fromDDL(FEED_SCHEMAS[feed])).write.parquet(f"{data_dir}/{feed}.parquet", mode="append")
+        quarantined = lines.where("rejected").select("path", "seq", "line")
+        quarantined.write.parquet(f"{data_dir}/rejected_lines.parquet/feed={feed}", mode="append")
+
+    append("games")
+    concurrently(spark, append, GAME_DETAILS)
+
+
+def _columns(feed: str) -> list[str]:
+    return [name for name in StructType.fromDDL(FEED_SCHEMAS[feed]).names if name != "fetched_at"]
+
+
+def _unlisted(files: DataFrame, feed: str, listed: DataFrame) -> DataFrame:
+    named = files_of(files, feed).select("path", F.col("file_key").alias("game_id"))
+    return named.join(listed, "game_id", "left_anti")

@@ -21,13 +21,18 @@ HEADERS = {
 }
 
 
-def _csv_files(files: DataFrame) -> DataFrame:
-    """The CSV files with their game, lines, header, and the score layout that the header promises."""
+def header_layout() -> Column:
+    """The score layout that a file's ``header`` promises."""
     has = {column: F.array_contains("header", header) for column, header in HEADERS.items()}
     layout = F.when(has["home_score"] & has["away_score"], SCORES_LAYOUT).when(has["score_margin"], TEXT_LAYOUT)
+    return layout.otherwise(NO_LAYOUT)
+
+
+def _csv_files(files: DataFrame) -> DataFrame:
+    """The CSV files with their game, lines, header and layout."""
     game_id = F.regexp_replace(F.substring_index("path", "/", -1), r"\.csv\z", "")
     csv_files = with_lines(files.where(F.col("path").endswith(".csv")))
-    return csv_files.withColumns({"game_id": game_id, "layout": layout.otherwise(NO_LAYOUT)})
+    return csv_files.withColumns({"game_id": game_id, "layout": header_layout()})
 
 
 def parse_play_files(files: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import astuple
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL
-from seesaw.jobs import archive, daily, exports, play_files
+from seesaw.jobs import archive, daily, exports, landing, play_files
 from seesaw.operators import form, registers, schedule
 from seesaw.operators.fetches import TEAM_GAME
-from seesaw.operators.labels import LABEL_COLUMNS, game_labels
+from seesaw.operators.labels import LABEL_COLUMNS, MEASURES, game_labels
 from seesaw.plans import AS_OF
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.schemas import COUNTS
@@ -25,8 +25,8 @@ def _schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.current_schedule(read_feed(spark, data_dir, "games"))
 
 
-def _with_row_count(games: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    counts = rows.groupBy("game_id").agg(F.count("*").alias(name))
+def _with_row_count(games: DataFrame, rows: DataFrame, name: str, *more: Column) -> DataFrame:
+    counts = rows.groupBy("game_id").agg(F.count("*").alias(name), *more)
     return games.join(counts, "game_id", "left").fillna({name: 0})
 
 
@@ -119,6 +119,19 @@ def ingest_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("home_abbr", "line")
 
 
+def import_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the landed game lists, plays and box scores, and report each game's stored rows, points and label."""
+    files = (read_feed(spark, data_dir, feed) for feed in ("landed_files", "play_files"))
+    tables = landing.import_tables(*files, scratch_folder(spark, "import"))
+    games = _with_row_count(tables["games"], tables["plays"], "play_rows")
+    games = _with_row_count(games, tables["box_teams"], "box_team_rows", F.sum("pts").alias("team_pts"))
+    games = _with_row_count(games, tables["box_players"], "box_player_rows", F.sum("pts").alias("player_pts"))
+    return games.join(tables["labels"].drop("season"), "game_id", "left").select(
+        *("game_id", "season", "season_type", "game_date", "home_abbr"),
+        *("play_rows", "box_team_rows", "box_player_rows", "team_pts", "player_pts", LABEL, *MEASURES),
+    )
+
+
 def daily_update(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run an evening update, and report each stored game's label and rows."""
     store = scratch_folder(spark, "daily")

@@ -1,6 +1,6 @@
 """A landing folder of CSV files, as a downloader leaves them::
 
-    <season>/games_<season>.csv
+    <season>/games_<season>.csv, or in pages as games_<season>_<page>.csv
     <season>/play_by_play/<game_id>.csv
     <season>/boxscores/<game_id>_team.csv and <game_id>_players.csv
     incremental/<date>/play_by_play/... and incremental/<date>/boxscores/...
@@ -18,7 +18,6 @@ _FILES = {
     "box_teams": ("*_team.csv", "boxscores/[^/]+"),
     "box_players": ("*_players.csv", "boxscores/[^/]+"),
 }
-LANDED_FEEDS = tuple(_FILES)
 
 
 def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -35,8 +34,3 @@ def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
     )
-
-
-def read_play_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The play-by-play files in the shape of the ``play_files`` feed. They do not say who was at home."""
-    return read_landed(spark, folder, "plays").select("path", F.lit(None).cast("string").alias("home_abbr"), "content")

@@ -148,8 +148,8 @@ def test_a_landing_folder_is_ingested_and_labelled(spark, tmp_path, output):
 
 def test_an_imported_landing_folder_feeds_the_daily_update(spark, tmp_path, output):
     files = {
-        "2023-24/games_2023-24.csv": "TEAM_ID,GAME_ID,GAME_DATE,MATCHUP\n1,001,2024-03-14,A vs. B\nx,002,,\n",
-        "2023-24/play_by_play/001.csv": "PERIOD,SCOREMARGIN\n1,6\n2,-7\n",
+        "2023-24/games_2023-24.csv": "TEAM_ID,GAME_ID,GAME_DATE,MATCHUP\n1,001,2024-03-14,awy @ hom\nx,002,,\n",
+        "2023-24/play_by_play/001.csv": "PERIOD,SCOREMARGIN\n1,TIE\n1,HOM 6\n2,AWY 7\n",
         "2023-24/boxscores/001_team.csv": "GAME_ID,TEAM_ID,PTS\n1,1,99\n",
         "2023-24/boxscores/001_players.csv": "TEAM_ID,PLAYER_ID,PTS\n1,7,12.0\n1,8,\n",
     }
@@ -160,3 +160,45 @@ def test_an_imported_landing_folder_feeds_the_daily_update(spark, tmp_path, outp
     assert daily.run_daily_update(spark, feeds, output, TODAY).games_stored == 1
     assert column(read_table(spark, f"{output}/labels"), LABEL) == [True]
     assert column(read_table(spark, f"{output}/box_players"), "pts", "player_id") == [12, None]
+
+    main(["label-files", "--files", landing, "--output", f"{output}/files"])
+    assert column(read_table(spark, f"{output}/files/labels"), LABEL) == [True]
+
+
+def test_landed_files_become_tables_of_the_wanted_season_types(spark, tmp_path, output):
+    # The malformed lines are made up for the test.
+    files = {
+        "2023-24/games_2023-24_1.csv": "GAME_ID,SEASON_TYPE,GAME_DATE\n001,Playoffs,2024-05-01\n002,Pre Season,\n,x,\n",
+        "2023-24/games_2023-24_2.csv": "MATCHUP,GAME_DATE,SEASON_TYPE,GAME_ID\n hom vs. awy,2024-05-02,Playoffs,001\n",
+        "2023-24/play_by_play/001.csv": "SCOREMARGIN\nTIE\nHOM 6\nAWY 7\n",
+        "incremental/2024-05-03/play_by_play/001.csv": 'SCOREMARGIN\nTIE\n"HOM\n1,2\n',
+        "2023-24/boxscores/001_team.csv": "GAME_ID,PTS\n001,90\n",
+        "incremental/2024-05-03/boxscores/001_team.csv": "GAME_ID,PTS\n001,91.0\n",
+        "2023-24/boxscores/002_team.csv": "GAME_ID,PTS\n002,80\n",
+        "2023-24/boxscores/009_players.csv": "GAME_ID,PTS\n009,8\n",
+    }
+    landing = write_files(tmp_path / "landing", files)
+    for _ in range(2):
+        main(["import-tables", "--files", landing, "--output", output, "--season-types", "Playoffs"])
+
+    def stored(name, *columns):
+        return sorted(map(tuple, read_table(spark, f"{output}/{name}").select(*columns).collect()))
+
+    assert stored("games", "season", "game_date", "home_abbr") == [("2023-24", date(2024, 5, 2), "HOM")]
+    assert stored("labels", "game_id", LABEL, "away_max_lead") == [("001", True, 7)]
+    assert stored("box_teams", "game_id", "pts") == [("001", 91)] and stored("box_players", "pts") == []
+    assert stored("quarantine", "line") == [('"HOM',), (",x,",), ("1,2",)]
+    assert stored("unlisted_files", "game_id") == [("009",)]
+
+
+def test_playoff_games_can_be_archived_exported_and_updated(spark, data, output):
+    land(data, "games", [listed("01", YESTERDAY, season_type="Playoffs", fetched_at=LATE)])
+    commands = {
+        "archive/games": ["archive"],
+        "trial/games": ["trial", "--season", "2023-24"],
+        "export": ["export", "games"],
+        "daily-update/labels": ["daily-update", "--as-of", "2024-03-15"],
+    }
+    for table, command in commands.items():
+        main([*command, "--data", str(data), "--output", f"{output}/{command[0]}", "--season-type", "Playoffs"])
+        assert column(read_table(spark, f"{output}/{table}"), "game_id") == ["01"]
