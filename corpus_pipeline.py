@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages of ``seesaw.llm``.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last return
-the columns of their input, extra ones included. An empty table passes through every stage as an empty table.
+Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
+return the columns of their input, extra ones included. An empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _text_apart(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, beside the whole row less its text, so that no output replaces an extra column."""
+    """The columns that operators read, beside the row less its text, so that no output replaces an extra column."""
     rows = wrapped(docs, doc_id="doc_id", source="source", text="text")
     return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
 

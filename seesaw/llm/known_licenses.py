@@ -119,7 +119,7 @@ def known_texts() -> list[KnownText]:
     add("Unlicense", PUBLIC_DOMAIN, [])
     for short, name, number in _GNU:
         version = number.removesuffix(".0")
-        names = [f"{title} {mark} {version}" for title in (short, f"GNU {short}", f"GNU {name}") for mark in ("v", "version")]
+        names = map(" ".join, product((short, f"GNU {short}", f"GNU {name}"), ("v", "version"), [version]))
         headers = (_GNU_HEADER.format(work=work, name=name, version=version) for work in ("program", "library"))
         add(f"{short}-{number}", COPYLEFT, [*names, f"GNU {name} v{number}"], *headers)
     for (elements, (spelled, terms)), version in product(_COMMONS.items(), ("3.0", "4.0")):

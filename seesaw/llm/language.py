@@ -31,8 +31,8 @@ class LanguageModel:
     """A fitted identifier.
 
     An average says nothing of how much text is behind it, so the logits of a text of n subwords are multiplied by
-    ``sharpness * n ** length_power``. A guess is rejected if its probability is below ``min_score``, or if its logit leads
-    the next by less than ``min_lead``, as with a long text in none of the languages.
+    ``sharpness * n ** length_power``. A guess is rejected if its probability is below ``min_score``, or if its logit
+    leads the next by less than ``min_lead``, as with a long text in none of the languages.
     """
 
     languages: tuple[str, ...]
@@ -86,9 +86,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train by stochastic gradient descent on a sample, and calibrate on the part of it that was held back.
 
-    The sample has at most ``max_passages`` passages of 8 to 512 characters, taken from anywhere in the texts and
-    shared equally among the languages. It depends on the rows and ``seed`` only, not on their order. Calibration fits
-    the scaling of the logits, so that ``min_score`` is a true probability, and then the least lead, so that it turns away
+    The sample has at most ``max_passages`` passages of 8 to 512 characters, taken from anywhere in the texts and shared
+    equally among the languages. It depends on the rows and ``seed`` only, not on their order. Calibration fits the
+    scaling of the logits, so that ``min_score`` is a true probability, and then the least lead, so that it turns away
     the share ``false_rejections`` of the guesses that are right and that sure.
 
     Rows with a null label or without a letter teach nothing. With no other rows, the model answers ``und`` to all.

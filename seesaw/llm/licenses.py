@@ -63,7 +63,8 @@ def scan_licenses(
     text = F.coalesce(text_column, F.lit(""))
     parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[ \t\r#*/;%>-]*+\n"), F.split(text, "\n")))
     units = docs.select(F.col(id_column).alias("id"), F.posexplode(parts).alias("number", "unit"))
-    looked_up = named(units, id="id", whole=F.col("number") == 0, digest=digest).join(F.broadcast(known), "digest", "left")
+    digests = named(units, id="id", whole=F.col("number") == 0, digest=digest)
+    looked_up = digests.join(F.broadcast(known), "digest", "left")
 
     found, finding = F.col("license").isNotNull(), F.struct("license", "strictness")
     findings = looked_up.where(found | F.col("whole")).groupBy("id").agg(

@@ -179,7 +179,8 @@ def _components(suspects: DataFrame, method: MinHash) -> DataFrame:
 
     own_chunk = F.array(F.coalesce(F.pmod(F.xxhash64("node"), "chunks"), F.lit(0)))
     chunks = F.when(F.expr("node = anchor"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(own_chunk)
-    seats = named(members.join(large, "cell", "left"), node="node", component="node", cell="cell", chunk=F.explode(chunks))
+    seats = members.join(large, "cell", "left")
+    seats = named(seats, node="node", component="node", cell="cell", chunk=F.explode(chunks))
     links = store(_links(seats.withColumn("other", F.col("chunk")), suspects, method))
     components = connected_components(links)
     if large.isEmpty():

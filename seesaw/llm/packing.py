@@ -32,8 +32,8 @@ def pack_documents(
     ``start`` within the document, ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and
     ``ids`` as little-endian unsigned 32-bit numbers. Sequence ids are unique but not consecutive.
 
-    Pieces are hashed into pools of about ``pool_pieces`` or fewer, in the only shuffle, and each pool is balanced on its
-    own. Ties are settled by hash, so the result does not depend on the order or partitioning of the rows.
+    Pieces are hashed into pools of about ``pool_pieces`` or fewer, in the only shuffle, and each pool is balanced on
+    its own. Ties are settled by hash, so the result does not depend on the order or partitioning of the rows.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also if its id is null or the row is repeated. Other
     columns are ignored, and an empty table gives an empty result.
@@ -49,7 +49,8 @@ def pack_documents(
         return _seat(pool, capacity)
 
     pieces = _pieces(docs, Tokenizer.load(tokenizer_file), end_id, capacity)
-    pieces = pieces.withColumn("draw", F.xxhash64("id", "start", "ids")).withColumn("pool", F.pmod("draw", F.lit(pools)))
+    draw = F.xxhash64("id", "start", "ids")
+    pieces = pieces.withColumn("draw", draw).withColumn("pool", F.pmod("draw", F.lit(pools)))
     schema = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))).schema
     seated = pieces.groupBy("pool").applyInArrow(seat, schema)
     return seated.select(F.col("id").alias(id_column), "start", "length", "doc_tokens", "sequence_id", "offset", "ids")

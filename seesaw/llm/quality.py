@@ -45,7 +45,8 @@ class LabelModel:
             bad = documents - good
             right = np.stack([bad @ (votes == BAD), good @ (votes == GOOD)])
             cast = np.stack([bad, good]) @ ((votes == BAD) | (votes == GOOD))
-            accuracies = np.maximum((right + PRIOR_DOCUMENTS * PRIOR_ACCURACY) / (cast + PRIOR_DOCUMENTS), LEAST_ACCURACY)
+            smoothed = (right + PRIOR_DOCUMENTS * PRIOR_ACCURACY) / (cast + PRIOR_DOCUMENTS)
+            accuracies = np.maximum(smoothed, LEAST_ACCURACY)
             before, model = model, cls((good.sum() + 1) / (documents.sum() + 2), accuracies)
             if np.allclose(before.accuracies, accuracies, rtol=0, atol=1e-9):
                 break

@@ -52,7 +52,8 @@ def count_tokens(
     rare = counted.select("number", F.inline("tokens.rare")).join(vocabulary.drop("uses"), "pre_token")
     sums = rare.groupBy("number").agg(F.sum(F.col("uses") * F.col("pieces")).alias("rare"))
     n_tokens = F.col("tokens.common") + F.coalesce("rare", F.lit(0))
-    return counted.join(sums, "number", "left").select(F.col("id").alias(id_column), "n_bytes", n_tokens.alias("n_tokens"))
+    totals = named(counted.join(sums, "number", "left"), id="id", n_bytes="n_bytes", n_tokens=n_tokens)
+    return totals.withColumnRenamed("id", id_column)
 
 
 def _piece_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact top-k search over KD-trees (Friedman, Bentley and Finkel, 1977), one for each shard of the candidates.
 
-A query first searches a single shard. The k-th score found there is a floor for its final answer and is passed on to all
-other shards, where every box that cannot reach it is skipped. A task holds one shard and one block of queries, so
+A query first searches a single shard. The k-th score found there is a floor for its final answer and is passed on to
+all other shards, where every box that cannot reach it is skipped. A task holds one shard and one block of queries, so
 nothing is broadcast and both tables may be of any size.
 """
 
@@ -137,9 +137,9 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest-scoring candidates, or all if fewer: ``query_id``, ``rank`` from 1, id and ``score``.
 
-    Both tables have an integer id and a vector. If both hold whole numbers, scores are exact longs that stop at the ends
-    of that type's range; otherwise they are doubles. Ties go to the smaller id. With ``skip_own_id``, a candidate with
-    the query's id is passed over. The sizes of shards, blocks and leaves change no result.
+    Both tables have an integer id and a vector. If both hold whole numbers, scores are exact longs that stop at the
+    ends of that type's range; otherwise they are doubles. Ties go to the smaller id. With ``skip_own_id``, a candidate
+    with the query's id is passed over. The sizes of shards, blocks and leaves change no result.
 
     Rows without an id, or whose vector is null, empty or not finite, take no part. Only vectors of equal length are
     compared. A repeated candidate can take several ranks. Of queries with one id, that with the greatest vector is
@@ -164,9 +164,10 @@ def top_k(
         tiles = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
         return tiles.applyInArrow(search_tile, f"query_id long, id long, score {score_type}")
 
-    queries = store(queries.groupBy("id").agg(F.max("vector").alias("vector"))).withColumn("shard", _spread("shard", shards))
+    queries = store(queries.groupBy("id").agg(F.max("vector").alias("vector"), _spread("shard", shards).alias("shard")))
     at_home = store(search(queries.withColumn("floor", F.lit(None).cast(score_type)), math.ceil(blocks / shards)))
-    floors = at_home.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    kth_score = F.when(F.count("*") == k, F.min("score"))
+    floors = at_home.groupBy(F.col("query_id").alias("id")).agg(kth_score.alias("floor"))
     other_shards = F.explode(F.array_remove(_numbers(shards), F.col("shard")))
     elsewhere = search(queries.join(floors, "id", "left").withColumn("shard", other_shards), blocks)
 
@@ -188,7 +189,9 @@ def _numbers(count: int) -> Column:
     return F.sequence(F.lit(0), F.lit(count - 1))
 
 
-def _search_tile(asked: pa.Table, held: pa.Table, k: int, metric: Metric, skip_own_id: bool, leaf_size: int) -> pa.Table:
+def _search_tile(
+    asked: pa.Table, held: pa.Table, k: int, metric: Metric, skip_own_id: bool, leaf_size: int
+) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": asked["floor"].type})
     if not len(asked) or not len(held):
         return schema.empty_table()
