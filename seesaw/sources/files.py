@@ -67,6 +67,11 @@ class TemporaryFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._system.makeQualified(self._location).toUri().toString()
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -38,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="seesaw-"))
+        context.setCheckpointDir(configured or files.TemporaryFolder(spark, tempfile.gettempdir(), "seesaw").path)
     return configured or context.getCheckpointDir()
 
 
@@ -72,9 +73,9 @@ def ship_library(spark: SparkSession) -> None:
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{files.TemporaryFolder(spark, shared_folder(spark), 'library').path}/{package.name}-modules.zip"
-    files.create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    folder, name = files.TemporaryFolder(spark, shared_folder(spark), "library"), f"{package.name}-{uuid4().hex}.zip"
+    files.create_file(spark, f"{folder.path}/{name}", content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
     _contexts_with_library.add(spark.sparkContext)
 
 

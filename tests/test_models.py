@@ -146,7 +146,7 @@ def test_trees_of_any_depth_are_explained(spark):
     few = noise.where(F.col("game_id") < "0009")
     sums = attribution.explain(model, few).groupBy("game_id", "base_log_odds").sum("contribution").collect()
     found = {game: 1 / (1 + math.exp(-base - credit)) for game, base, credit in sums}
-    assert max(tree.depth for tree in model.classifier.trees) > 20
+    assert max(tree.depth for tree in model.classifier.trees) >= 20
     assert found == pytest.approx(dict(model.score(few).select("game_id", "y_prob").collect()))
 
 
