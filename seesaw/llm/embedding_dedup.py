@@ -136,9 +136,10 @@ def _check_cells(cells: DataFrame, nodes: DataFrame, threshold: float, chunk_vec
         chunk=F.pmod(F.xxhash64("node"), "chunks"),
         other=F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)),
     )
-    rows = seats.join(cells, "node").join(nodes.select("node", "copies", "vector"), "node")
+    rows = seats.join(cells, "node").join(nodes.select("node", "copies", "scope", "vector"), "node")
     tiles = rows.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-    return tiles.groupBy("cell", "low", "high").applyInArrow(check, "node long, partners long, root long")
+    comparable = tiles.withColumn("length", F.size("vector")).groupBy("cell", "low", "high", "scope", "length")
+    return comparable.applyInArrow(check, "node long, partners long, root long")
 
 
 def _check_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -27,6 +27,8 @@ MAX_LABELLERS = 12
 PRIOR_ACCURACY = np.array([[0.6], [0.97]])
 LEAST_ACCURACY = np.array([[0.15], [0.9]])
 PRIOR_DOCUMENTS = 4.0
+# In a text's score, the corpus-wide odds of being good count as much as this many of its words.
+PRIOR_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,11 @@ class LabelModel:
         """The probability that a document with each row of votes is good. An abstention says nothing."""
         on_bad, on_good = self.accuracies
         evidence = (votes == GOOD) @ np.log(on_good / (1 - on_bad)) + (votes == BAD) @ np.log((1 - on_good) / on_bad)
-        return _sigmoid(evidence + np.log(self.good_share / (1 - self.good_share)))
+        return _sigmoid(evidence + self.prior_log_odds)
+
+    @property
+    def prior_log_odds(self) -> float:
+        return np.log(self.good_share / (1 - self.good_share))
 
 
 @dataclass(frozen=True)
@@ -68,8 +74,11 @@ class QualityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        features = TextSignals(texts).features()
-        return pa.array(_sigmoid(features.looked_up(self.weights).means() + self.bias) * (features.lengths > 0))
+        """The mean over a few words is noisy, so a short text's score is drawn towards the share of good texts."""
+        signals = TextSignals(texts)
+        log_odds, words = signals.features().looked_up(self.weights).means() + self.bias, signals.n_words
+        steadied = (words * log_odds + PRIOR_WORDS * self.labels.prior_log_odds) / (words + PRIOR_WORDS)
+        return pa.array(_sigmoid(steadied) * (words > 0))
 
 
 def fit_quality_model(

@@ -29,6 +29,12 @@ def test_unseen_documents_are_judged_like_their_labels(labelled, model):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
+@pytest.mark.parametrize("length", [1, 3, 8])
+def test_short_clean_texts_are_kept(labelled, model, length):
+    openings = [" ".join(words_of(row.text)[:length]) for row in labelled.where("quality = 1").collect()]
+    assert np.mean(model.score(pa.array(openings)).to_numpy() >= 0.5) > 0.99
+
+
 def test_the_query_scores_its_own_corpus(spark, sample_dir, labelled):
     kept = kept_shares(queries.quality_scores(spark, sample_dir).join(labelled, "doc_id"))
     assert kept[1] > 0.99 and kept[0] < 0.05

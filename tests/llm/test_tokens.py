@@ -20,7 +20,8 @@ from seesaw.llm.tokenizer import Tokenizer, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, prose, tuples
 
 PIECES, WORDS, BYTES = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000▁.,'!1éÉΣ\u0301日😀", " ", "  ", "the", "s", "ing", "<s>", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000▁.,'!1éÉΣ\u0301日😀"]
+FRAGMENTS += [" ", "  ", "the", "s", "ing", "<s>", "<|endoftext|>"]
 
 
 @cache
