@@ -24,12 +24,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seesaw.llm.frames import named, place, store, stored, uniform, unwrapped, wrapped
+from seesaw.llm.frames import broadcast_if_small, named, place, store, stored, uniform, unwrapped, wrapped
 
 # Tokens are counted by this many leading bits of their hash, so the table of rarities has a fixed size.
 RARITY_BITS = 16
 # At most this many overlong posting lists are looked for in advance, which bounds their broadcast.
 CROWDED_LISTS = 100_000
+FEW_LINES = 4
 _BLANKS = " \t\x0b\x0c\r"
 
 
@@ -45,7 +46,8 @@ def dedup_lines(
     Lines end at line feeds, and their tokens are the distinct lower-cased words between ASCII white space. Earlier
     means in a document of smaller id, or higher up in the same one, whether or not that line stays itself. The result
     has every input row with its shortened text, ``lines_kept`` and ``lines_removed``; other input columns of these
-    names are replaced. ``chunk_lines`` is the size of the parts of a large group of similar lines and changes no result.
+    names are replaced. ``chunk_lines`` is the size of the parts of a large group of similar lines and changes no
+    result.
 
     Blank lines stay and are not counted. Null and empty texts stay as they are, and lines of any length are compared
     whole. Null ids come last, different texts under one id are ordered by their hash, and rows equal in both id and
@@ -58,7 +60,7 @@ def dedup_lines(
 
     lines = F.col("lines")
     blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: ~_has_words(lines[at]))
-    joined = rows.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
+    joined = rows.join(broadcast_if_small(kept, "kept"), "doc", "left").withColumn("lines", F.split("text", "\n"))
     joined = joined.withColumns({"blank": blank, "kept": F.coalesce("kept", F.array())})
     text = F.array_join(F.transform(F.sort_array(F.concat("kept", "blank")), lambda at: lines[at]), "\n")
     removed = F.size(lines) - F.size("blank") - F.size("kept")
@@ -86,8 +88,9 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     # Looking for odd spacing is several times cheaper than running the pattern that mends it.
     odd = reduce(operator.or_, map(content.contains, ["  ", *_BLANKS[1:]]))
     spaced = F.trim(F.when(odd, F.regexp_replace(content, f"[{_BLANKS}]+", " ")).otherwise(content))
-    firsts = lines.where(_has_words(content)).groupBy(spaced.alias("content"))
-    return firsts.agg(F.min(F.struct("doc", "number")).alias("first")).withColumn("line", F.monotonically_increasing_id())
+    copies = lines.where(_has_words(content)).groupBy(spaced.alias("content"))
+    firsts = copies.agg(F.min(F.struct("doc", "number")).alias("first"))
+    return firsts.withColumn("line", F.monotonically_increasing_id())
 
 
 def _has_words(line: Column) -> Column:
@@ -150,11 +153,12 @@ def _size_and_position(slot: str) -> tuple[Column, Column]:
 
 
 def _suspects(lines: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFrame:
-    """Rows (``cell``, ``line``) such that any two similar lines share a cell.
+    """Rows (``cell``, ``line``, ``size``) such that any two similar lines share a cell.
 
     A cell is named after one line and unites the lists which that line leads. Similar lines share most of their lists
     but few cells, so their words travel only a few times. Lists of over ``chunk_lines`` lines are recognised in a
-    sample. Their postings are marked by a negative slot, taken as hits and scattered, so that no task receives such a list.
+    sample. Their postings are marked by a negative slot, taken as hits and scattered, so that no task receives such a
+    list.
     """
     tokens, sightings = _rarest_first(_token_counts(lines)), min(4, chunk_lines)
     sample = _postings(lines.where(uniform("line") < sightings / chunk_lines), tokens, threshold)
@@ -163,17 +167,17 @@ def _suspects(lines: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFr
     crowds = F.broadcast(store(crowds.drop("seen")))
 
     marked = F.when(F.col("leader").isNull(), F.col("slot")).otherwise(-F.col("slot"))
-    postings = named(_postings(lines, tokens, threshold).join(crowds, "key", "left"), key="key", line="line", slot=marked)
+    postings = _postings(lines, tokens, threshold).join(crowds, "key", "left").withColumn("slot", marked).drop("leader")
     scatter_or_gather = F.when(F.col("slot") < 0, F.col("key").bitwiseXOR(F.xxhash64("line"))).otherwise(F.col("key"))
     hits = _hits(postings.withColumn("key", scatter_or_gather), threshold)
     hits = hits.withColumn("least", F.min("line").over(Window.partitionBy("key")))
     hits = hits.withColumn("key", scatter_or_gather).join(crowds, "key", "left")
 
     size, _ = _size_and_position("slot")
-    needed = F.least(size - _breakable(size, threshold), F.lit(2))
-    per_cell = hits.groupBy("line", F.coalesce("leader", "least").alias("cell"), needed.alias("needed")).count()
+    per_cell = hits.groupBy("line", size.alias("size"), F.coalesce("leader", "least").alias("cell")).count()
     per_cell = per_cell.withColumn("hits", F.sum("count").over(Window.partitionBy("line")))
-    return per_cell.where("hits >= needed").select("cell", "line")
+    needed = F.least(F.col("size") - _breakable(F.col("size"), threshold), F.lit(2))
+    return per_cell.where(F.col("hits") >= needed).select("cell", "line", "size")
 
 
 def _hits(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -193,19 +197,22 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, c
     A large cell is cut into chunks. Nearly all lines of a group of near copies find a match in their own chunk, and
     only the others go on to every other chunk.
     """
-    large = suspects.groupBy("cell").agg(F.ceil(F.count("*") / chunk_lines).alias("chunks")).where("chunks > 1")
-    members = suspects.join(store(large), "cell", "left").fillna(1, "chunks").join(lines, "line")
-    members = store(members.withColumn("chunk", F.pmod(F.xxhash64("line"), "chunks")))
+    cells = store(suspects.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1"))
+    seats = suspects.join(cells, "cell").withColumn("chunks", F.ceil(F.col("members") / chunk_lines))
+    seats = store(seats.withColumn("chunk", F.pmod(F.xxhash64("line"), "chunks")))
+    members = store(lines.join(broadcast_if_small(seats), "line"))
 
     def in_chunks(rows: DataFrame) -> DataFrame:
         """Lines travel as text. A generator keeps Spark from moving the hashing into the join, once for each pair."""
-        return rows.repartition("cell", "chunk").withColumn("hashes", F.explode(F.array(_hashes())))
+        hashes = F.when(F.col("members") > FEW_LINES, _hashes())
+        return rows.repartition("cell", "chunk").withColumn("hashes", F.explode(F.array(hashes)))
 
     def matched(probes: DataFrame, others: DataFrame) -> DataFrame:
-        """Hashes turn a pair down quickly, and the words themselves have the last say."""
-        sizes, words = (F.size("a.hashes"), F.size("b.hashes")), (_words("a.content"), _words("b.content"))
+        """Among more than a few lines, hashes turn a pair down quickly. The words themselves have the last say."""
+        sizes, words = (F.col("a.size"), F.col("b.size")), (_words("a.content"), _words("b.content"))
         possible = F.expr("a.line != b.line AND b.first < a.first") & _lengths_fit(*sizes, threshold)
-        likely = _enough(F.size(F.array_intersect("a.hashes", "b.hashes")), *sizes, threshold)
+        shared_hashes = F.size(F.array_intersect("a.hashes", "b.hashes"))
+        likely = F.col("a.hashes").isNull() | _enough(shared_hashes, *sizes, threshold)
         similar = F.when(possible & likely, _enough(F.size(F.array_intersect(*words)), *sizes, threshold))
         meets = F.expr("a.cell = b.cell AND a.chunk = b.chunk") & similar
         return in_chunks(probes).alias("a").join(in_chunks(others).alias("b"), meets, "left_semi").select("line")
