@@ -18,29 +18,45 @@ from seesaw.llm.quality import fit_quality_model, keep_good
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on this corpus rejects, and those without a word."""
+    """Drop the documents that a classifier trained on this corpus rejects, and those without a word.
+
+    Each row is judged by its whole text alone, so repeated rows share their fate and other columns may be null.
+    """
     return keep_good(docs, fit_quality_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and the documents that have no word left."""
+    """Remove lines that nearly repeat an earlier one, and the documents that have no word left.
+
+    Earlier means a smaller ``doc_id``, with null last. Rows equal in id and text are one document and get the same
+    text. ``n_chars`` is counted anew.
+    """
     cleaned = dedup_lines(_text_apart(docs), threshold=0.8)
     return _with_new_text(cleaned.where("lines_kept > 0"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of documents that share 80% of their five-word shingles."""
+    """Keep one row of each group of documents that share 80% of their five-word shingles.
+
+    That is the row of the smallest id, with null last. Of repeated rows one stays, and texts without a word all stay.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, repeat and cut documents until each source has its budget of words. A repeat keeps its ``doc_id``."""
+    """Drop, repeat and cut documents until each source has its budget of words. A repeat keeps its ``doc_id``.
+
+    The null source has a budget like any other, and texts without a word go. ``n_chars`` is counted anew.
+    """
     plan = queries.training_mix(_text_apart(docs))
     return _with_new_text(mixed_documents(plan))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return the pieces of the training sequences with their ids."""
+    """Tokenize every row and return the pieces of the training sequences with their ids.
+
+    A long text is cut into several pieces, a null or empty one is the end token alone, and a repeat is packed again.
+    """
     return queries.training_pieces(docs)
 
 

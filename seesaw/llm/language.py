@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.llm.arrays import Ragged, Words, code_points, from_bytes, on_texts, struct_of, tally, utf8_bytes
-from seesaw.llm.frames import broadcast_if_small, named, store, uniform
+from seesaw.llm.frames import named, store, uniform
 
 UNDETERMINED = "und"
 BUCKET_BITS = 17
@@ -138,9 +138,11 @@ def _subwords(texts: pa.Array) -> tuple[Ragged, Ragged]:
 def _sample_passages(rows: DataFrame, max_passages: int, seed: int) -> pa.Table:
     texts_per_label = store(rows.groupBy("label").count())
     share = max_passages / max(texts_per_label.count(), 1)
+    if share < 1:
+        raise ValueError("max_passages must allow at least one passage per language")
     wanted = F.least(F.floor(share / F.col("count") + uniform("key")), F.lit(PASSAGES_PER_TEXT))
     keyed = rows.withColumn("key", F.xxhash64("id", "text", F.lit(seed)))
-    keyed = keyed.join(broadcast_if_small(texts_per_label), "label")
+    keyed = keyed.join(F.broadcast(texts_per_label), "label")
     draws = keyed.where(wanted > 0).withColumn("draw", F.explode(F.sequence(F.lit(1), wanted)))
 
     shortest, longest = PASSAGE_CHARACTERS
