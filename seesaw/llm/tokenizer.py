@@ -1,7 +1,9 @@
 """Published tokenizers, applied once per distinct pre-token instead of once per text.
 
 A pre-token is a stretch of text that is encoded the same wherever it stands. Texts are cut before each space that
-follows a visible character, since no piece of a word-based vocabulary reaches across that place.
+follows a visible character, since no piece of a word-based vocabulary reaches across that place. They are also cut
+before line feeds, full stops and commas wherever the tokenizer's own rules split, which leaves far fewer distinct
+pre-tokens.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +23,13 @@ import tokenizers
 from seesaw.llm.arrays import Ragged, Words, from_bytes, utf8_bytes
 
 # A Python worker remembers the ids of at most this many pre-tokens, and of at most this many bytes of them.
-REMEMBERED_PRE_TOKENS = 1_500_000
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_PRE_TOKENS = 1_000_000
+REMEMBERED_BYTES = 16 << 20
 _PRE_TOKENS_AT_ONCE = 8192
 
 # White space beyond ASCII, and the sign that SentencePiece writes for a space.
-_WIDE_SPACES = "\x85\xa0 ᠎" + "".join(map(chr, range(0x2000, 0x200C))) + "    ▁　"
-_TRIAL_TEXTS = ["It is one of the best,  isn't it?\n 12 345 ", " in the  café \t of a ▁ b"]
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
+_TRIAL_TEXTS = ["It is one of the best,  isn't it?\n 12 345 ", " in the\u00a0 café \t of a ▁ b"]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -53,10 +55,14 @@ class Tokenizer:
         return tokenizer
 
     def pre_tokens(self, texts: pa.Array) -> Words:
-        if lead := _engine(self).lead:
-            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(lead, texts, ""))
+        engine = _engine(self)
+        if engine.lead:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(engine.lead, texts, ""))
         content = utf8_bytes(texts)
         starts = np.append(_spaces_after_visible(content.values), True)
+        for mark, splits_after in engine.marks.items():
+            before = np.flatnonzero(content.values[1:] == ord(mark))
+            starts[before + 1] = splits_after[content.values[before]]
         starts[content.offsets] = True
         cuts = np.flatnonzero(starts)
         return Words.of(from_bytes(Ragged(content.values, cuts)), np.diff(np.searchsorted(cuts, content.offsets)))
@@ -80,6 +86,18 @@ class _JsonEngine:
         self._library.no_padding()
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        added = "".join(token.content for token in self._library.get_added_tokens_decoder().values())
+        marks = [mark for mark in "\n.," if mark not in added and self._library.pre_tokenizer is not None]
+        self.marks = {mark: self._splits_after(mark) for mark in marks}
+
+    def _splits_after(self, mark: str) -> np.ndarray:
+        """For each byte, whether it is a visible ASCII character that the tokenizer always parts from ``mark``."""
+        splits = np.zeros(256, bool)
+        splits[33:127] = True
+        for byte, following in product(range(33, 127), "a1 "):
+            spans = self._library.pre_tokenizer.pre_tokenize_str(chr(byte) + mark + following)
+            splits[byte] &= any(end == 1 for _, (_, end) in spans)
+        return splits
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -90,6 +108,8 @@ class _JsonEngine:
 class _SentencePieceEngine:
     """Most models put a space before a text. ``lead`` makes it explicit, so that a first word is like any other."""
 
+    marks: dict[str, np.ndarray] = {}
+
     def __init__(self, content: bytes):
         self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
         opening = self._library.encode("a", out_type=str)
@@ -166,6 +186,6 @@ def _spaces_after_visible(content: np.ndarray) -> np.ndarray:
     marks[1:] &= content[:-1] > 32
     after_wide = np.flatnonzero(marks[1:] & (content[:-1] > 127)) + 1
     last_three = sum(content.take(after_wide - 1 - back, mode="clip").astype(np.int32) << 8 * back for back in range(3))
-    spaces = [int.from_bytes(space.encode()) for space in _WIDE_SPACES]
+    spaces = [int.from_bytes(chr(space).encode()) for space in _WIDE_SPACES]
     marks[after_wide[np.isin(last_three, spaces) | np.isin(last_three & 0xFFFF, spaces)]] = False
     return marks
