@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seesaw.workspace import ship_library
 
 # Texts are worked on in slices of about this size, which bounds the temporary arrays. No text is ever split.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -157,8 +157,10 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 def on_texts(spark: SparkSession, work: Callable[[pa.Array], pa.Array], text: Column | str, result: str) -> Column:
     """A column of type ``result`` that ``work`` computes from ``slices`` of ``text``. Broken UTF-8 reads as U+FFFD."""
 
-    def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in slices(texts)])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(work, slices(texts))
+        pa.default_memory_pool().release_unused()
 
     ship_library(spark)
     return F.arrow_udf(by_slices, result)(F.make_valid_utf8(text))
