@@ -15,6 +15,7 @@ from seesaw.llm.frames import named
 from seesaw.llm.tokenizer import Tokenizer
 
 ID_BYTES = 4
+POOLS_PER_TASK = 16
 
 
 def pack_documents(
@@ -51,8 +52,11 @@ def pack_documents(
     pieces = _pieces(docs, Tokenizer.load(tokenizer_file), end_id, capacity)
     draw = F.xxhash64("id", "start", "ids")
     pieces = pieces.withColumn("draw", draw).withColumn("pool", F.pmod("draw", F.lit(pools)))
+    # Pools are few and large, so they are dealt in turn; hashing would give some tasks several and others none.
+    tasks = min(pools, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), pools // POOLS_PER_TASK))
+    pieces = pieces.withColumn("task", (F.col("pool") % tasks).cast("int")).repartitionById(tasks, "task")
     schema = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))).schema
-    seated = pieces.groupBy("pool").applyInArrow(seat, schema)
+    seated = pieces.groupBy("task", "pool").applyInArrow(seat, schema)
     return seated.select(F.col("id").alias(id_column), "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 
