@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seesaw.llm.arrays import Ragged, matrix, scramble
 from seesaw.llm.components import connected_components, smallest_reachable, with_heads
-from seesaw.llm.frames import named, store, stored
+from seesaw.llm.frames import chunks_for, named, store, stored
 from seesaw.llm.vectors import is_finite
 from seesaw.workspace import ship_library
 
@@ -67,7 +67,7 @@ def near_duplicate_vectors(
     threshold: float = 0.98,
     within: str | None = None,
     miss_rate: float = 1e-6,
-    chunk_vectors: int = 512,
+    chunk_vectors: int = 1024,
     seed: int = 42,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -128,7 +128,7 @@ def _check_cells(cells: DataFrame, nodes: DataFrame, threshold: float, chunk_vec
         return _check_tile(tile, threshold)
 
     members = cells.select("node", F.explode("cells").alias("cell"))
-    large = members.groupBy("cell").agg(F.ceil(F.count("*") / chunk_vectors).alias("chunks")).where("chunks > 1")
+    large = members.groupBy("cell").agg(chunks_for(F.count("*"), chunk_vectors).alias("chunks")).where("chunks > 1")
     seats = named(
         members.join(store(large), "cell", "left").fillna(1, "chunks"),
         node="node",

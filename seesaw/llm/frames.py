@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from seesaw.workspace import scratch_folder, scratch_scope
 
-# The most narrow rows, or numbers in lists, that are ever broadcast on request: some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
-BROADCAST_LISTED = 8_000_000
-
 # In force only while a table is being stored.
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -56,15 +52,6 @@ def _write(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def broadcast_if_small(rows: DataFrame, list_column: str | None = None) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if a count proves it small; if not, the join shuffles.
-
-    Spark's own limit looks at the small side alone. This higher one is for joins whose other side holds all the text.
-    """
-    count, listed = rows.agg(F.count("*"), F.sum(F.size(list_column) if list_column else F.lit(0))).first()
-    return F.broadcast(rows) if count <= BROADCAST_ROWS and (listed or 0) <= BROADCAST_LISTED else rows
-
-
 def named(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """Only the given columns, under the given names, so that no other input column can clash with working names."""
     return rows.select([(F.col(it) if isinstance(it, str) else it).alias(name) for name, it in columns.items()])
@@ -91,3 +78,12 @@ def place(identifier: Column | str, content: Column | str) -> Column:
 def uniform(*keys: Column | str) -> Column:
     """A number from 0 to below 1 that looks random and depends on ``keys`` alone, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / F.lit(float(2**53))
+
+
+def chunks_for(members: Column, most_per_chunk: int) -> Column:
+    """Into how many chunks a group is cut whose members are compared with each other.
+
+    The number grows with the root of the size, so a middling group is already shared among tasks while the chunks of a
+    large one are few and full. From ``most_per_chunk`` members per chunk on, it grows in proportion.
+    """
+    return F.greatest(F.ceil(members / most_per_chunk), F.floor(F.sqrt(members) / 3))
