@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from seesaw.llm.arrays import Ragged, Words, matrix, on_texts, scramble, struct_of
 from seesaw.llm.components import connected_components, with_heads
-from seesaw.llm.frames import named, place, store, stored, unwrapped, wrapped
+from seesaw.llm.frames import chunks_for, named, place, store, stored, unwrapped, wrapped
 
 _SHINGLES_AT_ONCE = 512
 
@@ -174,7 +174,8 @@ def _components(suspects: DataFrame, method: MinHash) -> DataFrame:
     """
     members = suspects.select("node", "size", "typical", F.explode("cells").alias("cell"))
     anchor = F.max_by("node", F.struct("typical", "node"))
-    cells = members.groupBy("cell").agg(_chunks(F.col("size"), method).alias("chunks"), anchor.alias("anchor"))
+    wanted = F.greatest(_chunks(F.col("size"), method), chunks_for(F.count("*"), method.chunk_sets))
+    cells = members.groupBy("cell").agg(wanted.alias("chunks"), anchor.alias("anchor"))
     large = store(cells.where("chunks > 1"))
 
     own_chunk = F.array(F.coalesce(F.pmod(F.xxhash64("node"), "chunks"), F.lit(0)))
