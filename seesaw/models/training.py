@@ -78,7 +78,7 @@ class TrainingSet:
         Each partition adds a set of histograms to every shuffle; growing their number with the square root of the games
         balances that cost against the rows per task.
         """
-        inputs, partitions = list(self.preprocessor.features), 1 + math.ceil(math.sqrt(self.size) / 32)
+        inputs, partitions = list(self.preprocessor.features), math.ceil(math.sqrt(self.size) / 32)
         rows = self.rows.repartition(partitions, "game_id").sortWithinPartitions("game_id")
         return Scaler({}, {}), inputs, self._examples(rows, inputs)
 
