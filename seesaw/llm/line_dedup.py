@@ -24,12 +24,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seesaw.llm.frames import broadcast_if_small, named, place, store, stored, uniform, unwrapped, wrapped
+from seesaw.llm.frames import named, place, store, stored, uniform, unwrapped, wrapped
 
 # Tokens are counted by this many leading bits of their hash, so the table of rarities has a fixed size.
 RARITY_BITS = 16
 # At most this many overlong posting lists are looked for in advance, which bounds their broadcast.
 CROWDED_LISTS = 100_000
+# In a cell of at most this many lines, hashing the words would cost more than it saves.
 FEW_LINES = 4
 _BLANKS = " \t\x0b\x0c\r"
 
@@ -60,7 +61,7 @@ def dedup_lines(
 
     lines = F.col("lines")
     blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: ~_has_words(lines[at]))
-    joined = rows.join(broadcast_if_small(kept, "kept"), "doc", "left").withColumn("lines", F.split("text", "\n"))
+    joined = rows.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
     joined = joined.withColumns({"blank": blank, "kept": F.coalesce("kept", F.array())})
     text = F.array_join(F.transform(F.sort_array(F.concat("kept", "blank")), lambda at: lines[at]), "\n")
     removed = F.size(lines) - F.size("blank") - F.size("kept")
@@ -188,7 +189,7 @@ def _hits(postings: DataFrame, threshold: Fraction) -> DataFrame:
     most_shared = shared_before + F.least(size - position, other_size - other_position)
     promising = _lengths_fit(size, other_size, threshold) & _enough(most_shared, size, other_size, threshold)
     meets = F.expr("a.key = b.key") & F.when(F.expr("a.line = b.line"), F.col("a.slot") < 0).otherwise(promising)
-    return postings.alias("a").join(postings.alias("b").hint("shuffle_hash"), meets, "left_semi")
+    return postings.alias("a").join(postings.alias("b"), meets, "left_semi")
 
 
 def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFrame:
@@ -199,8 +200,7 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, c
     """
     cells = store(suspects.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1"))
     seats = suspects.join(cells, "cell").withColumn("chunks", F.ceil(F.col("members") / chunk_lines))
-    seats = store(seats.withColumn("chunk", F.pmod(F.xxhash64("line"), "chunks")))
-    members = store(lines.join(broadcast_if_small(seats), "line"))
+    members = store(lines.join(seats, "line").withColumn("chunk", F.pmod(F.xxhash64("line"), "chunks")))
 
     def in_chunks(rows: DataFrame) -> DataFrame:
         """Lines travel as text. A generator keeps Spark from moving the hashing into the join, once for each pair."""
@@ -211,9 +211,11 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, c
         """Among more than a few lines, hashes turn a pair down quickly. The words themselves have the last say."""
         sizes, words = (F.col("a.size"), F.col("b.size")), (_words("a.content"), _words("b.content"))
         possible = F.expr("a.line != b.line AND b.first < a.first") & _lengths_fit(*sizes, threshold)
-        shared_hashes = F.size(F.array_intersect("a.hashes", "b.hashes"))
+        # A difference builds one hash set, an intersection two.
+        shared_hashes = sizes[0] - F.size(F.array_except("a.hashes", "b.hashes"))
+        shared_words = sizes[0] - F.size(F.array_except(*words))
         likely = F.col("a.hashes").isNull() | _enough(shared_hashes, *sizes, threshold)
-        similar = F.when(possible & likely, _enough(F.size(F.array_intersect(*words)), *sizes, threshold))
+        similar = F.when(possible & likely, _enough(shared_words, *sizes, threshold))
         meets = F.expr("a.cell = b.cell AND a.chunk = b.chunk") & similar
         return in_chunks(probes).alias("a").join(in_chunks(others).alias("b"), meets, "left_semi").select("line")
 
