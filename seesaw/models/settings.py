@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import Estimator
@@ -66,12 +66,23 @@ class Forest:
     min_leaf_rows: int = 2
     max_features: str = "sqrt"
 
-    def estimator(self, rows: int) -> Estimator:
+    @property
+    def _leaf_rows(self) -> int:
         """MLlib limits only the size of a leaf; leaves of half ``min_split_rows`` enforce that limit as well."""
+        return max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2))
+
+    def canonical(self, features: int) -> Forest:
+        """The one setting that stands for all that grow the very same forest on so many features."""
+        same_draws = math.ceil(math.log2(max(features, 2))) == math.ceil(math.sqrt(features))
+        max_features = "sqrt" if self.max_features == "log2" and same_draws else self.max_features
+        return replace(self, min_split_rows=2, min_leaf_rows=self._leaf_rows, max_features=max_features)
+
+    def estimator(self, rows: int) -> Estimator:
+        """Every tree draws a bootstrap sample of the rows and, for each split, its own features."""
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=DEEPEST_TREE if self.max_depth is None else self.max_depth,
-            minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
+            minInstancesPerNode=self._leaf_rows,
             featureSubsetStrategy=self.max_features,
             maxBins=TREE_BINS,
             seed=SEED,

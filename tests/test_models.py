@@ -109,6 +109,20 @@ def test_drawn_settings_are_distinct_repeatable_and_cover_the_choices(family):
     }
 
 
+def test_settings_that_grow_the_same_forest_share_their_fits(training, monkeypatch):
+    first = Forest(trees=4, max_depth=8, min_split_rows=10, min_leaf_rows=1, max_features="log2")
+    twin, other = replace(first, min_leaf_rows=4, max_features="sqrt"), replace(first, min_split_rows=5)
+    assert first.canonical(4) == twin.canonical(4) != other.canonical(4)
+    assert first.canonical(30) != twin.canonical(30)
+    folds = training.folds(2)
+    expected = [np.mean([fold.roc_auc(settings) for fold in folds]) for settings in (first, other, twin)]
+
+    fitted, fit = [], TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", lambda games, settings: fitted.append(settings) or fit(games, settings))
+    assert search.score_settings(training, [first, other, twin], 2) == pytest.approx(expected, abs=1e-12)
+    assert len(fitted) == 4
+
+
 def test_trials_score_what_direct_fits_on_the_other_folds_score(training):
     candidates = [Forest(trees=10, max_depth=3), Boosting(rounds=2, max_depth=2, row_share=0.8, min_split_gain=0.2)]
     rows, expected = materialize(with_folds(training.rows, 3)), np.zeros(len(candidates))
