@@ -61,7 +61,7 @@ def dedup_lines(
 
     lines = F.col("lines")
     blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: ~_has_words(lines[at]))
-    joined = rows.join(kept, "doc", "left").withColumn("lines", F.split("text", "\n"))
+    joined = rows.drop("text").join(kept, "doc", "left").withColumn("lines", F.split(F.col("row")[text_column], "\n"))
     joined = joined.withColumns({"blank": blank, "kept": F.coalesce("kept", F.array())})
     text = F.array_join(F.transform(F.sort_array(F.concat("kept", "blank")), lambda at: lines[at]), "\n")
     removed = F.size(lines) - F.size("blank") - F.size("kept")
@@ -83,19 +83,19 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, chunk_lines: int) -> DataF
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each ``content``, in lower case with single spaces, with the place of its ``first`` use and a ``line`` number."""
+    """Each distinct line's ``content`` in lower case with single spaces, its ``first`` place and a ``line`` number."""
     content = F.col("content")
-    lines = docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "content"))
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+    firsts = lines.where(_has_words(content)).groupBy(content).agg(F.min(F.struct("doc", "number")).alias("first"))
     # Looking for odd spacing is several times cheaper than running the pattern that mends it.
     odd = reduce(operator.or_, map(content.contains, ["  ", *_BLANKS[1:]]))
     spaced = F.trim(F.when(odd, F.regexp_replace(content, f"[{_BLANKS}]+", " ")).otherwise(content))
-    copies = lines.where(_has_words(content)).groupBy(spaced.alias("content"))
-    firsts = copies.agg(F.min(F.struct("doc", "number")).alias("first"))
-    return firsts.withColumn("line", F.monotonically_increasing_id())
+    return named(firsts, content=F.lower(spaced), first="first", line=F.monotonically_increasing_id())
 
 
 def _has_words(line: Column) -> Column:
-    return line.rlike(r"\S")
+    """The first character settles nearly every line, which spares decoding it for the pattern."""
+    return (line >= "!") | line.rlike(r"\S")
 
 
 def _words(content: str = "content") -> Column:
@@ -103,7 +103,7 @@ def _words(content: str = "content") -> Column:
 
 
 def _hashes() -> Column:
-    return F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
+    return F.transform(_words(), lambda word: F.xxhash64(word))
 
 
 def _bucket(word_hash: Column) -> Column:
@@ -127,7 +127,8 @@ def _rarest_first(counts: dict[int, int]) -> Column:
         # An array that cannot hold nulls is sorted unboxed.
         return word_hash.bitwiseXOR(F.shiftleft(F.coalesce(table[_bucket(word_hash)], F.lit(0)), 64 - RARITY_BITS))
 
-    return F.sort_array(F.transform(_hashes(), ranked))
+    # Spark interprets everything inside a transform, so repeats are removed outside it, in generated code.
+    return F.sort_array(F.array_distinct(F.transform(_hashes(), ranked)))
 
 
 def _breakable(size: Column, threshold: Fraction) -> Column:
@@ -204,7 +205,7 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, c
 
     def in_chunks(rows: DataFrame) -> DataFrame:
         """Lines travel as text. A generator keeps Spark from moving the hashing into the join, once for each pair."""
-        hashes = F.when(F.col("members") > FEW_LINES, _hashes())
+        hashes = F.when(F.col("members") > FEW_LINES, F.array_distinct(_hashes()))
         return rows.repartition("cell", "chunk").withColumn("hashes", F.explode(F.array(hashes)))
 
     def matched(probes: DataFrame, others: DataFrame) -> DataFrame:

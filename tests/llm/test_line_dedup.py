@@ -55,6 +55,12 @@ def test_worked_cases_without_python(spark, plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans(result))
 
 
+def test_lines_that_differ_only_in_case_and_spacing_are_copies(spark):
+    rows = [(1, "Été\n\x01\nOne Two"), (2, " éTÉ\r\n\t\n\x01 \none \t two\none")]
+    expected = [(1, rows[0][1], 3, 0), (2, "\t\none", 1, 3)]
+    assert tuples(dedup_lines(documents(spark, rows), threshold=1)) == tuples(expected)
+
+
 def test_an_empty_table_and_a_threshold_out_of_range(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
