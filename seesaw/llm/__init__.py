@@ -1,8 +1,8 @@
 """Preparing text corpora and their embeddings for the training of language models.
 
-Label and filter: ``language``, ``quality``, ``licenses``, ``token_counts``.
-Deduplicate and search: ``line_dedup``, ``minhash``, ``embedding_dedup``, ``top_k``.
-Assemble: ``mixing``, ``packing``.
+Label and filter: ``language``, ``quality``, ``licenses``, ``token_counts``, ``filters``, ``filter_audit``.
+Deduplicate, search and compress: ``line_dedup``, ``minhash``, ``embedding_dedup``, ``top_k``, ``vector_codes``.
+Assemble: ``mixing``, ``packing``, ``sharding``.
 
 ``queries`` applies each operator to the tables of a data folder. Nothing else in the library depends on this package.
 """

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.llm.embedding_dedup import near_duplicate_vectors
+from seesaw.llm.filter_audit import audit_filters
+from seesaw.llm.filters import document_facts, standard_filters, with_labels
+from seesaw.llm.frames import store
 from seesaw.llm.language import fit_language_model, identify_languages
 from seesaw.llm.licenses import scan_licenses
 from seesaw.llm.line_dedup import dedup_lines
@@ -13,12 +16,16 @@ from seesaw.llm.minhash import MinHash, near_duplicate_groups
 from seesaw.llm.mixing import plan_mix, weights_in_turn, word_count
 from seesaw.llm.packing import pack_documents
 from seesaw.llm.quality import fit_quality_model, score_quality
+from seesaw.llm.sharding import NumberedRows, read_shards, write_shards
 from seesaw.llm.token_counts import count_tokens
 from seesaw.llm.tokenizer import tokenizer_path
 from seesaw.llm.top_k import top_k
+from seesaw.llm.vector_codes import compress_vectors
 from seesaw.llm.vectors import quantised
+from seesaw.workspace import scratch_folder
 
 CONTEXT_TOKENS = 4096
+SHARDS = 8
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +104,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the production mix takes from every document."""
     plan = training_mix(read_documents(spark, data_dir))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector as four bytes, with its squared error, that of its label, and the codebooks' digest."""
+    codes, codebooks = compress_vectors(read_embeddings(spark, data_dir), parts=4, rounds=4, carry=["label"])
+    codes = store(codes).withColumn("label", F.struct("label"))
+    by_label = store(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    return codes.join(by_label, "label").select("vec_id", code, "error", "label_error", digest)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of the five standard filters removes at each step of each of their 120 orders."""
+    facts = document_facts(read_documents(spark, data_dir), part=F.coalesce("lang", F.lit("")))
+    facts = with_labels(facts, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    audit = audit_filters(facts, standard_filters(), "part", kinds={"good": F.col("good"), "toxic": F.col("toxic")})
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document, with its size and checksum, as read back from shards of equal rows."""
+    path = f"{scratch_folder(spark, 'shards')}/documents"
+    write_shards(NumberedRows.in_file_order(spark, f"{data_dir}/documents.parquet"), path, SHARDS)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return read_shards(spark, path).select(
+        "doc_id",
+        (F.octet_length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "row_number",
+    )

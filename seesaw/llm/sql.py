@@ -63,3 +63,81 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 5
 """
+
+# Assigns every part to the nearest entry of ``books_{0}``, and moves the entries to the means as ``books_{1}``.
+_K_MEANS_ROUND = """
+nearest_{0} AS MATERIALIZED (
+    SELECT vec_id, label, part, p.v, entry,
+        (list_dot_product(p.v, p.v) - 2 * list_dot_product(p.v, b.v) + list_dot_product(b.v, b.v))::BIGINT AS squared
+    FROM parts p JOIN books_{0} b USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY squared, entry) = 1
+),
+books_{1} AS MATERIALIZED (
+    SELECT part, entry, list(mean ORDER BY place) AS v
+    FROM (
+        SELECT part, entry, place, floor(sum(x) / count(*)) AS mean
+        FROM (SELECT part, entry, unnest(v) AS x, generate_subscripts(v, 1) AS place FROM nearest_{0}) GROUP BY ALL
+    )
+    GROUP BY part, entry
+    UNION ALL
+    SELECT * FROM books_{0} ANTI JOIN nearest_{0} USING (part, entry)
+),
+"""
+
+PRODUCT_CODES = f"""
+WITH steps AS (
+    SELECT vec_id, label, row_number() OVER (ORDER BY vec_id) - 1 AS place,
+        list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS v, len(embedding) // 4 AS width
+    FROM embeddings WHERE {_FINITE}
+),
+parts AS MATERIALIZED (
+    SELECT vec_id, label, place, part, v[part * width + 1:(part + 1) * width] AS v FROM steps, range(4) AS _(part)
+),
+books_0 AS (SELECT part, place AS entry, v FROM parts WHERE place < 256),
+{"".join(_K_MEANS_ROUND.format(done, done + 1) for done in range(5))}
+digest AS (
+    SELECT sha256(string_agg(array_to_string(v::BIGINT[], ','), ',' ORDER BY part, entry)) AS codebooks_sha256
+    FROM books_4
+)
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(squared)::BIGINT AS error,
+    (sum(sum(squared)) OVER (PARTITION BY label))::BIGINT AS label_error, (FROM digest) AS codebooks_sha256
+FROM nearest_4 GROUP BY vec_id, label
+"""
+
+FILTER_STEPS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+),
+outcomes AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, filter_order[:step - 1], '') = failed AS arrives
+    FROM judged, orders, range(1, 6) AS _(step) WHERE length(filter_order) = 5
+),
+counted AS (
+    SELECT part, filter_order, step::INT AS step,
+        count(*) FILTER (arrives AND NOT fails) AS kept,
+        count(*) FILTER (arrives AND fails) AS removed,
+        count(*) FILTER (NOT arrives AND fails) AS redundant,
+        count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+        count(*) FILTER (arrives AND fails AND quality = 1) AS good_lost,
+        count(*) FILTER (arrives AND fails AND toxic = 1) AS toxic_lost
+    FROM outcomes GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""

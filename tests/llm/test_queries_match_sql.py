@@ -11,12 +11,14 @@ STATEMENTS = [
     (queries.embedding_dedup, sql.EMBEDDING_GROUPS),
     (queries.minhash_dedup, sql.SHINGLE_GROUPS),
     (queries.top_k_search, sql.HIGHEST_INNER_PRODUCTS),
+    (queries.vector_compression, sql.PRODUCT_CODES),
+    (queries.filter_interactions, sql.FILTER_STEPS),
 ]
 
 
 @pytest.mark.parametrize(("query", "statement"), STATEMENTS, ids=[query.__name__ for query, _ in STATEMENTS])
 def test_query_matches_its_sql(spark, sample_dir, query, statement):
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "labels"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
         assert_same_rows(query(spark, sample_dir), pa.table(connection.sql(statement)))
