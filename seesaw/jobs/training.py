@@ -17,7 +17,7 @@ from seesaw.models.settings import Logistic, Settings
 from seesaw.models.training import TooFewGames, TrainingSet
 from seesaw.operators import betting
 from seesaw.operators.metrics import evaluate
-from seesaw.operators.splits import TEST, TRAIN, distinct_games, only, split_by_time
+from seesaw.operators.splits import TEST, distinct_games, only, split_by_time
 from seesaw.sources.tables import Commits, publish
 from seesaw.workspace import concurrently, materialize, small_table
 
@@ -30,7 +30,7 @@ MONTHLY_SCHEMA = "game_id string, model_month date, train_rows bigint, y_true bo
 
 def train_and_save(games: DataFrame, features: Sequence[str], path: str, settings: Settings = SERVING_MODEL) -> Model:
     """Fit one model on the train split of ``games`` and save it with its scores on every split."""
-    model = TrainingSet.prepare(only(TRAIN, games), features).fit(settings)
+    model = TrainingSet.of_splits(games, features).fit(settings)
     results = evaluate(materialize(model.score(games)), by=["split"]).collect()
     model = replace(model, metrics={row["split"]: row.asDict() for row in results})
     model.save(games.sparkSession, path)
@@ -92,7 +92,7 @@ def backtest_latest_games(
     Writes and returns the ``bets``, and writes a JSON ``summary`` of the test metrics and the total return.
     """
     games = split_by_time(table)
-    model = TrainingSet.prepare(only(TRAIN, games), features).fit(settings)
+    model = TrainingSet.of_splits(games, features).fit(settings)
     bets = publish(betting.with_bets(model.score(only(TEST, games)), wager), f"{output_dir}/bets")
     reports = {"test_metrics": evaluate(bets, by=()), "returns": betting.backtest(bets, (), wager)}
     summary = {name: report.first().asDict() for name, report in reports.items()}

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
-from pyspark.ml import classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.models.settings import KINDS, Settings, is_ensemble
-from seesaw.operators.cleaning import Preprocessor, Scaler
+from seesaw.models.settings import KINDS, Custom, Settings, is_ensemble
+from seesaw.operators.cleaning import Preprocessor
 from seesaw.sources.tables import Commits, new_data_folder
 from seesaw.workspace import small_table
 
@@ -18,41 +19,69 @@ DECISION_CUTOFF = 0.5
 TOP_FEATURES = 20
 
 
-def feature_vector(inputs: list[str]) -> Column:
-    """The inputs as the vector that MLlib reads. MLlib cannot do without any, so none become a single 0."""
-    return array_to_vector(F.array(*inputs or [F.lit(0.0)])).alias("features")
+def probability_in(classified: DataFrame) -> Column:
+    """The probability of true in a classifier's output. A bare margin is squashed, which keeps its order and sign."""
+    if "probability" in classified.columns:
+        return vector_to_array("probability")[1]
+    return 1 / (1 + F.exp(-vector_to_array("rawPrediction")[1]))
 
 
 @dataclass(frozen=True)
 class Model:
-    """An MLlib classifier with its settings, the preparation that it was trained behind, and its recorded scores."""
+    """A named pipeline of a ``CleanerModel``, a ``VectorizerModel`` and a classifier, with its settings and scores."""
 
+    name: str
     settings: Settings
-    preprocessor: Preprocessor
-    scaler: Scaler
-    inputs: list[str]
-    classifier: classification.ProbabilisticClassificationModel
+    pipeline: PipelineModel
     metrics: dict = field(default_factory=dict)
 
     @property
     def kind(self) -> str:
-        """``logistic``, ``naive_bayes``, ``random_forest`` or ``boosted_trees``."""
+        """``logistic``, ``naive_bayes``, ``random_forest``, ``boosted_trees`` or ``custom``."""
         return self.settings.kind
 
+    @property
+    def preprocessor(self) -> Preprocessor:
+        """The names of the raw features, and how they are cleaned."""
+        return self.pipeline.stages[0].preprocessor
+
+    @property
+    def inputs(self) -> list[str]:
+        """The features that the classifier sees, in its order."""
+        return self.pipeline.stages[1].inputs
+
+    @property
+    def classifier(self) -> Transformer:
+        return self.pipeline.stages[2]
+
+    @property
+    def trees(self) -> int:
+        """The number of decision trees; 0 for a model of another sort."""
+        if isinstance(self.classifier, DecisionTreeClassificationModel):
+            return 1
+        return getattr(self.classifier, "getNumTrees", 0)
+
     def prepare(self, games: DataFrame) -> DataFrame:
         """The games with their features as the classifier sees them."""
-        return self.scaler.apply(self.preprocessor.apply(games))
+        cleaner, vectorizer, _ = self.pipeline.stages
+        return vectorizer.scaler.apply(cleaner.transform(games))
+
+    def vectors(self, games: DataFrame, *columns: str) -> DataFrame:
+        """The named ``columns`` of the games, and the vector ``features`` that the classifier reads."""
+        return PipelineModel(self.pipeline.stages[:2]).transform(games).select(*columns, "features")
 
     def score(self, games: DataFrame) -> DataFrame:
         """Replace the features, which are found by name, with ``y_prob`` and ``y_pred``."""
-        others = [name for name in games.columns if name not in self.preprocessor.features]
-        vectors = self.prepare(games).select(F.struct(*others).alias("game"), feature_vector(self.inputs))
-        scored = self.classifier.transform(vectors).select("game.*", vector_to_array("probability")[1].alias("y_prob"))
+        features = self.preprocessor.features
+        others = F.struct(*(name for name in games.columns if name not in features))
+        classified = self.pipeline.transform(games.select(others.alias("_game"), *features))
+        scored = classified.select("_game.*", probability_in(classified).alias("y_prob"))
         return scored.withColumn("y_pred", F.col("y_prob") > DECISION_CUTOFF)
 
     def weights(self, top: int | None = None) -> dict[str, float]:
-        """The ``top`` features, largest first: by share of the gain from splits, or by signed logistic coefficient."""
-        values = self.classifier.featureImportances if is_ensemble(self.settings) else self.classifier.coefficients
+        """The ``top`` features, largest first: by share of the gain from splits, or by signed coefficient."""
+        has_trees = is_ensemble(self.settings) or self.trees
+        values = self.classifier.featureImportances if has_trees else self.classifier.coefficients
         weights = dict.fromkeys(self.preprocessor.features, 0.0)
         weights.update(zip(self.inputs, values.toArray().tolist(), strict=False))
         return {name: weights[name] for name in sorted(weights, key=lambda name: (-abs(weights[name]), name))[:top]}
@@ -71,32 +100,31 @@ class Model:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at ``path``. An earlier one serves until the save is complete, and is kept."""
-        folder = new_data_folder()
-        self.classifier.save(f"{path}/{folder}")
-        Commits(spark, path).add(
-            {
-                "kind": self.kind,
-                "parameters": asdict(self.settings),
-                "preprocessor": asdict(self.preprocessor),
-                "scaler": asdict(self.scaler),
-                "inputs": self.inputs,
-                "metrics": self.metrics,
-                "classifier": {"class": type(self.classifier).__name__, "folder": folder},
-            }
-        )
+        folder, parameters = new_data_folder(), dict(vars(self.settings))
+        self.pipeline.save(f"{path}/{folder}/pipeline")
+        if isinstance(self.settings, Custom):
+            Pipeline(stages=[parameters.pop("classifier")]).save(f"{path}/{folder}/untrained")
+        described = {"name": self.name, "kind": self.kind, "features": self.preprocessor.features}
+        Commits(spark, path).add(described | {"parameters": parameters, "metrics": self.metrics, "folder": folder})
+
+    def save_metrics(self, spark: SparkSession, path: str) -> None:
+        """Record the present scores with this model, which has been saved at ``path`` before."""
+        version, saved = _saved(spark, path)
+        Commits(spark, path).add(saved | {"metrics": self.metrics}, after=version)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
         """The current model at ``path``, of whichever kind."""
-        _, saved = Commits(spark, path).latest()
-        if "classifier" not in saved:
-            raise FileNotFoundError(f"no model has been saved at {path}")
-        stored = saved["classifier"]
-        return cls(
-            KINDS[saved["kind"]](**saved["parameters"]),
-            Preprocessor.from_dict(saved["preprocessor"]),
-            Scaler(**saved["scaler"]),
-            saved["inputs"],
-            getattr(classification, stored["class"]).load(f"{path}/{stored['folder']}"),
-            saved["metrics"],
-        )
+        _, saved = _saved(spark, path)
+        folder, parameters = f"{path}/{saved['folder']}", saved["parameters"]
+        if saved["kind"] == Custom.kind:
+            (parameters["classifier"],) = Pipeline.load(f"{folder}/untrained").getStages()
+        settings = KINDS[saved["kind"]](**parameters)
+        return cls(saved["name"], settings, PipelineModel.load(f"{folder}/pipeline"), saved["metrics"])
+
+
+def _saved(spark: SparkSession, path: str) -> tuple[int, dict]:
+    version, saved = Commits(spark, path).latest()
+    if "folder" not in saved:
+        raise FileNotFoundError(f"no model pipeline has been saved at {path}")
+    return version, saved

@@ -1,8 +1,10 @@
-"""The four kinds of classifier, their settings, and the MLlib estimators that these stand for."""
+"""The kinds of classifier, their settings, and the MLlib estimators that these stand for."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -13,6 +15,8 @@ from seesaw.defaults import SEED
 
 DEEPEST_TREE = 30
 TREE_BINS = 32
+# The column that marks the validation games among the examples of a fit that may stop early.
+HELD_OUT = "held_out"
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,12 @@ class Forest:
     max_features: str = "sqrt"
 
     @property
-    def _leaf_rows(self) -> int:
+    def depth(self) -> int:
+        """The depth that MLlib is given."""
+        return DEEPEST_TREE if self.max_depth is None else self.max_depth
+
+    @property
+    def leaf_rows(self) -> int:
         """MLlib limits only the size of a leaf; leaves of half ``min_split_rows`` enforce that limit as well."""
         return max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2))
 
@@ -75,14 +84,14 @@ class Forest:
         """The one setting that stands for all that grow the very same forest on so many features."""
         same_draws = math.ceil(math.log2(max(features, 2))) == math.ceil(math.sqrt(features))
         max_features = "sqrt" if self.max_features == "log2" and same_draws else self.max_features
-        return replace(self, min_split_rows=2, min_leaf_rows=self._leaf_rows, max_features=max_features)
+        return replace(self, min_split_rows=2, min_leaf_rows=self.leaf_rows, max_features=max_features)
 
     def estimator(self, rows: int) -> Estimator:
         """Every tree draws a bootstrap sample of the rows and, for each split, its own features."""
         return RandomForestClassifier(
             numTrees=self.trees,
-            maxDepth=DEEPEST_TREE if self.max_depth is None else self.max_depth,
-            minInstancesPerNode=self._leaf_rows,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.leaf_rows,
             featureSubsetStrategy=self.max_features,
             maxBins=TREE_BINS,
             seed=SEED,
@@ -92,7 +101,11 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with logistic loss and weighted positives, without early stopping."""
+    """Gradient-boosted trees with logistic loss and weighted positives.
+
+    With ``early_stopping``, training ends at the first round that fails to lower the loss on the validation games by
+    the share ``min_improvement``, and that round is dropped. The rounds before it are the same as without.
+    """
 
     kind: ClassVar[str] = "boosted_trees"
     scaled: ClassVar[bool] = False
@@ -115,9 +128,12 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_split_gain: float = 0.0
+    early_stopping: bool = False
+    min_improvement: float = 0.0
 
     def estimator(self, rows: int) -> Estimator:
         """A leaf's weight is taken as its rows, features are drawn per split, and MLlib states gain per row."""
+        stopping = {"validationIndicatorCol": HELD_OUT, "validationTol": self.min_improvement}
         return GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.max_depth,
@@ -129,14 +145,49 @@ class Boosting:
             maxBins=TREE_BINS,
             seed=SEED,
             weightCol="boosting_weight",
+            **(stopping if self.early_stopping else {}),
         )
 
 
-type Settings = Logistic | GaussianBayes | Forest | Boosting
+@dataclass(frozen=True)
+class Custom:
+    """Any other MLlib classifier, or pipeline that ends in one, with MLlib's usual names for its columns.
+
+    It is unweighted unless its ``weightCol`` is ``balanced_weight`` or ``boosting_weight``.
+    """
+
+    kind: ClassVar[str] = "custom"
+
+    classifier: Estimator
+    scaled: bool = False
+
+    def estimator(self, rows: int) -> Estimator:
+        """PySpark's default seed differs from process to process, so one that was left open is fixed here."""
+        unseeded = self.classifier.hasParam("seed") and not self.classifier.isSet("seed")
+        return self.classifier.copy({self.classifier.getParam("seed"): SEED} if unseeded else {})
+
+
+type Settings = Logistic | GaussianBayes | Forest | Boosting | Custom
+type Candidates = Mapping[str, Settings | Estimator] | Sequence[Settings | Estimator]
 
 BASELINES = (Logistic(), GaussianBayes())
 ENSEMBLES = (Forest(), Boosting())
-KINDS = {settings.kind: type(settings) for settings in (*BASELINES, *ENSEMBLES)}
+KINDS = {family.kind: family for family in (Logistic, GaussianBayes, Forest, Boosting, Custom)}
+
+
+def by_name(candidates: Candidates) -> dict[str, Settings]:
+    """The settings under distinct names, with a bare estimator taken as ``Custom``.
+
+    Unnamed candidates are called after their kind, and further ones of a kind get a number, as in ``random_forest_2``.
+    """
+    if isinstance(candidates, Mapping):
+        return {name: Custom(each) if isinstance(each, Estimator) else each for name, each in candidates.items()}
+    named, seen = {}, Counter()
+    for each in candidates:
+        kind = Custom.kind if isinstance(each, Estimator) else each.kind
+        seen[kind] += 1
+        named[kind if seen[kind] == 1 else f"{kind}_{seen[kind]}"] = each
+    return by_name(named)
 
 
 def is_ensemble(settings: Settings) -> bool:

@@ -1,92 +1,125 @@
-"""Fitting models on training games, and checking them by cross-validation."""
+"""Fitting models on training games, measuring them, and checking them by cross-validation."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from threading import Lock
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.defaults import FOLDS
-from seesaw.models.model import Model, feature_vector
-from seesaw.models.settings import BASELINES, Boosting, Forest, GaussianBayes, Settings
+from seesaw.models.model import Model
+from seesaw.models.settings import BASELINES, HELD_OUT, Boosting, Candidates, Forest, GaussianBayes, Settings, by_name
+from seesaw.models.stages import ClassWeigherModel, CleanerModel, Vectorizer, VectorizerModel
 from seesaw.operators import metrics, splits
-from seesaw.operators.cleaning import Preprocessor, Scaler
+from seesaw.operators.cleaning import Preprocessor
+from seesaw.operators.splits import TRAIN, VALIDATION, only
 from seesaw.workspace import checkpointed, concurrently, materialize
 
-# Column metadata that spares MLlib a scan for the number of classes.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# What a classifier can read of a game.
+_EXAMPLE = ("label", "features", "balanced_weight", "boosting_weight")
 
 
 class TooFewGames(ValueError):
     """The games do not suffice for what was asked, for instance because only one class occurs."""
 
 
+def require_both_classes(games: DataFrame, purpose: str) -> tuple[int, int]:
+    """The numbers of false and of true labels, neither of which may be 0."""
+    negatives, positives = splits.class_counts(games)
+    if not (negatives and positives):
+        raise TooFewGames(f"{purpose} needs both classes, but has {negatives} false and {positives} true labels")
+    return negatives, positives
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training games with their label in ``y_true``, filled and clipped by a preprocessor learned from them alone."""
+    """Training games with their label in ``y_true``, filled and clipped by a preprocessor learned from them alone.
+
+    The raw ``validation`` games, if there are any, may end boosting early or rank its settings, but shape no tree.
+    """
 
     rows: DataFrame
     preprocessor: Preprocessor
     negatives: int
     positives: int
+    validation: DataFrame | None = None
     _preparing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def prepare(cls, train: DataFrame, features: Sequence[str], exempt: Collection[str] = ()) -> TrainingSet:
         """Learn the preparation of ``features``, leaving those in ``exempt`` unclipped."""
-        negatives, positives = splits.class_counts(train)
-        if not (negatives and positives):
-            raise TooFewGames(f"training needs both classes, but has {negatives} false and {positives} true labels")
+        negatives, positives = require_both_classes(train, "training")
         preprocessor = Preprocessor.fit(train, features, exempt=exempt, size=negatives + positives)
         return cls(preprocessor.apply(train.select("game_id", "y_true", *features)), preprocessor, negatives, positives)
 
+    @classmethod
+    def of_splits(cls, games: DataFrame, features: Sequence[str], exempt: Collection[str] = ()) -> TrainingSet:
+        """``prepare`` the train split of ``games``, and keep their validation split beside it."""
+        return replace(cls.prepare(only(TRAIN, games), features, exempt), validation=only(VALIDATION, games))
+
     @property
     def size(self) -> int:
         """The number of games."""
         return self.negatives + self.positives
 
-    def fit(self, settings: Settings) -> Model:
-        """Fit one model with MLlib. Fits that run side by side share one copy of the examples."""
+    def fit(self, settings: Settings, name: str | None = None) -> Model:
+        """Fit one model with MLlib, named after its kind by default. Fits side by side share their examples."""
         with self._preparing:
-            scaler, inputs, examples = self._scaled if settings.scaled else self._unscaled
+            vectorizer, examples = self._scaled if settings.scaled else self._unscaled
+            if isinstance(settings, Boosting) and settings.early_stopping:
+                held_out = self.validation_examples.withColumn(HELD_OUT, F.lit(True))
+                examples = examples.withColumn(HELD_OUT, F.lit(False)).union(held_out)
         estimator = settings.estimator(self.size)
-        if not inputs and isinstance(settings, GaussianBayes):
+        if not vectorizer.inputs and isinstance(settings, GaussianBayes):
             # Without a feature the posterior is the prior, which a bare intercept gives and a normal density cannot.
             estimator = LogisticRegression()
-        return Model(settings, self.preprocessor, scaler, inputs, estimator.fit(examples))
+        stages = [CleanerModel.of(self.preprocessor), vectorizer, estimator.fit(examples)]
+        return Model(name or settings.kind, settings, PipelineModel(stages))
 
-    def fit_all(self, candidates: Sequence[Settings]) -> list[Model]:
-        """Fit several models side by side."""
-        return concurrently(self.rows.sparkSession, self.fit, candidates)
+    def fit_all(self, candidates: Candidates) -> list[Model]:
+        """Fit several models side by side; see ``by_name`` for their names."""
+        named = by_name(candidates)
+        return concurrently(self.rows.sparkSession, lambda name: self.fit(named[name], name), named)
+
+    @cached_property
+    def validation_examples(self) -> DataFrame:
+        """The validation games as a tree model reads them. Each weighs 1, so that their loss is the plain one."""
+        if self.validation is None or self.validation.isEmpty():
+            raise TooFewGames("there are no validation games; make the training set with TrainingSet.of_splits")
+        vectors = self._plain_vectorizer.transform(self.preprocessor.apply(self.validation))
+        return checkpointed(ClassWeigherModel.of(1, 1).transform(vectors).select(*_EXAMPLE))
+
+    @property
+    def _plain_vectorizer(self) -> VectorizerModel:
+        return Vectorizer(self.preprocessor.features, scaled=False).fit(self.rows)
 
     @cached_property
-    def _scaled(self) -> tuple[Scaler, list[str], DataFrame]:
-        scaler = Scaler.fit(self.rows, self.preprocessor.features)
-        return scaler, scaler.varying, self._examples(scaler.apply(self.rows), scaler.varying)
+    def _scaled(self) -> tuple[VectorizerModel, DataFrame]:
+        vectorizer = Vectorizer(self.preprocessor.features).fit(self.rows)
+        return vectorizer, self._examples(vectorizer.transform(self.rows))
 
     @cached_property
-    def _unscaled(self) -> tuple[Scaler, list[str], DataFrame]:
+    def _unscaled(self) -> tuple[VectorizerModel, DataFrame]:
         """Trees draw rows by their place in a partition, so a seed repeats only if the layout does.
 
         Each partition adds a set of histograms to every shuffle; growing their number with the square root of the games
         balances that cost against the rows per task.
         """
-        inputs, partitions = list(self.preprocessor.features), math.ceil(math.sqrt(self.size) / 32)
+        vectorizer, partitions = self._plain_vectorizer, math.ceil(math.sqrt(self.size) / 32)
         rows = self.rows.repartition(partitions, "game_id").sortWithinPartitions("game_id")
-        return Scaler({}, {}), inputs, self._examples(rows, inputs)
+        return vectorizer, self._examples(vectorizer.transform(rows))
 
-    def _examples(self, rows: DataFrame, inputs: list[str]) -> DataFrame:
+    def _examples(self, vectors: DataFrame) -> DataFrame:
         """MLlib reads its input several times and ships its lineage with every job, so that is cut here."""
-        weights = splits.class_weights(self.negatives, self.positives)
-        label = F.col("y_true").cast("double").alias("label", metadata=_TWO_CLASSES)
-        return checkpointed(rows.withColumns(weights).select(label, feature_vector(inputs), *weights))
+        return checkpointed(ClassWeigherModel.of(self.negatives, self.positives).transform(vectors).select(*_EXAMPLE))
 
     def folds(self, count: int = FOLDS) -> list[Fold]:
         """The stratified folds. Classes are dealt in turn, so the sizes of the folds follow without counting."""
@@ -96,7 +129,7 @@ class TrainingSet:
 
         def fold(number: int) -> Fold:
             sizes = (size - len(range(number, size, count)) for size in (self.negatives, self.positives))
-            others = TrainingSet(rows.where(F.col("fold") != number), self.preprocessor, *sizes)
+            others = TrainingSet(rows.where(F.col("fold") != number), self.preprocessor, *sizes, self.validation)
             return Fold(others, rows.where(F.col("fold") == number))
 
         return [fold(number) for number in range(count)]
@@ -112,33 +145,56 @@ class Fold:
     def roc_auc(self, settings: Forest | Boosting) -> float:
         """The exact ROC area, on this fold, of trees fitted on the others."""
         exact = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
-        return exact.evaluate(self.others.fit(settings).classifier.transform(self._examples))
+        examples = self.examples.withColumn("label", F.col("y_true").cast("double"))
+        return exact.evaluate(self.others.fit(settings).classifier.transform(examples))
 
     @cached_property
-    def _examples(self) -> DataFrame:
-        features = feature_vector(list(self.others.preprocessor.features))
-        return checkpointed(self.held_out.select(F.col("y_true").cast("double").alias("label"), features))
+    def examples(self) -> DataFrame:
+        """The fold's ``y_true``, and its ``features`` as a tree model reads them."""
+        return checkpointed(self.others._plain_vectorizer.transform(self.held_out).select("y_true", "features"))
 
 
 def predictions_of(models: Sequence[Model], games: DataFrame) -> DataFrame:
-    """Every model's predictions for ``games``, with its kind in ``model`` and its place, from 1, in ``model_order``."""
+    """Every model's predictions for ``games``, with its name in ``model`` and its place, from 1, in ``model_order``."""
     scored = (
-        model.score(games).withColumns({"model": F.lit(model.kind), "model_order": F.lit(order)})
+        model.score(games).withColumns({"model": F.lit(model.name), "model_order": F.lit(order)})
         for order, model in enumerate(models, 1)
     )
     return reduce(DataFrame.unionByName, scored)
 
 
-def held_out_predictions(training: TrainingSet, candidates: Sequence[Settings], folds: int = FOLDS) -> DataFrame:
+def measured(models: Sequence[Model], games: DataFrame) -> list[Model]:
+    """The models with their scores on each split of ``games`` added to their ``metrics``."""
+    predictions = materialize(predictions_of(models, games))
+    results = metrics.evaluate(predictions, by=["model_order", "model", "split"]).collect()
+
+    def scores(order: int) -> dict[str, dict]:
+        return {row["split"]: row.asDict() for row in results if row["model_order"] == order}
+
+    return [replace(model, metrics=model.metrics | scores(order)) for order, model in enumerate(models, 1)]
+
+
+def ranked(models: Sequence[Model], metric: str) -> list[Model]:
+    """``measured`` models by descending validation score. An undefined score comes last, and ties keep their order."""
+
+    def shortfall(model: Model) -> float:
+        score = model.metrics[VALIDATION][metric]
+        return math.inf if score is None else -score
+
+    return sorted(models, key=shortfall)
+
+
+def held_out_predictions(training: TrainingSet, candidates: Candidates, folds: int = FOLDS) -> DataFrame:
     """``predictions_of`` the candidates for each training game, weighted, scaled and fitted without the game's fold."""
 
     def predict(fold: Fold) -> DataFrame:
-        return materialize(predictions_of([fold.others.fit(settings) for settings in candidates], fold.held_out))
+        models = [fold.others.fit(settings, name) for name, settings in by_name(candidates).items()]
+        return materialize(predictions_of(models, fold.held_out))
 
     return reduce(DataFrame.unionByName, concurrently(training.rows.sparkSession, predict, training.folds(folds)))
 
 
-def cross_validate(training: TrainingSet, candidates: Sequence[Settings] = BASELINES, folds: int = FOLDS) -> DataFrame:
+def cross_validate(training: TrainingSet, candidates: Candidates = BASELINES, folds: int = FOLDS) -> DataFrame:
     """One row per model and metric: the score on each fold, and their mean and population deviation."""
     scores = metrics.evaluate(held_out_predictions(training, candidates, folds), by=["model", "fold"])
     score = F.col("score")
