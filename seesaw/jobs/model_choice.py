@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from seesaw.defaults import FOLDS, LABEL, SPLIT_SHARES
+from seesaw.models.boosting import race, standard_stages
 from seesaw.models.model import Model
 from seesaw.models.search import TRIALS, random_search
-from seesaw.models.settings import BASELINES, ENSEMBLES, Logistic, Settings, is_ensemble
-from seesaw.models.training import TooFewGames, TrainingSet, cross_validate, predictions_of
-from seesaw.operators.metrics import HEADLINE_METRICS, evaluate
+from seesaw.models.settings import BASELINES, ENSEMBLES, Boosting, Candidates, Logistic, Settings, by_name, is_ensemble
+from seesaw.models.training import TooFewGames, TrainingSet, cross_validate, measured, ranked
+from seesaw.operators.metrics import HEADLINE_METRICS
 from seesaw.operators.profiling import quality_report
 from seesaw.operators.splits import TEST, TRAIN, VALIDATION, only, split_by_time
 from seesaw.sources.tables import Commits, publish
-from seesaw.workspace import concurrently, materialize, small_table, together
+from seesaw.workspace import concurrently, small_table, together
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,7 @@ class Choice:
         for order, model in enumerate(self.models, 1):
             validated = (model.metrics[VALIDATION][metric] for metric in HEADLINE_METRICS)
             tested = (model.metrics.get(TEST, {}).get(metric) for metric in ("accuracy", "roc_auc"))
-            records.append((model.kind, order, *self.sizes.values(), *validated, model is self.winner, *tested))
+            records.append((model.name, order, *self.sizes.values(), *validated, model is self.winner, *tested))
         return small_table(self.spark, records, COMPARISON_SCHEMA)
 
     def report(self) -> DataFrame:
@@ -59,9 +60,9 @@ class Choice:
                 for split, games in self.sizes.items()
                 for metric in HEADLINE_METRICS
             ]
-            if is_ensemble(model.settings) or isinstance(model.settings, Logistic):
+            if model.trees or isinstance(model.settings, Logistic):
                 lines += [("importance", name, self.sizes[TRAIN], weight) for name, weight in model.weights().items()]
-            records += [(model.kind, *line, model is self.winner) for line in lines]
+            records += [(model.name, *line, model is self.winner) for line in lines]
         return small_table(self.spark, records, REPORT_SCHEMA)
 
 
@@ -85,18 +86,21 @@ def train_and_select(
     output_dir: str,
     label: str = LABEL,
     date_column: str = "game_date",
-    candidates: Sequence[Settings] = (*BASELINES, *ENSEMBLES),
+    candidates: Candidates = (*BASELINES, *ENSEMBLES),
     tune: bool = False,
     trials: int = TRIALS,
     shares: Sequence[float] = SPLIT_SHARES,
     metric: str = "roc_auc",
     features: Sequence[str] | None = None,
     exclude: Collection[str] = (),
+    full_search: bool = False,
 ) -> Choice:
     """Fit the candidates on the earliest games, choose by ``metric`` on the next, and test the winner on the latest.
 
     See ``feature_columns`` for ``features`` and ``exclude``. Without a ``game_id``, each distinct row is a game.
-    With ``tune``, tree settings are searched for. The earliest candidate wins a tie, and the winner is not refitted.
+    With ``tune``, tree settings are searched for: a forest's by cross-validation, and those of boosting in a race on
+    the validation games. ``full_search`` cross-validates boosting too and fits each leaf size of a forest apart, which
+    takes far longer. The earliest candidate wins a tie, and the winner is not refitted.
 
     Writes the table's ``profile``, the winning ``model`` and a JSON ``summary``.
     """
@@ -107,38 +111,40 @@ def train_and_select(
     sizes = dict.fromkeys((TRAIN, VALIDATION, TEST), 0) | dict(games.groupBy("split").count().collect())
     if not sizes[VALIDATION]:
         raise TooFewGames("there are no validation games to choose a model on")
-    training = TrainingSet.prepare(only(TRAIN, games), feature_columns(table, label, features, [*exclude, date_column]))
+    training = TrainingSet.of_splits(games, feature_columns(table, label, features, [*exclude, date_column]))
+    named = by_name(candidates)
 
-    def fit(settings: Settings) -> Model:
-        if tune and is_ensemble(settings):
-            return random_search(training, type(settings), trials).best
-        return training.fit(settings)
+    def fit(name: str) -> Model:
+        if not (tune and is_ensemble(named[name])):
+            return training.fit(named[name], name)
+        if isinstance(named[name], Boosting) and not full_search:
+            return replace(race(training, standard_stages(trials)).best, name=name)
+        found = random_search(training, type(named[name]), trials, share_leaf_sizes=not full_search)
+        return replace(found.best, name=name)
 
     models, fold_scores, _ = together(
         spark,
-        lambda: concurrently(spark, fit, candidates),
-        lambda: _cross_validate_baselines(training, candidates),
+        lambda: concurrently(spark, fit, named),
+        lambda: _cross_validate_baselines(training, named),
         lambda: publish(quality_report(table, "training_table"), f"{output_dir}/profile"),
     )
-    models = _measured(models, games.where(F.col("split") != TEST))
-    scores = [model.metrics[VALIDATION][metric] for model in models]
-    best = scores.index(max(scores, key=lambda score: -1 if score is None else score))
-    winner = models[best] = _measured([models[best]], only(TEST, games))[0]
+    models = measured(models, games.where(F.col("split") != TEST))
+    best = list(named).index(ranked(models, metric)[0].name)
+    winner = models[best] = measured([models[best]], only(TEST, games))[0]
     winner.save(spark, f"{output_dir}/model")
 
-    trees = [model for model in models if is_ensemble(model.settings)]
     summary = {
-        "best_model": winner.kind,
+        "best_model": winner.name,
         "best_model_metrics": winner.metrics,
-        "models_trained": [model.kind for model in models],
+        "models_trained": list(named),
         "split_rows": sizes,
         "train_comparison": [model.metrics[TRAIN] for model in models],
         "validation_comparison": [model.metrics[VALIDATION] for model in models],
         "cross_validation": fold_scores,
-        "top_features": {model.kind: model.weights(SUMMARY_FEATURES) for model in trees},
+        "top_features": {model.name: model.weights(SUMMARY_FEATURES) for model in models if model.trees},
     }
     Commits(spark, f"{output_dir}/summary").add(summary)
-    log.info("chose %s; on the test games it scores %s", winner.kind, winner.metrics.get(TEST))
+    log.info("chose %s; on the test games it scores %s", winner.name, winner.metrics.get(TEST))
     return Choice(spark, models, winner, sizes)
 
 
@@ -146,19 +152,9 @@ def _with_game_id(table: DataFrame) -> DataFrame:
     return table if "game_id" in table.columns else table.withColumn("game_id", F.md5(F.to_json(F.struct("*"))))
 
 
-def _cross_validate_baselines(training: TrainingSet, candidates: Sequence[Settings]) -> list[dict]:
+def _cross_validate_baselines(training: TrainingSet, candidates: dict[str, Settings]) -> list[dict]:
     """This is only reported, so it is skipped rather than refused when a class is too small for the folds."""
-    baselines = [settings for settings in candidates if not is_ensemble(settings)]
+    baselines = {name: settings for name, settings in candidates.items() if not is_ensemble(settings)}
     if not baselines or min(training.negatives, training.positives) < FOLDS:
         return []
     return [row.asDict() for row in sorted(cross_validate(training, baselines).collect())]
-
-
-def _measured(models: Sequence[Model], games: DataFrame) -> list[Model]:
-    """The models with their scores on each split of ``games`` added to their ``metrics``."""
-    results = evaluate(materialize(predictions_of(models, games)), by=["model_order", "model", "split"]).collect()
-
-    def scores(order: int) -> dict[str, dict]:
-        return {row["split"]: row.asDict() for row in results if row["model_order"] == order}
-
-    return [replace(model, metrics=model.metrics | scores(order)) for order, model in enumerate(models, 1)]
