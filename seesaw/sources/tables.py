@@ -16,6 +16,8 @@ import json
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import groupby
 from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
@@ -37,6 +39,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Each append adds a folder to a partition. They are merged before a reader would have to open more than this many.
+MAX_FOLDERS = 16
+
 _PART = "part"
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -111,6 +116,16 @@ class Table:
         """The current rows of the given partitions, or of all. No other partition is listed or opened."""
         return self._read(self._current()[1], partitions)
 
+    def scan(self, column: str) -> DataFrame:
+        """All current rows, with their partition in ``column``. A filter on that becomes a partition filter."""
+        folders = sorted(folder for folders in self._current()[1].values() for folder in folders)
+        schema, scans = StructType([*self._struct]).add(_PART, "string"), []
+        for write, own in groupby(folders, key=lambda folder: folder.partition("/")[0]):
+            paths, base = [f"{self.path}/{folder}" for folder in own], f"{self.path}/{write}"
+            scans.append(self.spark.read.load(paths, self.format, schema, basePath=base, **self._options))
+        rows = reduce(DataFrame.union, scans or [small_table(self.spark, [], schema)])
+        return rows.withColumn(column, F.url_decode(F.coalesce(_PART, F.lit("")))).drop(_PART)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._commit(self._write(rows))
@@ -120,11 +135,12 @@ class Table:
         self._replace(*self._current(), rows, partitions)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, and return them as they were stored."""
+        """Add ``rows``, and return them as they were stored. No partition is left with more than ``MAX_FOLDERS``."""
         version, stored = self._current()
         written = self._write(rows)
         if written:
-            self._commit(stored | {part: stored.get(part, []) + new for part, new in written.items()}, version)
+            grown = {part: stored.get(part, []) + new for part, new in written.items()}
+            self._commit(stored | grown | self._merge_crowded(grown), version)
         return self._read(written)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -179,10 +195,25 @@ class Table:
         kept = {part: folders for part, folders in stored.items() if part not in partitions}
         self._commit(kept | self._write(rows), version)
 
-    def _write(self, rows: DataFrame) -> Folders:
+    def _merge_crowded(self, stored: Folders) -> Folders:
+        """Merge the folders of the partitions that have too many.
+
+        An old folder stays while it is larger than all newer ones together. A row is thus rewritten only when its
+        folder at least doubles, and small appends never rewrite the history before them.
+        """
+        kept, merged = {}, {}
+        for part, folders in stored.items():
+            if len(folders) > MAX_FOLDERS:
+                sizes = [files.total_bytes(self.spark, f"{self.path}/{folder}") for folder in folders]
+                start = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+                kept[part], merged[part] = folders[:start], folders[start:]
+        written = self._write(self._read(merged), regroup=True) if merged else {}
+        return {part: kept[part] + written[part] for part in merged}
+
+    def _write(self, rows: DataFrame, regroup: bool = False) -> Folders:
         folder = new_data_folder()
         filed = self._conform(rows).withColumn(_PART, F.url_encode(self._partition))
-        if self.regroup and self.partition_by is not None:
+        if regroup or self.regroup and self.partition_by is not None:
             filed = filed.hint("rebalance", _PART)
         if self.sort_by:
             filed = filed.sortWithinPartitions(_PART, *self.sort_by)
@@ -205,7 +236,7 @@ class KeyedTable:
 
     The first load is filed by ``partition_by``. Later ones are only appended as increments, without opening a stored
     file, and a reader takes for each key the row that is greatest in ``precedence`` and then the one written last.
-    ``compact`` folds the increments in, whenever reading through them has become too slow.
+    The upsert that brings the increments to ``MAX_FOLDERS`` folds them in; ``compact`` does so at any time.
     """
 
     spark: SparkSession
@@ -223,7 +254,10 @@ class KeyedTable:
         """Merge in ``rows``, which have one row per key, and return them as they were stored."""
         version, _ = Commits(self.spark, self.path).latest()
         storage = self._storage(F.lit(_INCREMENTS) if version else F.col(_HOME))
-        return storage.append(self._stamped(rows, version)).drop(_RANK, _HOME)
+        stored = storage.append(self._stamped(rows, version))
+        if len(storage._current()[1].get(_INCREMENTS, ())) >= MAX_FOLDERS:
+            compact(self.spark, self.path)
+        return stored.drop(_RANK, _HOME)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         criteria = (value.alias(f"by_{place}") for place, value in enumerate([*self.precedence, F.lit(version)]))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from seesaw.sources.tables import Commits, KeyedTable, Table, compact, publish, read_table, unused_folders
+from seesaw.sources.tables import MAX_FOLDERS, Commits, KeyedTable, Table, compact, publish, read_table, unused_folders
 from seesaw.workspace import concurrently, materialize, scratch_scope, shared_folder, small_table
 from tests.support import unreadable
 
@@ -54,6 +54,29 @@ def test_compaction_moves_rows_and_rewrites_only_their_partitions(spark, tmp_pat
     assert "part=c" not in {Path(folder).name for folder in unused_folders(spark, path)}
 
 
+def folders_of(rows):
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
+def test_many_small_upserts_leave_few_folders_to_read(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], F.col("season")), {}
+    for number in range(2 * MAX_FOLDERS + 5):
+        row = expected[number % 7] = (str(number % 7), "abc"[number % 3], number)
+        table.upsert(small_table(spark, [row], SCHEMA))
+        assert len(folders_of(table.read())) < MAX_FOLDERS + 3
+    assert content(table.read()) == sorted(expected.values())
+
+
+def test_many_small_appends_are_merged_without_rewriting_the_history(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), SCHEMA), [(f"old {number}", "a", number) for number in range(50_000)]
+    history = folders_of(table.append(small_table(spark, rows, SCHEMA)))
+    for number in range(2 * MAX_FOLDERS + 5):
+        rows.append((f"new {number}", "a", number))
+        table.append(small_table(spark, rows[-1:], SCHEMA))
+        assert history < folders_of(table.read()) and len(folders_of(table.read())) <= MAX_FOLDERS
+    assert content(table.read()) == sorted(rows)
+
+
 def test_the_last_commit_is_found_at_every_length(spark, tmp_path):
     commits = Commits(spark, str(tmp_path))
     for number in range(1, 19):
@@ -93,6 +116,7 @@ def test_any_text_can_name_a_partition(spark, tmp_path):
     table.append(small_table(spark, records, SCHEMA))
     assert table.partitions() == sorted({season or "" for season in seasons})
     assert content(table.read()) == records
+    assert content(table.scan("filed").select("id", "filed")) == [(key, season or "") for key, season, _ in records]
 
 
 @pytest.mark.parametrize("format", ["parquet", "csv", "json"])
