@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seesaw.defaults import REGULAR_SEASON, SEASONS
 from seesaw.operators import schedule
 from seesaw.operators.fetches import current_rows, latest_fetches
+from seesaw.sources.arrivals import TrackedFeed, despite_damage, track
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.schemas import FEED_SCHEMAS, GAME_DETAILS
 from seesaw.sources.tables import Table
@@ -22,6 +23,7 @@ from seesaw.workspace import concurrently, materialize, small_table
 log = logging.getLogger(__name__)
 
 TRIAL_GAMES = 10
+_ARCHIVED_FEEDS = ("games", *GAME_DETAILS)
 
 # A season's summary is one JSON line, repeated with further failed ids where there are more than about this many.
 FAILED_IDS_PER_LINE = 100_000
@@ -70,20 +72,29 @@ def archive_seasons(
     A game without plays has failed and its box scores are skipped; box scores are kept only if both kinds arrived.
     All seasons share one pass over the feeds. If that fails they are tried one by one, and the errors of those that
     still fail are raised together after the others are finished.
+
+    A feed file that cannot be read is set aside, and the games are archived from the other files; see
+    ``arrivals.damaged_files``. Once such a file has been replaced, no season counts as finished, as it may add to any.
     """
-    archive = Archive(spark, output_dir, season_type)
+    archive, feeds = Archive(spark, output_dir, season_type), track(spark, data_dir, _ARCHIVED_FEEDS, output_dir)
+
+    def store(wanted: Sequence[str]) -> None:
+        despite_damage(feeds, lambda: _archive(archive, feeds, wanted))
+
+    if any(feed.replaced_files() for feed in feeds.values()):
+        archive.summary.overwrite(archive.summary.read([]))
     finished = [] if redo else archive.summary.partitions()
     pending = [season for season in seasons if season not in finished]
     if len(pending) > 1:
         try:
-            _archive(archive, data_dir, pending)
+            store(pending)
             return archive
         except Exception:
             log.warning("archiving %s together failed; trying each season alone", pending, exc_info=True)
     errors = []
     for season in pending:
         try:
-            _archive(archive, data_dir, [season])
+            store([season])
         except Exception as error:
             error.add_note(f"while archiving season {season}")
             errors.append(error)
@@ -102,15 +113,16 @@ def archive_first_games(
 ) -> Archive:
     """A trial collection: a season's whole game list, and the plays of its first ``count`` games."""
     archive = Archive(spark, output_dir, season_type)
-    first = materialize(schedule.first_games(_store_games(archive, data_dir, [season]), count))
-    _store_details(archive, [season], "plays", schedule.narrowed(read_feed(spark, data_dir, "plays"), first), first)
+    games, plays = (read_feed(spark, data_dir, feed, [season]) for feed in ("games", "plays"))
+    first = materialize(schedule.first_games(_store_games(archive, games, [season]), count))
+    _store_details(archive, [season], "plays", schedule.narrowed(plays, first), first)
     return archive
 
 
-def _archive(archive: Archive, data_dir: str, seasons: Sequence[str]) -> None:
+def _archive(archive: Archive, feeds: Mapping[str, TrackedFeed], seasons: Sequence[str]) -> None:
     spark, box_feeds = archive.spark, ("box_teams", "box_players")
-    landed = {feed: read_feed(spark, data_dir, feed) for feed in GAME_DETAILS}
-    games = _store_games(archive, data_dir, seasons)
+    landed = {feed: feeds[feed].read(seasons) for feed in feeds}
+    games = _store_games(archive, landed["games"], seasons)
     plays = _store_details(archive, seasons, "plays", landed["plays"], games)
     played = materialize(plays.select("game_id", "season").distinct())
     complete = materialize(schedule.present_in(played, *(landed[feed] for feed in box_feeds)))
@@ -119,8 +131,8 @@ def _archive(archive: Archive, data_dir: str, seasons: Sequence[str]) -> None:
     archive.summary.replace_partitions(_summarize(counted, schedule.missing_from(games, played)), seasons)
 
 
-def _store_games(archive: Archive, data_dir: str, seasons: Sequence[str]) -> DataFrame:
-    listed = schedule.current_schedule(read_feed(archive.spark, data_dir, "games"))
+def _store_games(archive: Archive, games: DataFrame, seasons: Sequence[str]) -> DataFrame:
+    listed = schedule.current_schedule(games)
     archive.table("games").replace_partitions(schedule.season_games(listed, seasons, archive.season_type), seasons)
     return archive.table("games").read(seasons)
 

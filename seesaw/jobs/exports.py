@@ -30,7 +30,7 @@ def export_game_lists(
     season_type: str = REGULAR_SEASON,
 ) -> DataFrame:
     """Write the games of one type in ``seasons``, leaving other seasons alone, and return them as read back."""
-    table, listed = game_list_files(spark, output_dir), current_schedule(read_feed(spark, data_dir, "games"))
+    table, listed = game_list_files(spark, output_dir), current_schedule(read_feed(spark, data_dir, "games", seasons))
     table.replace_partitions(season_games(listed, seasons, season_type), seasons)
     return table.read(seasons)
 

@@ -79,7 +79,7 @@ def scan_team_games(
     spark: SparkSession, data_dir: str, season: str = "2023-24", team_id: int | None = None
 ) -> DataFrame:
     """A season's game logs of every team, or of one, numbered in playing order."""
-    return form.season_logs(read_feed(spark, data_dir, "team_games"), season, team_id).drop("fetched_at")
+    return form.season_logs(read_feed(spark, data_dir, "team_games", [season]), season, team_id).drop("fetched_at")
 
 
 def collect_season_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,47 @@
-"""The feeds of a data folder. Each is a Parquet file or folder called ``<feed>.parquet``."""
+"""The feeds of a data folder: each a Parquet file or folder called ``<feed>.parquet``, or compacted by season."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Collection
+from urllib.parse import unquote
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seesaw.sources.filed_feeds import FiledFeed
 from seesaw.sources.schemas import FEED_SCHEMAS
+from seesaw.workspace import small_table
+
+
+def feed_path(data_dir: str, feed: str) -> str:
+    """Where the files of a feed land."""
+    return f"{data_dir}/{feed}.parquet"
+
+
+def read_feed(spark: SparkSession, data_dir: str, feed: str, seasons: Collection[str] | None = None) -> DataFrame:
+    """Every row of a feed as it landed, with its copies and outdated fetches; of a compacted one, its current rows.
+
+    A caller that wants only some ``seasons`` names them, so that a compacted feed leaves all others unopened. It still
+    has to filter, as a landed feed cannot tell which rows a later correction has moved and so returns them all.
+    """
+    filed = FiledFeed(spark, data_dir, feed)
+    if filed.exists:
+        return filed.read(seasons)
+    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(data_dir, feed))
+
+
+def source_file() -> Column:
+    """The ``path`` of the file that a landed row is read from, as a URI."""
+    return F.col("_metadata.file_path").alias("path")
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Every row of a feed as it landed, with its copies and outdated fetches."""
-    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(f"{data_dir}/{feed}.parquet")
+def read_feed_files(spark: SparkSession, feed: str, paths: Collection[str]) -> DataFrame:
+    """The rows in some files of a feed, which are named as by ``source_file``. No other file is even listed."""
+    if not paths:
+        return small_table(spark, [], FEED_SCHEMAS[feed])
+    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in paths)
+    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(*literal)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
