@@ -1,22 +1,30 @@
-"""The whole daily run: store the latest results, and keep the form and the matchup features that prediction reads."""
+"""The store of form, matchup features and labels, and the daily run and backfill that keep it equal to a rebuild."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.defaults import LEAD_THRESHOLD, REGULAR_SEASON
+from seesaw.defaults import LABEL, LEAD_THRESHOLD, REGULAR_SEASON
+from seesaw.jobs import stores
 from seesaw.jobs.daily import UpdateSummary, run_daily_update
 from seesaw.jobs.form_store import FormStore
 from seesaw.operators import schedule
+from seesaw.operators.fetches import FETCH, in_fetches
 from seesaw.operators.matchups import MATCHUP_FEATURES, matchup_features, pregame_form
-from seesaw.sources.feeds import read_feed
-from seesaw.sources.tables import Commits, KeyedTable
-from seesaw.workspace import materialize, scratch_scope, together
+from seesaw.sources.arrivals import Arrivals, despite_damage, track
+from seesaw.sources.tables import Commits, KeyedTable, Table
+from seesaw.workspace import concurrently, materialize, scratch_scope, together
 
+log = logging.getLogger(__name__)
+
+_FEATURE_FEEDS = ("games", "team_games")
+_ROW_KEY_SCHEMA = "game_id string, team_id bigint, fetched_at timestamp_ntz"
 _MATCHUP_SCHEMA = (
     "game_id string, season string, season_type string, game_date date, features struct<game_date: date, "
     f"home_team_id: bigint, away_team_id: bigint, {', '.join(f'{name}: double' for name in MATCHUP_FEATURES)}>"
@@ -25,47 +33,94 @@ _MATCHUP_SCHEMA = (
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """Team form and every listed game's matchup features, with a note of how far the feeds have been merged."""
+    """Team form, every listed game's matchup features and every game's label, with a record of the merged files.
+
+    See ``FormStore`` for ``buckets``.
+    """
 
     spark: SparkSession
     folder: str
+    buckets: int | None = None
 
     @property
     def form(self) -> FormStore:
-        return FormStore(self.spark, f"{self.folder}/form")
+        return FormStore(self.spark, f"{self.folder}/form", self.buckets)
+
+    @property
+    def labels(self) -> KeyedTable:
+        return stores.label_store(self.spark, f"{self.folder}/game_labels")
 
     @property
     def is_filled(self) -> bool:
-        return self._progress.latest()[0] > 0
+        return self._merges.latest()[0] > 0
 
     def matchups(self) -> DataFrame:
         """The stored ``matchup_features``."""
         return _paired(self._games.read())
 
+    def labelled_matchups(self) -> DataFrame:
+        """The stored ``matchup_features`` with the stored label, which is null for a game that has none."""
+        return self.matchups().join(self.labels.read().select("game_id", LABEL), "game_id", "left")
+
     def tomorrows_matchups(self, as_of: date, season_type: str = REGULAR_SEASON) -> DataFrame:
         """The input of the next day's prediction, read from the store alone."""
         nearby = schedule.games_around(self._games.read(), as_of, season_type)
         return _paired(nearby.where(F.col("relative_day") == "tomorrow"))
 
+    def catch_up(self, data_dir: str) -> dict[str, int]:
+        """``merge`` the files of game lists and logs that are not yet merged, and return their number per feed."""
+
+        def merge(feeds: Mapping[str, DataFrame], arrivals: Mapping[str, Arrivals]) -> None:
+            self.merge(**feeds, arrived={feed: landed.rows for feed, landed in arrivals.items()})
+
+        return self._with_new_files(data_dir, _FEATURE_FEEDS, merge)
+
+    def catch_up_labels(self, data_dir: str, threshold: int = LEAD_THRESHOLD) -> dict[str, int]:
+        """The same for the files of plays. A fetch that they add to is labelled from all its rows, in any file."""
+
+        def merge(feeds: Mapping[str, DataFrame], arrivals: Mapping[str, Arrivals]) -> None:
+            plays = feeds["plays"]
+            if not arrivals["plays"].is_first:
+                fetches = materialize(arrivals["plays"].rows.select(*FETCH).distinct())
+                plays = in_fetches(schedule.narrowed(plays, fetches), fetches)
+            stores.merge_labels(self.labels, plays, threshold)
+
+        return self._with_new_files(data_dir, ["plays"], merge)
+
     @scratch_scope()
-    def catch_up(self, games: DataFrame, team_games: DataFrame) -> None:
-        """Merge in what has landed in the two feeds since the last call; the first call builds the store.
+    def merge(self, games: DataFrame, team_games: DataFrame, arrived: Mapping[str, DataFrame] | None = None) -> None:
+        """Bring form and features up to date with two whole feeds; the first call builds them.
 
-        Afterwards the store equals a rebuild from the whole feeds. Progress is noted last, so a run that stops is
-        simply repeated. The last moment that was merged is merged again, in case more of its rows have landed since.
+        Only rows that the store has not seen count as new, however old they are, so a file that lands twice costs no
+        recomputation. ``arrived`` narrows the search for them to a part of each feed. Afterwards the store equals a
+        rebuild. The rows are noted as seen last, so a call that stops is simply repeated.
         """
-        feeds = {"games": games, "team_games": team_games}
-        _, merged = self._progress.latest()
-        reached = {name: rows.agg(F.max("fetched_at").cast("string")).first()[0] for name, rows in feeds.items()}
-        if all(merged.get(name) for name in feeds):
-            since = {name: F.col("fetched_at") >= F.lit(merged[name]).cast("timestamp_ntz") for name in feeds}
-            affected = self.form.refresh(team_games, materialize(team_games.where(since["team_games"])))
-            listed = materialize(_listings_to_redo(games, games.where(since["games"]), affected))
-            self._store_matchups(listed, materialize(self.form.read(listed)))
-        else:
+        searched = {"games": games, "team_games": team_games, **(arrived or {})}
+        unseen = concurrently(self.spark, lambda feed: self._unseen(feed, searched[feed]), _FEATURE_FEEDS)
+        new = dict(zip(_FEATURE_FEEDS, unseen, strict=True))
+        counts = {feed: rows.count() for feed, rows in new.items()}
+        if not self.is_filled:
             self.form.rebuild(team_games)
             self._store_matchups(games, self.form.read())
-        self._progress.add(reached)
+        elif any(counts.values()):
+            affected = self.form.refresh(team_games, new["team_games"])
+            listed = materialize(_listings_to_redo(games, new["games"], affected))
+            self._store_matchups(listed, materialize(self.form.read(listed)))
+        self._merges.add({"new_rows": counts})
+        concurrently(self.spark, lambda feed: self._seen(feed).append(new[feed]), filter(counts.get, new))
+
+    @scratch_scope()
+    def _with_new_files(self, data_dir: str, names: Iterable[str], merge: Callable[..., None]) -> dict[str, int]:
+        feeds = track(self.spark, data_dir, names, self.folder)
+
+        def run() -> dict[str, int]:
+            arrivals = {name: feed.arrivals() for name, feed in feeds.items()}
+            if any(landed.files for landed in arrivals.values()):
+                merge({name: feed.read() for name, feed in feeds.items()}, arrivals)
+                concurrently(self.spark, lambda name: feeds[name].record(arrivals[name]), feeds)
+            return {name: len(landed.files) for name, landed in arrivals.items()}
+
+        return despite_damage(feeds, run)
 
     @property
     def _games(self) -> KeyedTable:
@@ -73,9 +128,19 @@ class FeatureStore:
         return KeyedTable(self.spark, f"{self.folder}/matchups", _MATCHUP_SCHEMA, ["game_id"], F.col("season"))
 
     @property
-    def _progress(self) -> Commits:
+    def _merges(self) -> Commits:
         return Commits(self.spark, f"{self.folder}/merged")
 
+    def _seen(self, feed: str) -> Table:
+        return Table(self.spark, f"{self.folder}/merged_rows/{feed}", _ROW_KEY_SCHEMA, sort_by=["game_id"])
+
+    def _unseen(self, feed: str, rows: DataFrame) -> DataFrame:
+        seen = self._seen(feed).read()
+        keys = materialize(rows.select(seen.columns).distinct())
+        if not self._seen(feed).partitions():
+            return keys
+        return materialize(keys.join(schedule.narrowed(seen, keys), keys.columns, "left_anti"))
+
     def _store_matchups(self, games: DataFrame, form: DataFrame) -> None:
         matchups = matchup_features(pregame_form(games, form))
         features = matchups.select("game_id", F.struct(*matchups.drop("game_id").columns).alias("features"))
@@ -90,17 +155,33 @@ def run_daily_refresh(
     include_today: bool = False,
     threshold: int = LEAD_THRESHOLD,
     season_type: str = REGULAR_SEASON,
+    buckets: int | None = None,
 ) -> UpdateSummary:
-    """Run the daily update, and beside it bring the ``FeatureStore`` in the same folder up to date."""
-    games, team_games = (read_feed(spark, data_dir, feed) for feed in ("games", "team_games"))
+    """Run the daily update, and beside it bring the form and features of the store in the same folder up to date."""
     summary, _ = together(
         spark,
         lambda: run_daily_update(spark, data_dir, store_dir, as_of, include_today, threshold, season_type),
-        lambda: FeatureStore(spark, store_dir).catch_up(games, team_games),
+        lambda: FeatureStore(spark, store_dir, buckets).catch_up(data_dir),
     )
     return summary
 
 
+def run_backfill(
+    spark: SparkSession, data_dir: str, store_dir: str, threshold: int = LEAD_THRESHOLD, buckets: int | None = None
+) -> dict[str, int]:
+    """Merge every landed file of game lists, logs and plays that the store lacks, and return their number per feed.
+
+    There is no date range to name: the latest fetch wins, whenever it landed. Only the games, teams and seasons that
+    the new rows bear on are computed again. Files that cannot be read are set aside; see ``arrivals.damaged_files``.
+    """
+    store = FeatureStore(spark, store_dir, buckets)
+    features, labels = together(
+        spark, lambda: store.catch_up(data_dir), lambda: store.catch_up_labels(data_dir, threshold)
+    )
+    log.info("merged files: %s", features | labels)
+    return features | labels
+
+
 def _listings_to_redo(games: DataFrame, relisted: DataFrame, affected: DataFrame) -> DataFrame:
     """All game list rows of the games that were listed anew or that an affected team plays in an affected season."""
     seasons = [season for (season,) in affected.select("season").distinct().collect()]

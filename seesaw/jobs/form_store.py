@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,30 +32,40 @@ _FORM_FIELDS = {
 }
 _KEY_FIELDS = {"game_id": "string", "team_id": "bigint", "season": "string", "game_date": "date"}
 
+# Unless it is given, the number of buckets is chosen so that none has more than about this many rows of a season.
+ROWS_PER_BUCKET = 100_000
+FEWEST_BUCKETS = 8
+
 
 @dataclass(frozen=True)
 class FormStore:
     """Each team's form after each game, factors and ratings included, filed by season and bucket of teams.
 
-    A refresh rewrites whole buckets, so choose ``buckets`` to make one of them a few hundred megabytes. The number is
-    recorded when the store is first used, and the recorded one counts from then on.
+    A refresh rewrites the whole buckets of its teams, so the more ``buckets``, the less it rewrites. By default their
+    number follows the size of the first logs. It is recorded then, and the recorded one counts from then on.
     """
 
     spark: SparkSession
     path: str
-    buckets: int = 8
+    buckets: int | None = None
 
-    @cached_property
+    @property
     def table(self) -> Table:
         schema = ", ".join(f"{name} {kind}" for name, kind in (_KEY_FIELDS | _FORM_FIELDS | _LOG_FIELDS).items())
         partition = F.concat_ws("_", "season", self.bucket_of("team_id"))
         return Table(self.spark, self.path, schema, partition, sort_by=["team_id"])
 
     def bucket_of(self, column: str) -> Column:
-        layout = Commits(self.spark, f"{self.path}/layout")
-        if not layout.latest()[0]:
-            layout.add({"buckets": self.buckets}, after=0)
-        return F.pmod(F.xxhash64(column), F.lit(layout.latest()[1]["buckets"]))
+        return F.pmod(F.xxhash64(column), F.lit(self._layout.latest()[1].get("buckets", FEWEST_BUCKETS)))
+
+    def lay_out(self, team_games: DataFrame) -> None:
+        """Fix the number of buckets for logs like these, unless that has been done."""
+        if not self._layout.latest()[0]:
+            self._layout.add({"buckets": self.buckets or _buckets_for(team_games)}, after=0)
+
+    @property
+    def _layout(self) -> Commits:
+        return Commits(self.spark, f"{self.path}/layout")
 
     def read(self, team_seasons: DataFrame | None = None) -> DataFrame:
         """All rows, or those of some teams and seasons, for which no other bucket is opened."""
@@ -66,6 +76,7 @@ class FormStore:
 
     def rebuild(self, team_games: DataFrame) -> None:
         """Compute the whole store from the game logs."""
+        self.lay_out(team_games)
         self.table.overwrite(_form_with_logs(team_games))
 
     def refresh(self, team_games: DataFrame, increment: DataFrame) -> DataFrame:
@@ -75,6 +86,7 @@ class FormStore:
         opponent's factors and ratings, and a correction may move a game to another season, so every team and season
         that any fetch of the games names is affected.
         """
+        self.lay_out(team_games)
         fetched = materialize(narrowed(team_games, increment))
         affected = materialize(fetched.select(*TEAM_SEASON).distinct())
         partitions, inputs = self.table.partitions_of(affected), [*_KEY_FIELDS, *_LOG_FIELDS]
@@ -85,5 +97,10 @@ class FormStore:
         return affected
 
 
+def _buckets_for(team_games: DataFrame) -> int:
+    largest_season = team_games.groupBy("season").count().agg(F.max("count")).first()[0] or 0
+    return max(math.ceil(largest_season / ROWS_PER_BUCKET), FEWEST_BUCKETS)
+
+
 def _form_with_logs(team_games: DataFrame) -> DataFrame:
     return team_form(team_games, LIVE_MEAN_WINDOWS, keep=list(_LOG_FIELDS))

@@ -1,7 +1,8 @@
 """Stored labels, schedule and game logs, and how an increment of a feed is merged into each.
 
 Merges give the same result when they are repeated, and an outdated fetch never displaces a newer one. The batch jobs
-and the streams therefore share them, and neither has to track what has been merged. No merge reads the store.
+and the streams therefore share them, and neither has to track what has been merged. A merge reads the store only when
+its increments are due to be compacted.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LEAD_THRESHOLD
+from seesaw.functions.numeric import differ
 from seesaw.functions.seasons import month_text
 from seesaw.operators.fetches import TEAM_GAME
 from seesaw.operators.form import current_logs
@@ -64,3 +66,15 @@ def with_action(
     marked = marked.join(merged.select(*key, F.lit(True).alias("_merged")), list(key), "left")
     action = F.when(F.col("_stored").isNull(), "inserted").when(F.col("_merged"), "updated").otherwise("kept")
     return marked.select(*after.columns, action.alias("action"), *previous)
+
+
+def with_change(after: DataFrame, before: DataFrame, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
+    """Tell for each row of a store whether it was ``inserted``, ``updated`` or ``kept`` since an earlier version.
+
+    It was updated if one of the ``watched`` numbers or flags turned to or from null, or moved beyond rounding noise.
+    """
+    values = F.array(*(F.col(name).cast("double") for name in watched))
+    moved = F.array_contains(F.zip_with(values, "_before", differ), True)
+    action = F.when(F.col("_before").isNull(), "inserted").when(moved, "updated").otherwise("kept")
+    both = after.join(before.select(*key, values.alias("_before")), list(key), "left")
+    return both.select(*after.columns, action.alias("action"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL, LIVE_MEAN_WINDOWS
-from seesaw.functions.numeric import differ
 from seesaw.jobs import stores
+from seesaw.jobs.compaction import compact_by_season
 from seesaw.jobs.feature_store import FeatureStore, run_daily_refresh
 from seesaw.jobs.form_store import FormStore
 from seesaw.operators.fetches import TEAM_GAME
@@ -76,16 +76,21 @@ def daily_feature_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_O
     """
     store = FeatureStore(spark, scratch_folder(spark, "daily"))
     earlier, _ = _before_and_since(read_feed(spark, data_dir, "team_games"), as_of)
-    store.catch_up(read_feed(spark, data_dir, "games"), earlier)
-    before = store.matchups().select("game_id", F.array(*MATCHUP_FEATURES).alias("before"))
+    store.merge(read_feed(spark, data_dir, "games"), earlier)
+    before = store.matchups()
     run_daily_refresh(spark, data_dir, store.folder, as_of, include_today=True)
 
     after, due = store.matchups(), store.tomorrows_matchups(as_of).select("game_id", F.lit(True).alias("due"))
-    changed = F.array_contains(F.zip_with(F.array(*MATCHUP_FEATURES), "before", differ), True)
-    marked = after.join(before, "game_id").join(due, "game_id", "left")
+    changed = F.col("action") == "updated"
+    marked = stores.with_change(after, before, ["game_id"], MATCHUP_FEATURES).join(due, "game_id", "left")
     return marked.select(*after.columns, changed.alias("changed"), F.col("due").isNotNull().alias("to_predict"))
 
 
+def compact_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the five raw feeds by season, and account for every row: repeated, outdated or stored."""
+    return compact_by_season(spark, data_dir, scratch_folder(spark, "compacted"))
+
+
 def stream_game_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store after following the play-by-play as a stream."""
     return streams.maintain_labels(spark, data_dir, scratch_folder(spark, "label-stream")).read().drop("fetched_at")
