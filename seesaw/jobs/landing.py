@@ -44,7 +44,7 @@ def import_tables(
     to ``quarantine``; ``unlisted_files`` names the files of games that no list has. Each run replaces the tables.
     """
     spark = landed_files.sparkSession
-    files = {feed: (play_files if feed == "plays" else landed_files).select("path", "content") for feed in FILE_NAMES}
+    files = {feed: (play_files if feed == "plays" else landed_files).drop("home_abbr") for feed in FILE_NAMES}
 
     def by_season(name: str, rows: DataFrame) -> DataFrame:
         return publish(rows, f"{output_dir}/{name}", partition_by=F.col("season"))
@@ -117,4 +117,4 @@ def _columns(feed: str) -> list[str]:
 
 def _unlisted(files: DataFrame, feed: str, listed: DataFrame) -> DataFrame:
     named = files_of(files, feed).select("path", F.col("file_key").alias("game_id"))
-    return named.join(listed, "game_id", "left_anti")
+    return named.distinct().join(listed, "game_id", "left_anti")

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from seesaw.functions import csv_text
 
+# Where a row is one piece of a file, this column counts the lines between the file's header and the piece's own.
+LINES_BEFORE = "lines_before"
+
 
 def with_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` with its non-empty ``lines`` and the names in its ``header``."""
+    if LINES_BEFORE not in files.columns:
+        files = files.withColumn(LINES_BEFORE, F.lit(0).cast("bigint"))
     lines = files.withColumn("lines", csv_text.lines(F.col("content"))).drop("content")
     return lines.withColumn("header", F.split(F.get("lines", 0), ","))
 
@@ -22,15 +27,15 @@ def parse_lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     ``seq`` is the line order. A value is null if it is empty or the header or the line lacks it. A line with too many
     fields or a stray quote is ``rejected``: it keeps its ``seq`` and raw ``line``, but has no values.
     """
-    carried = files.drop("lines", "header").columns
+    carried = files.drop("lines", "header", LINES_BEFORE).columns
     places = {f"{column}_at": F.array_position("header", header).cast("int") - 1 for column, header in headers.items()}
     split = (
         files.withColumns({**places, "width": F.size("header")})
-        .select(*carried, "width", *places, F.posexplode("lines").alias("seq", "line"))
+        .select(*carried, LINES_BEFORE, "width", *places, F.posexplode("lines").alias("seq", "line"))
         .where(F.col("seq") > 0)
         .withColumn("fields", csv_text.raw_fields(F.col("line")))
         .withColumn("rejected", F.col("fields").isNull() | (F.size("fields") > F.col("width")))
         .withColumns({column: F.when(~F.col("rejected"), F.get("fields", f"{column}_at")) for column in headers})
     )
     values = (csv_text.field_value(F.col(column)).alias(column) for column in headers)
-    return split.select(*carried, F.col("seq").cast("bigint"), *values, "rejected", "line")
+    return split.select(*carried, (F.col(LINES_BEFORE) + F.col("seq")).alias("seq"), *values, "rejected", "line")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LEAD_THRESHOLD
-from seesaw.operators.csv_files import parse_lines, with_lines
+from seesaw.operators.csv_files import LINES_BEFORE, parse_lines, with_lines
 from seesaw.operators.labels import label_sequences
 from seesaw.operators.margins import LAYOUTS, NO_LAYOUT, SCORES_LAYOUT, TEXT_LAYOUT, play_sequences
 from seesaw.operators.sequences import Sequences, chunk_rows
@@ -43,8 +43,10 @@ def parse_play_files(files: DataFrame) -> DataFrame:
 
 def label_files(files: DataFrame, threshold: int = LEAD_THRESHOLD) -> DataFrame:
     """One label row per CSV file, from its accepted lines. Files without plays or score columns get null labels."""
-    layout = F.get(F.lit(list(LAYOUTS)), "layout").alias("layout")
-    listed = materialize(_csv_files(files).select("path", "game_id", layout, F.size("lines").alias("length")))
+    # Of a file in pieces, the last one knows the length and is sure to have seen the header.
+    end = F.col(LINES_BEFORE) + F.size("lines")
+    layout = F.get(F.lit(list(LAYOUTS)), F.max_by("layout", end)).alias("layout")
+    listed = materialize(_csv_files(files).groupBy("path", "game_id").agg(layout, F.max(end).alias("length")))
     plays = parse_play_files(files).where(~F.col("rejected"))
     # Finding where to cut means parsing the files again, so it is done only if one of them is too long for a task.
     all_short = listed.where(F.col("length") > chunk_rows(files.sparkSession)).isEmpty()

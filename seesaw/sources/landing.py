@@ -8,9 +8,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seesaw.operators.csv_files import LINES_BEFORE
+from seesaw.operators.sequences import chunk_rows
+from seesaw.workspace import materialize
+
+# A file up to this size is read in one piece, which takes no shuffle. The size changes the plan, never the result.
+WHOLE_FILE_BYTES = 8 << 20
+
 # For each feed: the pattern of its file names, and that of their paths below the season's or the day's folder.
 _FILES = {
     "games": ("games_*.csv", "[^/]+"),
@@ -18,19 +25,51 @@ _FILES = {
     "box_teams": ("*_team.csv", "boxscores/[^/]+"),
     "box_players": ("*_players.csv", "boxscores/[^/]+"),
 }
+_PIECE = ["location", "block", "run"]
 
 
-def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, feed: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """A feed's files as rows of ``path``, ``content`` and ``fetched_at``, the time at which the file was written.
 
-    Files of other feeds are not opened, and Spark does not list files of no bytes.
+    A larger file than ``whole_file_bytes`` is read by several tasks and comes as several pieces. Each piece begins with
+    the file's header and says how many ``LINES_BEFORE`` it the file has. A byte order mark is dropped, and so is half
+    a line end at the very end. Files of other feeds are not opened, and Spark does not list files of no bytes.
     """
     names, below = _FILES[feed]
     path = rf"((?:incremental/)?[^/]+/{below})\z"
-    location = F.col("_metadata.file_path")
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
-    return texts.where(location.rlike(path)).select(
-        F.regexp_extract(location, path, 1).alias("path"),
-        F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+    location, is_small = F.col("_metadata.file_path"), F.col("_metadata.file_size") <= whole_file_bytes
+
+    def scan(whole: bool) -> DataFrame:
+        texts = spark.read.text(folder, whole, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+        # The line reader drops a byte order mark by itself.
+        edges = r"\A\uFEFF|\r\z" if whole else r"\r\z"
+        return texts.where(location.rlike(path) & (is_small == whole)).select(
+            F.regexp_extract(location, path, 1).alias("path"),
+            F.regexp_replace("value", edges, "").alias("content"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+            location.alias("location"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+
+    files, lines = scan(whole=True).drop(*_PIECE).withColumn(LINES_BEFORE, F.lit(0).cast("long")), scan(whole=False)
+    return files if lines.isEmpty() else files.union(_pieces(lines).select(files.columns))
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Gather lines in runs of bounded length. A file's order is that of its blocks, and within each that of reading."""
+    line = F.when(F.col("content") != "", F.struct("place", "content"))
+    runs = (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("run", F.expr(f"place div {chunk_rows(lines.sparkSession)}"))
+        .groupBy(*_PIECE, "path", "fetched_at")
+        .agg(F.sort_array(F.collect_list(line))["content"].alias("lines"))
+    )
+    runs = materialize(runs.withColumns({"size": F.size("lines"), "opening": F.get("lines", 0)}))
+
+    earlier = Window.partitionBy("location").orderBy("block", "run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select(
+        *_PIECE,
+        F.first("opening", ignorenulls=True).over(earlier).alias("header"),
+        F.greatest(F.sum("size").over(earlier) - 1, F.lit(0)).alias(LINES_BEFORE),
     )
+    return runs.join(materialize(starts), _PIECE).withColumn("content", F.concat_ws("\r\n", "header", "lines"))
