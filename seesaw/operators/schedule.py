@@ -84,6 +84,8 @@ def narrowed(feed: DataFrame, games: DataFrame) -> DataFrame:
     ids = [game_id for (game_id,) in _game_ids(games).limit(MAX_PUSHED_IDS + 1).collect()]
     if len(ids) <= MAX_PUSHED_IDS:
         return feed.where(F.col("game_id").isin(ids))
+    if "fetched_at" not in feed.columns:
+        return feed.join(games, "game_id", "left_semi")
     day = F.col("fetched_at").cast("date")
     landings = feed.select("game_id", day.alias("day")).distinct().join(games, "game_id", "left_semi")
     days = [landed for (landed,) in landings.select("day").distinct().collect()]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from seesaw.functions.seasons import month_text
 from seesaw.operators.betting import STANDARD_WAGER, Wager
 from seesaw.operators.metrics import known_truth
+from seesaw.operators.schedule import narrowed
 from seesaw.sources.feeds import read_feed, stream_feed
 from seesaw.sources.schemas import GAME_DETAILS
 from seesaw.sources.tables import KeyedTable, Table
@@ -81,15 +82,16 @@ def watch_predictions(
 
     Predictions are kept in a table rather than as streaming state, which would need an entry for each of them for ever.
     It is filed by month, and only the months that a batch adds to are counted again, against the labels known by then.
+    Only the labels of those months' games are fetched.
     """
     predictions = stream_feed(spark, data_dir, "prediction_log", files_per_batch)
-    truth = known_truth(read_feed(spark, data_dir, "game_features"))
+    labelled = read_feed(spark, data_dir, "game_features")
     seen = Table(spark, f"{store_dir}/predictions", predictions.schema, month_text("scored_at"))
     table = KeyedTable(spark, f"{store_dir}/scorecard", SCORECARD_SCHEMA, ["model", "month_start"])
 
     def merge(batch: DataFrame) -> None:
-        months = seen.partitions_of(seen.append(batch))
-        table.upsert(monthly_scorecard(seen.read(months), truth))
+        recounted = seen.read(seen.partitions_of(seen.append(batch)))
+        table.upsert(monthly_scorecard(recounted, known_truth(narrowed(labelled, recounted))))
 
     catch_up(predictions, merge, store_dir)
     return table

@@ -41,8 +41,8 @@ def catch_up(stream: DataFrame, merge: Callable[[DataFrame], object], store_dir:
         query.stop()
 
 
-def remember(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFrame, DataFrame | None]:
-    """Add a batch to the table at ``path``. Returns it as stored, and the earlier rows of its fetch days, if any.
+def remember(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame | None:
+    """Add a batch to the table at ``path``. Returns the earlier rows of its fetch days, if there are any.
 
     Rows are filed by the day of ``fetched_at``, and no other day is opened. A batch that is spread thinly over very
     many days is filed by month instead, which avoids tiny files.
@@ -53,4 +53,5 @@ def remember(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFram
     table = Table(spark, path, batch.schema, day.substr(1, _MONTH if thin else _DAY), sort_by=["game_id"])
     wanted = {text[:length] for text in rows_on for length in (_DAY, _MONTH)}.intersection(table.partitions())
     earlier = table.read(wanted) if wanted else None
-    return table.append(batch), earlier
+    table.append(batch)
+    return earlier

@@ -1,7 +1,8 @@
 """Streams that keep the schedule, labels and form current.
 
 Rows may arrive in any order and years late, so there are no watermarks. The state of these streams is the stored
-tables themselves. A batch opens only the days, or the buckets of games and teams, that it has rows for.
+tables themselves. A batch opens only the days, or the buckets of games and teams, that it has rows for. The tables
+compact themselves as batches add to them, so a reader never opens more than a few folders per partition.
 """
 
 from __future__ import annotations
@@ -12,9 +13,8 @@ from seesaw.defaults import LEAD_THRESHOLD
 from seesaw.jobs import stores
 from seesaw.jobs.form_store import FormStore
 from seesaw.operators.fetches import FETCH, in_fetches
-from seesaw.operators.margins import SCORE_COLUMNS
 from seesaw.operators.schedule import narrowed
-from seesaw.sources.feeds import stream_feed
+from seesaw.sources.feeds import read_feed_files, source_file, stream_feed
 from seesaw.sources.tables import KeyedTable, Table
 from seesaw.streaming.runner import catch_up, remember
 from seesaw.workspace import materialize
@@ -39,33 +39,43 @@ def maintain_labels(
 ) -> KeyedTable:
     """Keep one label per game.
 
-    A fetch may arrive in pieces, so the scores seen so far are kept, and a fetch is labelled again from all its rows
-    whenever a batch adds to it. Rows that a replay adds twice are copies, and count once.
+    A fetch may arrive in pieces, and is labelled again from all its rows whenever a batch adds to it. The plays are not
+    copied for that. The stream only notes which files hold each fetch and reads earlier pieces from there, so a file
+    must stay in the feed for as long as more of its fetches may arrive.
     """
-    plays = stream_feed(spark, data_dir, "plays", files_per_batch).select(*FETCH, "seq", *SCORE_COLUMNS)
+    arrivals = stream_feed(spark, data_dir, "plays", files_per_batch).select(*FETCH, source_file())
     labels = stores.label_store(spark, f"{store_dir}/labels")
 
+    def plays_in(pieces: DataFrame) -> DataFrame:
+        return read_feed_files(spark, "plays", [path for (path,) in pieces.select("path").distinct().collect()])
+
     def merge(batch: DataFrame) -> None:
-        rows, earlier = remember(spark, batch, f"{store_dir}/scores")
+        pieces = materialize(batch.distinct())
+        rows, earlier = plays_in(pieces), remember(spark, pieces, f"{store_dir}/fetches")
         if earlier is not None:
-            fetches = materialize(rows.select(*FETCH).distinct())
-            rows = rows.unionByName(materialize(in_fetches(narrowed(earlier, fetches), fetches)))
+            continued = materialize(earlier.join(pieces, list(FETCH), "left_semi"))
+            fetches = continued.select(*FETCH).distinct()
+            rows = rows.unionByName(materialize(in_fetches(narrowed(plays_in(continued), fetches), fetches)))
         stores.merge_labels(labels, rows, threshold)
 
-    catch_up(plays, merge, store_dir)
+    catch_up(arrivals, merge, store_dir)
     return labels
 
 
-def maintain_form(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> FormStore:
+def maintain_form(
+    spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None, buckets: int | None = None
+) -> FormStore:
     """Keep each team's form after each game. A late or corrected game also changes the rows after it.
 
     The logs seen so far are kept by bucket of games, where a batch finds the other fetches and sides of its own games.
+    See ``FormStore`` for the number of ``buckets``.
     """
     team_games = stream_feed(spark, data_dir, "team_games", files_per_batch)
-    form = FormStore(spark, f"{store_dir}/form")
-    seen = Table(spark, f"{store_dir}/logs", team_games.schema, form.bucket_of("game_id"), sort_by=["game_id"])
+    form = FormStore(spark, f"{store_dir}/form", buckets)
 
     def merge(batch: DataFrame) -> None:
+        form.lay_out(batch)
+        seen = Table(spark, f"{store_dir}/logs", team_games.schema, form.bucket_of("game_id"), sort_by=["game_id"])
         increment = seen.append(batch)
         if form.table.partitions():
             form.refresh(seen.read(seen.partitions_of(increment)), increment)
