@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.defaults import FORM_WINDOW, LABEL, LEAD_THRESHOLD, MEAN_WINDOWS
 from seesaw.operators.context import CONTEXT_FEATURES, pregame_context
+from seesaw.operators.fetches import latest_per_key
 from seesaw.operators.form import PLAYING_ORDER, TEAM_SEASON, team_form
 from seesaw.operators.labels import game_labels
+from seesaw.operators.lead_history import PAIR, meetings
 from seesaw.operators.matchups import PREGAME_COLUMNS, matchup_features, pregame_form, training_table
 from seesaw.operators.players import absence_impact
+from seesaw.operators.schedule import narrowed
 from seesaw.operators.travel import travel_distance
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.tables import publish
-from seesaw.workspace import materialize, scratch_scope, together
+from seesaw.workspace import concurrently, materialize, scratch_scope, together
 
 
 def write_team_form(
@@ -46,10 +49,32 @@ def form_before_games(games: DataFrame, team_games: DataFrame) -> DataFrame:
 @scratch_scope()
 def write_context(spark: SparkSession, data_dir: str, output_dir: str, threshold: int = LEAD_THRESHOLD) -> DataFrame:
     """Write the ``pregame_context`` of every game, and return it as stored."""
-    _, context = _labels_and_context(spark, data_dir, threshold)
+    _, context = _labels_and_context(spark, partial(read_feed, spark, data_dir), threshold)
     return publish(context, output_dir)
 
 
+def context_of(games: DataFrame, data_dir: str, threshold: int = LEAD_THRESHOLD) -> DataFrame:
+    """The ``pregame_context`` of a few listed games, from no more of the feeds than bears on it.
+
+    That is the games of their teams in the same season, and the meetings of each pair in any season. Only those are
+    labelled, so the cost follows the number of ``games`` rather than the size of the play-by-play.
+    """
+    spark = games.sparkSession
+    feed = partial(read_feed, spark, data_dir)
+    sides = materialize(latest_per_key(narrowed(feed("games"), games)))
+    in_season = (feed(name).join(sides, list(TEAM_SEASON), "left_semi") for name in ("games", "team_games"))
+    ever_played = feed("team_games").join(sides, "team_id", "left_semi").select("game_id")
+    met = meetings(feed("team_games").join(ever_played, "game_id", "left_semi"))
+    bearing = (sides, *in_season, met.join(meetings(sides), list(PAIR), "left_semi"))
+    ids = materialize(reduce(DataFrame.union, (rows.select("game_id") for rows in bearing)).distinct())
+
+    wanted = dict.fromkeys(("games", "team_games", "plays", "box_players"), ids) | {"injury_reports": sides}
+    parts = concurrently(spark, lambda name: materialize(narrowed(feed(name), wanted[name])), wanted)
+    feeds = dict(zip(wanted, parts, strict=True), arenas=feed("arenas"))
+    _, context = _labels_and_context(spark, feeds.get, threshold)
+    return context.join(sides, "game_id", "left_semi")
+
+
 @scratch_scope()
 def write_training_table(
     spark: SparkSession, data_dir: str, output_dir: str, threshold: int = LEAD_THRESHOLD, with_context: bool = False
@@ -62,7 +87,7 @@ def write_training_table(
 
     def from_plays() -> tuple[DataFrame, DataFrame | None]:
         if with_context:
-            return _labels_and_context(spark, data_dir, threshold)
+            return _labels_and_context(spark, partial(read_feed, spark, data_dir), threshold)
         return materialize(game_labels(plays, threshold).select("game_id", LABEL)), None
 
     pregame, (labels, context) = together(spark, lambda: form_before_games(games, team_games), from_plays)
@@ -72,8 +97,9 @@ def write_training_table(
     return publish(table, output_dir)
 
 
-def _labels_and_context(spark: SparkSession, data_dir: str, threshold: int) -> tuple[DataFrame, DataFrame]:
-    feed = partial(read_feed, spark, data_dir)
+def _labels_and_context(
+    spark: SparkSession, feed: Callable[[str], DataFrame], threshold: int
+) -> tuple[DataFrame, DataFrame]:
     games, team_games = feed("games"), feed("team_games")
     labels, travel, absences = together(
         spark,

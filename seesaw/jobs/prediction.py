@@ -1,4 +1,4 @@
-"""The prediction job: score tomorrow's games with a saved model and the stored matchup features."""
+"""The prediction jobs: score tomorrow's games with a saved model, on whichever form and context features it names."""
 
 from __future__ import annotations
 
@@ -8,28 +8,47 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.defaults import REGULAR_SEASON
+from seesaw.defaults import LEAD_THRESHOLD, REGULAR_SEASON
 from seesaw.jobs.feature_store import FeatureStore, run_daily_refresh
-from seesaw.jobs.features import form_before_games
+from seesaw.jobs.features import context_of, form_before_games
 from seesaw.models.model import Model
 from seesaw.operators import schedule
+from seesaw.operators.context import CONTEXT_FEATURES
 from seesaw.operators.fetches import latest_per_key
 from seesaw.operators.form import TEAM_SEASON
-from seesaw.operators.matchups import matchup_features
+from seesaw.operators.matchups import MATCHUP_FEATURES, matchup_features
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.tables import Table
 from seesaw.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-PREDICTION_SCHEMA = (
-    "game_id string, game_date date, home_team_id bigint, away_team_id bigint, y_prob double, y_pred boolean"
+_GAME_FIELDS = "game_id string, game_date date, home_team_id bigint, away_team_id bigint"
+PREDICTION_SCHEMA = f"{_GAME_FIELDS}, y_prob double, y_pred boolean"
+
+# What a served prediction says about each side, whether or not the model reads it.
+_SHOWN = {
+    f"{venue}_{name}": kind
+    for name, kind in (("rest_days", "int"), ("distance_km", "double"), ("absent_share", "double"))
+    for venue in ("home", "away")
+}
+SERVING_SCHEMA = (
+    f"{_GAME_FIELDS}, {', '.join(f'{name} {kind}' for name, kind in _SHOWN.items())}, "
+    "model string, features int, missing_features int, y_prob double, y_pred boolean"
 )
 
 
-def prediction_files(spark: SparkSession, folder: str) -> Table:
+def prediction_files(spark: SparkSession, folder: str, schema: str = PREDICTION_SCHEMA) -> Table:
     """Predictions as CSV, with a folder per game date."""
-    return Table(spark, folder, PREDICTION_SCHEMA, F.col("game_date"), "csv")
+    return Table(spark, folder, schema, F.col("game_date"), "csv")
+
+
+def load_for_serving(spark: SparkSession, model_path: str) -> Model:
+    """The saved model, unless it names a feature that cannot be built from the feeds."""
+    model = Model.load(spark, model_path)
+    if unknown := set(model.preprocessor.features) - {*MATCHUP_FEATURES, *CONTEXT_FEATURES}:
+        raise ValueError(f"the model at {model_path} names features that the feeds do not give: {sorted(unknown)}")
+    return model
 
 
 @scratch_scope()
@@ -42,28 +61,56 @@ def predict_tomorrow(
     update: bool = True,
     store_dir: str | None = None,
     season_type: str = REGULAR_SEASON,
+    threshold: int = LEAD_THRESHOLD,
 ) -> DataFrame:
     """Write and return the predictions for the day after ``as_of``. Nothing is written if no game is scheduled.
 
     Unless ``update`` is off, the whole daily run comes first, today included, into ``store_dir`` or else a folder
-    ``store`` beside the predictions. The features are read from that store alone. Only where no run has ever filled it
-    are they computed from the feeds. A model that cannot be loaded is an error.
+    ``store`` beside the predictions. The matchup features are read from that store alone. Only where no run has ever
+    filled it are they computed from the feeds, as is the context if the model names any of it. A model that cannot be
+    loaded or served is an error.
     """
-    model = Model.load(spark, model_path)
+    model = load_for_serving(spark, model_path)
     store = FeatureStore(spark, store_dir or f"{output_dir}/store")
     if update:
-        run_daily_refresh(spark, data_dir, store.folder, as_of, include_today=True, season_type=season_type)
-    if store.is_filled:
-        matchups = materialize(store.tomorrows_matchups(as_of, season_type))
-    else:
-        games, team_games = (read_feed(spark, data_dir, feed) for feed in ("games", "team_games"))
-        matchups = materialize(tomorrows_matchups(games, team_games, as_of, season_type))
-    output = prediction_files(spark, output_dir)
-    dates = output.partitions_of(matchups)
-    if dates:
-        output.replace_partitions(model.score(matchups))
-    else:
-        log.info("no game is scheduled for the day after %s", as_of)
+        run_daily_refresh(spark, data_dir, store.folder, as_of, True, threshold, season_type)
+    output, games = prediction_files(spark, output_dir), _matchups(spark, data_dir, store, as_of, season_type)
+    if dates := _dates(output, games, as_of):
+        if set(model.preprocessor.features) & set(CONTEXT_FEATURES):
+            games = _with_context(games, data_dir, threshold)
+        output.replace_partitions(model.score(games))
+    return output.read(dates)
+
+
+@scratch_scope()
+def serve_tomorrow(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    output_dir: str,
+    as_of: date,
+    store_dir: str | None = None,
+    season_type: str = REGULAR_SEASON,
+    threshold: int = LEAD_THRESHOLD,
+) -> DataFrame:
+    """Like ``predict_tomorrow`` without the update, and with what a reader needs to judge each prediction.
+
+    That is both sides' rest, travel and absences as they are known, the name of the model, the number of its
+    ``features``, and how many of those the game lacks and had filled from the training games.
+    """
+    model = load_for_serving(spark, model_path)
+    store = FeatureStore(spark, store_dir or f"{output_dir}/store")
+    output = prediction_files(spark, output_dir, SERVING_SCHEMA)
+    games, named = _matchups(spark, data_dir, store, as_of, season_type), model.preprocessor.features
+    if dates := _dates(output, games, as_of):
+        notes = {
+            "shown": F.struct(*_SHOWN),
+            "model": F.lit(model.name),
+            "features": F.lit(len(named)),
+            "missing_features": sum((F.isnull(name).cast("int") for name in named), F.lit(0)),
+        }
+        scored = model.score(_with_context(games, data_dir, threshold).withColumns(notes))
+        output.replace_partitions(scored.drop(*_SHOWN).select("*", "shown.*"))
     return output.read(dates)
 
 
@@ -76,3 +123,21 @@ def tomorrows_matchups(
     sides = materialize(latest_per_key(schedule.narrowed(games, tomorrow)))
     played = materialize(team_games.join(sides, list(TEAM_SEASON), "left_semi").select("game_id").distinct())
     return matchup_features(form_before_games(sides, materialize(schedule.narrowed(team_games, played))))
+
+
+def _matchups(spark: SparkSession, data_dir: str, store: FeatureStore, as_of: date, season_type: str) -> DataFrame:
+    if store.is_filled:
+        return materialize(store.tomorrows_matchups(as_of, season_type))
+    games, team_games = (read_feed(spark, data_dir, feed) for feed in ("games", "team_games"))
+    return materialize(tomorrows_matchups(games, team_games, as_of, season_type))
+
+
+def _dates(output: Table, games: DataFrame, as_of: date) -> list[str]:
+    dates = output.partitions_of(games)
+    if not dates:
+        log.info("no game is scheduled for the day after %s", as_of)
+    return dates
+
+
+def _with_context(games: DataFrame, data_dir: str, threshold: int) -> DataFrame:
+    return games.join(context_of(games, data_dir, threshold).select("game_id", *CONTEXT_FEATURES), "game_id", "left")

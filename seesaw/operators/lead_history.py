@@ -56,19 +56,20 @@ def _over_labelled_logs(team_games: DataFrame, labels: DataFrame, *measures: Tra
 
 def head_to_head(team_games: DataFrame, labels: DataFrame) -> DataFrame:
     """For each logged game of two teams, their meetings on earlier days and how often both led in the labelled ones."""
-    history = with_earlier_meetings(_meetings(team_games), team_games, labels)
+    history = with_earlier_meetings(meetings(team_games), team_games, labels)
     return history.select("game_id", *PAIR, "game_date", "meetings", "labelled_meetings", "both_led_rate")
 
 
 def with_earlier_meetings(games: DataFrame, team_games: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``meetings``, ``labelled_meetings`` and ``both_led_rate`` to any games with a ``PAIR`` and a date."""
-    played = _meetings(team_games).join(labels, "game_id", "left")
+    played = meetings(team_games).join(labels, "game_id", "left")
     tallies = {"meetings": F.lit(1), "labelled_meetings": F.col(LABEL).isNotNull(), "both_led": F.col(LABEL)}
     counted = with_earlier_totals(games, played, PAIR, **tallies)
     return counted.withColumn("both_led_rate", F.try_divide("both_led", "labelled_meetings")).drop("both_led")
 
 
-def _meetings(team_games: DataFrame) -> DataFrame:
+def meetings(team_games: DataFrame) -> DataFrame:
+    """The ``PAIR`` and date of each game that has rows of exactly two teams."""
     games = current_logs(team_games).groupBy("game_id").agg(
         F.min("team_id").alias("low_team_id"),
         F.max("team_id").alias("high_team_id"),

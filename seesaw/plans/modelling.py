@@ -10,14 +10,15 @@ from collections.abc import Callable
 from datetime import date
 from functools import reduce, wraps
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.defaults import LABEL
-from seesaw.jobs import model_choice, prediction, staleness
+from seesaw.jobs import comparison, model_choice, prediction, staleness, tuning
 from seesaw.jobs import training as training_jobs
 from seesaw.jobs.features import write_training_table
-from seesaw.models import attribution, search, training
+from seesaw.models import attribution, boosting, search, training
 from seesaw.models.model import Model
 from seesaw.models.settings import BASELINES, ENSEMBLES, Boosting, Forest, GaussianBayes, Logistic, Settings
 from seesaw.models.training import TooFewGames, TrainingSet
@@ -159,6 +160,33 @@ def tune_boosted_trees(
     return _tune(spark, data_dir, Boosting, trials, model_path)
 
 
+@_returns(boosting.RACE_SCHEMA)
+def race_boosting_settings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fifty boosting settings raced on the validation games in three stages. The winner is tested once and saved."""
+    table, folder = read_feed(spark, data_dir, "game_features"), output_dir or scratch_folder(spark, "race")
+    return tuning.race_and_save(table, GAME_FEATURES, folder).table(spark)
+
+
+@_returns(boosting.CURVE_SCHEMA)
+def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted trees' train and validation loss after each round, and the round at which to stop."""
+    games = split_games(spark, data_dir)
+    return boosting.validation_curve(_training_set(games).fit(Boosting()), games)
+
+
+@_returns(comparison.LEADERBOARD_SCHEMA)
+def compare_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logistic baseline, two forests and a plain decision tree, each saved and loaded, ranked on validation."""
+    candidates = {
+        "baseline": Logistic(),
+        "forest_deep": Forest(),
+        "forest_small": Forest(trees=50, max_depth=5),
+        "single_tree": DecisionTreeClassifier(maxDepth=5),
+    }
+    table, folder = read_feed(spark, data_dir, "game_features"), scratch_folder(spark, "comparison")
+    return comparison.compare_models(table, GAME_FEATURES, candidates, folder).leaderboard()
+
+
 @_returns(
     "model string, split string, games bigint, positives bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
     "accuracy double, f1 double, roc_auc double, log_loss double"
@@ -185,12 +213,23 @@ def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_choice.train_and_select(table, scratch_folder(spark, "training")).comparison()
 
 
+def _train_on_feeds(spark: SparkSession, data_dir: str, folder: str) -> model_choice.Choice:
+    table = write_training_table(spark, data_dir, f"{folder}/table", with_context=True)
+    return model_choice.train_and_select(table, folder)
+
+
 @_returns(model_choice.REPORT_SCHEMA)
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw feeds: four classifiers on form and context, with their scores by split and feature importances."""
-    folder = scratch_folder(spark, "training")
-    table = write_training_table(spark, data_dir, f"{folder}/table", with_context=True)
-    return model_choice.train_and_select(table, folder).report()
+    return _train_on_feeds(spark, data_dir, scratch_folder(spark, "training")).report()
+
+
+@_returns(prediction.SERVING_SCHEMA)
+def serve_best_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Tomorrow's games with their rest, travel and absences, scored by the saved winner of ``training_report``."""
+    folder = scratch_folder(spark, "serving")
+    _train_on_feeds(spark, data_dir, folder)
+    return prediction.serve_tomorrow(spark, data_dir, f"{folder}/model", f"{folder}/predictions", as_of)
 
 
 def retrain_monthly(
