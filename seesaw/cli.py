@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.ml import Estimator, classification
 from pyspark.sql import DataFrame, SparkSession
 
 from seesaw import defaults
 from seesaw.jobs import archive, daily, exports, features, landing, model_choice, play_files, prediction, training
-from seesaw.jobs.feature_store import run_daily_refresh
+from seesaw.jobs.compaction import compact_by_season
+from seesaw.jobs.comparison import compare_models
+from seesaw.jobs.feature_store import run_backfill, run_daily_refresh
 from seesaw.jobs.market import run_market_backtest
+from seesaw.jobs.tuning import race_and_save
+from seesaw.models.boosting import Stage, standard_stages, validation_curve
+from seesaw.models.model import Model
 from seesaw.models.search import TRIALS
-from seesaw.models.settings import BASELINES, ENSEMBLES
+from seesaw.models.settings import BASELINES, ENSEMBLES, KINDS, Boosting, Settings
 from seesaw.operators.betting import STANDARD_WAGER
+from seesaw.operators.metrics import HEADLINE_METRICS
+from seesaw.operators.splits import split_by_time
 from seesaw.session import build_session
+from seesaw.sources.arrivals import damaged_files
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.tables import compact, publish, read_table
 from seesaw.streaming import monitors, stores
 
+SHOWN_ROWS = 1000
 FAMILIES = {"baseline": BASELINES, "ensemble": ENSEMBLES}
 EXPORTS = {"games": exports.export_game_lists, "box-scores": exports.export_box_scores, "labels": exports.export_labels}
 STREAMS = {
@@ -43,6 +55,10 @@ OPTIONS = {
     "--include-today": {"action": "store_true", "help": "take today's games as well as yesterday's"},
     "--features": {"nargs": "+", "help": "columns to train on; by default all numeric and boolean ones but ids"},
     "--exclude": {"nargs": "+", "default": (), "help": "columns not to train on"},
+    "--buckets": {"type": int, "help": "buckets of teams per season in a new form store; by default from its size"},
+    "--model": {"required": True, "help": "the folder of a saved model"},
+    "--store": {"help": "the folder of the daily update, by default one in the output folder"},
+    "--metric": {"choices": HEADLINE_METRICS, "default": "roc_auc", "help": "the validation score that ranks models"},
 }
 
 
@@ -98,7 +114,23 @@ def _daily_update(spark: SparkSession, args: Namespace) -> None:
 
 def _daily_refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the daily update and bring the stored form and matchup features up to date."""
-    run_daily_refresh(spark, args.data, args.output, args.as_of, args.include_today, args.threshold, args.season_type)
+    options = args.as_of, args.include_today, args.threshold, args.season_type, args.buckets
+    run_daily_refresh(spark, args.data, args.output, *options)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Merge every feed file that the stored form, features and labels lack, however old its rows."""
+    run_backfill(spark, args.data, args.output, args.threshold, args.buckets)
+
+
+def _compact_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the five raw feeds by season, without repeats or outdated fetches."""
+    compact_by_season(spark, args.data, args.output).orderBy("feed", "season").show(SHOWN_ROWS)
+
+
+def _damaged_files(spark: SparkSession, args: Namespace) -> None:
+    """List the feed files that the job with this output folder has set aside."""
+    damaged_files(spark, args.output).select("path", "reason").show(SHOWN_ROWS, truncate=False)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +160,10 @@ def _table(spark: SparkSession, args: Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train classifiers, choose the best on validation, test it and save it."""
     candidates = [settings for family, members in FAMILIES.items() if family in args.families for settings in members]
-    options = {name: getattr(args, name) for name in ("label", "date_column", "tune", "trials", "features", "exclude")}
+    if args.early_stopping:
+        candidates = [replace(each, early_stopping=True) if isinstance(each, Boosting) else each for each in candidates]
+    names = "label", "date_column", "tune", "trials", "full_search", "metric", "features", "exclude"
+    options = {name: getattr(args, name) for name in names}
     choice = model_choice.train_and_select(_table(spark, args), args.output, candidates=candidates, **options)
     choice.comparison().show()
 
@@ -137,6 +172,37 @@ def _features(table: DataFrame, args: Namespace) -> list[str]:
     return model_choice.feature_columns(table, features=args.features, exclude=args.exclude)
 
 
+def _candidate(text: str) -> tuple[str, Settings | Estimator]:
+    name, _, described = text.partition("=")
+    kind, _, parameters = described.partition(":")
+    family = KINDS.get(kind) or getattr(classification, kind, None)
+    if family is None:
+        raise ArgumentTypeError(f"{kind!r} is neither one of {list(KINDS)} nor a classifier of MLlib")
+    return name, family(**json.loads(parameters or "{}"))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Train models under names of your own, save each, and rank them on validation."""
+    table = _table(spark, args)
+    compare_models(table, _features(table, args), dict(args.models), args.output, args.metric).leaderboard().show()
+
+
+def _stage(text: str) -> Stage:
+    return Stage(*map(int, text.split("x")))
+
+
+def _race(spark: SparkSession, args: Namespace) -> None:
+    """Race boosting settings within a budget of rounds, test the winner once and save it."""
+    table = _table(spark, args)
+    race_and_save(table, _features(table, args), args.output, args.stages).table(spark).show(SHOWN_ROWS)
+
+
+def _curve(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved boosted model's train and validation loss after each round."""
+    curve = validation_curve(Model.load(spark, args.model), split_by_time(_table(spark, args)))
+    publish(curve, args.output).where("is_best").show()
+
+
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Train a model for each month on all earlier games, and score the month with it."""
     table = _table(spark, args)
@@ -159,13 +225,20 @@ def _market_backtest(spark: SparkSession, args: Namespace) -> None:
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score tomorrow's games with a saved model."""
-    options = args.as_of, args.update, args.store, args.season_type
+    options = args.as_of, args.update, args.store, args.season_type, args.threshold
     prediction.predict_tomorrow(spark, args.data, args.model, args.output, *options).show()
 
 
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Score tomorrow's games with a saved model, and report their rest, travel, absences and missing features."""
+    options = args.as_of, args.store, args.season_type, args.threshold
+    prediction.serve_tomorrow(spark, args.data, args.model, args.output, *options).show()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a store up to date with the feed files that have landed since its last run."""
-    STREAMS[args.what](spark, args.data, args.output, args.files_per_batch)
+    options = {"buckets": args.buckets} if args.what == "form" else {}
+    STREAMS[args.what](spark, args.data, args.output, args.files_per_batch, **options)
 
 
 def build_parser() -> ArgumentParser:
@@ -197,8 +270,12 @@ def build_parser() -> ArgumentParser:
     command("ingest-files", _ingest_files, "--files", "--from-feed")
     command("label-files", _label_files, "--files", "--from-feed", "--threshold")
 
-    for name, run in (("daily-update", _daily_update), ("daily-refresh", _daily_refresh)):
-        command(name, run, "--data", "--as-of", "--include-today", "--threshold", "--season-type")
+    of_a_day = "--data", "--as-of", "--include-today", "--threshold", "--season-type"
+    command("daily-update", _daily_update, *of_a_day)
+    command("daily-refresh", _daily_refresh, *of_a_day, "--buckets")
+    command("backfill", _backfill, "--data", "--threshold", "--buckets")
+    command("compact-feeds", _compact_feeds, "--data")
+    command("damaged-files", _damaged_files)
     command("compact", _compact)
 
     options = command("team-form", _team_form, "--data")
@@ -209,12 +286,24 @@ def build_parser() -> ArgumentParser:
     options = command("training-table", _training_table, "--data", "--threshold")
     options.add_argument("--context", action="store_true", help="add the context features to the matchup features")
 
-    options = command("train", _train, "--table", "--features", "--exclude")
+    options = command("train", _train, "--table", "--features", "--exclude", "--metric")
     options.add_argument("--label", default=defaults.LABEL)
     options.add_argument("--date-column", default="game_date")
     options.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
     options.add_argument("--tune", action="store_true", help="search for the settings of the tree models")
     options.add_argument("--trials", type=int, default=TRIALS, help="settings to try per tree model")
+    options.add_argument("--full-search", action="store_true", help="tune without the race or shared leaf sizes")
+    options.add_argument("--early-stopping", action="store_true", help="end untuned boosting once it stops improving")
+
+    options = command("compare", _compare, "--table", "--features", "--exclude", "--metric")
+    example = """NAME=KIND[:JSON], like 'small=random_forest:{"trees": 50}' or tree=DecisionTreeClassifier"""
+    options.add_argument("--models", required=True, nargs="+", type=_candidate, help=example)
+
+    options = command("race", _race, "--table", "--features", "--exclude")
+    example = "settings and rounds of each stage, like 50x5 10x25 2; a bare number gives the settings their own rounds"
+    options.add_argument("--stages", nargs="+", type=_stage, default=standard_stages(), help=example)
+
+    command("curve", _curve, "--table", "--model")
 
     options = command("retrain", _retrain, "--table", "--as-of", "--features", "--exclude")
     options.add_argument("--first-month", required=True, type=date.fromisoformat, help="any day of that month")
@@ -225,12 +314,12 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--confidence", type=float, default=STANDARD_WAGER.confidence, help="the probability to beat")
     options.add_argument("--stake", type=float, default=STANDARD_WAGER.stake)
 
-    options = command("predict", _predict, "--data", "--as-of", "--season-type")
-    options.add_argument("--model", required=True, help="the folder of a saved model")
+    of_tomorrow = "--data", "--model", "--as-of", "--store", "--season-type", "--threshold"
+    command("serve", _serve, *of_tomorrow)
+    options = command("predict", _predict, *of_tomorrow)
     options.add_argument("--no-update", dest="update", action="store_false", help="do not run the daily update first")
-    options.add_argument("--store", help="the folder of the daily update, by default one in the output folder")
 
-    options = command("stream", _stream, "--data")
+    options = command("stream", _stream, "--data", "--buckets")
     options.add_argument("what", choices=STREAMS)
     options.add_argument("--files-per-batch", type=int)
     return parser

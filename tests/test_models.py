@@ -3,7 +3,6 @@
 import itertools
 import math
 from dataclasses import replace
-from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -22,23 +21,15 @@ from seesaw.plans.preparation import split_games
 from seesaw.sources.schemas import GAME_FEATURES
 from seesaw.sources.tables import Commits, read_table
 from seesaw.workspace import materialize, small_table
+from tests.planted import FEATURES, planted_table
 from tests.support import assert_same_rows
 
-FEATURES = ["signal", "helper", "noise", "flat"]
 QUICK = (Logistic(), GaussianBayes(), Forest(trees=15, max_depth=4), Boosting(rounds=4, max_depth=3))
 
 
 @pytest.fixture(scope="module")
 def table(spark):
-    chance = np.random.default_rng(5)
-    values = chance.integers(-4, 5, size=(600, 3)).astype(float)
-    labels = values @ [1.0, 0.5, 0.0] + chance.logistic(size=600) > 1
-    records = [
-        (f"{number:04d}", date(2023, 1, 1) + timedelta(number), bool(labels[number]), *values[number], 1.0)
-        for number in range(600)
-    ]
-    fields = ", ".join(f"{name} double" for name in FEATURES)
-    return small_table(spark, records, f"game_id string, game_date date, {LABEL} boolean, {fields}")
+    return planted_table(spark)
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seesaw.cli import main
 from seesaw.defaults import LABEL
+from seesaw.jobs import form_store
+from seesaw.sources import tables
 from seesaw.streaming import monitors, runner, stores
 from seesaw.workspace import shared_folder
 from tests.odd_feeds import write_odd_feeds
@@ -93,3 +96,37 @@ def test_after_a_backfill_a_small_batch_opens_only_its_own_partitions(spark, tmp
         table = follow(spark, str(data), str(store))
     expected = run_sql(name, data)
     assert_same_rows(table.read().select(*expected.column_names), expected)
+
+
+def test_a_stream_of_many_small_batches_compacts_its_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    for number in range(12):
+        listing = {"game_id": str(number % 5), "team_id": 1, "fetched_at": datetime(2024, 1, 1 + number * 5 % 12)}
+        land(tmp_path / "data", "games", [listing])
+    schedule = stores.maintain_schedule(spark, str(tmp_path / "data"), str(tmp_path / "store"), files_per_batch=1)
+    assert len({Path(file).parent for file in schedule.read().inputFiles()}) <= 3
+    assert_same_rows(schedule.read(), run_sql("stream_schedule_upsert", tmp_path / "data"))
+
+
+def test_with_enough_buckets_a_night_of_fifty_games_leaves_most_of_the_form_alone(spark, tmp_path):
+    def night(day, games):
+        log = {"season": "2023-24", "game_date": datetime(2024, 3, day).date(), "pts": day}
+        return [log | {"game_id": f"{day}-{team // 2}", "team_id": team} for team in range(2 * games)]
+
+    data, store = tmp_path / "data", tmp_path / "store"
+    land(data, "team_games", night(1, 400))
+    main(["stream", "form", "--data", str(data), "--output", str(store), "--buckets", "200"])
+    before = set(form_store.FormStore(spark, f"{store}/form").read().inputFiles())
+    land(data, "team_games", night(2, 50))
+    form = stores.maintain_form(spark, str(data), str(store)).read()
+    assert len(before & set(form.inputFiles())) > len(before) / 2 > 90
+    expected = run_sql("stream_team_form", data)
+    assert_same_rows(form.select(*expected.column_names), expected)
+
+
+def test_the_number_of_buckets_follows_the_size_of_the_first_logs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(form_store, "ROWS_PER_BUCKET", 10)
+    store, logs = form_store.FormStore(spark, str(tmp_path)), spark.range(600).selectExpr("id", "id % 2 AS season")
+    for rows in (logs, logs.limit(1)):
+        store.lay_out(rows)
+    assert logs.select(store.bucket_of("id")).distinct().count() == 30
