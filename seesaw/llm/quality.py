@@ -7,6 +7,7 @@ labels train a linear scorer on hashed features, which also judges texts on whic
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seesaw.llm.arrays import Ragged, on_texts, struct_of, tally
+from seesaw.llm.arrays import Ragged, on_texts, slices, struct_of, tally
 from seesaw.llm.frames import named, uniform
 from seesaw.llm.text_signals import BAD, FEATURE_BITS, GOOD, LABELLERS, Labeller, TextSignals
 
@@ -27,8 +28,17 @@ MAX_LABELLERS = 12
 PRIOR_ACCURACY = np.array([[0.6], [0.97]])
 LEAST_ACCURACY = np.array([[0.15], [0.9]])
 PRIOR_DOCUMENTS = 4.0
-# In a text's score, the corpus-wide odds of being good count as much as this many of its words.
-PRIOR_WORDS = 8
+
+# Ways to spoil a list of words. They show the scorer kinds of junk that the sample may happen to lack.
+_SPOILERS = (
+    lambda words: " ".join(words[: 2 + len(words) % 5] * 40),
+    lambda words: b64encode(" ".join(words).encode()).decode(),
+    lambda words: "".join(words),
+    lambda words: " ".join(words).upper(),
+    lambda words: "".join(str(len(word) ** 3) + " " * (len(words) % 2) for word in words),
+    lambda words: "".join("#$%^&*|<>="[len(word) % 10] * 3 + " " * (len(words) % 2) for word in words),
+)
+_EXAMPLE = "label double, buckets array<int>, shares array<float>, grades array<int>"
 
 
 @dataclass(frozen=True)
@@ -67,18 +77,19 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic scorer over the mean weight of a text's features, and the label model that taught it."""
+    """A logistic scorer on hashed features, and the label model that taught it."""
 
+    labellers: Sequence[Labeller]
     labels: LabelModel
     weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """The mean over a few words is noisy, so a short text's score is drawn towards the share of good texts."""
+        """The log-odds are the mean weight of the words' features plus the weights of the whole text's."""
         signals = TextSignals(texts)
-        log_odds, words = signals.features().looked_up(self.weights).means() + self.bias, signals.n_words
-        steadied = (words * log_odds + PRIOR_WORDS * self.labels.prior_log_odds) / (words + PRIOR_WORDS)
-        return pa.array(_sigmoid(steadied) * (words > 0))
+        of_words = signals.word_features().looked_up(self.weights).means()
+        of_text = self.weights[signals.text_features(self.labellers)].sum(axis=1)
+        return pa.array(_sigmoid(of_words + of_text + self.bias) * (signals.n_words > 0))
 
 
 def fit_quality_model(
@@ -86,6 +97,7 @@ def fit_quality_model(
     labellers: Sequence[Labeller] = LABELLERS,
     sample_documents: int = 6000,
     sample_words: int = 3_000_000,
+    excerpt_characters: int = 400,
     seed: int = 42,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -95,6 +107,9 @@ def fit_quality_model(
     The sample has at most ``sample_documents`` documents and about ``sample_words`` words at most. It depends on the
     rows and ``seed`` only, not on their order. Texts that are null or have no word teach nothing; without others, the
     model gives every text with a word one half.
+
+    Each sampled document also lends an excerpt of ``excerpt_characters`` from its middle. That is cut to a few words
+    and spoiled in some way, and both versions join the sample with the label that the labellers give them.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"between 1 and {MAX_LABELLERS} labellers are needed")
@@ -108,16 +123,23 @@ def fit_quality_model(
 
     rate = min(sample_documents / max(documents.sum(), 1), sample_words / max(words.sum(), 1))
     example = partial(_examples, labellers, labels)
-    example = on_texts(spark, example, "text", "label double, buckets array<int>, shares array<float>")
-    sample = named(docs.where((F.col("draw") < float(rate)) & F.col("text").rlike(r"\S")), draw="draw", it=example)
-    return QualityModel(labels, *_train(sample.orderBy("draw").limit(sample_documents).select("it.*").toArrow()))
+    middle = F.greatest((F.length("text") - excerpt_characters) / 2, F.lit(1)).cast("int")
+    sample = named(
+        docs.where((F.col("draw") < float(rate)) & F.col("text").rlike(r"\S")),
+        draw="draw",
+        whole=on_texts(spark, example, "text", _EXAMPLE),
+        excerpt=F.make_valid_utf8(F.substring("text", middle, excerpt_characters)),
+    )
+    _, wholes, excerpts = sample.orderBy("draw").limit(sample_documents).toArrow().columns
+    examples = [*wholes.chunks, *map(example, slices(_variants(excerpts.to_pylist())))]
+    return QualityModel(labellers, labels, *_train(pa.concat_arrays(examples), seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
     """Add each whole text's ``quality_score`` from 0 to 1, and ``kept``: whether it is ``min_score`` or more.
 
     A text that is null or has no word scores 0. Every row is judged alone and without a shuffle, repeated ones too.
-    Input columns are kept, but for those named like an output, which are replaced.
+    Input columns are kept, but for those named like an output, which are replaced. An empty table stays empty.
     """
     score = on_texts(docs.sparkSession, model.score, text_column, "double")
     return docs.withColumns({"quality_score": score, "kept": score >= min_score})
@@ -140,25 +162,37 @@ def _ballots(labellers: Sequence[Labeller], texts: pa.Array) -> pa.StructArray:
 
 def _examples(labellers: Sequence[Labeller], labels: LabelModel, texts: pa.Array) -> pa.StructArray:
     signals = TextSignals(texts)
-    features = signals.features()
+    features = signals.word_features()
     buckets, counts = tally(features, 1 << FEATURE_BITS)
     return struct_of(
         label=labels.posterior(_votes(labellers, signals)),
         buckets=buckets.holding(buckets.values.astype(np.int32)).to_arrow(),
         shares=buckets.holding((counts / features.lengths[buckets.owners]).astype(np.float32)).to_arrow(),
+        grades=pa.array(list(signals.text_features(labellers).astype(np.int32)), pa.list_(pa.int32())),
     )
 
 
-def _train(examples: pa.Table, steps: int = 30_000, rate: float = 4.0) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels by stochastic gradient descent, with a rate that falls evenly to 0."""
+def _variants(excerpts: Sequence[str]) -> pa.Array:
+    variants = []
+    for number, words in enumerate(map(str.split, excerpts)):
+        variants += [" ".join(words[1 : 2 + number % 7 * (number % 4)]), _SPOILERS[number % len(_SPOILERS)](words)]
+    return pa.array([text for text in variants if text], pa.string())
+
+
+def _train(examples: pa.StructArray, seed: int, steps: int = 60_000, rate: float = 4.0) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels by stochastic gradient descent, with a rate that falls evenly to 0.
+
+    The step on the words is scaled down for a text that has only a few distinct ones, or it would outweigh all others.
+    """
     weights, bias = np.zeros(1 << FEATURE_BITS), 0.0
-    buckets, shares = (Ragged.of_lists(examples[name]) for name in ("buckets", "shares"))
-    labels = examples["label"].to_numpy()
-    for step in range(steps if len(labels) else 0):
-        row = step % len(labels)
-        used, values = buckets[row], shares[row]
-        error = (1 - step / steps) * (_sigmoid(weights[used] @ values + bias) - labels[row])
-        weights[used] -= rate * error * values
+    buckets, shares, grades = (Ragged.of_lists(examples.field(name)) for name in ("buckets", "shares", "grades"))
+    labels = examples.field("label").to_numpy()
+    order = np.resize(np.random.default_rng(seed).permutation(len(labels)), steps if len(labels) else 0)
+    for step, row in enumerate(order):
+        used, values, graded = buckets[row], shares[row], grades[row]
+        error = (1 - step / steps) * (_sigmoid(weights[used] @ values + weights[graded].sum() + bias) - labels[row])
+        weights[used] -= rate * error * values / (1 + 30 * (values @ values))
+        weights[graded] -= 0.1 * error
         bias -= 0.01 * error
     return weights, float(bias)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,10 @@ ABSTAIN, BAD, GOOD = range(3)
 _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = _KINDS = range(5)
 # The ASCII marks of ordinary sentences. All other ASCII marks count as symbols.
 _SENTENCE_MARKS = ".,;:?'\"()-"
+# No language that is written in ASCII has words of more characters than this.
+_LONGEST_WORD = 40
+# The code points at which the scripts without spaces begin and end: Thai and Lao, and Chinese and Japanese.
+_UNSPACED_BOUNDS = (0x0E00, 0x0F00, 0x3040, 0xA000)
 
 
 class TextSignals:
@@ -32,6 +36,9 @@ class TextSignals:
         characters = code_points(self._words.vocabulary)
         kinds = _kinds(characters.values)
         self._lengths = characters.lengths
+        self._unspaced = characters.holding(np.digitize(characters.values, _UNSPACED_BOUNDS) % 2).sums() > 0
+        in_ascii = characters.holding(characters.values < 128).sums()
+        self._unbroken = in_ascii > np.maximum(self._lengths / 2, _LONGEST_WORD)
         self._counts = [characters.holding(kinds == kind).sums() for kind in _KINDS]
         self._letters = self._counts[_LOWER] + self._counts[_UPPER]
         self._shouted = (self._counts[_UPPER] > 1) & (self._counts[_LOWER] == 0)
@@ -39,8 +46,8 @@ class TextSignals:
         self._last_mark = np.where(self._last_kind >= _PUNCTUATION, characters.values[characters.offsets[1:] - 1], 0)
 
     def plain_words(self) -> np.ndarray:
-        """The share of words that have a letter and no symbol, are not shouted, and differ from the word before."""
-        plain = (self._letters > 0) & (self._counts[_SYMBOL] == 0) & ~self._shouted
+        """The share of words with a letter and no symbol that are neither shouted, overlong nor echoes."""
+        plain = (self._letters > 0) & (self._counts[_SYMBOL] == 0) & ~self._shouted & ~self._unbroken
         return self._codes.holding(plain[self._codes.values] & ~self._echoes).means()
 
     def symbols(self) -> np.ndarray:
@@ -66,14 +73,19 @@ class TextSignals:
         return distinct.lengths / np.maximum(self.n_words, 1)
 
     def small_words(self) -> np.ndarray:
-        """The share of words of up to three small letters, which stands for function words in any alphabet."""
-        return self._codes.looked_up((self._lengths <= 3) & (self._counts[_LOWER] == self._lengths)).means()
+        """The share of words that stand for function words: up to three small letters, or a script without spaces."""
+        small = (self._lengths <= 3) & (self._counts[_LOWER] == self._lengths)
+        return self._codes.looked_up(small | self._unspaced).means()
 
     def clause_ends(self) -> np.ndarray:
         """The share of words that end in a mark of ordinary sentences."""
         return self._codes.looked_up(self._last_kind == _PUNCTUATION).means()
 
-    def features(self) -> Ragged:
+    def unbroken_runs(self) -> np.ndarray:
+        """The share of characters in overlong words of mostly ASCII, as in encoded data but not in unspaced scripts."""
+        return self._total(self._lengths * self._unbroken) / np.maximum(self._total(self._lengths), 1)
+
+    def word_features(self) -> Ragged:
         """Three buckets per word: for the word, for its shape, and for the step to it from the word before."""
         shapes = self._last_mark.astype(np.int64) << 3 | self._first_kind
         for counts in self._counts:
@@ -83,6 +95,11 @@ class TextSignals:
         hashes = np.stack([self._words.hashes().values, shapes, steps], axis=1)
         return Ragged((hashes >> (64 - FEATURE_BITS)).view(np.int64).ravel(), self._codes.offsets * 3)
 
+    def text_features(self, labellers: Sequence[Labeller]) -> np.ndarray:
+        """One bucket per text and labeller, for the grade of its measure. These do not depend on how words are cut."""
+        grades = np.stack([labeller.grade(self) * len(labellers) + at for at, labeller in enumerate(labellers)], axis=1)
+        return (scramble(~grades) >> (64 - FEATURE_BITS)).view(np.int64)
+
     def _total(self, per_word: np.ndarray) -> np.ndarray:
         return self._codes.looked_up(per_word).sums()
 
@@ -98,10 +115,18 @@ class Labeller:
     min_words: int = 1
 
     def vote(self, signals: TextSignals) -> np.ndarray:
-        towards_good = (self.measure(signals) - self.bad) / (self.good - self.bad)
+        towards_good = self._towards_good(signals)
         cases = [signals.n_words < self.min_words, towards_good >= 1, towards_good <= 0]
         return np.select(cases, [ABSTAIN, GOOD, BAD], ABSTAIN)
 
+    def grade(self, signals: TextSignals) -> np.ndarray:
+        """The measure in five steps from bad to good, and 0 where the text is too short to be measured."""
+        steps = 1 + np.digitize(self._towards_good(signals), np.linspace(0, 1, 4), right=True)
+        return np.where(signals.n_words < self.min_words, 0, steps)
+
+    def _towards_good(self, signals: TextSignals) -> np.ndarray:
+        return (self.measure(signals) - self.bad) / (self.good - self.bad)
+
 
 LABELLERS = (
     Labeller("plain_words", TextSignals.plain_words, good=0.8, bad=0.65),
@@ -112,6 +137,7 @@ LABELLERS = (
     Labeller("distinct_pairs", TextSignals.distinct_pairs, good=0.6, bad=0.3, min_words=20),
     Labeller("small_words", TextSignals.small_words, good=0.15, bad=0.05, min_words=30),
     Labeller("clause_ends", TextSignals.clause_ends, good=0.04, bad=0.02, min_words=50),
+    Labeller("unbroken_runs", TextSignals.unbroken_runs, good=0.2, bad=0.6),
 )
 
 

@@ -1,9 +1,14 @@
 """The quality classifier agrees with labels that it never saw."""
 
+import base64
+import math
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from seesaw.llm import quality as classifier
 from seesaw.llm import queries
 from seesaw.llm.quality import LabelModel, fit_quality_model, keep_good, score_quality
 from seesaw.llm.text_signals import ABSTAIN, BAD, GOOD, LABELLERS, TextSignals
@@ -35,6 +40,48 @@ def test_short_clean_texts_are_kept(labelled, model, length):
     assert np.mean(model.score(pa.array(openings)).to_numpy() >= 0.5) > 0.99
 
 
+def test_junk_goes_and_prose_stays_whether_or_not_it_has_spaces(model):
+    # All of these texts are made up for the test.
+    chance = random.Random(1)
+    junk = [base64.b64encode(chance.randbytes(19_500)).decode(), chance.randbytes(5000).hex(), "#$%^&*" * 2000]
+    junk += ["".join(chance.choices("0123456789", k=10_000)), "click here to buy now " * 500]
+    chinese = "今天天气很好，我们一起去公园散步。孩子们在草地上玩耍，老人们在树下聊天。"
+    prose = [chinese, "今日は天気がいいので、家族と一緒に公園へ散歩に行きました。", "The game ended late, and we walked home."]
+    prose.append("\n".join("".join(chance.choices(chinese, k=60)) + "。" for _ in range(80)))
+    assert max(model.score(pa.array(junk)).to_pylist()) < 0.2 and min(model.score(pa.array(prose)).to_pylist()) > 0.8
+
+
+def test_the_label_model_equals_plain_expectation_maximisation_over_documents(labelled):
+    signals = [TextSignals(pa.array([row.text])) for row in labelled.collect() if words_of(row.text)]
+    ballots = [[labeller.vote(text).item() for labeller in LABELLERS] for text in signals]
+    prior, least = classifier.PRIOR_ACCURACY.ravel(), classifier.LEAST_ACCURACY.ravel()
+    share, accuracies = 0.5, [[accuracy] * len(LABELLERS) for accuracy in prior]
+
+    def likelihood(ballot, side):
+        cast = ((vote, right) for vote, right in zip(ballot, accuracies[side], strict=True) if vote != ABSTAIN)
+        return math.prod(right if vote == (BAD, GOOD)[side] else 1 - right for vote, right in cast)
+
+    for _ in range(60):
+        odds = np.array([share * likelihood(ballot, 1) / ((1 - share) * likelihood(ballot, 0)) for ballot in ballots])
+        weights = 1 / (1 + odds), odds / (1 + odds)
+        share = (weights[1].sum() + 1) / (len(ballots) + 2)
+        for side, truth in enumerate((BAD, GOOD)):
+            for at, votes in enumerate(np.transpose(ballots)):
+                right, cast = weights[side][votes == truth].sum(), weights[side][votes != ABSTAIN].sum()
+                accuracies[side][at] = max((right + 4 * prior[side]) / (cast + 4), least[side])
+    fitted = fit_quality_model(labelled).labels
+    assert fitted.good_share == pytest.approx(share) and fitted.accuracies == pytest.approx(np.array(accuracies))
+
+
+def test_a_batch_scores_like_a_plain_sum_over_each_text_alone(labelled, model):
+    texts = [text for text in (*ODD_TEXTS, *(row.text for row in labelled.collect())) if words_of(text)]
+    for text, score in zip(texts, model.score(pa.array(texts)).to_pylist(), strict=True):
+        alone = TextSignals(pa.array([text]))
+        of_words = math.fsum(model.weights[alone.word_features().values]) / (3 * len(words_of(text)))
+        log_odds = model.bias + of_words + math.fsum(model.weights[alone.text_features(LABELLERS)[0]])
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)), abs=1e-9)
+
+
 def test_the_query_scores_its_own_corpus(spark, sample_dir, labelled):
     kept = kept_shares(queries.quality_scores(spark, sample_dir).join(labelled, "doc_id"))
     assert kept[1] > 0.99 and kept[0] < 0.05
@@ -70,6 +117,7 @@ def test_worked_measures():
         "distinct_pairs": [1, 0, 1],
         "small_words": [1, 0, 3 / 6],
         "clause_ends": [0, 0, 1 / 6],
+        "unbroken_runs": [0, 0, 0],
     }
 
 
