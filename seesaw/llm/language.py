@@ -18,8 +18,6 @@ UNDETERMINED = "und"
 BUCKET_BITS = 17
 DIMENSIONS = 16
 LONGEST_SUBWORD = 4
-PASSAGE_CHARACTERS = (8, 512)
-PASSAGES_PER_TEXT = 64
 CALIBRATION_SHARE = 0.2
 
 # ASCII characters other than letters separate words; all other bytes stay.
@@ -76,6 +74,8 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     max_passages: int = 12_000,
+    passages_per_text: int = 64,
+    passage_characters: tuple[int, int] = (8, 512),
     min_score: float = 0.9,
     false_rejections: float = 0.02,
     epochs: int = 4,
@@ -86,15 +86,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train by stochastic gradient descent on a sample, and calibrate on the part of it that was held back.
 
-    The sample has at most ``max_passages`` passages of 8 to 512 characters, taken from anywhere in the texts and shared
-    equally among the languages. It depends on the rows and ``seed`` only, not on their order. Calibration fits the
-    scaling of the logits, so that ``min_score`` is a true probability, and then the least lead, so that it turns away
-    the share ``false_rejections`` of the guesses that are right and that sure.
+    The sample has at most ``max_passages`` passages, shared equally among the languages. They come from anywhere in the
+    texts, at most ``passages_per_text`` from one, and their lengths lie between the two ``passage_characters``. The
+    sample depends on the rows and ``seed`` only, not on their order. Calibration fits the scaling of the logits, so
+    that ``min_score`` is a true probability, and then the least lead, so that it turns away the share
+    ``false_rejections`` of the guesses that are right and that sure.
 
     Rows with a null label or without a letter teach nothing. With no other rows, the model answers ``und`` to all.
+    More languages than ``max_passages`` raise ValueError.
     """
     rows = named(labelled, id=id_column, text=text_column, label=F.col(label_column).cast("string"))
-    sample = _sample_passages(rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\pL")), max_passages, seed)
+    rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\pL"))
+    sample = _sample_passages(rows, max_passages, passages_per_text, passage_characters, seed)
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     passages = sample["passage"].combine_chunks().cast(pa.string())
     held_back = sample["held_back"].to_numpy()
@@ -112,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     A text that is null or has no letter gets ``und`` and 0, and is not accepted. Ties go to the first language in
     alphabetical order. Every row is judged alone and without a shuffle, repeated ones too. Input columns are kept,
-    but for those named like an output, which are replaced.
+    but for those named like an output, which are replaced. An empty table stays empty.
     """
     guess = on_texts(docs.sparkSession, model.predict, text_column, "lang_pred string, score double, accepted boolean")
     return docs.withColumns({name: guess[name] for name in ("lang_pred", "score", "accepted")})
@@ -135,17 +138,19 @@ def _subwords(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return words.codes, Ragged.of_lengths(buckets[within_word], counts)
 
 
-def _sample_passages(rows: DataFrame, max_passages: int, seed: int) -> pa.Table:
+def _sample_passages(
+    rows: DataFrame, max_passages: int, passages_per_text: int, passage_characters: tuple[int, int], seed: int
+) -> pa.Table:
     texts_per_label = store(rows.groupBy("label").count())
     share = max_passages / max(texts_per_label.count(), 1)
     if share < 1:
         raise ValueError("max_passages must allow at least one passage per language")
-    wanted = F.least(F.floor(share / F.col("count") + uniform("key")), F.lit(PASSAGES_PER_TEXT))
+    wanted = F.least(F.floor(share / F.col("count") + uniform("key")), F.lit(passages_per_text))
     keyed = rows.withColumn("key", F.xxhash64("id", "text", F.lit(seed)))
     keyed = keyed.join(F.broadcast(texts_per_label), "label")
     draws = keyed.where(wanted > 0).withColumn("draw", F.explode(F.sequence(F.lit(1), wanted)))
 
-    shortest, longest = PASSAGE_CHARACTERS
+    shortest, longest = passage_characters
     length = (shortest * F.pow(longest / shortest, uniform("key", "draw", F.lit("length")))).cast("int")
     room = F.greatest(F.length("text") - length + 1, F.lit(1))
     start = (room * uniform("key", "draw", F.lit("start"))).cast("int") + 1

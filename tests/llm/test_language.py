@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy, calibration, and odd rows."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -8,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seesaw.llm import queries
-from seesaw.llm.language import fit_language_model, identify_languages
+from seesaw.llm import language, queries
+from seesaw.llm.language import BUCKET_BITS, fit_language_model, identify_languages
 from tests.llm.support import ODD_TEXTS, documents, tuples
 
 
@@ -52,6 +53,30 @@ def test_a_language_that_was_never_taught_is_rejected(docs):
     assert accepted[True] < 0.1 and accepted[False] > 0.97
 
 
+def test_logits_equal_a_plain_average_over_hashed_subwords(model, unseen):
+    def bucket(subword):
+        value = 0
+        for character in subword:
+            value = (value ^ (value >> 15) ^ ord(character)) * 0x9E3779B1 % 2**32
+        return value >> (32 - BUCKET_BITS)
+
+    texts = [row.text for row in unseen[:25]] + ["a", "Éé 12 it's", "日本語のテキスト 😀"]
+    for text, logits in zip(texts, model.logits(pa.array(texts))[0], strict=True):
+        words = [f"<{word}>" for word in re.findall(r"[a-z\x80-\U0010ffff]+", text.lower())]
+        subwords = [word[at : at + n] for word in words for n in (1, 2, 3, 4) for at in range(len(word) - n + 1)]
+        hidden = model.embeddings[list(map(bucket, subwords))].mean(axis=0, dtype=float)
+        assert logits == pytest.approx(hidden @ model.weights, abs=1e-4)
+
+
+def test_the_bounds_of_the_sample_are_parameters(docs, monkeypatch):
+    taught = []
+    monkeypatch.setattr(language, "_bags", lambda passages: taught.extend(passages.to_pylist()) or [])
+    fit_language_model(docs, passages_per_text=1, passage_characters=(5, 9))
+    assert docs.count() / 2 < len(taught) <= docs.count() and max(map(len, taught)) <= 9
+    with pytest.raises(ValueError, match="one passage per language"):
+        fit_language_model(docs, max_passages=3)
+
+
 def test_the_whole_text_counts(model, unseen):
     english, german = (" ".join(row.text for row in unseen if row.lang == lang) for lang in ("en", "de"))
     (guess,) = model.predict(pa.array([f"{english[:100_000]} {german * 5}"])).to_pylist()
