@@ -23,15 +23,17 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     capacity: int = 4096,
+    max_padding: float = 0.02,
     pool_pieces: int = 4096,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Pack the ids of all texts, each followed by ``end_id``, into sequences of at most ``capacity`` tokens.
 
-    A document is cut only where it fills a whole sequence. The result has one row per piece: the document's id,
-    ``start`` within the document, ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and
-    ``ids`` as little-endian unsigned 32-bit numbers. Sequence ids are unique but not consecutive.
+    A document is cut where it fills a whole sequence, and elsewhere only if the sequences would otherwise be more than
+    ``max_padding`` empty. The result has one row per piece: the document's id, ``start`` within the document,
+    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and ``ids`` as little-endian unsigned
+    32-bit numbers. Sequence ids are unique but not consecutive.
 
     Pieces are hashed into pools of about ``pool_pieces`` or fewer, in the only shuffle, and each pool is balanced on
     its own. Ties are settled by hash, so the result does not depend on the order or partitioning of the rows.
@@ -39,15 +41,15 @@ def pack_documents(
     A null or empty text is ``end_id`` alone. Every row is packed, also if its id is null or the row is repeated. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
+    if capacity < 1 or not 0 < max_padding < 1:
+        raise ValueError("capacity must be positive, and max_padding between 0 and 1")
     docs = named(docs, id=id_column, text=text_column)
     # A text has hardly ever more tokens than bytes, which bounds its pieces before it is tokenized.
     most_pieces = docs.agg(F.sum(F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity) + 1)).first()[0]
     pools = math.ceil((most_pieces or 1) / pool_pieces)
 
     def seat(pool: pa.Table) -> pa.Table:
-        return _seat(pool, capacity)
+        return _seat(pool, capacity, max_padding)
 
     pieces = _pieces(docs, Tokenizer.load(tokenizer_file), end_id, capacity)
     draw = F.xxhash64("id", "start", "ids")
@@ -64,8 +66,10 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     """One row per sequence of packed pieces: its ``n_tokens``, the ``offsets`` of its pieces, and its ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two, which is a batch shape of its own.
+    A piece that lacks one of the four columns read is left out, and no pieces give no sequences.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    pieces = pieces.dropna(subset=["sequence_id", "offset", "length", "ids"])
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     padded = F.rpad(ids, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
@@ -73,15 +77,39 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     return named(sequences, sequence_id="sequence_id", n_tokens="n_tokens", offsets="pieces.offset", ids=ids)
 
 
-def assign_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of each length. The count starts at the least possible and rises while any window overflows."""
+def assign_windows(lengths: np.ndarray, capacity: int, most_windows: float = math.inf) -> np.ndarray:
+    """The window of each length. The count starts at the least possible and rises while any window overflows.
+
+    It does not rise beyond ``most_windows``, so with that limit some windows may still overflow.
+    """
     count = math.ceil(lengths.sum() / capacity)
     while True:
         windows = balance(lengths, count)
         excess = np.maximum(np.bincount(windows, lengths) - capacity, 0).sum()
-        if not excess:
+        if not excess or count >= most_windows:
             return windows
-        count += math.ceil(excess / capacity)
+        count = min(count + math.ceil(excess / capacity), most_windows)
+
+
+def fill_windows(lengths: np.ndarray, capacity: int, max_padding: float) -> np.ndarray:
+    """Cut and deal lengths into windows. Returns four rows: each part's item, start in that item, length and window.
+
+    Once a further window would exceed ``max_padding``, the longest part of each overflowing window loses the tail that
+    puts the window above the mean load, and all parts are balanced again.
+    """
+    items, starts = np.arange(len(lengths)), np.zeros_like(lengths)
+    windows = assign_windows(lengths, capacity, math.floor(lengths.sum() / capacity / (1 - max_padding)))
+    while (loads := np.bincount(windows, lengths).astype(np.int64)).max() > capacity:
+        by_window, overflowing = np.lexsort((lengths, windows)), np.flatnonzero(loads > capacity)
+        cut = by_window[np.searchsorted(windows[by_window], overflowing, "right") - 1]
+        # Single tokens overflow a window only because longer parts elsewhere could not be evened out.
+        cut = np.unique(np.where(lengths[cut] > 1, cut, lengths.argmax()))
+        tails = np.clip(loads[windows[cut]] - math.ceil(loads.mean()), 1, lengths[cut] - 1)
+        items, starts = np.append(items, items[cut]), np.append(starts, starts[cut] + lengths[cut] - tails)
+        lengths = np.append(lengths, tails)
+        lengths[cut] -= tails
+        windows = balance(lengths, len(loads))
+    return np.stack([items, starts, lengths, windows])
 
 
 def balance(lengths: np.ndarray, count: int) -> np.ndarray:
@@ -126,12 +154,22 @@ def _pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int) -
     return named(cut, id="id", start="start", length=length, doc_tokens=tokens, ids=ids)
 
 
-def _seat(pool: pa.Table, capacity: int) -> pa.Table:
-    """Add ``sequence_id`` and ``offset`` to the pieces of one pool, and return them in that order."""
+def _seat(pool: pa.Table, capacity: int, max_padding: float) -> pa.Table:
+    """Cut the pieces of one pool as needed, and return them with and in the order of ``sequence_id`` and ``offset``."""
     by_draw = np.argsort(pool["draw"].to_numpy())
-    windows = assign_windows(pool["length"].to_numpy()[by_draw], capacity)
-    by_window = np.argsort(windows, kind="stable")
-    pool, windows = pool.take(by_draw[by_window]), windows[by_window]
-    before = np.cumsum(pool["length"].to_numpy()) - pool["length"].to_numpy()
-    pool = pool.append_column("sequence_id", pa.array((pool["pool"].to_numpy() << 32) + windows))
-    return pool.append_column("offset", pa.array(before - before[np.searchsorted(windows, windows)]))
+    parts = fill_windows(pool["length"].to_numpy()[by_draw], capacity, max_padding)
+    items, starts, lengths, windows = parts[:, np.argsort(parts[-1], kind="stable")]
+    seated, before = pool.take(by_draw[items]), np.cumsum(lengths) - lengths
+    columns = dict(zip(seated.column_names, seated.columns, strict=True))
+    if len(seated) > len(pool):
+        spans = zip(seated["ids"].to_pylist(), starts * ID_BYTES, (starts + lengths) * ID_BYTES, strict=True)
+        columns["ids"] = pa.array([ids[start:stop] for ids, start, stop in spans], seated["ids"].type)
+    return pa.table(
+        columns
+        | {
+            "start": seated["start"].to_numpy() + starts,
+            "length": lengths,
+            "sequence_id": (seated["pool"].to_numpy() << 32) + windows,
+            "offset": before - before[np.searchsorted(windows, windows)],
+        }
+    )

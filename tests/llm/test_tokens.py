@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seesaw.llm import arrays, queries, tokenizer
-from seesaw.llm.packing import assemble_sequences, assign_windows, balance, pack_documents
+from seesaw.llm.packing import assemble_sequences, assign_windows, balance, fill_windows, pack_documents
 from seesaw.llm.token_counts import count_tokens
 from seesaw.llm.tokenizer import Tokenizer, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, prose, tuples
@@ -102,10 +102,11 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark):
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    rows = [(1, 1, 2, b"bbbbcccc"), (1, 0, 1, b"aaaa"), (2, 0, 2, b"ddddeeee")]
+    rows = [(1, 1, 2, b"bbbbcccc"), (1, 0, 1, b"aaaa"), (2, 0, 2, b"ddddeeee"), (2, 2, 1, None), (None, 0, 1, b"ffff")]
     pieces = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
     expected = [(1, 3, [0, 1], b"aaaabbbbcccc" + b"\7\0\0\0" * 2), (2, 2, [0], b"ddddeeee")]
     assert tuples(assemble_sequences(pieces, pad_id=7, capacity=5)) == expected
+    assert assemble_sequences(pieces.limit(0), pad_id=7).collect() == []
 
 
 def test_differencing_gives_the_textbook_partitions():
@@ -115,6 +116,43 @@ def test_differencing_gives_the_textbook_partitions():
     assert [assign_windows(lengths, capacity).max() + 1 for capacity in (30, 16, 15, 8)] == [1, 2, 3, 5]
 
 
+@pytest.mark.parametrize(("least", "most"), [(900, 900), (1400, 1400), (2100, 2100), (2000, 3000), (3000, 3000)])
+def test_texts_of_middling_length_are_cut_until_little_padding_is_left(least, most):
+    lengths = np.random.default_rng(0).integers(least, most + 1, 600)
+    items, _, parts, windows = fill_windows(lengths, 4096, 0.02)
+    assert lengths.sum() >= 0.98 * 4096 * (windows.max() + 1) and len(items) < 2 * len(lengths)
+    assert np.bincount(windows, parts).max() <= 4096
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.integers(1, 40), st.lists(st.integers(0, 39), min_size=1, max_size=60))
+def test_the_parts_of_every_length_follow_each_other_and_no_window_overflows(capacity, draws):
+    lengths = np.array(draws) % capacity + 1
+    items, starts, parts, windows = fill_windows(lengths, capacity, 0.02)
+    covered = [(item, at) for item, start, part in zip(items, starts, parts, strict=True) for at in start + range(part)]
+    assert sorted(covered) == [(item, at) for item, length in enumerate(lengths) for at in range(length)]
+    assert parts.min() > 0 and np.bincount(windows, parts).max() <= capacity
+
+
+def test_documents_that_are_cut_further_still_come_back_whole(spark):
+    rows = [(doc_id, prose(random.Random(doc_id), 12)) for doc_id in range(300)]
+    pieces = pack_documents(documents(spark, rows), tokenizer_path(WORDS), end_id=2, capacity=100)
+    rebuilt = defaultdict(bytes)
+    for piece in pieces.orderBy("start").collect():
+        assert (piece.start * 4, piece.length * 4) == (len(rebuilt[piece.doc_id]), len(piece.ids))
+        rebuilt[piece.doc_id] += piece.ids
+    assert rebuilt == {doc_id: np.array([*library(WORDS)(text), 2], "<u4").tobytes() for doc_id, text in rows}
+    sizes = [row.n_tokens for row in assemble_sequences(pieces, pad_id=0, capacity=100).collect()]
+    assert pieces.count() > len(rows) and max(sizes) <= 100 and np.mean(sizes) >= 98
+
+
+def test_the_sample_corpus_is_counted_and_its_long_texts_are_marked(spark, sample_dir):
+    texts = queries.read_documents(spark, sample_dir).select("doc_id", "text").collect()
+    counts = [(doc_id, len(text.encode()), len(library(PIECES)(text))) for doc_id, text in texts]
+    assert tuples(queries.token_counts(spark, sample_dir)) == tuples((*row, row[2] > 4096) for row in counts)
+    assert any(tokens > 4096 for _, _, tokens in counts)
+
+
 def test_the_sample_corpus_is_packed_with_little_padding(spark, sample_dir):
     texts = dict(queries.read_documents(spark, sample_dir).select("doc_id", "text").collect())
     ids = {doc_id: np.array([*library(WORDS)(text), 2], "<u4") for doc_id, text in texts.items()}
