@@ -23,6 +23,37 @@ class KnownText(NamedTuple):
     text: str
 
 
+class KnownDigest(NamedTuple):
+    """A wording that is given only as the SHA-256 of its ``licenses.canonical_text``, in lower-case hexadecimal."""
+
+    license: str
+    terms: str
+    digest: str
+
+
+# The long licences as their stewards publish them. A second digest is that of the text without its appendix.
+KNOWN_DIGESTS = (
+    KnownDigest("Apache-2.0", PERMISSIVE, "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    KnownDigest("Apache-2.0", PERMISSIVE, "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    KnownDigest("Artistic-1.0-Perl", PERMISSIVE, "b957a9eaec1e1099a1bd5608d0feda9339117271a9fc102abbc97540c1e790e7"),
+    KnownDigest("CC0-1.0", PUBLIC_DOMAIN, "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"),
+    KnownDigest("GFDL-1.2", COPYLEFT, "7e1bd8b55f8bc8f0f2ecb39e2f7eadd5eb7831c62436af47a131371bb36341c4"),
+    KnownDigest("GFDL-1.3", COPYLEFT, "bcea486508fbf96b3b475e252765c55517c226acf19898785425506be6025ad5"),
+    KnownDigest("GPL-1.0", COPYLEFT, "8518125a238c0ebc5ef1fd288b221802fae057ef6758bdb0ef5cf42770127882"),
+    KnownDigest("GPL-1.0", COPYLEFT, "391de8a513fcd9a2598d54343d023f64778b62dafcc167bd74c0dda3b0a006d1"),
+    KnownDigest("GPL-2.0", COPYLEFT, "d43b1fdbb3abb63827fc63d152e0ce321644d43bce5faeea97b6670bb488797d"),
+    KnownDigest("GPL-2.0", COPYLEFT, "c2af6b152a6e285e083d0a1fb6ea286f5e2ecf33a064362e8fc5146b4986a99f"),
+    KnownDigest("GPL-3.0", COPYLEFT, "9e9e5510eaee48b97e61778eb314cab34e602482df3e76432cc2f069b3710e81"),
+    KnownDigest("GPL-3.0", COPYLEFT, "3c224e5488a88af697271216b752d42d3b6c58e21f3ffbc0f3189ddb7e9779ba"),
+    KnownDigest("LGPL-2.0", COPYLEFT, "87593f1ccd6872b2fe5d29af867c0b9686b9ec81b1e76a34486814cbd603246c"),
+    KnownDigest("LGPL-2.0", COPYLEFT, "9b63b51ba5f523c40c78b39b50105db0ee0ffa525e495e2922d86888fd21ec67"),
+    KnownDigest("LGPL-2.1", COPYLEFT, "cceb65dd0465b28938e69ac0f7ee5aabc1d3c4c5210f1e2c9a50173525809163"),
+    KnownDigest("LGPL-2.1", COPYLEFT, "36fcc84590c2e0bfb0a99ae010163685d70fd809757b3aae27da45e9cf3ecf3c"),
+    KnownDigest("LGPL-3.0", COPYLEFT, "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59"),
+    KnownDigest("MPL-1.1", COPYLEFT, "7b4b5986cd590b69d92932c3f21f1f7c8151049ecb91c9a582acdc349cf2c172"),
+    KnownDigest("MPL-2.0", COPYLEFT, "dc9023fab55c2fc1e4aa99c12dcda1a4d13b0acbf2ba94f35685c3432eb2418a"),
+)
+
 # Notices are every opening followed by every name of a licence.
 _SUBJECTS = ("", "This work is", "This document is", "This file is", "This project is", "This software is")
 _VERBS = ("licensed", "released", "distributed", "published", "available")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.llm.frames import named
-from seesaw.llm.known_licenses import TERMS, KnownText, known_texts
+from seesaw.llm.known_licenses import KNOWN_DIGESTS, TERMS, KnownDigest, KnownText, known_texts
 from seesaw.workspace import small_table
 
 # Spellings that mean the same, in lower case and without spaces or hyphens, and the form that stands for both.
@@ -25,22 +27,49 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 _MARGIN = r"^[ \t#*/;%>-]*+"
-_COPYRIGHT_LINE = rf"{_MARGIN}(?:copyright\h*+(?:\(c\)|[©\d\[<])|©|\(c\)\h*+\d).*+"
-_RESERVATION = rf"\R{_MARGIN}all rights reserved\W*?$"
+_COPYRIGHT_LINE = rf"{_MARGIN}(?:copyright\h*+(?:\(c\)|[©\d\[<{{])|©|\(c\)\h*+\d).*+"
+# The reservation of rights that follows a copyright line belongs to it, and says nothing about the licence.
+_COPYRIGHT_BLOCK = rf"(?mi){_COPYRIGHT_LINE}(?:\R{{1,2}}{_MARGIN}all rights reserved\W*?$)?"
 _LIST_NUMBER = rf"{_MARGIN}(?:\d[.)]|\([a-z\d]\))\h"
+# What varies between copies, in canonical text, and a phrase that every text with it has: the holder's name in the
+# clauses of the BSD and ISC kind, and the changing postal address in the GNU texts.
+_REPLACEABLE = {
+    "neitherthename": "(?<=neitherthename).{0,200}?(?=maybeused)",
+    "softwareisprovidedby": "(?<=softwareisprovidedby).{0,150}?(?=asisand)",
+    "providedasisand": "(?<=providedasisand).{0,150}?(?=disclaim)",
+    "innoeventshall": "(?<=innoeventshall).{0,150}?(?=beliable)",
+    "freesoftwarefoundation": "(?:51franklin|59temple|675mass).{0,60}?usa",
+}
 
 
 def canonical_text(text: Column) -> Column:
-    """Only the letters and digits of a text, in lower case and one spelling, less copyright lines and list numbers."""
-    bare = F.regexp_replace(F.lower(text), f"(?m){_COPYRIGHT_LINE}(?:{_RESERVATION})?|{_LIST_NUMBER}", "")
+    """Only the letters and digits of a text, in lower case and one spelling.
+
+    Copyright lines and list numbers are dropped, and so are the names and addresses that vary between copies.
+    """
+    return _canonical_rest(F.regexp_replace(text, _COPYRIGHT_BLOCK, ""))
+
+
+def _canonical_rest(text: Column) -> Column:
+    bare = F.regexp_replace(F.lower(text), f"(?m){_LIST_NUMBER}", "")
     canonical = F.regexp_replace(F.replace(bare, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}]+", "")
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(variant), F.lit(standard))
-    return canonical
+    # As the argument of a function, the canonical text is computed once however often it is looked at.
+    return F.transform(F.array(canonical), _without_names)[0]
+
+
+def _without_names(canonical: Column) -> Column:
+    """Looking for the phrases is far cheaper than running the patterns, which hardly any text needs."""
+    needed = reduce(operator.or_, map(canonical.contains, _REPLACEABLE))
+    return F.when(needed, F.regexp_replace(canonical, "|".join(_REPLACEABLE.values()), "")).otherwise(canonical)
 
 
 def scan_licenses(
-    docs: DataFrame, catalogue: Iterable[KnownText] | None = None, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    catalogue: Iterable[KnownText | KnownDigest] | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """One row per id: the sorted ``licenses`` found, the strictest of their ``terms``, and ``whole_text``.
 
@@ -53,17 +82,18 @@ def scan_licenses(
     with the same id, null included, are reported together. Other columns are ignored, and an empty table gives an empty
     result.
     """
-    wordings = known_texts() if catalogue is None else catalogue
-    records = [(known.license, TERMS.index(known.terms), known.text) for known in wordings]
-    known = small_table(docs.sparkSession, records, "license string, strictness int, unit string")
+    wordings = [*known_texts(), *KNOWN_DIGESTS] if catalogue is None else catalogue
+    records = [(it.license, TERMS.index(it.terms), isinstance(it, KnownDigest), it[-1]) for it in wordings]
+    known = small_table(docs.sparkSession, records, "license string, strictness int, is_digest boolean, unit string")
     canonical = canonical_text(F.col("unit"))
-    digest = F.sha2(canonical, 256)
+    digest = F.when(F.col("is_digest"), F.col("unit")).otherwise(F.sha2(canonical, 256))
     known = named(known.where(canonical != ""), digest=digest, license="license", strictness="strictness")
 
-    text = F.coalesce(text_column, F.lit(""))
+    text = F.regexp_replace(F.coalesce(text_column, F.lit("")), _COPYRIGHT_BLOCK, "")
+    docs, text = named(docs, id=id_column, text=text), F.col("text")
     parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[ \t\r#*/;%>-]*+\n"), F.split(text, "\n")))
-    units = docs.select(F.col(id_column).alias("id"), F.posexplode(parts).alias("number", "unit"))
-    digests = named(units, id="id", whole=F.col("number") == 0, digest=digest)
+    units = docs.select("id", F.posexplode(parts).alias("number", "unit"))
+    digests = named(units, id="id", whole=F.col("number") == 0, digest=F.sha2(_canonical_rest(F.col("unit")), 256))
     looked_up = digests.join(F.broadcast(known), "digest", "left")
 
     found, finding = F.col("license").isNotNull(), F.struct("license", "strictness")

@@ -1,12 +1,19 @@
 """Licences are recognised however they are laid out, and not when their words differ."""
 
+import re
 import textwrap
+from importlib import metadata
+from pathlib import Path
 
+import pytest
+
+from seesaw.llm import queries
 from seesaw.llm.known_licenses import RESTRICTED, KnownText, known_texts
-from seesaw.llm.licenses import scan_licenses
+from seesaw.llm.licenses import EQUIVALENT_SPELLINGS, scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, tuples
 
 NOTHING = ([], None, False)
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def full_text(license):
@@ -53,3 +60,37 @@ def test_every_built_in_wording_names_one_licence(spark):
     known = known_texts()
     found = scan_licenses(documents(spark, enumerate(wording.text for wording in known)))
     assert tuples(found) == tuples((number, [it.license], it.terms, True) for number, it in enumerate(known))
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no folder of published licences")
+def test_published_licences_match_whole_also_with_an_older_address(spark):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    names |= {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in names]
+    altered = [text.replace("51 Franklin Street, Fifth Floor", "59 Temple Pl.").replace("\n", "\r\n") for text in texts]
+    found = scan_licenses(documents(spark, enumerate(texts + altered))).orderBy("doc_id").collect()
+    assert [(row.licenses, row.whole_text) for row in found] == [([license], True) for license in names.values()] * 2
+    assert found[-1].terms == "permissive"
+
+
+def test_the_licence_files_of_installed_packages_match_whole(spark):
+    packages = {"pytest": "MIT", "xxhash": "BSD-2-Clause"}
+    files = (next(file for file in metadata.files(name) if file.name.startswith("LICENSE")) for name in packages)
+    found = scan_licenses(documents(spark, enumerate(file.read_text() for file in files)))
+    assert tuples(found) == [(at, [license], "permissive", True) for at, license in enumerate(packages.values())]
+
+
+def test_the_query_equals_a_plain_lookup_of_every_line(spark, sample_dir):
+    def canonical(text):
+        letters = re.sub(r"[\W_]", "", text.lower().replace("&", "and"))
+        return re.sub("|".join(EQUIVALENT_SPELLINGS), lambda variant: EQUIVALENT_SPELLINGS[variant[0]], letters)
+
+    known = {canonical(wording.text): wording.license for wording in known_texts()}
+    expected = [
+        (row.doc_id, sorted({known.get(canonical(line)) for line in row.text.split("\n")} - {None}))
+        for row in queries.read_documents(spark, sample_dir).collect()
+    ]
+    assert any(licenses for _, licenses in expected)
+    assert tuples(queries.license_scan(spark, sample_dir).select("doc_id", "licenses")) == tuples(
+        (doc_id, ",".join(licenses)) for doc_id, licenses in expected
+    )
