@@ -2,7 +2,9 @@
 
 A query first searches a single shard. The k-th score found there is a floor for its final answer and is passed on to
 all other shards, where every box that cannot reach it is skipped. A task holds one shard and one block of queries, so
-nothing is broadcast and both tables may be of any size.
+nothing is broadcast and both tables may be of any size. Each block needs its own copy of the candidates and each shard
+its own copy of the queries, so both are as large as a task can hold. Boxes rule out little among many independent
+dimensions; the search then scans nearly every leaf.
 """
 
 from __future__ import annotations
@@ -20,6 +22,11 @@ from seesaw.llm.frames import named, store
 from seesaw.llm.vectors import is_finite
 from seesaw.workspace import ship_library
 
+# Queries that walk a tree together, which bounds their frontiers and scores.
+QUERIES_AT_ONCE = 1024
+# Unless their size is given, leaves have at least this many points, and a tree has at most this many leaves.
+LEAF_POINTS = TREE_LEAVES = 128
+
 _LONGS = np.iinfo(np.int64)
 
 
@@ -129,9 +136,10 @@ def top_k(
     k: int,
     metric: Metric = InnerProduct,
     skip_own_id: bool = True,
-    shard_rows: int = 8192,
-    block_rows: int = 4096,
-    leaf_size: int = 128,
+    tile_bytes: int = 64 << 20,
+    shard_rows: int | None = None,
+    block_rows: int | None = None,
+    leaf_size: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -139,7 +147,8 @@ def top_k(
 
     Both tables have an integer id and a vector. If both hold whole numbers, scores are exact longs that stop at the
     ends of that type's range; otherwise they are doubles. Ties go to the smaller id. With ``skip_own_id``, a candidate
-    with the query's id is passed over. The sizes of shards, blocks and leaves change no result.
+    with the query's id is passed over. Unless their rows are given, a shard and a block each hold up to ``tile_bytes``
+    of vectors. The sizes of shards, blocks and leaves change no result.
 
     Rows without an id, or whose vector is null, empty or not finite, take no part. Only vectors of equal length are
     compared. A repeated candidate can take several ranks. Of queries with one id, that with the greatest vector is
@@ -148,7 +157,9 @@ def top_k(
     if k < 1:
         raise ValueError("k must be positive")
     ship_library(candidates.sparkSession)
-    shards, blocks = math.ceil(candidates.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    shards = _parts(candidates, vector_column, shard_rows, tile_bytes, fewest=cores)
+    blocks = _parts(queries, vector_column, block_rows, tile_bytes, fewest=1)
     candidates, queries = (_usable(rows, id_column, vector_column) for rows in (candidates, queries))
     whole = all(isinstance(rows.schema["vector"].dataType.elementType, IntegralType) for rows in (candidates, queries))
     score_type = "long" if whole else "double"
@@ -176,6 +187,13 @@ def top_k(
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
+def _parts(rows: DataFrame, vector_column: str, part_rows: int | None, part_bytes: int, fewest: int) -> int:
+    if part_rows:
+        return math.ceil(rows.count() / part_rows) or 1
+    components = rows.agg(F.sum(F.array_size(vector_column))).first()[0] or 0
+    return max(math.ceil(8 * components / part_bytes), fewest)
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = named(rows, id=F.col(id_column).cast("long"), vector=vector_column)
     return rows.where(F.col("id").isNotNull() & is_finite("vector") & (F.size("vector") > 0))
@@ -190,7 +208,7 @@ def _numbers(count: int) -> Column:
 
 
 def _search_tile(
-    asked: pa.Table, held: pa.Table, k: int, metric: Metric, skip_own_id: bool, leaf_size: int
+    asked: pa.Table, held: pa.Table, k: int, metric: Metric, skip_own_id: bool, leaf_size: int | None
 ) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": asked["floor"].type})
     if not len(asked) or not len(held):
@@ -202,8 +220,13 @@ def _search_tile(
     number = np.longdouble if whole and largest**2 * points.shape[1] >= 2**53 else np.float64
     floors = np.where(asked["floor"].is_valid(), asked["floor"].fill_null(0).to_numpy().astype(number), -np.inf)
 
+    leaf_size = leaf_size or max(math.ceil(len(points) / TREE_LEAVES), LEAF_POINTS)
     tree = KDTree(held["id"].to_numpy(), points.astype(number), leaf_size)
-    ids, scores = tree.search(queries.astype(number), k, metric, floors, query_ids if skip_own_id else None)
+    found = [
+        tree.search(queries[some].astype(number), k, metric, floors[some], query_ids[some] if skip_own_id else None)
+        for some in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / QUERIES_AT_ONCE))
+    ]
+    ids, scores = map(np.vstack, zip(*found, strict=True))
     rows, places = np.nonzero(scores > -np.inf)
     scores = scores[rows, places]
     scores = np.clip(scores, _LONGS.min, _LONGS.max).astype(np.int64) if whole else scores

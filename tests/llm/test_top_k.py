@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seesaw.llm import top_k as search
 from seesaw.llm.top_k import Euclidean, InnerProduct, KDTree, top_k
 from seesaw.llm.vectors import quantised
 from seesaw.workspace import small_table
@@ -57,3 +58,17 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     big = 2**30
     rows = small_table(spark, [(0, [big, 1]), (1, [big, 1]), (2, [big, 2])], "vec_id long, embedding array<long>")
     assert tuples(top_k(rows, rows.where("vec_id = 0"), 2)) == [(0, 1, 2, big**2 + 2), (0, 2, 1, big**2 + 1)]
+
+
+def test_more_queries_than_walk_at_once_in_tiles_sized_by_bytes(spark):
+    points = np.random.default_rng(3).integers(-99, 99, size=(2500, 4))
+    scores = (points @ points.T).astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    expected = [(query, 1, int(row.argmax()), int(row.max())) for query, row in enumerate(scores)]
+    rows = small_table(spark, enumerate(points.tolist()), "vec_id long, embedding array<long>")
+    assert tuples(top_k(rows, rows, 1, tile_bytes=50_000)) == tuples(expected)
+
+
+def test_a_hundred_thousand_queries_fit_in_one_block(spark):
+    queries = spark.range(100_000).select(F.array_repeat("id", 64).alias("embedding"))
+    assert search._parts(queries, "embedding", None, 64 << 20, fewest=1) == 1
