@@ -52,6 +52,7 @@ def plan_mix(
     seed: int = 42,
     id_column: str = "doc_id",
     source_column: str = "source",
+    text_column: str = "text",
 ) -> DataFrame:
     """Add to every row its ``size``, its source's ``source_size`` and ``target``, and how much of it is ``taken``.
 
@@ -61,13 +62,15 @@ def plan_mix(
     whatever the number of ``ranges`` per source.
 
     A null or negative size is 0, and nothing is taken of it. The null source is a source like any other, and a weight
-    that is null or not positive gets nothing. Rows with a null or repeated id all count; those of equal id and size
-    follow each other. Input columns named like an output are replaced. An empty table gives an empty result.
+    that is null or not positive gets nothing. A very long text counts in full. Rows with a null or repeated id all
+    count; those of equal id and size follow each other in the order of their text's hash, if they have a text. Input
+    columns named like an output are replaced. An empty table gives an empty result.
     """
     if scale < 0 or max_epochs < 1:
         raise ValueError("scale must not be negative, and at least one epoch must be allowed")
     size = F.greatest((F.col(size) if isinstance(size, str) else size).cast("long"), F.lit(0))
-    rows = wrapped(docs, id=id_column, source=F.struct(F.col(source_column).alias("name")), size=size)
+    content = F.xxhash64(text_column) if text_column in docs.columns else F.lit(0)
+    rows = wrapped(docs, id=id_column, source=F.struct(F.col(source_column).alias("name")), size=size, content=content)
     rows = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("id", "size", F.lit(seed)), 11))
     rows = rows.withColumn("range", F.expr(f"key div {2**53 // ranges + 1}"))
 
@@ -78,7 +81,7 @@ def plan_mix(
     starts = totals.select("source", "range", before_range.alias("before_range")).join(targets, "source")
 
     size, source_size = F.col("size"), F.greatest("source_size", F.lit(1))
-    before = F.col("before_range") + _sum_before(Window.partitionBy("source", "range").orderBy("key", "id"))
+    before = F.col("before_range") + _sum_before(Window.partitionBy("source", "range").orderBy("key", "id", "content"))
     budget = F.round("target").cast("long")
     in_last_epoch = F.least(size, F.greatest(budget % source_size - before, F.lit(0)))
     taken = F.call_function("div", budget, source_size) * size + in_last_epoch
@@ -86,14 +89,15 @@ def plan_mix(
     return unwrapped(rows.join(starts, ["source", "range"]), outputs)
 
 
-def mixed_documents(plan: DataFrame, text_column: str = "text") -> DataFrame:
-    """Carry out a plan whose sizes are ``word_count``: one row per use of a document, with its ``epoch`` from 0.
+def mixed_documents(plan: DataFrame, text_column: str = "text", epoch_column: str = "epoch") -> DataFrame:
+    """Carry out a plan whose sizes are ``word_count``: one row per use of a document, with its epoch from 0.
 
-    The use that ends a source's budget is cut after the last word that fits.
+    The use that ends a source's budget is cut after the last word that fits. Rows of which nothing is taken, such as
+    null and empty texts, have no use. An input column named like ``epoch_column`` is replaced.
     """
     size, taken, text = F.col("size"), F.col("taken"), F.col(text_column)
-    uses = plan.where(taken > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(taken / size) - 1)))
-    left = taken - F.col("epoch") * size
+    uses = plan.where(taken > 0).withColumn(epoch_column, F.explode(F.sequence(F.lit(0), F.ceil(taken / size) - 1)))
+    left = taken - F.col(epoch_column) * size
     beginning = F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, left.cast("int")), "")
     return uses.withColumn(text_column, F.when(left < size, beginning).otherwise(text))
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from seesaw.llm import queries
 from seesaw.llm.mixing import mixed_documents, plan_mix, weights_by_name, weights_in_turn, word_count
 from seesaw.workspace import small_table
 from tests.llm.support import ODD_TEXTS, prose, tuples, words_of
@@ -75,3 +76,22 @@ def test_nothing_to_mix(spark, rows):
     plan = plan_mix(small_table(spark, rows, SCHEMA), weights_in_turn([1]), word_count("text"))
     assert tuples(plan) == [(*row, 0, 0, 0.0, 0) for row in rows]
     assert mixed_documents(plan).collect() == []
+
+
+def test_different_texts_of_one_id_and_size_are_taken_in_a_fixed_order(spark):
+    rows = [(1, "a", f"text {number}") for number in range(40)]
+    tables = (small_table(spark, order, SCHEMA).withColumn("epoch", F.lit("mine")) for order in (rows, rows[::-1]))
+    first, second = (plan_mix(docs, weights_in_turn([1]), word_count("text"), scale=0.5) for docs in tables)
+    assert tuples(first) == tuples(second)
+    assert set(tuples(mixed_documents(first, epoch_column="use").select("epoch", "use"))) == {("mine", 0)}
+
+
+def test_the_query_gives_each_source_of_the_sample_its_target(spark, sample_dir):
+    sizes, taken = Counter(), Counter()
+    for row in queries.read_documents(spark, sample_dir).collect():
+        sizes[row.source] += len(words_of(row.text))
+    targets = reshared(sizes, {source: (5, 2, 1)[at % 3] for at, source in enumerate(sorted(sizes))}, 1.5, 2)
+    for row in queries.source_mix(spark, sample_dir).collect():
+        assert row.target == pytest.approx(targets[row.source]) and 0 <= row.taken <= 2 * row.size
+        taken[row.source] += row.taken
+    assert dict(taken) == pytest.approx(targets, abs=0.51)
