@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import wraps
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.workspace import scratch_folder, scratch_scope
@@ -16,6 +18,9 @@ _WHILE_STORING = {
     # A join whose partitions all turn out smaller than this on one side is done by hashing, without sorting either.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+# For each session in which tables are being stored: how many, and its own values of these settings.
+_storing: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+_storing_lock = Lock()
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -40,16 +45,28 @@ def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
-    try:
-        for name, value in _WHILE_STORING.items():
-            spark.conf.set(name, value)
+    with _settings_for_storing(rows.sparkSession):
         rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def _settings_for_storing(spark: SparkSession) -> Iterator[None]:
+    """Of writes that run side by side, the first changes the session's settings and the last puts them back."""
+
+    def count(change: int) -> None:
+        with _storing_lock:
+            writes, own = _storing.pop(spark, None) or (0, {name: spark.conf.get(name) for name in _WHILE_STORING})
+            if writes + change:
+                _storing[spark] = writes + change, own
+            for name, value in (_WHILE_STORING if writes + change else own).items():
+                spark.conf.set(name, value)
+
+    count(1)
+    try:
+        yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        count(-1)
 
 
 def named(rows: DataFrame, **columns: Column | str) -> DataFrame:

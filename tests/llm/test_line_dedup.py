@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from seesaw.llm import queries
 from seesaw.llm.line_dedup import dedup_lines
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, tuples, words_of
 
@@ -65,3 +66,9 @@ def test_an_empty_table_and_a_threshold_out_of_range(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         dedup_lines(documents(spark, []), threshold=0.5)
+
+
+def test_the_query_equals_brute_force_on_the_smallest_sample(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    rows = tuples(queries.read_documents(spark, data_dir).select("doc_id", "text"))
+    assert tuples(queries.line_dedup(spark, data_dir)) == brute_force(rows, 80)
