@@ -16,6 +16,9 @@ from seesaw.llm.minhash import MinHash, drop_near_duplicates
 from seesaw.llm.mixing import mixed_documents
 from seesaw.llm.quality import fit_quality_model, keep_good
 
+# A document that keeps less than this share of its characters in line dedup was a near copy, and only a scrap is left.
+LEAST_REMAINDER = 0.2
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on this corpus rejects, and those without a word.
@@ -26,13 +29,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and the documents that have no word left.
+    """Remove lines that nearly repeat an earlier one, and the documents of which no word or only a scrap is left.
 
     Earlier means a smaller ``doc_id``, with null last. Rows equal in id and text are one document and get the same
     text. ``n_chars`` is counted anew.
     """
-    cleaned = dedup_lines(_text_apart(docs), threshold=0.8)
-    return _with_new_text(cleaned.where("lines_kept > 0"))
+    cleaned = dedup_lines(_text_apart(docs).withColumn("length", F.length("text")), threshold=0.8)
+    return _with_new_text(cleaned.where("lines_kept > 0").where(F.length("text") >= LEAST_REMAINDER * F.col("length")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

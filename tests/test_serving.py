@@ -32,9 +32,8 @@ def data_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def games(spark, data_dir):
     """Every game's features by SQL, with a label that is made up for the test."""
-    matchups, context, days = (
-        spark.createDataFrame(run_sql(name, data_dir)) for name in ("matchup_features", "pregame_context", "games_on_day")
-    )
+    names = "matchup_features", "pregame_context", "games_on_day"
+    matchups, context, days = (spark.createDataFrame(run_sql(name, data_dir)) for name in names)
     rows = matchups.join(context.select("game_id", *CONTEXT_FEATURES), "game_id")
     rows = rows.join(days.select("game_id", "relative_day"), "game_id", "left")
     return materialize(rows.withColumn("y_true", F.expr("coalesce(home_rest_days > away_rest_days, false)")))
