@@ -1,5 +1,6 @@
 """Every stage of the corpus pipeline takes effect on what the one before it kept."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -11,6 +12,8 @@ from seesaw.workspace import materialize, small_table
 from tests.llm.support import ODD_TEXTS, shingles_of, similar_pairs, tuples, words_of
 
 EXTRA = ("row", "kept", "size", "taken", "epoch", "lines_kept", "quality_score", "ids")
+# The ids of two documents that are made up for the tests.
+VERY_LONG, SCRAP = 10**9, 10**9 + 1
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +23,9 @@ def data_dir(spark, data_root, tmp_path_factory):
     good = docs.join(spark.read.parquet(str(data_root / "sf0.001" / "labels.parquet")), "doc_id").where("quality = 1")
     original = good.where("size(split(text, '\n')) > 8").orderBy("doc_id").select(docs.columns).first()
     added = [(-1, original.text.replace("\n", " "), None, None, None), tuple(original)]
+    words = [word for row in good.orderBy("doc_id").collect() for word in words_of(row.text)]
+    added += [(VERY_LONG, " ".join(random.Random(1).choices(words, k=150_000)), None, None, None)]
+    added += [(SCRAP, f"{original.text}\nOnly this line is new.", None, None, None)]
     added += [(None, text, None, None, None) for text in ODD_TEXTS]
     docs = docs.union(small_table(spark, added, docs.schema)).withColumns(dict.fromkeys(EXTRA, F.lit("extra")))
     folder = tmp_path_factory.mktemp("corpus")
@@ -55,6 +61,18 @@ def test_no_line_is_left_twice(results):
     assert all(row.n_chars == len(row.text) > 0 for row in results["line_dedup"])
 
 
+def test_a_near_copy_does_not_survive_as_a_scrap(results):
+    before, after = ({row.doc_id for row in results[name]} for name in ("quality_filter", "line_dedup"))
+    assert SCRAP in before - after
+
+
+def test_a_very_long_text_passes_every_stage_whole(results):
+    texts = [{row.text for row in results[name] if row.doc_id == VERY_LONG} for name in list(results)[:-1]]
+    assert texts[0] == texts[1] == texts[2] == texts[3] and all(min(texts[0]).startswith(use) for use in texts[4])
+    pieces = [piece for piece in results["packing"] if piece.doc_id == VERY_LONG]
+    assert sum(it.length for it in pieces) == sum(it.doc_tokens for it in pieces if it.start == 0) > 10 * 4096
+
+
 def test_one_document_of_each_group_stays(results):
     before, after = ([shingles_of(row.text, 5) for row in results[name]] for name in ("line_dedup", "near_dedup"))
     assert similar_pairs(before, 80) and not similar_pairs(after, 80)
