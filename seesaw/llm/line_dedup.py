@@ -32,6 +32,8 @@ RARITY_BITS = 16
 CROWDED_LISTS = 100_000
 # In a cell of at most this many lines, hashing the words would cost more than it saves.
 FEW_LINES = 4
+# The columns of a line's bitmap, with 64 bits each.
+_BITMAP = tuple(f"bits_{part}" for part in range(4))
 _BLANKS = " \t\x0b\x0c\r"
 
 
@@ -197,7 +199,7 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, c
     """The lines that match an earlier one of their cell.
 
     A large cell is cut into chunks. Nearly all lines of a group of near copies find a match in their own chunk, and
-    only the others go on to every other chunk.
+    only the others go on, to the ``_promising_chunks``.
     """
     cells = store(suspects.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1"))
     seats = suspects.join(cells, "cell").withColumn("chunks", F.ceil(F.col("members") / chunk_lines))
@@ -221,8 +223,33 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, c
         return in_chunks(probes).alias("a").join(in_chunks(others).alias("b"), meets, "left_semi").select("line")
 
     at_home, in_large = store(matched(members, members)), members.where("chunks > 1")
+    visitors = in_large.drop("chunk").join(store(_promising_chunks(in_large, at_home, threshold)), ["cell", "line"])
+    return at_home.union(matched(visitors, in_large))
+
+
+def _promising_chunks(members: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each line that is not ``settled``, the other chunks of its cell that may hold an earlier similar line.
+
+    Lines meet here without their text. Each distinct token flips one bit of a bitmap, so shared tokens cancel, and two
+    lines differ in at least as many tokens as bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
+    """
+
+    def bits(part: int) -> Column:
+        own = F.filter("hashes", lambda token: F.pmod(F.shiftright(token, 6), F.lit(len(_BITMAP))) == part)
+        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+        flips = F.transform(own, lambda token: F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
+        return F.aggregate(flips, none, lambda so_far, flip: so_far.bitwiseXOR(flip)).alias(_BITMAP[part])
+
+    hashed = members.withColumn("hashes", F.array_distinct(_hashes()))
+    mapped = store(hashed.select("cell", "chunk", "chunks", "line", "size", "first", *map(bits, range(len(_BITMAP)))))
     elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk")))
-    return at_home.union(matched(in_large.join(at_home, "line", "left_anti").withColumn("chunk", elsewhere), in_large))
+    visits = mapped.join(settled, "line", "left_anti").withColumn("chunk", elsewhere)
+
+    size, other_size = F.col("a.size"), F.col("b.size")
+    differing = sum(F.expr(f"bit_count(a.{part} ^ b.{part})") for part in _BITMAP)
+    close = _enough((size + other_size - differing) / 2, size, other_size, threshold)
+    meets = F.expr("a.cell = b.cell AND a.chunk = b.chunk") & F.when(close, F.expr("b.first < a.first"))
+    return visits.alias("a").join(mapped.alias("b"), meets, "left_semi").select("cell", "line", "chunk")
 
 
 def _lengths_fit(size: Column, other_size: Column, threshold: Fraction) -> Column:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from seesaw.llm import queries
+from seesaw.llm import line_dedup, queries
 from seesaw.llm.line_dedup import dedup_lines
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, tuples, words_of
 
@@ -72,3 +72,20 @@ def test_the_query_equals_brute_force_on_the_smallest_sample(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     rows = tuples(queries.read_documents(spark, data_dir).select("doc_id", "text"))
     assert tuples(queries.line_dedup(spark, data_dir)) == brute_force(rows, 80)
+
+
+def test_lines_of_one_template_do_not_send_their_text_to_other_chunks(spark, monkeypatch):
+    chance = random.Random(4)
+    slots = [[prose(chance, 4, 10**6) for _ in range(3)] for _ in range(8)]
+    rows = [(doc_id, " ".join(map(chance.choice, slots))) for doc_id in range(900)]
+    sent, promising_chunks = [], line_dedup._promising_chunks
+
+    def counted(members, *others):
+        visits = promising_chunks(members, *others)
+        sent.extend([visits.count(), members.selectExpr("sum(chunks - 1)").first()[0]])
+        return visits
+
+    monkeypatch.setattr(line_dedup, "_promising_chunks", counted)
+    assert tuples(dedup_lines(documents(spark, rows), chunk_lines=8)) == brute_force(rows, 80)
+    with_bitmaps, without = sent
+    assert with_bitmaps < 0.05 * without
