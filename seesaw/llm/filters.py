@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.llm.arrays import Words, on_texts, struct_of, tally, utf8_bytes
@@ -48,9 +48,9 @@ def document_facts(
     facts = facts.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
 
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id")
-    ends = facts.groupBy("digest", "salt").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    ends = ends.withColumn("first", F.min("first").over(Window.partitionBy("digest")))
-    copied = store(ends.where(F.col("last") > F.col("first")).drop("last"))
+    ends = F.min(place).alias("first"), F.max(place).alias("last")
+    texts = facts.groupBy("digest").agg(*ends, F.collect_set("salt").alias("salts"))
+    copied = store(texts.where("last > first").select("digest", "first", F.explode("salts").alias("salt")))
     is_copy = F.coalesce(place > F.col("first"), F.lit(False)).alias("is_copy")
     return facts.join(copied, ["digest", "salt"], "left").select("id", "part", "measures.*", is_copy)
 
