@@ -8,6 +8,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Estimator, classification
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ OPTIONS = {
     "--exclude": {"nargs": "+", "default": (), "help": "columns not to train on"},
     "--buckets": {"type": int, "help": "buckets of teams per season in a new form store; by default from its size"},
     "--model": {"required": True, "help": "the folder of a saved model"},
-    "--store": {"help": "the folder of the daily update, by default one in the output folder"},
+    "--store": {"help": "the folder of the daily update; predict keeps one in its output folder by default"},
     "--metric": {"choices": HEADLINE_METRICS, "default": "roc_auc", "help": "the validation score that ranks models"},
 }
 
@@ -172,19 +173,20 @@ def _features(table: DataFrame, args: Namespace) -> list[str]:
     return model_choice.feature_columns(table, features=args.features, exclude=args.exclude)
 
 
-def _candidate(text: str) -> tuple[str, Settings | Estimator]:
+def _candidate(text: str) -> tuple[str, Callable[[], Settings | Estimator]]:
+    """A model's name and how to make it. An MLlib estimator cannot be made before the session has started."""
     name, _, described = text.partition("=")
     kind, _, parameters = described.partition(":")
     family = KINDS.get(kind) or getattr(classification, kind, None)
     if family is None:
         raise ArgumentTypeError(f"{kind!r} is neither one of {list(KINDS)} nor a classifier of MLlib")
-    return name, family(**json.loads(parameters or "{}"))
+    return name, partial(family, **json.loads(parameters or "{}"))
 
 
 def _compare(spark: SparkSession, args: Namespace) -> None:
     """Train models under names of your own, save each, and rank them on validation."""
-    table = _table(spark, args)
-    compare_models(table, _features(table, args), dict(args.models), args.output, args.metric).leaderboard().show()
+    table, candidates = _table(spark, args), {name: make() for name, make in args.models}
+    compare_models(table, _features(table, args), candidates, args.output, args.metric).leaderboard().show()
 
 
 def _stage(text: str) -> Stage:

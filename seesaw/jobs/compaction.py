@@ -1,7 +1,7 @@
 """The maintenance job: rewrite the five raw feeds by season, without repeats or outdated fetches.
 
-The output is a data folder like any other for the batch jobs, in which a job on one season opens no other. A later run
-takes only the games of new files, and the games that a new listing has moved, and rewrites only their seasons.
+``read_feed`` takes the output as a data folder, in which a job on one season opens no other. A later run takes only the
+games of new files, and the games that a new listing has moved, and rewrites only their seasons.
 """
 
 from __future__ import annotations
@@ -77,8 +77,8 @@ def _merge_arrivals(spark: SparkSession, feeds: Mapping[str, TrackedFeed], folde
 
 def _changed_games(filed: FiledFeed, listed: FiledFeed, arrivals: Mapping[str, Arrivals]) -> DataFrame | None:
     """The games that have new rows or are no longer listed in the season that holds them; None if there are none."""
-    changed = [arrivals[filed.feed].rows] if arrivals[filed.feed].files else []
-    if filed.feed in GAME_DETAILS and arrivals["games"].files:
+    changed = [arrivals[filed.feed].rows] if arrivals[filed.feed].file_count else []
+    if filed.feed in GAME_DETAILS and arrivals["games"].file_count:
         relisted = listed.game_seasons().join(arrivals["games"].rows, "game_id", "left_semi").toDF("game_id", "listed")
         changed.append(filed.index.read().join(relisted, "game_id").where(F.col(FILED_SEASON) != F.col("listed")))
     if not changed:

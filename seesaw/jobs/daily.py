@@ -13,7 +13,7 @@ from seesaw.defaults import LEAD_THRESHOLD, REGULAR_SEASON
 from seesaw.operators import schedule
 from seesaw.operators.fetches import current_rows
 from seesaw.operators.labels import game_labels, labels_for_games
-from seesaw.sources.feeds import read_feed
+from seesaw.sources.arrivals import despite_damage, track
 from seesaw.sources.schemas import FEED_SCHEMAS, GAME_DETAILS, LABEL_FIELDS
 from seesaw.sources.tables import Table
 from seesaw.workspace import concurrently, materialize, scratch_scope
@@ -51,14 +51,17 @@ def run_daily_update(
 
     Games that lack plays or either box score are skipped. A stored game is replaced as a whole, also if its date has
     moved, and all other games stay; so the job can be run again for any day. Nothing is written if no game qualifies.
+    A feed file that cannot be read is set aside; see ``arrivals.damaged_files``.
     """
-    listed = schedule.current_schedule(read_feed(spark, data_dir, "games"))
-    due = materialize(schedule.games_to_update(listed, as_of, include_today, season_type))
+    feeds = track(spark, data_dir, ("games", *GAME_DETAILS), store_dir)
 
-    def fetch(feed: str) -> DataFrame:
-        return materialize(schedule.narrowed(read_feed(spark, data_dir, feed), due))
+    def fetch() -> tuple[DataFrame, dict[str, DataFrame]]:
+        listed = schedule.current_schedule(feeds["games"].read())
+        games = materialize(schedule.games_to_update(listed, as_of, include_today, season_type))
+        rows = concurrently(spark, lambda feed: materialize(schedule.narrowed(feeds[feed].read(), games)), GAME_DETAILS)
+        return games, dict(zip(GAME_DETAILS, rows, strict=True))
 
-    details = dict(zip(GAME_DETAILS, concurrently(spark, fetch, GAME_DETAILS), strict=True))
+    due, details = despite_damage(feeds, fetch)
     complete = schedule.present_in(due, *details.values())
     labels = materialize(labels_for_games(complete, game_labels(details["plays"], threshold), threshold))
 

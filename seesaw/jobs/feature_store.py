@@ -16,6 +16,7 @@ from seesaw.jobs.daily import UpdateSummary, run_daily_update
 from seesaw.jobs.form_store import FormStore
 from seesaw.operators import schedule
 from seesaw.operators.fetches import FETCH, in_fetches
+from seesaw.operators.margins import SCORE_COLUMNS
 from seesaw.operators.matchups import MATCHUP_FEATURES, matchup_features, pregame_form
 from seesaw.sources.arrivals import Arrivals, despite_damage, track
 from seesaw.sources.tables import Commits, KeyedTable, Table
@@ -82,7 +83,8 @@ class FeatureStore:
             plays = feeds["plays"]
             if not arrivals["plays"].is_first:
                 fetches = materialize(arrivals["plays"].rows.select(*FETCH).distinct())
-                plays = in_fetches(schedule.narrowed(plays, fetches), fetches)
+                scores = plays.select(*FETCH, "seq", *SCORE_COLUMNS)
+                plays = materialize(in_fetches(schedule.narrowed(scores, fetches), fetches))
             stores.merge_labels(self.labels, plays, threshold)
 
         return self._with_new_files(data_dir, ["plays"], merge)
@@ -115,10 +117,10 @@ class FeatureStore:
 
         def run() -> dict[str, int]:
             arrivals = {name: feed.arrivals() for name, feed in feeds.items()}
-            if any(landed.files for landed in arrivals.values()):
+            if any(landed.file_count for landed in arrivals.values()):
                 merge({name: feed.read() for name, feed in feeds.items()}, arrivals)
                 concurrently(self.spark, lambda name: feeds[name].record(arrivals[name]), feeds)
-            return {name: len(landed.files) for name, landed in arrivals.items()}
+            return {name: landed.file_count for name, landed in arrivals.items()}
 
         return despite_damage(feeds, run)
 

@@ -96,10 +96,11 @@ def serve_tomorrow(
     """Like ``predict_tomorrow`` without the update, and with what a reader needs to judge each prediction.
 
     That is both sides' rest, travel and absences as they are known, the name of the model, the number of its
-    ``features``, and how many of those the game lacks and had filled from the training games.
+    ``features``, and how many of those the game lacks and had filled from the training games. The matchup features come
+    from the feeds unless a ``store_dir`` is given.
     """
     model = load_for_serving(spark, model_path)
-    store = FeatureStore(spark, store_dir or f"{output_dir}/store")
+    store = FeatureStore(spark, store_dir) if store_dir else None
     output = prediction_files(spark, output_dir, SERVING_SCHEMA)
     games, named = _matchups(spark, data_dir, store, as_of, season_type), model.preprocessor.features
     if dates := _dates(output, games, as_of):
@@ -125,8 +126,10 @@ def tomorrows_matchups(
     return matchup_features(form_before_games(sides, materialize(schedule.narrowed(team_games, played))))
 
 
-def _matchups(spark: SparkSession, data_dir: str, store: FeatureStore, as_of: date, season_type: str) -> DataFrame:
-    if store.is_filled:
+def _matchups(
+    spark: SparkSession, data_dir: str, store: FeatureStore | None, as_of: date, season_type: str
+) -> DataFrame:
+    if store and store.is_filled:
         return materialize(store.tomorrows_matchups(as_of, season_type))
     games, team_games = (read_feed(spark, data_dir, feed) for feed in ("games", "team_games"))
     return materialize(tomorrows_matchups(games, team_games, as_of, season_type))

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.models.settings import KINDS, Custom, Settings, is_ensemble
+from seesaw.models.settings import KINDS, Custom, Settings
 from seesaw.operators.cleaning import Preprocessor
 from seesaw.sources.tables import Commits, new_data_folder
 from seesaw.workspace import small_table
@@ -80,8 +80,7 @@ class Model:
 
     def weights(self, top: int | None = None) -> dict[str, float]:
         """The ``top`` features, largest first: by share of the gain from splits, or by signed coefficient."""
-        has_trees = is_ensemble(self.settings) or self.trees
-        values = self.classifier.featureImportances if has_trees else self.classifier.coefficients
+        values = self.classifier.featureImportances if self.trees else self.classifier.coefficients
         weights = dict.fromkeys(self.preprocessor.features, 0.0)
         weights.update(zip(self.inputs, values.toArray().tolist(), strict=False))
         return {name: weights[name] for name in sorted(weights, key=lambda name: (-abs(weights[name]), name))[:top]}

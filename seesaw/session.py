@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so a stage over very many features runs faster as separate operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has hundreds of generated classes, and a stream or a search needs the same ones again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams never drop a late row, so their state grows with the feeds and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

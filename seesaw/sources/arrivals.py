@@ -2,8 +2,8 @@
 
 What is new is decided by file and never by the time in a row, since an old download may land after a newer one. A file
 is known by its path, size and time of writing, so one that is replaced counts as new. Feed files are never moved or
-changed: setting one aside means reporting it and reading the feed without it. Only lists of files are collected, as
-Spark does to plan any scan.
+changed: setting one aside means reporting it and reading the feed without it. All that is collected are the paths of
+the files to open or to leave out, which Spark holds for any scan.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,16 @@ DAMAGE_SCHEMA = f"feed string, {FILE_SCHEMA}, reason string"
 
 # The condition that Spark reports whenever a scan fails on a file.
 _READ_FAILURE = "FAILED_READ_FILE"
+# Steps of one job that run side by side may find the same file, and a table takes one writer at a time.
+_reporting = Lock()
 
 
 @dataclass(frozen=True)
 class Arrivals:
     """The files that are not yet merged, and their rows. ``is_first`` says that no file has been merged before."""
 
-    files: list[Row]
+    files: DataFrame
+    file_count: int
     rows: DataFrame
     is_first: bool
 
@@ -59,14 +63,16 @@ class TrackedFeed:
         """What has landed and is neither merged nor set aside. Ask before ``read``, which then has all these rows."""
         landed, is_first = _described(self._usable(self._listing())), not self.merged.partitions()
         if is_first:
-            return Arrivals(landed.collect(), self.read(), is_first)
-        files = landed.join(self.merged.read(), _FILE, "left_anti").collect()
-        return Arrivals(files, read_feed_files(self.spark, self.feed, [file["path"] for file in files]), is_first)
+            files = materialize(landed)
+            return Arrivals(files, files.count(), self.read(), is_first)
+        new = landed.join(self.merged.read(), _FILE, "left_anti").collect()
+        rows = read_feed_files(self.spark, self.feed, [file["path"] for file in new])
+        return Arrivals(small_table(self.spark, new, FILE_SCHEMA), len(new), rows, is_first)
 
     def record(self, arrivals: Arrivals) -> None:
         """Note files as merged. Do this last, so that a run that stops finds them again."""
-        if arrivals.files:
-            self.merged.append(small_table(self.spark, arrivals.files, FILE_SCHEMA).coalesce(1))
+        if arrivals.file_count:
+            self.merged.append(arrivals.files.hint("rebalance"))
 
     def replaced_files(self) -> list[Row]:
         """The files that were set aside and have since been replaced or removed."""
@@ -113,7 +119,8 @@ class TrackedFeed:
         return []
 
     def _report(self, files: list[Row]) -> None:
-        self.damaged.overwrite(small_table(self.spark, files, DAMAGE_SCHEMA).coalesce(1))
+        with _reporting:
+            self.damaged.overwrite(small_table(self.spark, files, DAMAGE_SCHEMA).coalesce(1))
         self._aside = files
 
     def _listing(self) -> DataFrame:

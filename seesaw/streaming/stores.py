@@ -13,6 +13,7 @@ from seesaw.defaults import LEAD_THRESHOLD
 from seesaw.jobs import stores
 from seesaw.jobs.form_store import FormStore
 from seesaw.operators.fetches import FETCH, in_fetches
+from seesaw.operators.margins import SCORE_COLUMNS
 from seesaw.operators.schedule import narrowed
 from seesaw.sources.feeds import read_feed_files, source_file, stream_feed
 from seesaw.sources.tables import KeyedTable, Table
@@ -47,7 +48,8 @@ def maintain_labels(
     labels = stores.label_store(spark, f"{store_dir}/labels")
 
     def plays_in(pieces: DataFrame) -> DataFrame:
-        return read_feed_files(spark, "plays", [path for (path,) in pieces.select("path").distinct().collect()])
+        paths = [path for (path,) in pieces.select("path").distinct().collect()]
+        return read_feed_files(spark, "plays", paths).select(*FETCH, "seq", *SCORE_COLUMNS)
 
     def merge(batch: DataFrame) -> None:
         pieces = materialize(batch.distinct())

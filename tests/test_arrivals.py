@@ -1,5 +1,6 @@
 """Files count as new whenever they land, and damaged ones are set aside. All damage is made up for the tests."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from seesaw.cli import main
 from seesaw.defaults import LABEL
-from seesaw.jobs import archive
+from seesaw.jobs import archive, daily
 from seesaw.jobs.feature_store import FeatureStore, run_backfill
 from seesaw.jobs.form_store import FormStore
 from seesaw.sources.arrivals import TrackedFeed, damaged_files, despite_damage, track
@@ -72,6 +73,26 @@ def test_older_rows_in_a_later_file_reach_only_the_teams_that_they_bear_on(spark
     assert names(merged) == ["000.parquet", "001.parquet", "002.parquet"]
 
 
+def test_an_older_download_that_is_imported_later_reaches_the_store(spark, tmp_path):
+    data, store = str(tmp_path / "data"), FeatureStore(spark, str(tmp_path / "store"))
+    land(Path(data), "team_games", sides("01", 10, 1, 2, pts=100))
+    downloads = {LATE: {"02": "2023-10-20"}, EARLY: {"02": "2023-10-05", "03": "2023-10-12"}}
+    for written, games in downloads.items():
+        folder = tmp_path / f"{written:%B}"
+        (folder / "2023-24" / "play_by_play").mkdir(parents=True)
+        lines = [f"{game},{day},{side}" for game, day in games.items() for side in ("1,H vs. A", "2,A @ H")]
+        files = {f"play_by_play/{game}.csv": f"SCOREMARGIN\n{written.month}\n-9\n" for game in games}
+        files["games_2023-24.csv"] = "\n".join(["GAME_ID,GAME_DATE,TEAM_ID,MATCHUP", *lines])
+        for name, text in files.items():
+            (folder / "2023-24" / name).write_text(text)
+            os.utime(folder / "2023-24" / name, (written.timestamp(),) * 2)
+        main(["import", "--files", str(folder), "--output", data])
+        main(["backfill", "--data", data, "--output", store.folder])
+    assert column(store.labelled_matchups(), "game_date") == [date(2023, 10, 20), date(2023, 10, 12)]
+    assert column(store.labelled_matchups(), LABEL) == [False, True]
+    assert_same_rows(store.matchups(), run_sql("matchup_features", data))
+
+
 def test_odd_files_in_two_deliveries_with_a_stop_and_a_damaged_file_equal_a_rebuild(spark, tmp_path, monkeypatch):
     whole, arrived, store = tmp_path / "whole", tmp_path / "arrived", FeatureStore(spark, str(tmp_path / "store"))
     write_odd_feeds(whole, seed=5, games=60)
@@ -133,3 +154,13 @@ def test_the_archive_goes_on_without_a_damaged_file_and_catches_up_once_it_is_re
     file.write_bytes(sound)
     archive.archive_seasons(spark, str(data), output, ["2023-24"])
     assert column(stored.table("plays").read(), "game_id") == ["01", "02"] and damaged_files(spark, output).isEmpty()
+
+
+def test_the_daily_update_goes_on_without_a_damaged_file(spark, tmp_path):
+    land(tmp_path, "games", sides("01", 10, 1, 2))
+    land(tmp_path, "plays", plays("01", 1))
+    for feed in ("box_teams", "box_players"):
+        land(tmp_path, feed, [{"game_id": "01", "team_id": 1, "player_id": 7}])
+    (tmp_path / "games.parquet" / "error page.parquet").write_text("<html>Too many requests</html>")
+    assert daily.run_daily_update(spark, str(tmp_path), f"{tmp_path}/store", date(2023, 10, 11)).games_stored == 1
+    assert column(damaged_files(spark, f"{tmp_path}/store"), "feed", "path") == ["games"]

@@ -168,6 +168,7 @@ def tree_results(spark, data_dir):
     """The rows of the queries that grow trees. Their many small jobs overlap well, so they run side by side."""
     plain = ("train_random_forest", "train_boosted_trees", "tree_importances", "select_by_importance")
     options = dict.fromkeys((*plain, "explain_predictions", "train_and_select_model"), {})
+    options |= dict.fromkeys(("compare_named_models", "boosting_validation_curve"), {})
     options |= {"tune_random_forest": {"trials": 4}, "training_report": {}}
 
     def run(name):
@@ -188,6 +189,23 @@ def test_trees_rank_held_out_games_nearly_as_well_as_the_logistic_optimum(tree_r
     assert compared["val_roc_auc"][kind] == pytest.approx(area(validation["y_true"], validation["y_prob"].to_numpy()))
 
 
+def test_the_named_models_predict_as_when_they_are_trained_alone(tree_results):
+    board, forest = tree_results["compare_named_models"], tree_results["train_random_forest"]
+    forest, alone = forest[forest["split"] == "validation"], tree_results["train_and_select_model"]
+    assert board["trees"].tolist() == [0, 100, 50, 1] and set(board["games"]) == {len(forest)}
+    expected = [alone["val_roc_auc"][0], area(forest["y_true"], forest["y_prob"].to_numpy())]
+    assert board["roc_auc"][:2].tolist() == pytest.approx(expected)
+
+
+def test_the_last_round_of_the_curve_is_the_boosted_model(tree_results):
+    curve, scored = tree_results["boosting_validation_curve"], tree_results["train_boosted_trees"]
+    losses = (-np.log(scored["y_prob"].where(scored["y_true"], 1 - scored["y_prob"]))).groupby(scored["split"]).mean()
+    validation, last = scored[scored["split"] == "validation"], curve.iloc[-1]
+    assert curve["boosting_round"].tolist() == list(range(1, 101)) and curve["is_best"].sum() == 1
+    expected = losses["train"], losses["validation"], area(validation["y_true"], validation["y_prob"].to_numpy())
+    assert (last["train_log_loss"], last["val_log_loss"], last["val_roc_auc"]) == pytest.approx(expected)
+
+
 def test_a_search_of_full_size_forests_finds_the_signal(tree_results):
     trials = tree_results["tune_random_forest"]
     assert trials[trials["is_best"]]["cv_roc_auc"].item() == trials["cv_roc_auc"].max() > 0.7

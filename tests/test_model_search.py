@@ -15,6 +15,7 @@ from seesaw.models.model import Model, probability_in
 from seesaw.models.settings import Boosting, Forest
 from seesaw.models.training import TooFewGames, TrainingSet, measured
 from seesaw.operators.splits import TEST, TRAIN, VALIDATION, split_by_time
+from seesaw.plans import modelling
 from seesaw.sources.tables import Commits, publish, read_table
 from tests.planted import FEATURES, planted_table
 from tests.support import assert_same_rows, column
@@ -140,6 +141,15 @@ def test_only_leaders_go_on_and_test_games_change_no_choice(spark, tmp_path, tra
     assert sorted(row[:-1] for row in again) == sorted(row[:-1] for row in heats)
 
 
+def test_the_query_races_fifty_settings_in_three_stages(spark, data_root, monkeypatch):
+    monkeypatch.setitem(Boosting.choices, "rounds", (1,))
+    monkeypatch.setitem(Boosting.choices, "max_depth", (1, 2))
+    heats = modelling.race_boosting_settings(spark, str(data_root / "sf0.01")).toPandas()
+    assert heats.groupby("stage")["trial"].nunique().tolist() == [50, 10, 2] and len(heats) == 62
+    (best,) = heats[heats["is_best"]].itertuples()
+    assert best.stage == 3 and best.val_roc_auc == heats["val_roc_auc"].max() and best.test_roc_auc > 0.65
+
+
 def test_the_standard_budget_and_refused_races(training):
     assert boosting.round_budget(boosting.standard_stages()) == 50 * 5 + 10 * 25 + 2 * 300
     with pytest.raises(ValueError, match="more settings"):

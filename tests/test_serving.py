@@ -1,19 +1,23 @@
 """Serving builds whichever features a saved model names, with the values that the whole feeds give."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from seesaw.cli import main
+from seesaw.defaults import LABEL
+from seesaw.jobs import model_choice
 from seesaw.jobs.features import context_of
 from seesaw.jobs.prediction import predict_tomorrow, serve_tomorrow
 from seesaw.models.settings import Forest, GaussianBayes
 from seesaw.models.training import TrainingSet
 from seesaw.operators.context import CONTEXT_FEATURES
 from seesaw.operators.matchups import MATCHUP_FEATURES
-from seesaw.plans import AS_OF
+from seesaw.operators.splits import split_by_time
+from seesaw.plans import AS_OF, modelling
 from seesaw.sources.tables import read_table
 from seesaw.workspace import materialize
 from tests.odd_feeds import write_odd_feeds
@@ -71,6 +75,16 @@ def test_tomorrows_games_are_scored_on_form_and_context(spark, tmp_path, data_di
     assert not Path(tmp_path, "none").exists()
 
 
+def test_the_query_serves_the_winner_of_the_training_job(spark, data_dir, games, monkeypatch):
+    only_bayes = partial(model_choice.train_and_select, candidates=[GaussianBayes()])
+    monkeypatch.setattr(model_choice, "train_and_select", only_bayes)
+    labels = spark.createDataFrame(run_sql("build_training_table", data_dir).select(["game_id", LABEL]))
+    winner = TrainingSet.of_splits(split_by_time(games.join(labels, "game_id")), FEATURES).fit(GaussianBayes())
+    expected = winner.score(games.where("relative_day = 'tomorrow'")).withColumn("model", F.lit("naive_bayes"))
+    served = modelling.serve_best_model(spark, data_dir).select("game_id", "model", "y_prob")
+    assert_same_rows(served, expected.select(served.columns), tolerance=1e-6)
+
+
 def test_a_missing_model_and_an_unknown_feature_are_errors(spark, tmp_path, data_dir, games):
     with pytest.raises(FileNotFoundError):
         serve_tomorrow(spark, data_dir, str(tmp_path), f"{tmp_path}/served", AS_OF)
