@@ -11,9 +11,9 @@ from seesaw.operators.sequences import chunk_rows
 from seesaw.sources.tables import Table
 from seesaw.workspace import scratch_scope
 
-# A batch may open this many day partitions however few rows it has for each.
-SMALL_DAYS = 100
-_DAY, _MONTH = len("yyyy-mm-dd"), len("yyyy-mm")
+# A batch may write this many partitions however few rows it has for each.
+SMALL_PARTITIONS = 32
+_DAY, _MONTH, _YEAR = _PERIODS = len("yyyy-mm-dd"), len("yyyy-mm"), len("yyyy")
 
 
 def catch_up(stream: DataFrame, merge: Callable[[DataFrame], object], store_dir: str) -> None:
@@ -45,13 +45,14 @@ def remember(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame | No
     """Add a batch to the table at ``path``. Returns the earlier rows of its fetch days, if there are any.
 
     Rows are filed by the day of ``fetched_at``, and no other day is opened. A batch that is spread thinly over very
-    many days is filed by month instead, which avoids tiny files.
+    many days is filed by month or year instead, which avoids tiny files.
     """
     day = F.col("fetched_at").cast("date").cast("string")
     rows_on = dict(batch.groupBy(day).count().collect())
-    thin = len(rows_on) > max(SMALL_DAYS, sum(rows_on.values()) / chunk_rows(spark))
-    table = Table(spark, path, batch.schema, day.substr(1, _MONTH if thin else _DAY), sort_by=["game_id"])
-    wanted = {text[:length] for text in rows_on for length in (_DAY, _MONTH)}.intersection(table.partitions())
+    most = max(SMALL_PARTITIONS, sum(rows_on.values()) / chunk_rows(spark))
+    period = next((length for length in (_DAY, _MONTH) if len({text[:length] for text in rows_on}) <= most), _YEAR)
+    table = Table(spark, path, batch.schema, day.substr(1, period), sort_by=["game_id"])
+    wanted = {text[:length] for text in rows_on for length in _PERIODS}.intersection(table.partitions())
     earlier = table.read(wanted) if wanted else None
     table.append(batch)
     return earlier
