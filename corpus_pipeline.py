@@ -35,7 +35,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     text. ``n_chars`` is counted anew.
     """
     cleaned = dedup_lines(_text_apart(docs).withColumn("length", F.length("text")), threshold=0.8)
-    return _with_new_text(cleaned.where("lines_kept > 0").where(F.length("text") >= LEAST_REMAINDER * F.col("length")))
+    remains = (F.col("lines_kept") > 0) & (F.length("text") >= LEAST_REMAINDER * F.col("length"))
+    # Spark would push a filter into the rebuilding of the text and split it anew for each line, but not a generator.
+    return _with_new_text(cleaned.withColumn("text", F.explode(F.when(remains, F.array("text")))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
