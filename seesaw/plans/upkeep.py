@@ -12,6 +12,7 @@ from seesaw.jobs import stores
 from seesaw.jobs.compaction import compact_by_season
 from seesaw.jobs.feature_store import FeatureStore, run_daily_refresh
 from seesaw.jobs.form_store import FormStore
+from seesaw.jobs.scorecard import ScorecardStore
 from seesaw.operators.fetches import TEAM_GAME
 from seesaw.operators.form import TEAM_SEASON
 from seesaw.operators.matchups import MATCHUP_FEATURES
@@ -114,3 +115,10 @@ def stream_complete_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prediction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly accuracy and betting profit, after following its predictions as a stream."""
     return monitors.watch_predictions(spark, data_dir, scratch_folder(spark, "scorecard-stream")).read()
+
+
+def stream_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's accuracy and betting profit per day and over the 30 days up to it, from the same stream's totals."""
+    folder = scratch_folder(spark, "scorecard-stream")
+    monitors.watch_predictions(spark, data_dir, folder)
+    return ScorecardStore(spark, folder).daily()

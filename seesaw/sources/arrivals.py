@@ -18,11 +18,11 @@ from threading import Lock
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.sources.feeds import feed_path, read_feed, read_feed_files, source_file
+from seesaw.sources.feeds import feed_path, read_feed, read_feed_files, source_file, stream_feed
 from seesaw.sources.files import list_names
 from seesaw.sources.schemas import FEED_SCHEMAS
 from seesaw.sources.tables import Table
-from seesaw.workspace import materialize, small_table
+from seesaw.workspace import materialize, scratch_scope, small_table
 
 log = logging.getLogger(__name__)
 
@@ -131,6 +131,43 @@ class TrackedFeed:
         return scan.where(~source_file().isin([file["path"] for file in self._aside])) if self._aside else scan
 
 
+class FollowedFeed(TrackedFeed):
+    """A feed as seen by the stream that writes to ``folder``, which takes ``files_per_batch`` at a time or all at once.
+
+    Spark offers a stream each path only once. A file that was set aside and has been replaced is therefore noted as
+    ``owed`` until the stream has made up for it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, feed: str, folder: str, files_per_batch: int | None = None):
+        super().__init__(spark, data_dir, feed, folder)
+        self.folder, self.files_per_batch = folder, files_per_batch
+        self.owed = Table(spark, f"{folder}/owed_files/{feed}", DAMAGE_SCHEMA)
+
+    def stream(self) -> DataFrame:
+        """``stream_feed`` without opening the files that are set aside, not even in a batch that is passed again."""
+        return self._usable(stream_feed(self.spark, self.data_dir, self.feed, self.files_per_batch))
+
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """``read_feed_files`` without the files that are set aside."""
+        return read_feed_files(self.spark, self.feed, sorted(set(paths) - {file["path"] for file in self._aside}))
+
+    def readmit(self) -> None:
+        """The files are owed before they leave the report, so that a stop in between cannot lose them."""
+        if replaced := self.replaced_files():
+            self.owed.append(small_table(self.spark, replaced, DAMAGE_SCHEMA).coalesce(1))
+            self._report(sorted(set(self._aside) - set(replaced)))
+
+    def make_up(self, merge: Callable[[DataFrame], object]) -> None:
+        """Pass the rows of the owed files to ``merge``. Nothing is owed for a file that is gone or set aside again."""
+        if not self.owed.partitions():
+            return
+        present = _described(self._usable(self._listing())).join(self.owed.read(), "path", "left_semi").collect()
+        if present:
+            with scratch_scope():
+                merge(self.read_files(file["path"] for file in present))
+        self.owed.overwrite(small_table(self.spark, [], DAMAGE_SCHEMA))
+
+
 def _described(listing: DataFrame) -> DataFrame:
     return listing.select(source_file(), "length", F.unix_millis("modificationTime")).toDF(*_FILE)
 

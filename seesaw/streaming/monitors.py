@@ -7,22 +7,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seesaw.functions.seasons import month_text
-from seesaw.operators.betting import STANDARD_WAGER, Wager
-from seesaw.operators.metrics import known_truth
-from seesaw.operators.schedule import narrowed
-from seesaw.sources.feeds import read_feed, stream_feed
+from seesaw.jobs.scorecard import ScorecardStore
+from seesaw.sources.arrivals import FollowedFeed, TrackedFeed, despite_damage
 from seesaw.sources.schemas import GAME_DETAILS
-from seesaw.sources.tables import KeyedTable, Table
-from seesaw.streaming.runner import catch_up
+from seesaw.sources.tables import KeyedTable
+from seesaw.streaming.runner import follow, follow_aggregate
+from seesaw.workspace import scratch_scope
 
-SCORECARD_SCHEMA = (
-    "model string, month_start date, predictions bigint, judged bigint, correct bigint, accuracy double, bets bigint, "
-    "profit double"
-)
+_COMPLETION_SCHEMA = "game_id string, " + ", ".join(f"{name}_at timestamp_ntz" for name in (*GAME_DETAILS, "complete"))
 
 
 def completion_times(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -45,53 +41,31 @@ def watch_completion(
 
     This is a stateful aggregate of three timestamps per game; ``session.SETTINGS`` keeps that state on disk.
     """
-    complete = completion_times({feed: stream_feed(spark, data_dir, feed, files_per_batch) for feed in GAME_DETAILS})
-    table = KeyedTable(spark, f"{store_dir}/complete_games", complete.schema, ["game_id"], month_text("complete_at"))
-    catch_up(complete, table.upsert, store_dir)
+    feeds = [FollowedFeed(spark, data_dir, feed, store_dir, files_per_batch) for feed in GAME_DETAILS]
+    table = KeyedTable(spark, f"{store_dir}/complete_games", _COMPLETION_SCHEMA, ["game_id"], month_text("complete_at"))
+    follow_aggregate(feeds, completion_times, table.upsert)
     return table
 
 
-def _month_start() -> Column:
-    return F.trunc(F.col("scored_at").cast("date"), "month").alias("month_start")
-
-
-def monthly_scorecard(prediction_log: DataFrame, truth: DataFrame, wager: Wager = STANDARD_WAGER) -> DataFrame:
-    """Each model's predictions, accuracy, bets and profit per month of ``scored_at``."""
-    right = F.col("y_pred") == F.col("y_true")
-    judged, correct = F.count(right), F.count_if(right)
-    bets, wins = F.count_if(wager.placed & right.isNotNull()), F.count_if(wager.won)
-    return (
-        prediction_log.distinct()
-        .join(truth, "game_id", "left")
-        .groupBy("model", _month_start())
-        .agg(
-            F.count("*").alias("predictions"),
-            judged.alias("judged"),
-            correct.alias("correct"),
-            F.try_divide(correct, judged).alias("accuracy"),
-            bets.alias("bets"),
-            wager.profit(wins, bets - wins).alias("profit"),
-        )
-    )
-
-
 def watch_predictions(
     spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None
 ) -> KeyedTable:
-    """Keep the ``monthly_scorecard``.
+    """Keep a ``ScorecardStore``, and return its table of each model's accuracy, bets and profit per month.
 
     Predictions are kept in a table rather than as streaming state, which would need an entry for each of them for ever.
-    It is filed by month, and only the months that a batch adds to are counted again, against the labels known by then.
-    Only the labels of those months' games are fetched.
+    A batch counts only its own days again, and fetches only the labels of those days' games. A label usually lands
+    after its predictions, so each run first judges those of the games in the new files of ``game_features``.
     """
-    predictions = stream_feed(spark, data_dir, "prediction_log", files_per_batch)
-    labelled = read_feed(spark, data_dir, "game_features")
-    seen = Table(spark, f"{store_dir}/predictions", predictions.schema, month_text("scored_at"))
-    table = KeyedTable(spark, f"{store_dir}/scorecard", SCORECARD_SCHEMA, ["model", "month_start"])
-
-    def merge(batch: DataFrame) -> None:
-        recounted = seen.read(seen.partitions_of(seen.append(batch)))
-        table.upsert(monthly_scorecard(recounted, known_truth(narrowed(labelled, recounted))))
-
-    catch_up(predictions, merge, store_dir)
-    return table
+    store, labels = ScorecardStore(spark, store_dir), TrackedFeed(spark, data_dir, "game_features", store_dir)
+    predictions = FollowedFeed(spark, data_dir, "prediction_log", store_dir, files_per_batch)
+
+    def run() -> None:
+        arrivals, labelled = labels.arrivals(), labels.read()
+        if arrivals.file_count:
+            store.judge_again(labelled, None if arrivals.is_first else arrivals.rows)
+        labels.record(arrivals)
+        follow(predictions, lambda batch: store.add(batch, labelled))
+
+    with scratch_scope():
+        despite_damage({labels.feed: labels}, run)
+    return store.monthly

@@ -1,20 +1,15 @@
-"""Running a stream into a stored table, and keeping the rows that later batches need."""
+"""Running a stream into a stored table, also past feed files that cannot be read."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from seesaw.operators.sequences import chunk_rows
-from seesaw.sources.tables import Table
+from seesaw.sources.arrivals import FollowedFeed, despite_damage
+from seesaw.sources.tables import Commits
 from seesaw.workspace import scratch_scope
 
-# A batch may write this many partitions however few rows it has for each.
-SMALL_PARTITIONS = 32
-_DAY, _MONTH, _YEAR = _PERIODS = len("yyyy-mm-dd"), len("yyyy-mm"), len("yyyy")
-
 
 def catch_up(stream: DataFrame, merge: Callable[[DataFrame], object], store_dir: str) -> None:
     """Pass everything that has landed since the last run to ``merge``, batch by batch, and then stop.
@@ -41,18 +36,38 @@ def catch_up(stream: DataFrame, merge: Callable[[DataFrame], object], store_dir:
         query.stop()
 
 
-def remember(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame | None:
-    """Add a batch to the table at ``path``. Returns the earlier rows of its fetch days, if there are any.
+def follow(feed: FollowedFeed, merge: Callable[[DataFrame], object], columns: Sequence[Column | str] = ("*",)) -> None:
+    """``catch_up`` on some ``columns`` of a feed.
 
-    Rows are filed by the day of ``fetched_at``, and no other day is opened. A batch that is spread thinly over very
-    many days is filed by month or year instead, which avoids tiny files.
+    If a file fails a batch, it is set aside and the batch is passed again without it. Once the file has been replaced,
+    its rows are passed as a batch of their own.
     """
-    day = F.col("fetched_at").cast("date").cast("string")
-    rows_on = dict(batch.groupBy(day).count().collect())
-    most = max(SMALL_PARTITIONS, sum(rows_on.values()) / chunk_rows(spark))
-    period = next((length for length in (_DAY, _MONTH) if len({text[:length] for text in rows_on}) <= most), _YEAR)
-    table = Table(spark, path, batch.schema, day.substr(1, period), sort_by=["game_id"])
-    wanted = {text[:length] for text in rows_on for length in _PERIODS}.intersection(table.partitions())
-    earlier = table.read(wanted) if wanted else None
-    table.append(batch)
-    return earlier
+
+    def run() -> None:
+        catch_up(feed.stream().select(*columns), merge, feed.folder)
+        feed.make_up(lambda rows: merge(rows.select(*columns)))
+
+    despite_damage({feed.feed: feed}, run)
+
+
+def follow_aggregate(
+    feeds: Sequence[FollowedFeed],
+    aggregate: Callable[[dict[str, DataFrame]], DataFrame],
+    merge: Callable[[DataFrame], object],
+) -> None:
+    """``follow`` for a stateful ``aggregate`` of several streams, which it gets by the names of their feeds.
+
+    Rows can enter Spark's state only through the stream. A replaced file therefore starts a replay, which builds the
+    state anew from all files.
+    """
+    store_dir = feeds[0].folder
+    replays = Commits(feeds[0].spark, f"{store_dir}/replays")
+
+    def run() -> None:
+        for feed in feeds:
+            feed.make_up(lambda rows: replays.add({"replaced": rows.inputFiles()}))
+        replay, _ = replays.latest()
+        changes = aggregate({feed.feed: feed.stream() for feed in feeds})
+        catch_up(changes, merge, f"{replays.path}/{replay}" if replay else store_dir)
+
+    despite_damage({feed.feed: feed for feed in feeds}, run)

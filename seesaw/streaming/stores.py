@@ -2,7 +2,8 @@
 
 Rows may arrive in any order and years late, so there are no watermarks. The state of these streams is the stored
 tables themselves. A batch opens only the days, or the buckets of games and teams, that it has rows for. The tables
-compact themselves as batches add to them, so a reader never opens more than a few folders per partition.
+compact themselves as batches add to them, so a reader never opens more than a few folders per partition. A feed file
+that cannot be read is set aside until it has been replaced; see ``runner.follow``.
 """
 
 from __future__ import annotations
@@ -15,19 +16,23 @@ from seesaw.jobs.form_store import FormStore
 from seesaw.operators.fetches import FETCH, in_fetches
 from seesaw.operators.margins import SCORE_COLUMNS
 from seesaw.operators.schedule import narrowed
-from seesaw.sources.feeds import read_feed_files, source_file, stream_feed
+from seesaw.sources.arrivals import FollowedFeed
+from seesaw.sources.day_tables import DayTable
+from seesaw.sources.feeds import source_file
 from seesaw.sources.tables import KeyedTable, Table
-from seesaw.streaming.runner import catch_up, remember
+from seesaw.streaming.runner import follow
 from seesaw.workspace import materialize
 
+_PIECE_SCHEMA = "game_id string, fetched_at timestamp_ntz, path string"
+
 
 def maintain_schedule(
     spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None
 ) -> KeyedTable:
     """Keep one current schedule row per game."""
     schedule = stores.schedule_store(spark, f"{store_dir}/schedule")
-    games = stream_feed(spark, data_dir, "games", files_per_batch)
-    catch_up(games, lambda batch: stores.merge_schedule(schedule, batch), store_dir)
+    games = FollowedFeed(spark, data_dir, "games", store_dir, files_per_batch)
+    follow(games, lambda batch: stores.merge_schedule(schedule, batch))
     return schedule
 
 
@@ -44,23 +49,26 @@ def maintain_labels(
     copied for that. The stream only notes which files hold each fetch and reads earlier pieces from there, so a file
     must stay in the feed for as long as more of its fetches may arrive.
     """
-    arrivals = stream_feed(spark, data_dir, "plays", files_per_batch).select(*FETCH, source_file())
+    plays = FollowedFeed(spark, data_dir, "plays", store_dir, files_per_batch)
+    noted = DayTable(spark, f"{store_dir}/fetches", _PIECE_SCHEMA, "fetched_at")
     labels = stores.label_store(spark, f"{store_dir}/labels")
 
     def plays_in(pieces: DataFrame) -> DataFrame:
         paths = [path for (path,) in pieces.select("path").distinct().collect()]
-        return read_feed_files(spark, "plays", paths).select(*FETCH, "seq", *SCORE_COLUMNS)
+        return plays.read_files(paths).select(*FETCH, "seq", *SCORE_COLUMNS)
 
     def merge(batch: DataFrame) -> None:
         pieces = materialize(batch.distinct())
-        rows, earlier = plays_in(pieces), remember(spark, pieces, f"{store_dir}/fetches")
-        if earlier is not None:
-            continued = materialize(earlier.join(pieces, list(FETCH), "left_semi"))
+        rows, days = plays_in(pieces), noted.rows_per_day(pieces)
+        if noted.may_hold(days):
+            continued = materialize(noted.read(days).join(pieces, list(FETCH), "left_semi"))
             fetches = continued.select(*FETCH).distinct()
             rows = rows.unionByName(materialize(in_fetches(narrowed(plays_in(continued), fetches), fetches)))
         stores.merge_labels(labels, rows, threshold)
+        # Only now are the files known to be sound.
+        noted.append(pieces, days)
 
-    catch_up(arrivals, merge, store_dir)
+    follow(plays, merge, [*FETCH, source_file()])
     return labels
 
 
@@ -72,17 +80,16 @@ def maintain_form(
     The logs seen so far are kept by bucket of games, where a batch finds the other fetches and sides of its own games.
     See ``FormStore`` for the number of ``buckets``.
     """
-    team_games = stream_feed(spark, data_dir, "team_games", files_per_batch)
     form = FormStore(spark, f"{store_dir}/form", buckets)
 
     def merge(batch: DataFrame) -> None:
         form.lay_out(batch)
-        seen = Table(spark, f"{store_dir}/logs", team_games.schema, form.bucket_of("game_id"), sort_by=["game_id"])
+        seen = Table(spark, f"{store_dir}/logs", batch.schema, form.bucket_of("game_id"), sort_by=["game_id"])
         increment = seen.append(batch)
         if form.table.partitions():
             form.refresh(seen.read(seen.partitions_of(increment)), increment)
         else:
             form.rebuild(seen.read())
 
-    catch_up(team_games, merge, store_dir)
+    follow(FollowedFeed(spark, data_dir, "team_games", store_dir, files_per_batch), merge)
     return form

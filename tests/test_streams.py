@@ -1,6 +1,6 @@
 """Streams end with what one batch over all rows gives, whatever the order, batching, stops and replays."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +10,14 @@ from pyspark.errors import StreamingQueryException
 from seesaw.cli import main
 from seesaw.defaults import LABEL
 from seesaw.jobs import form_store
+from seesaw.jobs.scorecard import ScorecardStore
 from seesaw.sources import tables
+from seesaw.sources.arrivals import damaged_files
 from seesaw.streaming import monitors, runner, stores
+from seesaw.streaming.runner import catch_up
 from seesaw.workspace import shared_folder
 from tests.odd_feeds import write_odd_feeds
-from tests.support import assert_same_rows, land, run_sql, unreadable
+from tests.support import assert_same_rows, column, land, run_sql, unreadable
 
 STREAMS = {
     "stream_schedule_upsert": (stores.maintain_schedule, ["games"]),
@@ -30,7 +33,7 @@ def stop_before_recording_progress(stream, merge, store_dir):
         merge(batch)
         raise OSError("power cut")
 
-    runner.catch_up(stream, merge_and_stop, store_dir)
+    catch_up(stream, merge_and_stop, store_dir)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -47,7 +50,7 @@ def test_shuffled_files_with_a_stop_and_a_replay(spark, tmp_path, monkeypatch, n
 
     deliver(slice(1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(f"{follow.__module__}.catch_up", stop_before_recording_progress)
+        patch.setattr(runner, "catch_up", stop_before_recording_progress)
         follow(spark, str(arrived), store)
     deliver(slice(1, None))
     scratch = set(Path(shared_folder(spark)).iterdir())
@@ -74,6 +77,13 @@ def history(name, games):
     return rows
 
 
+def unrelated_to_game_seven(files):
+    """The stored files that hold neither that game of ``history`` nor the totals of its day."""
+    contents = {file: pq.ParquetFile(file).read().to_pydict() for file in files}
+    own = {"game_id": "07", "day": date(2022, 5, 21)}
+    return [file for file in files if not any(value in contents[file].get(name, []) for name, value in own.items())]
+
+
 @pytest.mark.parametrize(
     ("name", "change"),
     [
@@ -89,7 +99,7 @@ def test_after_a_backfill_a_small_batch_opens_only_its_own_partitions(spark, tmp
     follow(spark, str(data), str(store))
 
     stored = list(store.glob("*/data-*/*/*.parquet"))
-    unrelated = [file for file in stored if "07" not in pq.ParquetFile(file).read().to_pydict().get("game_id", [])]
+    unrelated = unrelated_to_game_seven(stored)
     assert len(unrelated) > 0.8 * len(stored)
     land(data, feed, [history(name, [7])[0] | change])
     with unreadable(unrelated):
@@ -98,6 +108,60 @@ def test_after_a_backfill_a_small_batch_opens_only_its_own_partitions(spark, tmp
     assert_same_rows(table.read().select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_damaged_file_is_set_aside_and_made_up_for_once_it_is_replaced(spark, tmp_path, name):
+    (follow, feeds), data, store = STREAMS[name], tmp_path / "data", str(tmp_path / "store")
+    land(data, "game_features", [{"game_id": "1", LABEL: True}])
+    log = {"team_id": 1, "player_id": 1, "season": "2023-24", "game_date": date(2023, 10, 30), "pts": 90}
+    row = log | {"seq": 1, "score_margin": "6", "model": "m", "split": "test", "y_pred": True}
+    for feed in feeds:
+        for game in "01":
+            land(data, feed, [row | {"game_id": game}])
+    file = data / f"{feeds[0]}.parquet" / "001.parquet"
+    sound, with_file = pq.read_table(file), run_sql(name, data)
+    pq.write_table(sound[:0], file)
+    without_file = run_sql(name, data)
+
+    # The damage is made up for the test.
+    file.write_bytes(b"PAR1 and no more")
+    assert_same_rows(follow(spark, str(data), store).read().select(*with_file.column_names), without_file)
+    assert column(damaged_files(spark, store), "feed", "path") == feeds[:1]
+    pq.write_table(sound, file)
+    assert_same_rows(follow(spark, str(data), store).read().select(*with_file.column_names), with_file)
+    assert with_file != without_file and damaged_files(spark, store).isEmpty()
+
+
+def test_a_file_stays_owed_through_a_bad_replacement_and_a_stop(spark, tmp_path, monkeypatch):
+    data, store = tmp_path / "data", str(tmp_path / "store")
+    land(data, "games", [{"game_id": "01", "team_id": 1}])
+    file = data / "games.parquet" / "000.parquet"
+    sound = file.read_bytes()
+    for length in (10, 20):
+        # The damage is made up for the test.
+        file.write_bytes(sound[:length])
+        assert stores.maintain_schedule(spark, str(data), store).read().isEmpty()
+    file.write_bytes(sound)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tables.KeyedTable, "upsert", lambda *_: 1 / 0)
+        stores.maintain_schedule(spark, str(data), store)
+    assert column(stores.maintain_schedule(spark, str(data), store).read(), "game_id") == ["01"]
+
+
+def test_a_late_label_reaches_the_scorecard_and_opens_no_other_month_of_totals(spark, tmp_path):
+    data, store = tmp_path / "data", tmp_path / "store"
+    land(data, "game_features", [{"game_id": "06", LABEL: False}])
+    land(data, "prediction_log", [row | {"y_prob": 0.7} for row in history("stream_prediction_scorecard", range(12))])
+    assert sum(column(monitors.watch_predictions(spark, str(data), str(store)).read(), "judged", "month_start")) == 1
+
+    land(data, "game_features", [{"game_id": "07", LABEL: True}])
+    with unreadable(unrelated_to_game_seven(list(store.glob("day_totals/data-*/*/*.parquet")))):
+        monthly = monitors.watch_predictions(spark, str(data), str(store))
+    assert_same_rows(monthly.read(), run_sql("stream_prediction_scorecard", data))
+    daily = ScorecardStore(spark, str(store)).daily()
+    assert column(daily, "recent_accuracy", "day")[5:10] == [None, 0, 0.5, 1, None]
+    assert_same_rows(daily, run_sql("stream_daily_scorecard", data))
+
+
 def test_a_stream_of_many_small_batches_compacts_its_store(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     for number in range(12):
