@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,12 +140,7 @@ def assign_shards(numbered: NumberedRows, shards: int, seed: int = 42) -> DataFr
     columns named like an output are replaced. An empty table gives an empty result.
     """
     layout = Layout(numbered.count, shards, seed)
-
-    def shuffled(numbers: pa.Array) -> pa.Array:
-        return pa.array(layout.positions(numbers.to_numpy()))
-
-    ship_library(numbered.rows.sparkSession)
-    placed = numbered.rows.withColumn("position", F.arrow_udf(shuffled, "long")("number"))
+    placed = numbered.rows.withColumn("position", _position(numbered.rows.sparkSession, layout, "number"))
     shard, slot = (F.col("position") % shards).cast("int"), F.expr(f"position div {shards}")
     return unwrapped(placed, {"row_number": F.col("number"), "shard": shard, "slot": slot})
 
@@ -176,5 +171,59 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
+def read_span(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The rows whose shuffled position, ``slot * shards + shard``, is from ``start`` to below ``stop``.
+
+    This is what a training run reads next after ``start`` rows. The range of slots reaches the scan, so the rows before
+    it are not read. A span beyond the end is cut short.
+    """
+    shards, slot = Layout.load(spark, path).shards, F.col("slot")
+    nearby = read_shards(spark, path).where(slot.between(start // shards, (stop - 1) // shards))
+    return nearby.where((slot * shards + F.col("shard")).between(start, stop - 1))
+
+
+def read_rows(spark: SparkSession, path: str, numbers: Sequence[int]) -> DataFrame:
+    """The rows with a few row ``numbers``, each once. Their places are computed, so only their shards are opened."""
+    shards, slots = Layout.load(spark, path).locate(np.array(numbers))
+    wanted = F.col("shard").isin(shards.tolist()) & F.col("slot").isin(slots.tolist())
+    return read_shards(spark, path).where(wanted & F.col("row_number").isin([int(number) for number in numbers]))
+
+
+def audit_shards(spark: SparkSession, path: str) -> DataFrame:
+    """For each ``shard``: its ``expected`` rows, and how many are ``missing``, ``repeated`` or ``misplaced``.
+
+    This finds files that were lost, doubled or mixed up in a copy. A row is misplaced unless the permutation takes its
+    number to its shard and slot. Only those columns are read, and only a bitmap of the filled slots is shuffled.
+    """
+    layout, slot = Layout.load(spark, path), F.col("slot")
+    in_place = _position(spark, layout, "row_number").eqNullSafe(slot * layout.shards + F.col("shard"))
+    stored = read_shards(spark, path).select("shard", F.when(in_place, slot).alias("slot"))
+    filled = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
+    counts = {"rows": F.count("*"), "placed": F.count(slot), "filled": filled}
+    runs = stored.groupBy("shard", F.bitmap_bucket_number(slot)).agg(*(it.alias(name) for name, it in counts.items()))
+    size = F.expr(f"({layout.rows + layout.shards - 1} - id) div {layout.shards}")
+    due = spark.range(layout.shards).select(F.col("id").cast("int").alias("shard"), size.alias("expected"))
+    total = {name: F.sum(name) for name in ("expected", *counts)}
+    return due.unionByName(runs, allowMissingColumns=True).fillna(0, list(total)).groupBy("shard").agg(
+        total["expected"].alias("expected"),
+        (total["expected"] - total["filled"]).alias("missing"),
+        (total["placed"] - total["filled"]).alias("repeated"),
+        (total["rows"] - total["placed"]).alias("misplaced"),
+    )
+
+
+def _position(spark: SparkSession, layout: Layout, number: str) -> Column:
+    """The place of each row number in the shuffled order; null for a number that the layout does not have."""
+
+    def shuffled(batch: pa.Array) -> pa.Array:
+        numbers = batch.fill_null(-1).to_numpy()
+        known, positions = (numbers >= 0) & (numbers < layout.rows), np.zeros_like(numbers)
+        positions[known] = layout.positions(numbers[known])
+        return pa.array(positions, mask=~known)
+
+    ship_library(spark)
+    return F.arrow_udf(shuffled, "long")(number)
+
+
 def _description(spark: SparkSession, path: str) -> dict:
     return json.loads(files.read_text(spark, f"{path}/{_LAYOUT_FILE}"))

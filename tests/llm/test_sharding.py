@@ -1,5 +1,6 @@
 """Shards hold every row once, in a repeatable shuffled order. All texts are made up for the tests."""
 
+import shutil
 import zlib
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from seesaw.llm import queries
+from seesaw.llm import queries, sharding
 from seesaw.llm.sharding import Layout, NumberedRows, assign_shards, read_shards, write_shards
 from tests.llm.support import ODD_TEXTS, documents, tuples
 
@@ -69,6 +70,37 @@ def test_an_empty_table_gives_empty_shards(spark, tmp_path):
     write_shards(NumberedRows.in_key_order(documents(spark, []), "doc_id"), f"{tmp_path}/shards", shards=8)
     found = read_shards(spark, f"{tmp_path}/shards")
     assert found.count() == 0 and found.columns == ["doc_id", "text", "row_number", "shard", "slot"]
+    assert tuples(sharding.audit_shards(spark, f"{tmp_path}/shards")) == [(shard, 0, 0, 0, 0) for shard in range(8)]
+
+
+@pytest.fixture(scope="module")
+def hundred_rows(spark, tmp_path_factory):
+    """The folder of three shards of rows whose ``id`` is their row number."""
+    folder = tmp_path_factory.mktemp("hundred")
+    spark.range(100, numPartitions=2).write.parquet(f"{folder}/table")
+    write_shards(NumberedRows.in_file_order(spark, f"{folder}/table"), f"{folder}/shards", shards=3)
+    return f"{folder}/shards"
+
+
+def test_spans_and_single_rows_are_read_by_their_computed_places(spark, hundred_rows):
+    shuffled = np.argsort(Layout(100, 3).positions(np.arange(100))).tolist()
+    for start, stop in ((0, 1), (31, 65), (50, 50), (98, 500)):
+        span = sharding.read_span(spark, hundred_rows, start, stop).orderBy("slot", "shard")
+        assert [row["id"] for row in span.collect()] == shuffled[start:stop]
+    for numbers in ([], [99, 0, 41, 41, 7]):
+        found = sharding.read_rows(spark, hundred_rows, numbers).collect()
+        assert sorted(row["id"] for row in found) == sorted(set(numbers))
+
+
+def test_the_audit_counts_lost_doubled_and_strayed_rows(spark, tmp_path, hundred_rows):
+    assert tuples(sharding.audit_shards(spark, hundred_rows)) == [(0, 34, 0, 0, 0), (1, 33, 0, 0, 0), (2, 33, 0, 0, 0)]
+    copy = shutil.copytree(hundred_rows, tmp_path / "copy", ignore=shutil.ignore_patterns("shard=0"))
+    file = min(copy.glob("shard=1/*.parquet"))
+    for shard in (1, 2):
+        shutil.copy(file, copy / f"shard={shard}" / "extra.parquet")
+    extra = pq.read_metadata(file).num_rows
+    expected = [(0, 34, 34, 0, 0), (1, 33, 0, extra, 0), (2, 33, 0, 0, extra)]
+    assert tuples(sharding.audit_shards(spark, str(copy))) == expected
 
 
 def test_the_query_is_balanced_and_the_same_however_files_are_split(spark, sample_dir):
