@@ -9,13 +9,14 @@ and the result does not depend on how the rows fall into blocks.
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
@@ -23,11 +24,14 @@ from seesaw.llm.arrays import Ragged, matrix, utf8_bytes
 from seesaw.llm.ball_tree import BallTree, Codebook
 from seesaw.llm.frames import named, store, unwrapped
 from seesaw.llm.vectors import is_finite, quantised
+from seesaw.sources import files
 from seesaw.workspace import ship_library
 
 # An index takes one byte.
 MAX_ENTRIES = 256
 
+_CODEBOOKS_FILE = "_codebooks.json"
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -116,6 +120,23 @@ def decode_vectors(codes: DataFrame, codebooks: Codebooks, vector_column: str =
     return codes.withColumn(vector_column, F.arrow_udf(decode, "array<double>")("code"))
 
 
+def write_codes(codes: DataFrame, codebooks: Codebooks, path: str) -> None:
+    """Store codes in a new folder. Their codebooks are written last and mark it as finished."""
+    codes.write.parquet(path)
+    entries = {"shape": codebooks.entries.shape, "components": codebooks.entries.ravel().tolist()}
+    description = {"steps": codebooks.steps, "sha256": codebooks.sha256(), **entries}
+    files.create_text(codes.sparkSession, f"{path}/{_CODEBOOKS_FILE}", json.dumps(description))
+
+
+def read_codes(spark: SparkSession, path: str) -> tuple[DataFrame, Codebooks]:
+    """What ``write_codes`` has stored, for another job to decode or add to. Altered codebooks raise ValueError."""
+    saved = json.loads(files.read_text(spark, f"{path}/{_CODEBOOKS_FILE}"))
+    codebooks = Codebooks(np.array(saved["components"], np.int64).reshape(saved["shape"]), saved["steps"])
+    if codebooks.sha256() != saved["sha256"]:
+        raise ValueError(f"the codebooks at {path} do not match their digest")
+    return spark.read.parquet(path), codebooks
+
+
 def _in_steps(vectors: DataFrame, steps: int, carry: Sequence[str], id_column: str, vector_column: str) -> DataFrame:
     usable = vectors.where(is_finite(vector_column))
     return named(usable, row=F.struct(id_column, *carry), id=id_column, steps=quantised(vector_column, steps))

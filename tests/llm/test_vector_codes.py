@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seesaw.llm import queries
 from seesaw.llm.ball_tree import BallTree, Codebook
-from seesaw.llm.vector_codes import Trees, compress_vectors, decode_vectors, encode_vectors
+from seesaw.llm.vector_codes import Trees, compress_vectors, decode_vectors, encode_vectors, read_codes, write_codes
 from seesaw.workspace import small_table
 from tests.llm.support import tuples
 
@@ -93,6 +93,20 @@ def test_few_vectors_come_back_to_within_half_a_step(spark):
         assert restored is None if vec_id == 7 else np.allclose(restored, rows[vec_id][1], rtol=0, atol=0.5 / 1024)
 
 
+@pytest.mark.parametrize("count", [0, 30])
+def test_codes_are_stored_with_their_codebooks(spark, tmp_path, count):
+    rows = [(at, np.random.default_rng(at).normal(size=8).tolist(), 0) for at in range(count)]
+    codes, codebooks = compress_vectors(small_table(spark, rows, SCHEMA), entries=5, rounds=0, steps=64)
+    write_codes(codes, codebooks, f"{tmp_path}/codes")
+    stored, loaded = read_codes(spark, f"{tmp_path}/codes")
+    assert tuples(stored) == tuples(codes) and loaded.steps == 64 and np.array_equal(loaded.entries, codebooks.entries)
+
+    altered = (tmp_path / "codes" / "_codebooks.json").read_text().replace(codebooks.sha256(), "another digest")
+    (tmp_path / "_codebooks.json").write_text(altered)
+    with pytest.raises(ValueError, match="digest"):
+        read_codes(spark, str(tmp_path))
+
+
 def test_null_labels_share_one_error(spark, tmp_path):
     rows = [(at, np.random.default_rng(at).normal(size=4).tolist(), at % 2 or None) for at in range(400)]
     small_table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
