@@ -129,6 +129,33 @@ def order_steps(states: DataFrame, names: Sequence[str], orders: Sequence[Sequen
     return states.groupBy("part").applyInArrow(difference, schema)
 
 
+def cheapest_orders(states: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per part, the ``filter_order`` of least ``cost``, and the ``given_cost`` of running the filters as listed.
+
+    ``costs`` names the filters of the states, in their order, with what each costs per row that reaches it. All orders
+    keep the same rows, so the cheapest is a shortest path through the subsets. Ties go to the filter listed first.
+    """
+    names, prices = list(costs), [float(price) for price in costs.values()]
+
+    def shortest_path(own: pa.Table) -> pa.Table:
+        survivors = own.sort_by("subset")["survivors"].to_pylist()
+        if len(survivors) != 1 << len(names):
+            raise ValueError(f"{len(survivors)} states do not belong to {len(names)} filters")
+        # For each subset that has been applied: the cost and order of the best way on.
+        onward = {len(survivors) - 1: (0.0, ())}
+        for subset in reversed(range(len(survivors) - 1)):
+            ways = {at: onward[subset | 1 << at] for at in range(len(names)) if not subset >> at & 1}
+            steps = ((prices[at] * survivors[subset] + cost, (at, *rest)) for at, (cost, rest) in ways.items())
+            onward[subset] = min(steps)
+        cost, order = onward[0]
+        given = sum(price * survivors[(1 << at) - 1] for at, price in enumerate(prices))
+        best = {"filter_order": [[names[at] for at in order]], "cost": [cost], "given_cost": [given]}
+        return pa.table({"part": own["part"][:1]} | best)
+
+    fields = StructType.fromDDL("filter_order array<string>, cost double, given_cost double")
+    return states.groupBy("part").applyInArrow(shortest_path, StructType([states.schema["part"], *fields]))
+
+
 def _summed_over_orders(survivors: np.ndarray, filters: int) -> np.ndarray:
     """A filter directly follows a given set of k others in k! (n - 1 - k)! of the orders."""
     ways = np.array([math.factorial(size) * math.factorial(filters - 1 - size) for size in range(filters)])

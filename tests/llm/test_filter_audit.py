@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seesaw.llm import queries
-from seesaw.llm.filter_audit import audit_filters, walk_subsets
+from seesaw.llm.filter_audit import audit_filters, cheapest_orders, subset_states, walk_subsets
 from seesaw.llm.filters import document_facts, standard_filters
 from seesaw.workspace import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, tuples, words_of
@@ -87,6 +87,25 @@ def test_own_filters_in_a_chosen_order(spark):
         audit_filters(rows, filters, "subset", orders=[["large"]])
 
 
+def test_the_cheapest_order_is_the_first_best_of_all_orders(spark):
+    divisors, costs = {"a": 7, "b": 2, "c": 3, "d": 4}, {"a": 1, "b": 9, "c": 2, "d": 2}
+    numbers = {None: range(200), "even": range(0, 200, 2), "all pass": [1, 5]}
+
+    def cost(order, left):
+        total = 0
+        for name in order:
+            total, left = total + costs[name] * len(left), [n for n in left if n % divisors[name]]
+        return total
+
+    rows = small_table(spark, [(part, n) for part in numbers for n in numbers[part]], "kind string, n int")
+    states = subset_states(rows, {name: F.col("n") % by == 0 for name, by in divisors.items()}, "kind")
+    found = {row["part"]: row[1:] for row in cheapest_orders(states, costs).collect()}
+    for part, own in numbers.items():
+        least, order = min((cost(order, own), list(order)) for order in permutations(costs))
+        assert found[part] == (order, least, cost(costs, own))
+    assert cheapest_orders(states.limit(0), costs).isEmpty()
+
+
 def test_an_empty_table_has_no_parts(spark):
     audit = audit_filters(document_facts(documents(spark, []), F.lit("all")), standard_filters(), "part")
     assert audit.count() == 0 and "shapley" in audit.columns
