@@ -19,9 +19,10 @@ from seesaw.jobs.compaction import compact_by_season
 from seesaw.jobs.comparison import compare_models
 from seesaw.jobs.feature_store import run_backfill, run_daily_refresh
 from seesaw.jobs.market import run_market_backtest
-from seesaw.jobs.tuning import race_and_save
+from seesaw.jobs.tuning import race_and_save, search_and_save
 from seesaw.models.boosting import Stage, standard_stages, validation_curve
 from seesaw.models.model import Model
+from seesaw.models.progress import SearchPaused
 from seesaw.models.search import TRIALS
 from seesaw.models.settings import BASELINES, ENSEMBLES, KINDS, Boosting, Settings
 from seesaw.operators.betting import STANDARD_WAGER
@@ -33,6 +34,8 @@ from seesaw.sources.feeds import read_feed
 from seesaw.sources.tables import compact, publish, read_table
 from seesaw.streaming import monitors, stores
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 1000
 FAMILIES = {"baseline": BASELINES, "ensemble": ENSEMBLES}
 EXPORTS = {"games": exports.export_game_lists, "box-scores": exports.export_box_scores, "labels": exports.export_labels}
@@ -162,7 +165,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     """Train classifiers, choose the best on validation, test it and save it."""
     candidates = [settings for family, members in FAMILIES.items() if family in args.families for settings in members]
     if args.early_stopping:
-        candidates = [replace(each, early_stopping=True) if isinstance(each, Boosting) else each for each in candidates]
+        stopping = {"early_stopping": True, "patience": args.patience}
+        candidates = [replace(each, **stopping) if isinstance(each, Boosting) else each for each in candidates]
     names = "label", "date_column", "tune", "trials", "full_search", "metric", "features", "exclude"
     options = {name: getattr(args, name) for name in names}
     choice = model_choice.train_and_select(_table(spark, args), args.output, candidates=candidates, **options)
@@ -189,6 +193,15 @@ def _compare(spark: SparkSession, args: Namespace) -> None:
     compare_models(table, _features(table, args), candidates, args.output, args.metric).leaderboard().show()
 
 
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Cross-validate random settings of a tree model and save the best. Run it again to go on after a stop."""
+    table, options = _table(spark, args), (args.trials, args.folds, args.max_fits, not args.own_leaf_sizes)
+    try:
+        search_and_save(table, _features(table, args), args.output, KINDS[args.kind], *options).trials.show(SHOWN_ROWS)
+    except SearchPaused as pause:
+        log.info("%s", pause)
+
+
 def _stage(text: str) -> Stage:
     return Stage(*map(int, text.split("x")))
 
@@ -296,11 +309,19 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--trials", type=int, default=TRIALS, help="settings to try per tree model")
     options.add_argument("--full-search", action="store_true", help="tune without the race or shared leaf sizes")
     options.add_argument("--early-stopping", action="store_true", help="end untuned boosting once it stops improving")
+    options.add_argument("--patience", type=int, default=1, help="rounds without improvement that end it")
 
     options = command("compare", _compare, "--table", "--features", "--exclude", "--metric")
     example = """NAME=KIND[:JSON], like 'small=random_forest:{"trees": 50}' or tree=DecisionTreeClassifier"""
     options.add_argument("--models", required=True, nargs="+", type=_candidate, help=example)
 
+    options = command("tune", _tune, "--table", "--features", "--exclude")
+    options.add_argument("kind", choices=[settings.kind for settings in ENSEMBLES])
+    options.add_argument("--trials", type=int, default=TRIALS, help="settings to try")
+    options.add_argument("--folds", type=int, default=defaults.FOLDS)
+    options.add_argument("--max-fits", type=int, help="pause after so many new fits")
+    options.add_argument("--own-leaf-sizes", action="store_true", help="fit each leaf size of a forest apart")
+
     options = command("race", _race, "--table", "--features", "--exclude")
     example = "settings and rounds of each stage, like 50x5 10x25 2; a bare number gives the settings their own rounds"
     options.add_argument("--stages", nargs="+", type=_stage, default=standard_stages(), help=example)

@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from seesaw.defaults import FOLDS, LABEL, SPLIT_SHARES
 from seesaw.models.boosting import race, standard_stages
 from seesaw.models.model import Model
+from seesaw.models.progress import Progress
 from seesaw.models.search import TRIALS, random_search
 from seesaw.models.settings import BASELINES, ENSEMBLES, Boosting, Candidates, Logistic, Settings, by_name, is_ensemble
 from seesaw.models.training import TooFewGames, TrainingSet, cross_validate, measured, ranked
@@ -102,7 +103,8 @@ def train_and_select(
     the validation games. ``full_search`` cross-validates boosting too and fits each leaf size of a forest apart, which
     takes far longer. The earliest candidate wins a tie, and the winner is not refitted.
 
-    Writes the table's ``profile``, the winning ``model`` and a JSON ``summary``.
+    Writes the table's ``profile``, the winning ``model`` and a JSON ``summary``. A search by cross-validation notes its
+    finished ``fits``, and goes on from them if the job is run again.
     """
     if not candidates or metric not in HEADLINE_METRICS:
         raise ValueError(f"choosing needs at least one candidate and a metric out of {HEADLINE_METRICS}")
@@ -119,7 +121,8 @@ def train_and_select(
             return training.fit(named[name], name)
         if isinstance(named[name], Boosting) and not full_search:
             return replace(race(training, standard_stages(trials)).best, name=name)
-        found = random_search(training, type(named[name]), trials, share_leaf_sizes=not full_search)
+        progress = Progress(f"{output_dir}/fits/{list(named).index(name)}")
+        found = random_search(training, type(named[name]), trials, share_leaf_sizes=not full_search, progress=progress)
         return replace(found.best, name=name)
 
     models, fold_scores, _ = together(

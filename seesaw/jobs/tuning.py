@@ -1,4 +1,4 @@
-"""The search job for boosted trees: race the settings within a budget of rounds, test the winner once and save it."""
+"""The search jobs for tree models: cross-validate or race the settings, test the winner once and save it."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
-from seesaw.defaults import LABEL, SPLIT_SHARES
+from seesaw.defaults import FOLDS, LABEL, SPLIT_SHARES
 from seesaw.models.boosting import Race, Stage, race, round_budget, standard_stages
+from seesaw.models.progress import Progress
+from seesaw.models.search import TRIALS, Search, random_search
+from seesaw.models.settings import Boosting, Forest
 from seesaw.models.training import TrainingSet, measured
 from seesaw.operators.splits import split_by_time
 from seesaw.sources.tables import Commits, publish
@@ -17,6 +20,37 @@ from seesaw.sources.tables import Commits, publish
 log = logging.getLogger(__name__)
 
 
+def search_and_save(
+    table: DataFrame,
+    features: Sequence[str],
+    output_dir: str,
+    family: type[Forest | Boosting],
+    trials: int = TRIALS,
+    folds: int = FOLDS,
+    max_fits: int | None = None,
+    share_leaf_sizes: bool = True,
+    label: str = LABEL,
+    shares: Sequence[float] = SPLIT_SHARES,
+) -> Search:
+    """Cross-validate random settings on the earliest games and refit the best. The later games only measure it.
+
+    Writes the winning ``model``, the tables ``trials`` and ``fold_scores``, and a JSON ``summary``. Each finished fit
+    is noted in ``fits``, so a run that stops loses only those under way. A run that would need more than ``max_fits``
+    new ones makes so many and raises ``SearchPaused``; a model that was saved before then stays the current one.
+    """
+    spark, games = table.sparkSession, split_by_time(table, shares, label)
+    progress = Progress(f"{output_dir}/fits", max_fits)
+    result = random_search(TrainingSet.of_splits(games, features), family, trials, folds, share_leaf_sizes, progress)
+    result = replace(result, best=measured([result.best], games)[0])
+
+    result.best.save(spark, f"{output_dir}/model")
+    publish(result.trials, f"{output_dir}/trials")
+    publish(result.fold_scores, f"{output_dir}/fold_scores")
+    summary = {"best_parameters": asdict(result.best.settings), "best_model_metrics": result.best.metrics}
+    Commits(spark, f"{output_dir}/summary").add({"kind": family.kind, "trials": trials, "folds": folds} | summary)
+    return result
+
+
 def race_and_save(
     table: DataFrame,
     features: Sequence[str],

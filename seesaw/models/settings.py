@@ -103,8 +103,8 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees with logistic loss and weighted positives.
 
-    With ``early_stopping``, training ends at the first round that fails to lower the loss on the validation games by
-    the share ``min_improvement``, and that round is dropped. The rounds before it are the same as without.
+    With ``early_stopping``, training ends once ``patience`` rounds in a row have failed to lower the best loss on the
+    validation games by the share ``min_improvement``. Those rounds are dropped, and the others are the same as without.
     """
 
     kind: ClassVar[str] = "boosted_trees"
@@ -130,6 +130,21 @@ class Boosting:
     min_split_gain: float = 0.0
     early_stopping: bool = False
     min_improvement: float = 0.0
+    patience: int = 1
+
+    def __post_init__(self) -> None:
+        if self.patience < 1:
+            raise ValueError("patience must be at least one round")
+
+    def rounds_to_keep(self, losses: Sequence[float]) -> int:
+        """How many rounds early stopping keeps, given the validation loss after each."""
+        kept = 1
+        for number, loss in enumerate(losses, 1):
+            if number - kept > self.patience:
+                break
+            if loss < losses[kept - 1] * (1 - self.min_improvement):
+                kept = number
+        return kept
 
     def estimator(self, rows: int) -> Estimator:
         """A leaf's weight is taken as its rows, features are drawn per split, and MLlib states gain per row."""

@@ -72,9 +72,12 @@ class TrainingSet:
 
     def fit(self, settings: Settings, name: str | None = None) -> Model:
         """Fit one model with MLlib, named after its kind by default. Fits side by side share their examples."""
+        stops_early = isinstance(settings, Boosting) and settings.early_stopping
+        if stops_early and settings.patience > 1:
+            return Model(name or settings.kind, settings, self._fit_patiently(settings).pipeline)
         with self._preparing:
             vectorizer, examples = self._scaled if settings.scaled else self._unscaled
-            if isinstance(settings, Boosting) and settings.early_stopping:
+            if stops_early:
                 held_out = self.validation_examples.withColumn(HELD_OUT, F.lit(True))
                 examples = examples.withColumn(HELD_OUT, F.lit(False)).union(held_out)
         estimator = settings.estimator(self.size)
@@ -84,6 +87,19 @@ class TrainingSet:
         stages = [CleanerModel.of(self.preprocessor), vectorizer, estimator.fit(examples)]
         return Model(name or settings.kind, settings, PipelineModel(stages))
 
+    def _fit_patiently(self, settings: Boosting) -> Model:
+        """MLlib can neither sit out a bad round nor resume a fit, so the rounds are doubled until the loss stalls.
+
+        The work is thus a small multiple of the rounds up to the stop, however many the settings would allow.
+        """
+        held_out, rounds = self.validation_examples, settings.patience
+        while True:
+            rounds = min(2 * rounds, settings.rounds)
+            tried = self.fit(replace(settings, rounds=rounds, early_stopping=False))
+            kept = settings.rounds_to_keep(tried.classifier.evaluateEachIteration(held_out))
+            if rounds - kept >= settings.patience or rounds == settings.rounds:
+                return tried if kept == rounds else self.fit(replace(tried.settings, rounds=kept))
+
     def fit_all(self, candidates: Candidates) -> list[Model]:
         """Fit several models side by side; see ``by_name`` for their names."""
         named = by_name(candidates)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from seesaw.cli import main
 from seesaw.defaults import LABEL
-from seesaw.jobs.tuning import race_and_save
+from seesaw.jobs.tuning import race_and_save, search_and_save
 from seesaw.models import boosting, nested, search
 from seesaw.models.boosting import Stage
 from seesaw.models.model import Model, probability_in
+from seesaw.models.progress import Progress, SearchPaused
 from seesaw.models.settings import Boosting, Forest
 from seesaw.models.training import TooFewGames, TrainingSet, measured
 from seesaw.operators.splits import TEST, TRAIN, VALIDATION, split_by_time
@@ -111,6 +112,69 @@ def test_early_stopping_is_off_by_default_and_ends_where_the_loss_stops_falling(
         replace(training, validation=None).fit(stopped.settings)
 
 
+def test_patience_sits_out_bad_rounds():
+    losses = [0.9, 0.8, 0.85, 0.79, 0.8, 0.8, 0.7, 0.7]
+    assert [Boosting(patience=rounds).rounds_to_keep(losses) for rounds in (1, 2, 3, 99)] == [2, 4, 7, 7]
+    assert Boosting(patience=2, min_improvement=0.05).rounds_to_keep(losses) == 2
+    with pytest.raises(ValueError, match="patience"):
+        Boosting(patience=0)
+
+
+def test_a_patient_fit_keeps_the_best_round_without_fitting_all(training, games, monkeypatch):
+    patient = replace(OVERFITTING, rounds=300, early_stopping=True, patience=3)
+    longer = training.fit(replace(OVERFITTING, rounds=16))
+    losses = longer.classifier.evaluateEachIteration(training.validation_examples)
+    best = patient.rounds_to_keep(losses)
+    assert best + patient.patience <= len(losses) and (np.diff(losses[:best]) > 0).any()
+    direct, fitted, fit = training.fit(replace(OVERFITTING, rounds=best)), [], TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", lambda games, each: fitted.append(each.rounds) or fit(games, each))
+    stopped = training.fit(patient)
+    assert (stopped.trees, stopped.settings) == (best, patient) and max(fitted[1:]) < 2 * (best + patient.patience)
+    assert_same_rows(stopped.score(games), direct.score(games))
+
+
+def test_finished_fits_outlast_a_stop_but_not_a_change_of_the_games(tmp_path, training):
+    progress, made = Progress(str(tmp_path)), []
+
+    def score(fit):
+        made.append(fit)
+        return [1 / fit]
+
+    with pytest.raises(ZeroDivisionError):
+        progress.complete(training, score, [2, 0], 1)
+    assert progress.complete(replace(training, rows=training.rows.repartition(3)), score, [4, 2], 1) == [[0.25], [0.5]]
+    assert made == [2, 0, 4]
+    relabelled = training.rows.withColumn("y_true", F.col("y_true") != (F.col("game_id") == "0007"))
+    with pytest.raises(SearchPaused, match="1 of 2 fits"):
+        replace(progress, max_fits=1).complete(replace(training, rows=relabelled), score, [2, 4], 1)
+    assert made == [2, 0, 4, 2]
+
+
+def test_a_search_spread_over_two_runs_equals_one_run(spark, tmp_path, training, short_settings, monkeypatch):
+    whole, output = search.random_search(training, Boosting, count=2, folds=2), f"{tmp_path}/search"
+    publish(planted_table(spark), f"{tmp_path}/table")
+    fitted, fit = [], TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", lambda games, each: fitted.append(each) or fit(games, each))
+    limits = ["--trials", "2", "--folds", "2", "--max-fits", "3"]
+    main(["tune", "boosted_trees", "--table", f"{tmp_path}/table", "--output", output, *limits])
+    assert len(fitted) == 3 and not (tmp_path / "search" / "model").exists()
+
+    search_and_save(planted_table(spark), FEATURES, output, Boosting, trials=2, folds=2, max_fits=3)
+    assert len(fitted) == 2 * 2 + 1
+    assert_same_rows(read_table(spark, f"{output}/trials"), whole.trials)
+    assert_same_rows(read_table(spark, f"{output}/fold_scores"), whole.fold_scores)
+    saved = Model.load(spark, f"{output}/model")
+    assert saved.settings == whole.best.settings and saved.metrics[TEST]["roc_auc"] > 0.7
+
+
+def test_forests_score_the_same_whether_or_not_their_fits_are_recorded(tmp_path, training, monkeypatch):
+    for name, values in {"trees": (2, 3), "max_depth": (1, 2), "max_features": ("all",)}.items():
+        monkeypatch.setitem(Forest.choices, name, values)
+    recorded = search.random_search(training, Forest, count=4, folds=2, progress=Progress(str(tmp_path)))
+    assert_same_rows(recorded.fold_scores, search.random_search(training, Forest, count=4, folds=2).fold_scores)
+    assert len(Commits(training.rows.sparkSession, str(tmp_path)).latest()[1]) == 2
+
+
 def test_only_leaders_go_on_and_test_games_change_no_choice(spark, tmp_path, training, games, short_settings):
     publish(planted_table(spark), f"{tmp_path}/table")
     main(["race", "--table", f"{tmp_path}/table", "--output", f"{tmp_path}/race", "--stages", "5x2", "3x3", "2"])
