@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seesaw.operators.fetches import FETCH, TEAM_GAME, current_rows, latest_per_key, partial_counts
+from seesaw.operators.fetches import FETCH, TEAM_GAME, current_rows_in_bulk, fetch_sizes, latest_per_key
 from seesaw.operators.schedule import listing_precedence, narrowed
 from seesaw.sources.arrivals import Arrivals, TrackedFeed, despite_damage, track
 from seesaw.sources.filed_feeds import FILED_FEEDS, FILED_SEASON, UNKNOWN_SEASON, FiledFeed, filed_season
 from seesaw.sources.schemas import GAME_DETAILS
-from seesaw.workspace import concurrently, materialize, scratch_scope
+from seesaw.workspace import concurrently, materialize, scratch_scope, short_scans
 
 
 @scratch_scope()
@@ -71,7 +71,8 @@ def _merge_arrivals(spark: SparkSession, feeds: Mapping[str, TrackedFeed], folde
             filed.replace_games(games, *sorted_out(materialize(narrowed(feeds[feed].read(), games))))
 
     concurrently(spark, file, [feed for feed in feeds if feed not in GAME_DETAILS])
-    concurrently(spark, file, GAME_DETAILS)
+    with short_scans(spark):
+        concurrently(spark, file, GAME_DETAILS)
     concurrently(spark, lambda feed: feeds[feed].record(arrivals[feed]), feeds)
 
 
@@ -98,18 +99,14 @@ def _by_side(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _by_game(rows: DataFrame, row_id: str, seasons: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The same for a feed in which a fetch replaces the whole game. Only its current rows are shuffled in full."""
-    fetches = partial_counts(rows, FETCH, row_id).groupBy(*FETCH).sum("n_rows", "n_distinct")
-    entries = (
-        fetches.toDF(*FETCH, "n_rows", "n_distinct")
-        .groupBy("game_id")
-        .agg(
-            F.max("fetched_at").alias("fetched_at"),
-            F.sum("n_rows").alias("rows_read"),
-            F.sum("n_distinct").alias("distinct_rows"),
-            F.max_by("n_distinct", "fetched_at").alias("current_rows"),
-            F.lit(True).alias("stands_for_game"),
-        )
+    """The same for a feed in which a fetch replaces the whole game. Its rows are shuffled once."""
+    sizes = fetch_sizes(rows, row_id)
+    entries = sizes.groupBy("game_id").agg(
+        F.max("fetched_at").alias("fetched_at"),
+        F.sum("n_rows").alias("rows_read"),
+        F.sum("n_distinct").alias("distinct_rows"),
+        F.max_by("n_distinct", "fetched_at").alias("current_rows"),
+        F.lit(True).alias("stands_for_game"),
     )
     entries = materialize(entries.join(seasons, "game_id", "left").fillna({FILED_SEASON: UNKNOWN_SEASON}))
-    return current_rows(rows, row_id, entries.select(*FETCH, FILED_SEASON)), entries
+    return current_rows_in_bulk(rows, row_id, entries.select(*FETCH, FILED_SEASON), sizes), entries

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seesaw.operators.sequences import MAX_CHUNKS, chunk_rows
+from seesaw.workspace import materialize, tasks_for
+
 TEAM_GAME = ("game_id", "team_id")
 FETCH = ("game_id", "fetched_at")
 
@@ -63,3 +66,40 @@ def partial_counts(rows: DataFrame, group: Sequence[str], row_id: str) -> DataFr
         .agg(F.count("*").alias("n_rows"), F.bit_count(F.bit_or(bit)).alias("n_distinct"))
         .select(*group, "n_rows", "n_distinct")
     )
+
+
+def fetch_sizes(rows: DataFrame, row_id: str) -> DataFrame:
+    """``n_rows`` and ``n_distinct`` of every fetch, written down."""
+    totals = (F.sum(name).alias(name) for name in ("n_rows", "n_distinct"))
+    return materialize(partial_counts(rows, FETCH, row_id).groupBy(*FETCH).agg(*totals))
+
+
+def current_rows_in_bulk(rows: DataFrame, row_id: str, fetches: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``current_rows`` for most of a feed with all its columns, given its ``fetch_sizes``.
+
+    One shuffle brings a row both to its entry in ``fetches`` and to its copies, in tasks of bounded size. A fetch that
+    is larger than a chunk is dealt out in shares, by runs of ids. Only those fetches are broadcast, and there are at
+    most ``MAX_CHUNKS`` of them. Copies cannot be dealt out, so a fetch with a chunk's worth of them is thinned first.
+    """
+    spark, size, copies = rows.sparkSession, F.col("n_rows"), F.col("n_rows") - F.coalesce("n_distinct", F.lit(0))
+    total, most_copies = (figure or 0 for figure in sizes.agg(F.sum(size), F.max(copies)).first())
+    share_rows, columns = max(chunk_rows(spark), total // MAX_CHUNKS), dict.fromkeys(rows.columns + fetches.columns)
+    if most_copies > share_rows:
+        repeated = F.broadcast(sizes.where(copies > share_rows).select(*FETCH))
+        thinned = first_per_key(rows.join(repeated, list(FETCH), "left_semi"), [*FETCH, row_id], row_id)
+        rows = rows.join(repeated, list(FETCH), "left_anti").unionByName(thinned)
+
+    large = F.broadcast(sizes.where(size > share_rows).select(*FETCH, F.ceil(size / share_rows).alias("_shares")))
+    shares, keys, tasks = F.coalesce("_shares", F.lit(1)), [*FETCH, "_share"], tasks_for(spark, total)
+
+    def dealt(table: DataFrame, share: Column) -> DataFrame:
+        shared = table.join(large, list(FETCH), "left").withColumn("_share", share)
+        return shared.drop("_shares").repartition(tasks, *keys)
+
+    landed = dealt(rows, F.pmod(F.xxhash64(F.shiftright(row_id, 6)), shares))
+    wanted = dealt(fetches, F.explode(F.sequence(F.lit(0), shares - 1)))
+    # Game ids begin alike, so a leading hash spares the sort most of its comparisons of whole rows.
+    current = landed.join(wanted.hint("shuffle_hash"), keys).withColumn("_hash", F.xxhash64(*keys))
+    by_id = Window.partitionBy("_hash", *keys).orderBy(row_id)
+    is_first_copy = (F.row_number().over(by_id) == 1) | ~F.col(row_id).eqNullSafe(F.lag(row_id).over(by_id))
+    return current.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").select(*columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +70,8 @@ class FiledFeed:
         return self.index.scan(FILED_SEASON).where("stands_for_game").select("game_id", FILED_SEASON)
 
     def overwrite(self, rows: DataFrame, entries: DataFrame) -> None:
-        """Make these all the rows and index entries."""
-        self.rows.overwrite(rows)
+        """Make these all the rows and index entries. Plays and box scores are written by the tasks that hold them."""
+        replace(self.rows, regroup=self.feed not in GAME_DETAILS).overwrite(rows)
         self.index.overwrite(entries)
 
     def replace_games(self, games: DataFrame, rows: DataFrame, entries: DataFrame) -> None:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -25,8 +27,17 @@ from seesaw.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 6
 
+# A task sorts this many feed rows in memory, and is not worth starting for fewer than those.
+MOST_TASK_ROWS = 800_000
+FEWEST_TASK_ROWS = 25_000
+
+SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
+SHORT_SCAN = "8m"
+
 _scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("scratch_scope")
 _contexts_with_library: WeakSet = WeakSet()
+_earlier_scans: WeakKeyDictionary = WeakKeyDictionary()
+_changing_scans = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -102,6 +113,32 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The partitions for a shuffle after which so many rows are sorted.
+
+    Spark goes by compressed bytes, which say little about the memory that the rows take, and never adds partitions.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // FEWEST_TASK_ROWS)
+    return max(math.ceil(rows / MOST_TASK_ROWS), busy_cores, 1)
+
+
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Read files in small pieces. Whole feed rows take dozens of times their stored size, and would spill in a shuffle.
+
+    Blocks may overlap in time; the last one to end gives the session its own setting back.
+    """
+    with _changing_scans:
+        earlier = _earlier_scans.setdefault(spark, [])
+        earlier.append(spark.conf.get(SCAN_SETTING))
+        spark.conf.set(SCAN_SETTING, SHORT_SCAN)
+    try:
+        yield
+    finally:
+        with _changing_scans:
+            spark.conf.set(SCAN_SETTING, earlier.pop())
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few fitted values, such as one row per feature. Reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
