@@ -20,7 +20,7 @@ from seesaw.models.settings import Boosting
 from seesaw.models.training import TrainingSet, require_both_classes
 from seesaw.operators.metrics import log_loss, roc_auc
 from seesaw.operators.splits import TEST, TRAIN, VALIDATION, only
-from seesaw.workspace import concurrently, materialize, scratch_scope, small_table
+from seesaw.workspace import materialize, scratch_scope, small_table
 
 CURVE_SCHEMA = (
     "boosting_round int, train_rows bigint, validation_rows bigint, train_log_loss double, val_log_loss double, "
@@ -126,7 +126,7 @@ def race(training: TrainingSet, stages: Sequence[Stage] = standard_stages()) ->
     for number, stage in enumerate(stages, 1):
         trials = sorted(leaders[: stage.settings])
         allowed = [stage.allowed(entrants[trial]) for trial in trials]
-        models = concurrently(training.rows.sparkSession, training.fit, allowed, CONCURRENT_FITS)
+        models = training.fit_boosted(allowed, CONCURRENT_FITS)
         results = zip(trials, allowed, _areas(models, training.validation), strict=True)
         run = [Heat(number, trial, entrants[trial], used.rounds, area) for trial, used, area in results]
         leaders = [heat.trial for heat in sorted(run, key=lambda heat: -heat.val_roc_auc)]

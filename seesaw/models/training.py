@@ -6,6 +6,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
+from itertools import batched
 from threading import Lock
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seesaw.defaults import FOLDS
-from seesaw.models.binned import Block, bin_edges, in_blocks
+from seesaw.models.binned import Block, Tree, bin_edges, in_blocks
+from seesaw.models.binned_boosting import as_classifier, boost
 from seesaw.models.deep_forests import grows_in_branches, whole_forest
 from seesaw.models.model import Model
 from seesaw.models.settings import BASELINES, HELD_OUT, Boosting, Candidates, Forest, GaussianBayes, Settings, by_name
@@ -30,6 +32,9 @@ from seesaw.workspace import checkpointed, concurrently, materialize
 # What a classifier can read of a game.
 _EXAMPLE = ("label", "features", "balanced_weight", "boosting_weight")
 
+# MLlib's own boosting is the quicker up to about this many games, and ``binned_boosting`` beyond.
+MANY_GAMES = 100_000
+
 
 class TooFewGames(ValueError):
     """The games do not suffice for what was asked, for instance because only one class occurs."""
@@ -77,8 +82,10 @@ class TrainingSet:
     def fit(self, settings: Settings, name: str | None = None) -> Model:
         """Fit one MLlib model, named after its kind by default. Fits side by side share their examples."""
         stops_early = isinstance(settings, Boosting) and settings.early_stopping
-        if stops_early and settings.patience > 1:
+        if stops_early and (settings.patience > 1 or self._is_large):
             return Model(name or settings.kind, settings, self._fit_patiently(settings).pipeline)
+        if isinstance(settings, Boosting) and self._is_large:
+            return replace(self._boost_in_blocks([settings])[0], name=name or settings.kind)
         if isinstance(settings, Forest) and self.preprocessor.features and grows_in_branches(settings, self.size):
             with self._preparing:
                 edges, blocks = self._binned
@@ -95,6 +102,30 @@ class TrainingSet:
         stages = [CleanerModel.of(self.preprocessor), vectorizer, estimator.fit(examples)]
         return Model(name or settings.kind, settings, PipelineModel(stages))
 
+    def fit_boosted(self, candidates: Sequence[Boosting], at_once: int) -> list[Model]:
+        """``fit`` several boosted models, so many at once. On many games, those share their passes over them."""
+        if not self._is_large or any(each.early_stopping for each in candidates):
+            return concurrently(self.rows.sparkSession, self.fit, candidates, at_once)
+        alike = batched(sorted(candidates, key=lambda each: (each.rounds, each.max_depth)), at_once)
+        models = {model.settings: model for batch in alike for model in self._boost_in_blocks(batch)}
+        return [models[each] for each in candidates]
+
+    @property
+    def _is_large(self) -> bool:
+        return self.size > MANY_GAMES and bool(self.preprocessor.features)
+
+    def _boost_in_blocks(self, candidates: Sequence[Boosting]) -> list[Model]:
+        spark = self.rows.sparkSession
+        with self._preparing:
+            edges, blocks = self._binned
+
+        def as_model(fit: tuple[Boosting, list[Tree]]) -> Model:
+            settings, trees = fit
+            return self._tree_model(settings, as_classifier(spark, trees, edges, settings, self.size))
+
+        ensembles = boost(blocks, candidates, len(edges), (self.negatives, self.positives))
+        return concurrently(spark, as_model, zip(candidates, ensembles, strict=True))
+
     def _tree_model(self, settings: Forest | Boosting, classifier: Transformer, name: str | None = None) -> Model:
         stages = [CleanerModel.of(self.preprocessor), self._plain_vectorizer, classifier]
         return Model(name or settings.kind, settings, PipelineModel(stages))
