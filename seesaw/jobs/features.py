@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from seesaw.defaults import FORM_WINDOW, LABEL, LEAD_THRESHOLD, MEAN_WINDOWS
 from seesaw.operators.context import CONTEXT_FEATURES, pregame_context
-from seesaw.operators.fetches import latest_per_key
+from seesaw.operators.fetches import FETCH, latest_per_key
 from seesaw.operators.form import PLAYING_ORDER, TEAM_SEASON, team_form
 from seesaw.operators.labels import game_labels
 from seesaw.operators.lead_history import PAIR, meetings
+from seesaw.operators.margins import SCORE_COLUMNS
 from seesaw.operators.matchups import PREGAME_COLUMNS, matchup_features, pregame_form, training_table
 from seesaw.operators.players import absence_impact
 from seesaw.operators.schedule import narrowed
@@ -69,7 +70,8 @@ def context_of(games: DataFrame, data_dir: str, threshold: int = LEAD_THRESHOLD)
     ids = materialize(reduce(DataFrame.union, (rows.select("game_id") for rows in bearing)).distinct())
 
     wanted = dict.fromkeys(("games", "team_games", "plays", "box_players"), ids) | {"injury_reports": sides}
-    parts = concurrently(spark, lambda name: materialize(narrowed(feed(name), wanted[name])), wanted)
+    read = {name: feed(name) for name in wanted} | {"plays": feed("plays").select(*FETCH, "seq", *SCORE_COLUMNS)}
+    parts = concurrently(spark, lambda name: materialize(narrowed(read[name], wanted[name])), wanted)
     feeds = dict(zip(wanted, parts, strict=True), arenas=feed("arenas"))
     _, context = _labels_and_context(spark, feeds.get, threshold)
     return context.join(sides, "game_id", "left_semi")

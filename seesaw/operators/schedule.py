@@ -18,6 +18,8 @@ from seesaw.operators.fetches import first_per_key
 
 # Up to this many ids are named in a scan's filter.
 MAX_PUSHED_IDS = 5_000
+# More ids are marked in a bitmap of this many 64-bit words, which lets about one other game in 16 pass a million ids.
+SIEVE_WORDS = 2**18
 
 
 def listing_precedence() -> list[Column]:
@@ -85,12 +87,28 @@ def narrowed(feed: DataFrame, games: DataFrame) -> DataFrame:
     if len(ids) <= MAX_PUSHED_IDS:
         return feed.where(F.col("game_id").isin(ids))
     if "fetched_at" not in feed.columns:
-        return feed.join(games, "game_id", "left_semi")
-    day = F.col("fetched_at").cast("date")
-    landings = feed.select("game_id", day.alias("day")).distinct().join(games, "game_id", "left_semi")
-    days = [landed for (landed,) in landings.select("day").distinct().collect()]
-    since = F.col("fetched_at") >= F.lit(min(days, default=None)).cast("timestamp_ntz")
-    return feed.where(since & day.isin(days)).join(games, "game_id", "left_semi")
+        return _sieved(feed, games).join(games, "game_id", "left_semi")
+    fetches = feed.select("game_id", "fetched_at").distinct().join(games, "game_id", "left_semi")
+    return _sieved(landed_with(feed, fetches), games).join(games, "game_id", "left_semi")
+
+
+def landed_with(feed: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The rows of ``feed`` that were fetched on the day of any of ``fetches``, by a filter that reaches the scan."""
+    fetched_at, day = F.col("fetched_at"), F.col("fetched_at").cast("date")
+    days = [landed for (landed,) in fetches.select(day).dropna().distinct().collect()]
+    first, last = (F.lit(bound(days, default=None)).cast("date") for bound in (min, max))
+    within = (fetched_at >= first.cast("timestamp_ntz")) & (fetched_at < F.date_add(last, 1).cast("timestamp_ntz"))
+    return feed.where(within & day.isin(days))
+
+
+def _sieved(feed: DataFrame, games: DataFrame) -> DataFrame:
+    """Drop most rows of other games before they are shuffled, by a bitmap of bounded size. No row of ``games`` goes."""
+    hashed = F.xxhash64("game_id")
+    word = F.pmod(hashed, F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    bitmap = games.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return feed.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 def _game_ids(feed: DataFrame) -> DataFrame:
