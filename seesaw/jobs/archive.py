@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from seesaw.defaults import REGULAR_SEASON, SEASONS
 from seesaw.operators import schedule
-from seesaw.operators.fetches import current_rows, latest_fetches
+from seesaw.operators.fetches import current_rows_in_bulk, fetch_sizes, latest_fetches
 from seesaw.sources.arrivals import TrackedFeed, despite_damage, track
 from seesaw.sources.feeds import read_feed
 from seesaw.sources.schemas import FEED_SCHEMAS, GAME_DETAILS
 from seesaw.sources.tables import Table
-from seesaw.workspace import concurrently, materialize, small_table
+from seesaw.workspace import concurrently, materialize, scratch_scope, short_scans, small_table
 
 log = logging.getLogger(__name__)
 
@@ -138,9 +138,12 @@ def _store_games(archive: Archive, games: DataFrame, seasons: Sequence[str]) ->
 
 
 def _store_details(archive: Archive, seasons: Sequence[str], feed: str, rows: DataFrame, games: DataFrame) -> DataFrame:
-    """The wanted fetches are written down first, so that Spark knows their size before it plans the large join."""
-    fetches = materialize(schedule.rows_of_games(latest_fetches(rows), games, "season"))
-    archive.table(feed).replace_partitions(current_rows(rows, GAME_DETAILS[feed], fetches), seasons)
+    """The wanted fetches are found from counts alone, so that whole rows are shuffled only once."""
+    row_id = GAME_DETAILS[feed]
+    with scratch_scope(), short_scans(archive.spark):
+        sizes = fetch_sizes(rows, row_id)
+        fetches = materialize(schedule.rows_of_games(latest_fetches(sizes), games, "season"))
+        archive.table(feed).replace_partitions(current_rows_in_bulk(rows, row_id, fetches, sizes), seasons)
     return archive.table(feed).read(seasons)
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from seesaw import workspace
+from seesaw.jobs.archive import archive_seasons
 from seesaw.jobs.compaction import compact_by_season
 from seesaw.operators import fetches
 from tests.support import LATE, assert_same_rows, feed_of, land
+from tests.test_physical_plans import as_if_large
 
 
 @pytest.fixture
@@ -62,3 +64,10 @@ def test_overlapping_short_scans_give_the_setting_back(spark):
             pass
         assert spark.conf.get(workspace.SCAN_SETTING) == workspace.SHORT_SCAN
     assert spark.conf.get(workspace.SCAN_SETTING) == before
+
+
+def test_the_archive_shuffles_the_plays_once(spark, data, tmp_path, shuffles_of_plays):
+    with as_if_large(spark):
+        archive = archive_seasons(spark, data, str(tmp_path / "archive"), ["2022-23"])
+    assert archive.summary.read().first()["play_rows"] == 2
+    assert shuffles_of_plays == [1]
