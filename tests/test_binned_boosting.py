@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from seesaw.jobs.model_choice import train_and_select
 from seesaw.models import binned, boosting
 from seesaw.models.model import Model
 from seesaw.models.settings import Boosting
@@ -58,3 +59,9 @@ def test_a_race_on_many_games_shares_its_passes(training):
     assert [heat.rounds_used for heat in result.heats] == [1, 1, 1, 2]
     assert result.best.trees == 2 and result.winner.val_roc_auc > 0.8
     assert len(result.best.classifier.evaluateEachIteration(training.validation_examples)) == 2
+
+
+def test_the_training_job_reports_on_trees_from_blocks(spark, tmp_path, by_mllib):
+    report = train_and_select(planted_table(spark), str(tmp_path), candidates={"own": SETTINGS}).report()
+    shares = dict(report.where("model = 'own' and section = 'importance'").select("name", "value").collect())
+    assert shares == pytest.approx(by_mllib.weights(), abs=1e-6)
