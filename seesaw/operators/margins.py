@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seesaw.functions.feed_text import score_value, stated_lead, stated_margin
 from seesaw.functions.numeric import indicator
 from seesaw.operators.cuts import CHUNK
-from seesaw.operators.fetches import FETCH, current_rows, in_fetches, latest_fetches
+from seesaw.operators.fetches import FETCH, current_rows, latest_fetches
 from seesaw.operators.sequences import Sequences, last_known, overall_max, running_sum
 from seesaw.workspace import materialize
 
@@ -75,9 +75,18 @@ def _readings(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def score_margins(plays: DataFrame) -> DataFrame:
-    """Both running scores and the margin at each current play of the games that report scores."""
-    scored = in_fetches(plays, latest_fetches(plays, having=F.coalesce("home_score", "away_score").isNotNull()))
-    margins = play_margins(scored, play_sequences(plays))
+    """Both running scores and the margin at each current play of the games that report scores.
+
+    The plays are shuffled once, as numbers and by chunk. The chunks of the wanted fetches are picked in the same tasks,
+    so that no join gathers a long game.
+    """
+    scores = plays.select(*FETCH, "seq", "home_score", "away_score")
+    fetches, game = Sequences.in_bounded_tasks(scores, FETCH, ["seq"]), Window.partitionBy("game_id")
+    fetched_at, has_score = F.col("fetched_at"), F.coalesce("home_score", "away_score").isNotNull()
+    is_wanted = (fetched_at == F.max(fetched_at).over(game)) & (fetched_at == F.max("scored_at").over(game))
+    chunks = fetches.chunked(scores).groupBy(*FETCH, CHUNK).agg(F.max(F.when(has_score, fetched_at)).alias("scored_at"))
+    wanted = fetches.dealt(chunks.withColumn("is_wanted", is_wanted).where("is_wanted").select(fetches.chunk_keys))
+    margins = play_margins(scores, fetches).join(wanted.hint("shuffle_hash"), fetches.chunk_keys)
     margin = F.col("home_points") - F.col("away_points")
     return margins.select("game_id", "seq", "home_points", "away_points", margin.alias("margin"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seesaw.operators.cuts import CHUNK, UNCUT, Cuts
-from seesaw.workspace import materialize
+from seesaw.workspace import materialize, tasks_for
 
 CHUNK_ROWS_SETTING = "spark.seesaw.chunkRows"
 DEFAULT_CHUNK_ROWS = 25_000
@@ -102,6 +102,7 @@ class Sequences:
     rows_per_chunk: int = DEFAULT_CHUNK_ROWS
     cuts: Cuts | None = None
     only_cut_groups: bool = False
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> Sequences:
@@ -120,6 +121,21 @@ class Sequences:
             return uncut
         return replace(uncut, cuts=Cuts.find(rows.select(*keys, *order), keys, uncut._place, uncut.rows_per_chunk))
 
+    @classmethod
+    def in_bounded_tasks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Like ``of``, but ``accumulate`` takes as many tasks as the rows need, whatever the session's partitions."""
+        size = rows.count()
+        return replace(cls.of(rows, keys, order, size), tasks=tasks_for(rows.sparkSession, size))
+
+    @property
+    def chunk_keys(self) -> list[str]:
+        """The columns that tell the chunks of ``chunked`` rows apart."""
+        return [*self.keys, CHUNK] if self.cuts or not self.keys else list(self.keys)
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``chunked`` rows shared among the ``tasks``, if any are set. Tables dealt alike join without a shuffle."""
+        return rows.repartition(self.tasks, *self.chunk_keys) if self.tasks else rows
+
     @property
     def _place(self) -> Column:
         return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
@@ -172,7 +188,7 @@ class Sequences:
         """
         specs = {name: spec for name, spec in columns.items() if isinstance(spec, Accumulation)}
         own = {name: _fold(spec, spec.value, self.within_chunk, Window.currentRow) for name, spec in specs.items()}
-        result = self.chunked(rows).withColumns(columns | own)
+        result = self.dealt(self.chunked(rows)).withColumns(columns | own)
         if self.cuts:
             merged = {name: spec.merge(F.col(name), F.col(f"_carried_{name}")) for name, spec in specs.items()}
             result = result.join(F.broadcast(self._carried(rows, specs)), CHUNK, "left").withColumns(merged)
