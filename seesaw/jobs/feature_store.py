@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from seesaw.jobs.daily import UpdateSummary, run_daily_update
 from seesaw.jobs.form_store import FormStore
 from seesaw.operators import schedule
 from seesaw.operators.fetches import FETCH, in_fetches
+from seesaw.operators.form import PLAYING_ORDER, TEAM_SEASON
 from seesaw.operators.margins import SCORE_COLUMNS
-from seesaw.operators.matchups import MATCHUP_FEATURES, matchup_features, pregame_form
+from seesaw.operators.matchups import MATCHUP_FEATURES, PREGAME_COLUMNS, matchup_features, pregame_form
 from seesaw.sources.arrivals import Arrivals, despite_damage, track
 from seesaw.sources.tables import Commits, KeyedTable, Table
 from seesaw.workspace import concurrently, materialize, scratch_scope, together
@@ -72,7 +74,7 @@ class FeatureStore:
         """``merge`` the files of game lists and logs that are not yet merged, and return their number per feed."""
 
         def merge(feeds: Mapping[str, DataFrame], arrivals: Mapping[str, Arrivals]) -> None:
-            self.merge(**feeds, arrived={feed: landed.rows for feed, landed in arrivals.items()})
+            self.merge(**feeds, arrived={feed: landed.rows for feed, landed in arrivals.items() if not landed.is_first})
 
         return self._with_new_files(data_dir, _FEATURE_FEEDS, merge)
 
@@ -97,17 +99,20 @@ class FeatureStore:
         recomputation. ``arrived`` narrows the search for them to a part of each feed. Afterwards the store equals a
         rebuild. The rows are noted as seen last, so a call that stops is simply repeated.
         """
-        searched = {"games": games, "team_games": team_games, **(arrived or {})}
-        unseen = concurrently(self.spark, lambda feed: self._unseen(feed, searched[feed]), _FEATURE_FEEDS)
-        new = dict(zip(_FEATURE_FEEDS, unseen, strict=True))
-        counts = {feed: rows.count() for feed, rows in new.items()}
-        if not self.is_filled:
+        feeds, is_first = {"games": games, "team_games": team_games}, not self.is_filled
+
+        def build() -> None:
             self.form.rebuild(team_games)
             self._store_matchups(games, self.form.read())
-        elif any(counts.values()):
+
+        searches = [partial(self._unseen, feed, rows, (arrived or {}).get(feed)) for feed, rows in feeds.items()]
+        new = dict(zip(feeds, together(self.spark, *searches, *([build] if is_first else [])), strict=False))
+        counts = {feed: rows.count() for feed, rows in new.items()}
+        if not is_first and any(counts.values()):
             affected = self.form.refresh(team_games, new["team_games"])
             listed = materialize(_listings_to_redo(games, new["games"], affected))
-            self._store_matchups(listed, materialize(self.form.read(listed)))
+            form = self.form.read(materialize(listed.select(*TEAM_SEASON).distinct()))
+            self._store_matchups(listed, materialize(form.select(*TEAM_SEASON, *PLAYING_ORDER, *PREGAME_COLUMNS)))
         self._merges.add({"new_rows": counts})
         concurrently(self.spark, lambda feed: self._seen(feed).append(new[feed]), filter(counts.get, new))
 
@@ -136,9 +141,12 @@ class FeatureStore:
     def _seen(self, feed: str) -> Table:
         return Table(self.spark, f"{self.folder}/merged_rows/{feed}", _ROW_KEY_SCHEMA, sort_by=["game_id"])
 
-    def _unseen(self, feed: str, rows: DataFrame) -> DataFrame:
+    def _unseen(self, feed: str, rows: DataFrame, arrived: DataFrame | None) -> DataFrame:
+        """Narrowing the record to the games in question pays only if they are a part of the feed."""
         seen = self._seen(feed).read()
-        keys = materialize(rows.select(seen.columns).distinct())
+        if arrived is None:
+            return materialize(rows.select(seen.columns).join(seen, seen.columns, "left_anti").distinct())
+        keys = materialize(arrived.select(seen.columns).distinct())
         if not self._seen(feed).partitions():
             return keys
         return materialize(keys.join(schedule.narrowed(seen, keys), keys.columns, "left_anti"))

@@ -1,5 +1,10 @@
 """Jobs on a part of the games neither search nor shuffle the rest. All rows are made up."""
 
+from datetime import date
+
+import pytest
+
+from seesaw.jobs.feature_store import FeatureStore
 from seesaw.operators import schedule
 from seesaw.sources.feeds import read_feed
 from tests.support import EARLY, LATE, assert_same_rows, feed_of, land
@@ -18,3 +23,14 @@ def test_plays_of_other_games_are_dropped_before_the_shuffle(spark, tmp_path, mo
         assert_same_rows(narrowed, plays.join(games, "game_id", "left_semi"))
     above_the_scan = capsys.readouterr().out.partition("FileScan")[0]
     assert "BroadcastHashJoin" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_whole_feeds_are_compared_with_the_merged_rows_directly(spark, tmp_path, monkeypatch):
+    data, store = tmp_path / "data", FeatureStore(spark, str(tmp_path / "store"))
+    feeds = {"games": 1, "team_games": 1}
+    for feed in feeds:
+        land(data, feed, [{"game_id": "01", "team_id": 1, "season": "2023-24", "game_date": date(2023, 11, 1)}] * 2)
+    store.merge(*(read_feed(spark, str(data), feed) for feed in feeds))
+    monkeypatch.setattr(schedule, "narrowed", lambda *_: pytest.fail("the record was searched for every game"))
+    assert store.catch_up(str(data)) == feeds
+    assert store.form.read().count() == 1
