@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -42,16 +43,7 @@ def explain(model: Model, games: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def contributions(*columns: pd.Series) -> pd.Series:
-        values = np.stack([column.to_numpy() for column in columns])
-        credit = np.zeros(values.shape)
-        for value, path in shared.value:
-            met = np.zeros(values.shape[1], np.int64)
-            for bit, (feature, (low, high, _)) in enumerate(path.items()):
-                met += ((values[feature] > low) & (values[feature] <= high)) << bit
-            pattern_of_game, patterns = pd.factorize(met)
-            shares = np.array([share for _, _, share in path.values()])
-            credit[list(path)] += (value * _credit_table(shares, patterns)).take(pattern_of_game, axis=1)
-        return pd.Series(list(credit.T))
+        return pd.Series(list(_credit(shared.value, np.stack([column.to_numpy() for column in columns])).T))
 
     others = [name for name in games.columns if name not in model.inputs]
     explained = (
@@ -69,6 +61,24 @@ def explain(model: Model, games: DataFrame) -> DataFrame:
     )
 
 
+def _credit(leaves: list[tuple[float, Conditions]], values: np.ndarray) -> np.ndarray:
+    """The Shapley values of games, which like their ``values`` have a row per feature and a column per game."""
+    credit, games = np.zeros(values.shape), values.shape[1]
+    for value, path in leaves:
+        possible = 2 ** len(path)
+        met = np.zeros(games, np.min_scalar_type(possible - 1))
+        for feature, (low, high, _) in reversed(path.items()):
+            met += met
+            met += ((values[feature] > low) & (values[feature] <= high)).view(np.uint8)
+        # Tabulating every pattern of a short path costs less than finding out which ones occur.
+        is_short = possible * len(path) <= games
+        pattern_of_game, patterns = (met.astype(np.intp), np.arange(possible)) if is_short else pd.factorize(met)
+        shares = np.array([share for _, _, share in path.values()])
+        for feature, by_pattern in zip(path, value * _credit_table(shares, patterns), strict=True):
+            credit[feature] += by_pattern.take(pattern_of_game)
+    return credit
+
+
 def _leaves(model: Model, spark: SparkSession) -> list[tuple[float, Conditions]]:
     """Each leaf's log-odds and conditions. The saved form is MLlib's only public view of a tree's nodes."""
     path = f"{scratch_folder(spark, 'trees')}/model"
@@ -101,6 +111,11 @@ def _credit_table(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     """
     depth = len(shares)
     effect = ((patterns >> np.arange(depth)[:, None]) & 1) - shares[:, None]
-    points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
+    points, weights = _quadrature(depth // 2 + 1)
     reach = shares[:, None] + effect * (points[:, None, None] + 1) / 2
     return effect * np.tensordot(weights / 2, reach.prod(axis=1, keepdims=True) / reach, axes=1)
+
+
+@cache
+def _quadrature(points: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.polynomial.legendre.leggauss(points)
