@@ -65,3 +65,8 @@ def test_the_training_job_reports_on_trees_from_blocks(spark, tmp_path, by_mllib
     report = train_and_select(planted_table(spark), str(tmp_path), candidates={"own": SETTINGS}).report()
     shares = dict(report.where("model = 'own' and section = 'importance'").select("name", "value").collect())
     assert shares == pytest.approx(by_mllib.weights(), abs=1e-6)
+
+
+def test_importances_are_those_of_mllib_and_all_zero_without_a_split(spark, training, games, by_mllib):
+    assert_same_rows(training.fit(SETTINGS).importances(spark), by_mllib.importances(spark), tolerance=1e-6)
+    assert TrainingSet.prepare(games, ["flat"]).fit(SETTINGS).weights() == {"flat": 0}
