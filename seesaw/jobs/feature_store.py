@@ -86,7 +86,7 @@ class FeatureStore:
             if not arrivals["plays"].is_first:
                 fetches = materialize(arrivals["plays"].rows.select(*FETCH).distinct())
                 scores = plays.select(*FETCH, "seq", *SCORE_COLUMNS)
-                plays = materialize(in_fetches(schedule.narrowed(scores, fetches), fetches))
+                plays = materialize(in_fetches(schedule.landed_with(scores, fetches), fetches))
             stores.merge_labels(self.labels, plays, threshold)
 
         return self._with_new_files(data_dir, ["plays"], merge)

@@ -34,3 +34,14 @@ def test_whole_feeds_are_compared_with_the_merged_rows_directly(spark, tmp_path,
     monkeypatch.setattr(schedule, "narrowed", lambda *_: pytest.fail("the record was searched for every game"))
     assert store.catch_up(str(data)) == feeds
     assert store.form.read().count() == 1
+
+
+def test_late_plays_find_the_rest_of_their_fetch_by_its_day(spark, tmp_path, monkeypatch):
+    data, store = tmp_path / "data", FeatureStore(spark, str(tmp_path / "store"))
+    fetch = {"game_id": "01", "fetched_at": EARLY.replace(hour=23, minute=59)}
+    land(data, "plays", [fetch | {"seq": 1, "home_score": "6"}])
+    store.catch_up_labels(str(data))
+    land(data, "plays", [fetch | {"seq": 2, "away_score": "13"}])
+    monkeypatch.setattr(schedule, "narrowed", lambda *_: pytest.fail("all plays were searched for the games"))
+    store.catch_up_labels(str(data))
+    assert store.labels.read().select("home_max_lead", "away_max_lead").collect() == [(6, 7)]
