@@ -26,6 +26,8 @@ EDGE_SAMPLE = 10_000
 FEWEST_BLOCK_GAMES = 10_000
 MOST_BLOCK_GAMES = 400_000
 LOTS = 2**16
+# The nodes of a tree of up to this size are numbered within one byte.
+MOST_SWEPT_NODES = 2**8
 
 _PER_NODE = ("totals", "level", "left", "feature", "cut")
 
@@ -117,11 +119,23 @@ class Tree:
 
     def route(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of every game."""
+        if len(self.left) <= MOST_SWEPT_NODES:
+            return self._sweep(bins)
         nodes, games = self.left[0] + (bins[self.feature[0]] > self.cut[0]), np.arange(bins.shape[1])
         for _ in range(self.level[0] + 1, self.level.max()):
             nodes = self.descend(nodes, bins, games)
         return nodes
 
+    def _sweep(self, bins: np.ndarray) -> np.ndarray:
+        """``route`` split by split. Comparing whole rows of bytes is far quicker than looking up each game's node."""
+        nodes = np.zeros(bins.shape[1], np.uint8)
+        for node in np.flatnonzero(~self.is_leaf).tolist():
+            steps = (bins[self.feature[node]] > self.cut[node]).view(np.uint8)
+            steps += int(self.left[node]) - node
+            steps *= (nodes == node).view(np.uint8)
+            nodes += steps
+        return nodes
+
     def places_in(self, nodes: np.ndarray) -> np.ndarray:
         """For every node its place among ``nodes``, or -1."""
         places = np.full(len(self.left), -1)

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from seesaw.models.binned import LOTS, Block, Tree, draw_features, up_to_each_bin
 from seesaw.models.saved_trees import as_ensemble, saved_nodes, variance_gains
 from seesaw.models.settings import TREE_BINS, Boosting
+from seesaw.workspace import settle_worker
 
 CHECKPOINT_ROUNDS = 20
 # Histograms with more bins than this, over all blocks, are summed by a shuffle before they are collected.
@@ -68,8 +69,9 @@ def _means(tree: Tree, total: int) -> np.ndarray:
 
 def _advanced(scored: RDD[Scored], steps: Mapping[int, tuple[Tree, float]]) -> RDD[Scored]:
     def advance(entry: Scored) -> Scored:
+        settle_worker()
         block, margins = entry
-        added = {fit: (weight * _predictions(tree))[tree.route(block.bins)] for fit, (tree, weight) in steps.items()}
+        added = {fit: (rate * _predictions(tree)).take(tree.route(block.bins)) for fit, (tree, rate) in steps.items()}
         return block, {fit: margins.get(fit, 0.0) + added[fit] for fit in added}
 
     return scored.map(advance)
@@ -102,8 +104,9 @@ def _histograms(
     """For some nodes of each fit's tree: games, residuals and squares by feature, bin, statistic, label and node."""
 
     def count(entry: Scored) -> Iterator[tuple[int, np.ndarray]]:
+        settle_worker()
         block, margins = entry
-        lots = block.lots(number)
+        lots = block.lots(number) if any(row_share < 1 for *_, row_share in work.values()) else 0
         for fit, (tree, nodes, row_share) in work.items():
             places = tree.places_in(nodes).take(tree.route(block.bins))
             games = np.flatnonzero((places >= 0) & (lots < row_share * LOTS))

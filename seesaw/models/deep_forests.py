@@ -27,7 +27,7 @@ from seesaw.models.binned import LOTS, Block, Tree, bin_edges, draw_features, in
 from seesaw.models.nested import Nodes
 from seesaw.models.saved_trees import as_ensemble, saved_nodes, variance_gains
 from seesaw.models.settings import TREE_BINS, Forest
-from seesaw.workspace import materialize
+from seesaw.workspace import materialize, settle_worker
 
 if TYPE_CHECKING:
     from seesaw.models.training import Fold, TrainingSet
@@ -151,6 +151,7 @@ class _Grower:
         tried = {number: self._tried(crown, nodes, number, 0) for number, (crown, nodes) in growing.items()}
 
         def count(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+            settle_worker()
             for number, (crown, nodes) in growing.items():
                 times, places = _TIMES_DRAWN[block.lots(number)], crown.places_in(nodes)[crown.route(block.bins)]
                 games = np.flatnonzero((times > 0) & (places >= 0))
@@ -262,6 +263,7 @@ class _Poll:
 
     def grow(self, branch: int, samples: Iterable[np.ndarray]) -> tuple[int, tuple[int, Tree]]:
         """A branch, as deep as any forest with its tree needs it, after the number of that tree and its root there."""
+        settle_worker()
         number = int(np.searchsorted(self.first_branches, branch, "right")) - 1
         root = self.roots[number][branch - self.first_branches[number]]
         deepest = int(self.limits[number < self.trees, 0].max(initial=0))

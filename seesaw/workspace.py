@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 import tempfile
@@ -9,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -90,6 +92,16 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
+@cache
+def settle_worker() -> None:
+    """Call this in a task that is one of many short ones. It acts once per Python worker.
+
+    A worker collects its garbage after every task, and walking through all loaded modules can take longer than the task
+    did. What the worker holds by now is therefore left out of later collections.
+    """
+    gc.freeze()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 

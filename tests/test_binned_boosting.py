@@ -1,7 +1,9 @@
 """Boosting on blocks of binned games grows the trees that MLlib grows."""
 
+import gc
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
@@ -70,3 +72,24 @@ def test_the_training_job_reports_on_trees_from_blocks(spark, tmp_path, by_mllib
 def test_importances_are_those_of_mllib_and_all_zero_without_a_split(spark, training, games, by_mllib):
     assert_same_rows(training.fit(SETTINGS).importances(spark), by_mllib.importances(spark), tolerance=1e-6)
     assert TrainingSet.prepare(games, ["flat"]).fit(SETTINGS).weights() == {"flat": 0}
+
+
+def test_workers_stop_searching_their_modules_for_garbage_after_each_pass(spark, training):
+    def searches_modules(_):
+        return any(each is np for each in gc.get_objects())
+
+    training.fit(SETTINGS)
+    assert not all(spark.sparkContext.parallelize(range(32), 32).map(searches_modules).collect())
+
+
+def test_small_trees_route_games_without_a_lookup_per_level(monkeypatch):
+    chance, tree = np.random.default_rng(1), binned.Tree(1)
+    for level in range(7):
+        nodes = np.flatnonzero(tree.level == level)[level // 3 :]
+        features, gains = binned.draw_features(5, 5, len(nodes)), chance.random((5, 32, len(nodes)))
+        tree.split(nodes, features, np.ones((5, 32, 1, len(nodes))), gains)
+    bins, leaves = chance.integers(0, 32, (5, 2000), np.uint8), np.zeros(2000, int)
+    for _ in range(7):
+        leaves = tree.descend(leaves, bins, np.arange(2000))
+    monkeypatch.setattr(binned.Tree, "descend", lambda *_: pytest.fail("the games were routed level by level"))
+    assert tree.route(bins).tolist() == leaves.tolist()
