@@ -21,7 +21,7 @@ from seesaw.operators.metrics import HEADLINE_METRICS
 from seesaw.operators.profiling import quality_report
 from seesaw.operators.splits import TEST, TRAIN, VALIDATION, only, split_by_time
 from seesaw.sources.tables import Commits, publish
-from seesaw.workspace import concurrently, small_table, together
+from seesaw.workspace import concurrently, short_methods, small_table, together
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +113,8 @@ def train_and_select(
     sizes = dict.fromkeys((TRAIN, VALIDATION, TEST), 0) | dict(games.groupBy("split").count().collect())
     if not sizes[VALIDATION]:
         raise TooFewGames("there are no validation games to choose a model on")
-    training = TrainingSet.of_splits(games, feature_columns(table, label, features, [*exclude, date_column]))
+    with short_methods(spark):
+        training = TrainingSet.of_splits(games, feature_columns(table, label, features, [*exclude, date_column]))
     named = by_name(candidates)
 
     def fit(name: str) -> Model:
@@ -125,15 +126,16 @@ def train_and_select(
         found = random_search(training, type(named[name]), trials, share_leaf_sizes=not full_search, progress=progress)
         return replace(found.best, name=name)
 
-    models, fold_scores, _ = together(
-        spark,
-        lambda: concurrently(spark, fit, named),
-        lambda: _cross_validate_baselines(training, named),
-        lambda: publish(quality_report(table, "training_table"), f"{output_dir}/profile"),
-    )
-    models = measured(models, games.where(F.col("split") != TEST))
-    best = list(named).index(ranked(models, metric)[0].name)
-    winner = models[best] = measured([models[best]], only(TEST, games))[0]
+    with short_methods(spark):
+        models, fold_scores, _ = together(
+            spark,
+            lambda: concurrently(spark, fit, named),
+            lambda: _cross_validate_baselines(training, named),
+            lambda: publish(quality_report(table, "training_table"), f"{output_dir}/profile"),
+        )
+        models = measured(models, games.where(F.col("split") != TEST))
+        best = list(named).index(ranked(models, metric)[0].name)
+        winner = models[best] = measured([models[best]], only(TEST, games))[0]
     winner.save(spark, f"{output_dir}/model")
 
     summary = {

@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seesaw.models.settings import KINDS, Custom, Settings
+from seesaw.models.bulk_scoring import forest_probability
+from seesaw.models.settings import KINDS, Custom, Forest, Settings
 from seesaw.operators.cleaning import Preprocessor
 from seesaw.sources.tables import Commits, new_data_folder
 from seesaw.workspace import small_table
@@ -70,12 +71,20 @@ class Model:
         """The named ``columns`` of the games, and the vector ``features`` that the classifier reads."""
         return PipelineModel(self.pipeline.stages[:2]).transform(games).select(*columns, "features")
 
-    def score(self, games: DataFrame) -> DataFrame:
-        """Replace the features, which are found by name, with ``y_prob`` and ``y_pred``."""
+    def score(self, games: DataFrame, in_bulk: bool = False) -> DataFrame:
+        """Replace the features, which are found by name, with ``y_prob`` and ``y_pred``.
+
+        ``in_bulk`` changes no result. It takes a forest some seconds to set up, and far less time for each game.
+        """
         features = self.preprocessor.features
         others = F.struct(*(name for name in games.columns if name not in features))
-        classified = self.pipeline.transform(games.select(others.alias("_game"), *features))
-        scored = classified.select("_game.*", probability_in(classified).alias("y_prob"))
+        rows = games.select(others.alias("_game"), *features)
+        if in_bulk and isinstance(self.settings, Forest) and self.inputs:
+            rows, probability = self.prepare(rows), forest_probability(games.sparkSession, self.classifier, self.inputs)
+        else:
+            rows = self.pipeline.transform(rows)
+            probability = probability_in(rows)
+        scored = rows.select("_game.*", probability.alias("y_prob"))
         return scored.withColumn("y_pred", F.col("y_prob") > DECISION_CUTOFF)
 
     def weights(self, top: int | None = None) -> dict[str, float]:

@@ -218,10 +218,10 @@ class Fold:
         return checkpointed(self.others._plain_vectorizer.transform(self.held_out).select("y_true", "features"))
 
 
-def predictions_of(models: Sequence[Model], games: DataFrame) -> DataFrame:
+def predictions_of(models: Sequence[Model], games: DataFrame, in_bulk: bool = False) -> DataFrame:
     """Every model's predictions for ``games``, with its name in ``model`` and its place, from 1, in ``model_order``."""
     scored = (
-        model.score(games).withColumns({"model": F.lit(model.name), "model_order": F.lit(order)})
+        model.score(games, in_bulk).withColumns({"model": F.lit(model.name), "model_order": F.lit(order)})
         for order, model in enumerate(models, 1)
     )
     return reduce(DataFrame.unionByName, scored)
@@ -229,7 +229,8 @@ def predictions_of(models: Sequence[Model], games: DataFrame) -> DataFrame:
 
 def measured(models: Sequence[Model], games: DataFrame) -> list[Model]:
     """The models with their scores on each split of ``games`` added to their ``metrics``."""
-    predictions = materialize(predictions_of(models, games))
+    in_bulk = any(isinstance(model.settings, Forest) for model in models) and games.count() > MANY_GAMES
+    predictions = materialize(predictions_of(models, games, in_bulk))
     results = metrics.evaluate(predictions, by=["model_order", "model", "split"]).collect()
 
     def scores(order: int) -> dict[str, dict]:

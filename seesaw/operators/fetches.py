@@ -74,6 +74,15 @@ def fetch_sizes(rows: DataFrame, row_id: str) -> DataFrame:
     return materialize(partial_counts(rows, FETCH, row_id).groupBy(*FETCH).agg(*totals))
 
 
+def fetch_lengths(rows: DataFrame) -> DataFrame:
+    """``fetch_sizes`` with ``n_distinct`` unknown, for feeds whose scattered ids are costly to count.
+
+    ``current_rows_in_bulk`` then thins every fetch that is larger than a chunk.
+    """
+    lengths = rows.groupBy(*FETCH).agg(F.count("*").alias("n_rows"))
+    return materialize(lengths).withColumn("n_distinct", F.lit(None).cast("bigint"))
+
+
 def current_rows_in_bulk(rows: DataFrame, row_id: str, fetches: DataFrame, sizes: DataFrame) -> DataFrame:
     """``current_rows`` for most of a feed with all its columns, given its ``fetch_sizes``.
 

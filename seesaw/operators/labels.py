@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from seesaw.defaults import LABEL, LEAD_THRESHOLD, SEASONS
 from seesaw.functions.numeric import indicator, ratio_or_zero
 from seesaw.operators.cuts import CHUNK
 from seesaw.operators.fetches import FETCH, latest_per_key
 from seesaw.operators.margins import play_margins, play_sequences
+from seesaw.operators.packed_plays import packed_flow
 from seesaw.operators.sequences import Sequences
+from seesaw.workspace import tasks_for
 
 MEASURES = ("home_max_lead", "away_max_lead", "total_lead_changes", "game_volatility_score")
 LABEL_COLUMNS = (LABEL, *MEASURES, "threshold")
 HISTOGRAM_BINS = 20
 HIGHEST_THRESHOLD = 20
 
+# Beyond about this many plays, packing them saves more than it costs to start Python workers.
+MANY_PLAYS = 10_000_000
+
 
 def game_labels(plays: DataFrame, threshold: int = LEAD_THRESHOLD, clamp_leads: bool = False) -> DataFrame:
     """One label row per game, from the plays of its latest fetch. See ``label_sequences`` for the columns."""
@@ -31,12 +38,16 @@ def latest_labels(plays: DataFrame, threshold: int = LEAD_THRESHOLD, clamp_leads
     Every fetch is labelled and the outdated labels are dropped. Few games are fetched twice, so this is cheaper than
     joining all plays to the list of latest fetches: the plays are shuffled once.
     """
-    fetches = play_sequences(plays, [name for name in FETCH if name in plays.columns])
-    return latest_per_key(label_sequences(plays, fetches, threshold, clamp_leads), ["game_id"])
+    size = plays.count()
+    fetches = play_sequences(plays, [name for name in FETCH if name in plays.columns], size)
+    packed = size > MANY_PLAYS and isinstance(plays.schema["seq"].dataType, IntegralType)
+    if packed:
+        fetches = replace(fetches, tasks=tasks_for(plays.sparkSession, size))
+    return latest_per_key(label_sequences(plays, fetches, threshold, clamp_leads, packed), ["game_id"])
 
 
 def label_sequences(
-    plays: DataFrame, games: Sequences, threshold: int = LEAD_THRESHOLD, clamp_leads: bool = False
+    plays: DataFrame, games: Sequences, threshold: int = LEAD_THRESHOLD, clamp_leads: bool = False, packed: bool = False
 ) -> DataFrame:
     """Label each sequence of plays; one without any score or margin gets nulls in all but ``threshold``.
 
@@ -44,8 +55,10 @@ def label_sequences(
     that starts with the home side ahead and stays so thus credits the away side with a lead; ``clamp_leads`` gives a
     side that never led 0 instead. ``total_lead_changes`` counts sign flips between non-zero margins, and
     ``game_volatility_score`` is the population standard deviation of the margin over all plays.
+
+    ``packed`` gives the same labels by way of ``packed_plays``, which needs an integer ``seq``.
     """
-    flow = _flow_per_chunk(play_margins(plays, games), games)
+    flow = packed_flow(plays, games) if packed else _flow_per_chunk(play_margins(plays, games), games)
     if games.cuts:
         flow = _merge_chunks(flow, games)
     highest, lowest = F.col("highest").cast("bigint"), F.col("lowest").cast("bigint")

@@ -15,7 +15,7 @@ from seesaw.functions.feed_text import score_value, stated_lead, stated_margin
 from seesaw.functions.numeric import indicator
 from seesaw.operators.cuts import CHUNK
 from seesaw.operators.fetches import FETCH, current_rows, latest_fetches
-from seesaw.operators.sequences import Sequences, last_known, overall_max, running_sum
+from seesaw.operators.sequences import Accumulation, Sequences, last_known, overall_max, running_sum
 from seesaw.workspace import materialize
 
 # Score layouts, from least to most trusted.
@@ -25,9 +25,9 @@ NO_LAYOUT, TEXT_LAYOUT, SCORES_LAYOUT = range(len(LAYOUTS))
 SCORE_COLUMNS = ("home_score", "away_score", "score_margin", "home_abbr")
 
 
-def play_sequences(plays: DataFrame, keys: Sequence[str] = ("game_id",)) -> Sequences:
-    """The plays of each game in the order in which they happened."""
-    return Sequences.of(plays, keys, ["seq"])
+def play_sequences(plays: DataFrame, keys: Sequence[str] = ("game_id",), size: int | None = None) -> Sequences:
+    """The plays of each game in the order in which they happened. ``size`` spares counting them."""
+    return Sequences.of(plays, keys, ["seq"], size)
 
 
 def play_margins(plays: DataFrame, games: Sequences) -> DataFrame:
@@ -38,11 +38,8 @@ def play_margins(plays: DataFrame, games: Sequences) -> DataFrame:
     per chunk need no second shuffle.
     """
     filled = games.accumulate(
-        games.chunked(games.thinned(_readings(plays, games.keys))),
-        home=last_known(F.col("home")),
-        away=last_known(F.col("away")),
-        stated=last_known(F.col("stated")),
-        layout=overall_max(F.col("layout")),
+        games.chunked(games.thinned(play_readings(plays, games.keys))),
+        **running_readings(),
         first_copy=games.is_first_copy,
     )
     home, away, stated = (F.coalesce(name, F.lit(0.0)) for name in ("home", "away", "stated"))
@@ -58,7 +55,13 @@ def play_margins(plays: DataFrame, games: Sequences) -> DataFrame:
     )
 
 
-def _readings(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+def running_readings() -> dict[str, Accumulation]:
+    """How each of the ``play_readings`` holds along a game."""
+    known = {name: last_known(F.col(name)) for name in ("home", "away", "stated")}
+    return known | {"layout": overall_max(F.col("layout"))}
+
+
+def play_readings(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce plays to a few numbers before they are shuffled. Columns that a feed lacks read as null."""
     home, away, text, home_abbr = (
         (F.col(name) if name in plays.columns else F.lit(None)).cast("string") for name in SCORE_COLUMNS

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from seesaw.defaults import FORM_WINDOW
 from seesaw.operators.days import with_earlier_totals
-from seesaw.operators.fetches import TEAM_GAME, current_rows, first_per_key
+from seesaw.operators.fetches import (
+    TEAM_GAME,
+    current_rows,
+    current_rows_in_bulk,
+    fetch_lengths,
+    first_per_key,
+    latest_fetches,
+)
 from seesaw.operators.form import PLAYING_ORDER, TEAM_SEASON
 from seesaw.operators.sequences import Sequences, Trailing
 from seesaw.sources.schemas import COUNTS
@@ -24,9 +31,12 @@ def absence_impact(
     and ``absent_share`` is their share of its ``earlier_pts``. Nothing from the day of the game or later is used. The
     share is null without earlier points, and so for a game without a date or season.
     """
-    boxed = materialize(current_rows(box_players.select(*TEAM_GAME, "player_id", "pts", "fetched_at"), "player_id"))
-    boxed_sides = boxed.select(*TEAM_GAME).distinct()
-    sides = materialize(_dated_sides(games, team_games).join(boxed_sides, list(TEAM_GAME), "full"))
+    landed = box_players.select(*TEAM_GAME, "player_id", "pts", "fetched_at")
+    sizes = fetch_lengths(landed)
+    boxed = materialize(current_rows_in_bulk(landed, "player_id", latest_fetches(sizes), sizes))
+    boxed_sides = boxed.groupBy(*TEAM_GAME).agg(F.sum(F.col("pts").cast("bigint")).alias("pts"))
+    team_points = materialize(_dated_sides(games, team_games).join(boxed_sides, list(TEAM_GAME), "full"))
+    sides = team_points.drop("pts")
     scored = boxed.join(sides, list(TEAM_GAME))
 
     in_time = injury_reports.join(sides, list(TEAM_GAME)).where(F.col("reported_at").cast("date") < F.col("game_date"))
@@ -37,7 +47,7 @@ def absence_impact(
         .groupBy(*TEAM_GAME)
         .agg(F.count("*").alias("players_out"), F.sum("pts").alias("absent_pts"))
     )
-    teams = with_earlier_totals(sides, scored, TEAM_SEASON, earlier_pts=F.col("pts"))
+    teams = with_earlier_totals(sides, team_points, TEAM_SEASON, earlier_pts=F.col("pts"))
     share = F.when(F.col("earlier_pts") > 0, F.col("absent_pts") / F.col("earlier_pts")).alias("absent_share")
     joined = teams.join(missing, list(TEAM_GAME), "left").fillna(0, ["players_out", "absent_pts"])
     return joined.select(*TEAM_GAME, "game_date", "players_out", "absent_pts", "earlier_pts", share)

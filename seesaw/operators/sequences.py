@@ -191,11 +191,11 @@ class Sequences:
         result = self.dealt(self.chunked(rows)).withColumns(columns | own)
         if self.cuts:
             merged = {name: spec.merge(F.col(name), F.col(f"_carried_{name}")) for name, spec in specs.items()}
-            result = result.join(F.broadcast(self._carried(rows, specs)), CHUNK, "left").withColumns(merged)
+            result = result.join(F.broadcast(self.carried(rows, specs)), CHUNK, "left").withColumns(merged)
         return result.select(*dict.fromkeys([*rows.columns, *columns]))
 
-    def _carried(self, rows: DataFrame, columns: dict[str, Accumulation]) -> DataFrame:
-        """What each chunk of a cut group takes over from the group's other chunks."""
+    def carried(self, rows: DataFrame, columns: dict[str, Accumulation]) -> DataFrame:
+        """What each chunk of a cut group takes over from the group's other chunks, as ``_carried_<name>``."""
         summaries = (
             self.cuts.cut_rows(rows)
             .groupBy(*self.keys, CHUNK)

@@ -8,7 +8,7 @@ import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
@@ -35,11 +35,15 @@ FEWEST_TASK_ROWS = 25_000
 
 SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
 SHORT_SCAN = "8m"
+METHOD_SETTING = "spark.sql.codegen.hugeMethodLimit"
+LONGEST_COMPILED_METHOD = "8000"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+UNWEIGHED_BATCHES = str(2**31 - 1)
 
 _scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("scratch_scope")
 _contexts_with_library: WeakSet = WeakSet()
-_earlier_scans: WeakKeyDictionary = WeakKeyDictionary()
-_changing_scans = Lock()
+_earlier_settings: WeakKeyDictionary = WeakKeyDictionary()
+_changing_settings = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -135,20 +139,32 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
 
 @contextmanager
-def short_scans(spark: SparkSession) -> Iterator[None]:
-    """Read files in small pieces. Whole feed rows take dozens of times their stored size, and would spill in a shuffle.
-
-    Blocks may overlap in time; the last one to end gives the session its own setting back.
-    """
-    with _changing_scans:
-        earlier = _earlier_scans.setdefault(spark, [])
-        earlier.append(spark.conf.get(SCAN_SETTING))
-        spark.conf.set(SCAN_SETTING, SHORT_SCAN)
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. Blocks may overlap in time; the last to end gives the session its own back."""
+    with _changing_settings:
+        earlier = _earlier_settings.setdefault(spark, {}).setdefault(name, [])
+        earlier.append(spark.conf.get(name))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        with _changing_scans:
-            spark.conf.set(SCAN_SETTING, earlier.pop())
+        with _changing_settings:
+            spark.conf.set(name, earlier.pop())
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in small pieces. Whole feed rows take dozens of times their stored size, and a shuffle would spill."""
+    return session_setting(spark, SCAN_SETTING, SHORT_SCAN)
+
+
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run a stage over many features as separate operators, if as one method it is too long for the JVM to compile."""
+    return session_setting(spark, METHOD_SETTING, LONGEST_COMPILED_METHOD)
+
+
+def narrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Bound Arrow batches by their rows alone. Weighing a batch after each narrow row costs more than writing it."""
+    return session_setting(spark, BATCH_SETTING, UNWEIGHED_BATCHES)
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
