@@ -17,7 +17,9 @@ of the first ``2 (1 - t) n + 2`` pairs of each, where n is its number of tokens.
 
 from __future__ import annotations
 
+import math
 import operator
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -28,6 +30,13 @@ from seesaw.llm.frames import named, place, store, stored, uniform, unwrapped, w
 
 # Tokens are counted by this many leading bits of their hash, so the table of rarities has a fixed size.
 RARITY_BITS = 16
+# The JVM shares the objects of numbers below this, so a table of such grades is quick to send and stays in the cache.
+RARITY_GRADES = 128
+# Postings state sizes and positions in this many bits. Longer lines are exempt from the positional filter.
+SIZE_BITS = 9
+_LONG_LINE = 2**SIZE_BITS - 1
+_CROWDED = 1 << 2 * SIZE_BITS
+_KEY_SHIFT = 2 * SIZE_BITS + 1
 # At most this many overlong posting lists are looked for in advance, which bounds their broadcast.
 CROWDED_LISTS = 100_000
 # In a cell of at most this many lines, hashing the words would cost more than it saves.
@@ -77,11 +86,15 @@ def dedup_lines(
 
 @stored
 def _kept_lines(docs: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFrame:
-    """For each ``doc`` that keeps any line with words, the numbers of those lines."""
+    """For each ``doc`` in which any line with words occurs first, the numbers of those lines that it keeps."""
     lines = store(_distinct_lines(docs))
     suspects = store(_suspects(lines, threshold, chunk_lines))
-    survivors = lines.join(_later_matches(suspects, lines, threshold, chunk_lines), "line", "left_anti")
-    return survivors.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.number").alias("kept"))
+    matches = _later_matches(suspects, lines, threshold, chunk_lines)
+    firsts = named(lines, doc="first.doc", number="first.number")
+    places = firsts.unionByName(named(matches, doc="first.doc", matched="first.number"), allowMissingColumns=True)
+    # Lists are collected by sorting, and a leading number spares the sort its comparisons of whole structs.
+    by_doc = places.withColumn("hash", F.xxhash64("doc")).repartition("hash").groupBy("hash", "doc")
+    return by_doc.agg(F.array_except(F.collect_list("number"), F.collect_list("matched")).alias("kept")).drop("hash")
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -89,8 +102,9 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     content = F.col("content")
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "content"))
     firsts = lines.where(_has_words(content)).groupBy(content).agg(F.min(F.struct("doc", "number")).alias("first"))
-    # Looking for odd spacing is several times cheaper than running the pattern that mends it.
-    odd = reduce(operator.or_, map(content.contains, ["  ", *_BLANKS[1:]]))
+    # Searching the bytes for odd spacing is several times cheaper than running the pattern that mends it.
+    gaps = (F.lit(gap.encode()) for gap in ["  ", *_BLANKS[1:]])
+    odd = reduce(operator.or_, (F.contains(content.cast("binary"), gap) for gap in gaps))
     spaced = F.trim(F.when(odd, F.regexp_replace(content, f"[{_BLANKS}]+", " ")).otherwise(content))
     return named(firsts, content=F.lower(spaced), first="first", line=F.monotonically_increasing_id())
 
@@ -118,16 +132,15 @@ def _token_counts(lines: DataFrame) -> dict[int, int]:
 
 
 def _rarest_first(counts: dict[int, int]) -> Column:
-    """A line's distinct tokens in the global order: their hashes, with the bucket replaced by the bucket's rank."""
-    flips = [0] * (1 << RARITY_BITS)
-    for rank, bucket in enumerate(sorted(range(len(flips)), key=lambda bucket: counts.get(bucket, 0))):
-        # Hashes are signed, so the lowest ranks need the top bit set.
-        flips[bucket] = bucket ^ rank ^ (1 << RARITY_BITS - 1)
-    table = F.split(F.lit(",".join(map(str, flips))), ",").cast("array<long>")
+    """A line's distinct tokens in the global order: their hashes, led by a grade that grows with their count."""
+    step = math.log1p(max(counts.values(), default=1)) / (RARITY_GRADES - 1)
+    grades = (int(math.log1p(counts.get(bucket, 0)) / step) for bucket in range(1 << RARITY_BITS))
+    table = F.split(F.lit(",".join(map(str, grades))), ",").cast("array<long>")
 
     def ranked(word_hash: Column) -> Column:
         # An array that cannot hold nulls is sorted unboxed.
-        return word_hash.bitwiseXOR(F.shiftleft(F.coalesce(table[_bucket(word_hash)], F.lit(0)), 64 - RARITY_BITS))
+        grade = F.coalesce(table[_bucket(word_hash)], F.lit(0))
+        return F.shiftleft(grade, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
     # Spark interprets everything inside a transform, so repeats are removed outside it, in generated code.
     return F.sort_array(F.array_distinct(F.transform(_hashes(), ranked)))
@@ -140,20 +153,30 @@ def _breakable(size: Column, threshold: Fraction) -> Column:
 
 
 def _postings(lines: DataFrame, tokens: Column, threshold: Fraction) -> DataFrame:
-    """One row per line and position of its prefix, under the ``key`` of that token and the next.
+    """One row per line and position of its prefix, under the key of that token and the next.
 
-    These rows are the largest shuffle, so the line's size and the position share the number ``slot``.
+    These rows are the largest shuffle, so one number, the ``posting``, holds from its top down: the key, a bit to mark
+    it as crowded, the line's size and the position. Keys that collide merely add suspects.
     """
     ordered = named(lines, line="line", tokens=tokens)
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, _breakable(size, threshold) + 2)
     posted = ordered.select("line", "tokens", F.posexplode(prefix).alias("position", "token"))
     key = F.xxhash64("token", F.get("tokens", F.col("position") + 1))
-    return named(posted, key=key, line="line", slot=F.shiftleft(size.cast("long"), 32) + F.col("position"))
+    slot = F.shiftleft(F.least(size, F.lit(_LONG_LINE)), SIZE_BITS) + F.least("position", F.lit(_LONG_LINE))
+    return named(posted, line="line", posting=F.shiftleft(key, _KEY_SHIFT).bitwiseOR(slot))
 
 
-def _size_and_position(slot: str) -> tuple[Column, Column]:
-    return F.shiftright(F.abs(slot), 32), F.abs(slot).bitwiseAND(2**32 - 1)
+def _key(posting: str = "posting") -> Column:
+    return F.shiftright(posting, _KEY_SHIFT)
+
+
+def _is_crowded(posting: str = "posting") -> Column:
+    return F.col(posting).bitwiseAND(_CROWDED) != 0
+
+
+def _size_and_position(posting: str = "posting") -> tuple[Column, Column]:
+    return F.shiftright(posting, SIZE_BITS).bitwiseAND(_LONG_LINE), F.col(posting).bitwiseAND(_LONG_LINE)
 
 
 def _suspects(lines: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFrame:
@@ -161,23 +184,25 @@ def _suspects(lines: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFr
 
     A cell is named after one line and unites the lists which that line leads. Similar lines share most of their lists
     but few cells, so their words travel only a few times. Lists of over ``chunk_lines`` lines are recognised in a
-    sample. Their postings are marked by a negative slot, taken as hits and scattered, so that no task receives such a
-    list.
+    sample. Their postings are marked, taken as hits and scattered, so that no task receives such a list. The ``size``
+    is that of the postings, which is ``_LONG_LINE`` for all longer lines too.
     """
     tokens, sightings = _rarest_first(_token_counts(lines)), min(4, chunk_lines)
     sample = _postings(lines.where(uniform("line") < sightings / chunk_lines), tokens, threshold)
-    lengths = sample.groupBy("key").agg(F.count("*").alias("seen"), F.min("line").alias("leader"))
+    lengths = sample.groupBy(_key().alias("key")).agg(F.count("*").alias("seen"), F.min("line").alias("leader"))
     crowds = lengths.where(F.col("seen") > sightings).orderBy(F.desc("seen"), "key").limit(CROWDED_LISTS)
     crowds = F.broadcast(store(crowds.drop("seen")))
 
-    marked = F.when(F.col("leader").isNull(), F.col("slot")).otherwise(-F.col("slot"))
-    postings = _postings(lines, tokens, threshold).join(crowds, "key", "left").withColumn("slot", marked).drop("leader")
-    scatter_or_gather = F.when(F.col("slot") < 0, F.col("key").bitwiseXOR(F.xxhash64("line"))).otherwise(F.col("key"))
-    hits = _hits(postings.withColumn("key", scatter_or_gather), threshold)
-    hits = hits.withColumn("least", F.min("line").over(Window.partitionBy("key")))
-    hits = hits.withColumn("key", scatter_or_gather).join(crowds, "key", "left")
+    posting = F.col("posting")
+    scatter_or_gather = posting.bitwiseXOR(F.shiftleft(F.xxhash64("line"), _KEY_SHIFT).bitwiseOR(_CROWDED))
+    postings = _postings(lines, tokens, threshold).join(crowds, _key() == F.col("key"), "left")
+    scattered = F.when(F.col("leader").isNull(), posting).otherwise(scatter_or_gather)
+    hits = _hits(named(postings, line="line", posting=scattered), threshold)
+    hits = hits.withColumn("least", F.min("line").over(Window.partitionBy(_key())))
+    hits = hits.withColumn("posting", F.when(_is_crowded(), scatter_or_gather).otherwise(posting))
+    hits = hits.join(crowds, _key() == F.col("key"), "left")
 
-    size, _ = _size_and_position("slot")
+    size, _ = _size_and_position()
     per_cell = hits.groupBy("line", size.alias("size"), F.coalesce("leader", "least").alias("cell")).count()
     per_cell = per_cell.withColumn("hits", F.sum("count").over(Window.partitionBy("line")))
     needed = F.least(F.col("size") - _breakable(F.col("size"), threshold), F.lit(2))
@@ -186,12 +211,15 @@ def _suspects(lines: DataFrame, threshold: Fraction, chunk_lines: int) -> DataFr
 
 def _hits(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The postings that are marked, or that pass the length and positional filters with another one of their list."""
-    (size, position), (other_size, other_position) = _size_and_position("a.slot"), _size_and_position("b.slot")
+    (size, position), (other_size, other_position) = _size_and_position("a.posting"), _size_and_position("b.posting")
     # Ahead of the second shared pair, all shared tokens but one are followed by a token that is not shared.
     shared_before = F.least(position, other_position, F.floor((position + other_position + 1) / 3))
     most_shared = shared_before + F.least(size - position, other_size - other_position)
-    promising = _lengths_fit(size, other_size, threshold) & _enough(most_shared, size, other_size, threshold)
-    meets = F.expr("a.key = b.key") & F.when(F.expr("a.line = b.line"), F.col("a.slot") < 0).otherwise(promising)
+    # The stated sizes of long lines are closer together than their true ones, so the length filter loses no pair.
+    exempt = F.greatest(size, other_size) == _LONG_LINE
+    promising = _lengths_fit(size, other_size, threshold) & (exempt | _enough(most_shared, size, other_size, threshold))
+    passes = F.when(F.expr("a.line = b.line"), _is_crowded("a.posting")).otherwise(promising)
+    meets = (_key("a.posting") == _key("b.posting")) & passes
     return postings.alias("a").join(postings.alias("b"), meets, "left_semi")
 
 
@@ -203,24 +231,29 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Fraction, c
     """
     cells = store(suspects.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1"))
     seats = suspects.join(cells, "cell").withColumn("chunks", F.ceil(F.col("members") / chunk_lines))
-    members = store(lines.join(seats, "line").withColumn("chunk", F.pmod(F.xxhash64("line"), "chunks")))
+    size = F.when(F.col("size") < _LONG_LINE, F.col("size")).otherwise(F.size(F.array_distinct(_words())))
+    chunk = F.pmod(F.xxhash64("line"), "chunks")
+    members = store(lines.join(seats, "line").withColumns({"size": size, "chunk": chunk}))
 
     def in_chunks(rows: DataFrame) -> DataFrame:
         """Lines travel as text. A generator keeps Spark from moving the hashing into the join, once for each pair."""
         hashes = F.when(F.col("members") > FEW_LINES, F.array_distinct(_hashes()))
-        return rows.repartition("cell", "chunk").withColumn("hashes", F.explode(F.array(hashes)))
+        hashed = rows.repartition("cell", "chunk").withColumn("hashes", F.explode(F.array(hashes)))
+        return hashed.withColumn("bits", F.explode(F.array(_flipped_bits(F.col("hashes")))))
 
     def matched(probes: DataFrame, others: DataFrame) -> DataFrame:
-        """Among more than a few lines, hashes turn a pair down quickly. The words themselves have the last say."""
+        """Among more than a few lines, bitmaps and then hashes turn a pair down. The words have the last say."""
         sizes, words = (F.col("a.size"), F.col("b.size")), (_words("a.content"), _words("b.content"))
         possible = F.expr("a.line != b.line AND b.first < a.first") & _lengths_fit(*sizes, threshold)
         # A difference builds one hash set, an intersection two.
         shared_hashes = sizes[0] - F.size(F.array_except("a.hashes", "b.hashes"))
         shared_words = sizes[0] - F.size(F.array_except(*words))
-        likely = F.col("a.hashes").isNull() | _enough(shared_hashes, *sizes, threshold)
+        close = _close(["bits"], threshold)
+        likely = F.col("a.hashes").isNull() | (close & _enough(shared_hashes, *sizes, threshold))
         similar = F.when(possible & likely, _enough(shared_words, *sizes, threshold))
         meets = F.expr("a.cell = b.cell AND a.chunk = b.chunk") & similar
-        return in_chunks(probes).alias("a").join(in_chunks(others).alias("b"), meets, "left_semi").select("line")
+        found = in_chunks(probes).alias("a").join(in_chunks(others).alias("b"), meets, "left_semi")
+        return found.select("line", "first")
 
     at_home, in_large = store(matched(members, members)), members.where("chunks > 1")
     visitors = in_large.drop("chunk").join(store(_promising_chunks(in_large, at_home, threshold)), ["cell", "line"])
@@ -236,22 +269,35 @@ def _promising_chunks(members: DataFrame, settled: DataFrame, threshold: Fractio
 
     def bits(part: int) -> Column:
         own = F.filter("hashes", lambda token: F.pmod(F.shiftright(token, 6), F.lit(len(_BITMAP))) == part)
-        one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-        flips = F.transform(own, lambda token: F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
-        return F.aggregate(flips, none, lambda so_far, flip: so_far.bitwiseXOR(flip)).alias(_BITMAP[part])
+        return _flipped_bits(own).alias(_BITMAP[part])
 
     hashed = members.withColumn("hashes", F.array_distinct(_hashes()))
     mapped = store(hashed.select("cell", "chunk", "chunks", "line", "size", "first", *map(bits, range(len(_BITMAP)))))
     elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk")))
     visits = mapped.join(settled, "line", "left_anti").withColumn("chunk", elsewhere)
 
-    size, other_size = F.col("a.size"), F.col("b.size")
-    differing = sum(F.expr(f"bit_count(a.{part} ^ b.{part})") for part in _BITMAP)
-    close = _enough((size + other_size - differing) / 2, size, other_size, threshold)
+    close = _close(_BITMAP, threshold)
     meets = F.expr("a.cell = b.cell AND a.chunk = b.chunk") & F.when(close, F.expr("b.first < a.first"))
     return visits.alias("a").join(mapped.alias("b"), meets, "left_semi").select("cell", "line", "chunk")
 
 
+def _flipped_bits(hashes: Column) -> Column:
+    """64 bits, of which each of the ``hashes`` has flipped one."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def flip(so_far: Column, token: Column) -> Column:
+        return so_far.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
+
+    return F.aggregate(hashes, none, flip)
+
+
+def _close(bitmap: Sequence[str], threshold: Fraction) -> Column:
+    """Whether the lines ``a`` and ``b`` differ in few enough bits of the ``bitmap`` columns to be similar."""
+    size, other_size = F.col("a.size"), F.col("b.size")
+    differing = sum(F.expr(f"bit_count(a.{part} ^ b.{part})") for part in bitmap)
+    return _enough((size + other_size - differing) / 2, size, other_size, threshold)
+
+
 def _lengths_fit(size: Column, other_size: Column, threshold: Fraction) -> Column:
     return _enough(F.least(size, other_size), size, other_size, threshold)
 

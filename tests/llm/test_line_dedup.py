@@ -2,6 +2,7 @@
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
@@ -89,3 +90,19 @@ def test_lines_of_one_template_do_not_send_their_text_to_other_chunks(spark, mon
     assert tuples(dedup_lines(documents(spark, rows), chunk_lines=8)) == brute_force(rows, 80)
     with_bitmaps, without = sent
     assert with_bitmaps < 0.05 * without
+
+
+def test_a_posting_is_shuffled_as_two_numbers(spark):
+    lines = spark.createDataFrame([(7, "a b c d e f g h i j a")], "line long, content string")
+    postings = line_dedup._postings(lines, line_dedup._rarest_first({}), Fraction(4, 5))
+    assert [kind for _, kind in postings.dtypes] == ["bigint", "bigint"]
+    assert tuples(postings.select(*line_dedup._size_and_position())) == tuples([(10, at) for at in range(6)])
+
+
+def test_lines_around_the_greatest_size_that_a_posting_states_are_compared_exactly(spark):
+    rows = []
+    for size in (510, 511, 512, 635, 640, 2000):
+        for lacking in (size // 5, size // 5 + 1):
+            words = [f"w{size}x{lacking}x{at}" for at in range(size)]
+            rows += [(len(rows), " ".join(words + words[:9])), (len(rows) + 1, " ".join(words[lacking:]))]
+    assert tuples(dedup_lines(documents(spark, rows))) == brute_force(rows, 80)
